@@ -50,9 +50,12 @@ def stored_time(value: Column) -> Column:
     return F.when(value.rlike(_STORED), value.try_cast("timestamp_ntz"))
 
 
-def wall_seconds(time: Column | str) -> Column:
-    """A ``timestamp_ntz`` as seconds since the start of year 1, for exact arithmetic."""
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), time)
+def wall_seconds(time: str) -> Column:
+    """A ``timestamp_ntz`` column as seconds since the start of year 1.
+
+    It subtracts, because ``timestampdiff`` would first move the time into the session's zone.
+    """
+    return F.expr(f"bigint({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00')")
 
 
 def stamp_processed_at(now: datetime | None = None) -> Column:

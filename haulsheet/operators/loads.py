@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsheet.functions.geography import great_circle_miles
 from haulsheet.functions.records import load_key, stored_pay, used_slots
 from haulsheet.functions.text import cleaned, is_filled, trimmed
 from haulsheet.functions.times import stored_time
 from haulsheet.operators.skew import broadcast_if_small, first_per_key, lookup
 
-EARTH_RADIUS_MILES = 3958.8
-
 
 def latest_per_load(records: DataFrame) -> DataFrame:
     """For each ``load_key``, the record processed last; ties go to the greatest file name."""
@@ -70,29 +69,31 @@ def load_stops(loads: DataFrame) -> DataFrame:
 def route_lengths(loads: DataFrame, zip_places: DataFrame, *columns: Column | str) -> DataFrame:
     """Each current load's ``pay``, ``stops``, ``placed`` stops and further ``columns``.
 
-    ``placed_miles`` is the great-circle length of the route through the stops whose ZIP code has
-    coordinates, null if there are fewer than two.
+    A stop is placed if its ZIP code has coordinates. ``placed_miles`` is the length of the route
+    through those stops, null if there are fewer than two, and ``direct_miles`` the distance from
+    the first of them to the last.
     """
-    places = zip_places.selectExpr("zipcode", "radians(latitude) lat", "radians(longitude) lon")
+    places = zip_places.dropna(subset=["latitude", "longitude"]).selectExpr(
+        "zipcode", "struct(radians(latitude) AS lat, radians(longitude) AS lon) AS point"
+    )
     zipcodes = F.transform(used_slots(), lambda stop: trimmed(stop["zipcode"]))
     routes = _latest(loads, _pay(), *columns, zipcodes.alias("zipcodes")).drop("source_file")
-    per_load = [*routes.drop("zipcodes").columns, "stops"]
+    per_load = routes.drop("zipcodes").columns
     stops = routes.selectExpr(
-        "*", "size(zipcodes) AS stops", "posexplode_outer(zipcodes) AS (n, zipcode)"
+        *per_load, "size(zipcodes) AS stops", "posexplode_outer(zipcodes) AS (n, zipcode)"
     )
-    route = Window.partitionBy("load_key").orderBy(F.isnull("lat"), "n")
-    haversine = """
-        pow(sin((lat - last_lat) / 2), 2)
-        + cos(lat) * cos(last_lat) * pow(sin((lon - last_lon) / 2), 2)
-    """
+    route = Window.partitionBy("load_key").orderBy(F.isnull("point"), "n")
     return (
-        lookup(stops, broadcast_if_small(places.dropna()), ["zipcode"])
-        .withColumns({f"last_{axis}": F.lag(axis).over(route) for axis in ("lat", "lon")})
-        .withColumn("h", F.expr(haversine))
-        .groupBy(*per_load)
+        lookup(stops, broadcast_if_small(places), ["zipcode"])
+        .withColumn("previous", F.lag("point").over(route))
+        .withColumn("origin", F.first("point").over(route))
+        .groupBy(*per_load, "stops")
         .agg(
-            F.count("lat").alias("placed"),
-            F.expr(f"sum({2 * EARTH_RADIUS_MILES}D * asin(sqrt(if(h > 1, 1, h)))) AS placed_miles"),
+            F.count("point").alias("placed"),
+            F.sum(great_circle_miles("previous", "point")).alias("placed_miles"),
+            F.max_by(great_circle_miles("origin", "point"), F.expr("nvl2(point, n, NULL)")).alias(
+                "direct_miles"
+            ),
         )
     )
 

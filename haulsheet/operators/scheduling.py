@@ -76,7 +76,7 @@ def _deliveries(current: DataFrame, horizon: int) -> DataFrame:
     """Where and when each load ends, and whether it is itself among the offers in reach."""
     offers_itself = f"""
         pay IS NOT NULL AND origin_zip = dest_zip
-        AND timestampdiff(SECOND, delivery_at, pickup_at) BETWEEN 1 AND {horizon}
+        AND bigint(pickup_at - delivery_at) BETWEEN 1 AND {horizon}
     """
     return current.dropna(subset=["dest_zip", "delivery_at"]).select(
         "load_key",

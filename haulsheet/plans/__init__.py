@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsheet.plans import audits, files, freight, streams, texts
+from haulsheet.plans import audits, files, freight, models, streams, texts
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,7 @@ def catalog() -> dict[str, Plan]:
     """Every plan by its name."""
     return {
         name: plan
-        for module in (files, texts, audits, freight, streams)
+        for module in (files, texts, audits, freight, streams, models)
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
     }

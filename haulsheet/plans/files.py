@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulsheet.jobs import convert
 from haulsheet.jobs.ingest import ingest
 from haulsheet.jobs.reporting import log
-from haulsheet.operators import conversion, inventory, pages
+from haulsheet.operators import conversion, inventory, layout, pages
 from haulsheet.plans.inputs import brokers, pdf_files, truth
 from haulsheet.sources.decoders import Decoder, markdown_pages, plain_pages
 from haulsheet.sources.tables import dataset_table
@@ -47,6 +47,11 @@ def convert_pdfs_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _convert(spark, data_dir, plain_pages)
 
 
+def convert_complex_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every PDF as Markdown in reading order, with its headings, columns and tables."""
+    return layout.convert_with_layout(pdf_files(spark, data_dir))
+
+
 def resume_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped conversion: write only the texts that are missing, empty or stale."""
     texts = dataset_table(spark, data_dir, "text_files")

@@ -1,59 +1,41 @@
-"""Plans that read a table as a stream, run until caught up and return the table that was kept."""
+"""Plans that read tables as streams, run until caught up and return the table that was kept."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsheet.jobs.reporting import log_rows
-from haulsheet.operators.skew import has_few_splits
-from haulsheet.sources.tables import dataset_table
 from haulsheet.sources.workspace import run_folder
-from haulsheet.streaming import conversion, intake, pages, validation
-from haulsheet.streaming.tables import read_stream
+from haulsheet.streaming.pages import read_incomplete
+from haulsheet.streaming.runner import run_stream
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, spread_by: str = "") -> DataFrame:
-    """A table as a stream. Before costly per-row work, a small one is spread over all cores."""
-    rows = read_stream(spark, f"{data_dir}/{table}.parquet", table)
-    if spread_by and has_few_splits(dataset_table(spark, data_dir, table)):
-        return rows.repartition(spark.sparkContext.defaultParallelism, spread_by)
-    return rows
+def _caught_up(spark: SparkSession, stream: str, data_dir: str) -> DataFrame:
+    return run_stream(spark, stream, data_dir, run_folder(spark, stream))
 
 
 def stream_convert_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """PDFs converted to Markdown as they land, with the failures kept apart."""
-    folder = run_folder(spark, "stream-conversion")
-    files = _stream(spark, data_dir, "pdf_files", spread_by="path")
-    conversion.start_conversion(files, folder).awaitTermination()
-    return conversion.read_conversions(spark, folder).drop("source")
+    return _caught_up(spark, "conversion", data_dir).drop("source")
 
 
 def stream_latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest confirmation and pay of every load, whatever order they arrive in."""
-    folder = run_folder(spark, "stream-loads")
-    documents = _stream(spark, data_dir, "load_texts", spread_by="source_file")
-    intake.start_latest_loads(documents, folder).awaitTermination()
-    return intake.read_latest_loads(spark, folder)
+    return _caught_up(spark, "latest_loads", data_dir)
 
 
 def stream_intake_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and extraction misses per source and day, to notice a broken feed."""
-    folder = run_folder(spark, "stream-health")
-    documents = _stream(spark, data_dir, "load_texts", spread_by="source_file")
-    intake.start_intake_health(documents, folder).awaitTermination()
-    return intake.read_intake_health(spark, folder)
+    return _caught_up(spark, "intake_health", data_dir)
 
 
 def stream_assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents assembled from a stream of pages, each released when it is complete."""
-    folder = run_folder(spark, "stream-pages")
-    pages.catch_up(_stream(spark, data_dir, "pdf_pages"), folder)
-    waiting = pages.read_incomplete(spark, folder)
+    folder = run_folder(spark, "pages")
+    complete = run_stream(spark, "pages", data_dir, folder)
+    waiting = read_incomplete(spark, folder)
     log_rows("Documents still incomplete", waiting, waiting.count())
-    return pages.read_complete(spark, folder)
+    return complete
 
 
 def stream_validate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per truth record, from loads and truth that arrive independently."""
-    folder = run_folder(spark, "stream-validation")
-    streams = (_stream(spark, data_dir, table) for table in ("stored_loads", "keyed_loads"))
-    validation.start_validation(*streams, folder).awaitTermination()
-    return validation.read_verdicts(spark, folder)
+    return _caught_up(spark, "validation", data_dir)

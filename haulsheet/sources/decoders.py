@@ -48,9 +48,5 @@ def pymupdf_pages(content: bytes) -> list[str]:
         return [pymupdf4llm.to_markdown(document).removesuffix("\n")]
 
 
-DECODERS: dict[str, Decoder] = {
-    "markdown": markdown_pages,
-    "plain": plain_pages,
-    "pymupdf": pymupdf_pages,
-    "pdfplumber": pdfplumber_pages,
-}
+MARKDOWN_DECODERS: dict[str, Decoder] = {"markdown": markdown_pages, "pymupdf": pymupdf_pages}
+DECODERS = MARKDOWN_DECODERS | {"plain": plain_pages, "pdfplumber": pdfplumber_pages}

@@ -23,20 +23,15 @@ def start_page_intake(pages: DataFrame, folder: str, interval: str | None = None
     return start(pages, store, f"{folder}/intake_checkpoint", interval)
 
 
-def start_assembly(spark: SparkSession, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Follow the log of decodes. A document's text is released once no page is missing."""
-    documents = documents_from(read_stream(spark, f"{folder}/decodes", "pdf_pages")).selectExpr(
+def start_assembly(pages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Follow what the intake logs of the pages. A text is released once no page is missing."""
+    decodes = read_stream(pages.sparkSession, f"{folder}/decodes", "pdf_pages")
+    documents = documents_from(decodes).selectExpr(
         "path", "page_count", "missing_pages", "if(size(missing_pages) = 0, text, NULL) AS text"
     )
     return upsert(documents, folder, interval)
 
 
-def catch_up(pages: DataFrame, folder: str) -> None:
-    """Take in and assemble all pages that have arrived, then stop."""
-    start_page_intake(pages, folder).awaitTermination()
-    start_assembly(pages.sparkSession, folder).awaitTermination()
-
-
 def read_complete(spark: SparkSession, folder: str) -> DataFrame:
     """``path, page_count, text`` of the documents whose pages have all come."""
     documents = read_upserted(spark, folder, DOCUMENTS, ["path"])
