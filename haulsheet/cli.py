@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsheet import plans
-from haulsheet.functions.paths import PDF_FOLDER, TEXT_FOLDER, source_folder
+from haulsheet.functions.paths import PDF_FOLDER, TEXT_FOLDER, source_folder, source_of
 from haulsheet.jobs import convert as converting
 from haulsheet.jobs import extract as extracting
 from haulsheet.jobs import ingest as ingesting
@@ -21,7 +21,7 @@ from haulsheet.operators import inventory, validation
 from haulsheet.schema import TABLE_SCHEMAS
 from haulsheet.session import build_session
 from haulsheet.sources.decoders import DECODERS, MARKDOWN_DECODERS
-from haulsheet.sources.files import list_tree, scan_texts
+from haulsheet.sources.files import list_tree, scan_texts, stream_tree
 from haulsheet.sources.tables import (
     DEFAULT_FORMAT,
     read_table,
@@ -30,6 +30,8 @@ from haulsheet.sources.tables import (
     write_table,
 )
 from haulsheet.sources.workspace import materialize, materialize_with
+from haulsheet.streaming.conversion import start_conversion
+from haulsheet.streaming.extraction import start_extraction
 from haulsheet.streaming.runner import STREAMS, run_stream
 
 
@@ -57,7 +59,8 @@ def _brokers(spark: SparkSession, args: Namespace, rows: DataFrame) -> DataFrame
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.report:
-        log.info("Wrote %d rows to %s", write_table(rows, args.report, args.table_format), args.report)
+        written = write_table(rows, args.report, args.table_format)
+        log.info("Wrote %d rows to %s", written, args.report)
     else:
         rows.show(truncate=60)
 
@@ -122,7 +125,8 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Sum up validation in one row, and fail on any difference."""
     loads = _table(spark, args, args.source_table)
-    summary = materialize(validation.validation_gate(_truth(spark, args), loads))
+    pairs = validation.pair_with_targets(_truth(spark, args), loads)
+    summary = materialize(validation.validation_gate(pairs))
     _deliver(summary, args)
     validating.require_no_failures(summary.first().failed_fields)
 
@@ -143,6 +147,20 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     validating.require_no_failures(run.failed_fields)
 
 
+def watch_pdfs(spark: SparkSession, args: Namespace) -> None:
+    """Convert the PDFs that land in the tree, each once, to tables of texts and failures."""
+    files = stream_tree(spark, args.base_path, source_folder(PDF_FOLDER, args.source_name))
+    start_conversion(files, args.folder, args.interval, DECODERS[args.decoder]).awaitTermination()
+
+
+def watch_texts(spark: SparkSession, args: Namespace) -> None:
+    """Extract the text files that land in a folder, each once, to a growing loads table."""
+    documents = scan_texts(spark, args.source_path, streaming=True)
+    source = spark.range(1).select(source_of(F.lit(f"{args.source_path}/")).alias("source"))
+    brokers = _brokers(spark, args, source)
+    start_extraction(documents, brokers, args.folder, args.interval).awaitTermination()
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the tables of a data folder as they grow, going on from where the last run stopped."""
     _deliver(run_stream(spark, args.stream, args.data_dir, args.folder, args.interval), args)
@@ -187,6 +205,8 @@ _COMMANDS = {
     validate: ["--source_table", "--truth", "--report"],
     gate: ["--source_table", "--truth", "--report"],
     ingest: [*_TREE, "--loads_table", "--truth", *_BROKERS, "--decoder", "--report"],
+    watch_pdfs: [*_TREE, "--folder", "--interval", "--decoder"],
+    watch_texts: ["--source_path", "--folder", "--interval", *_BROKERS],
     stream: ["stream", "--data_dir", "--folder", "--interval", "--report"],
     query: ["query", "--data_dir", "--report"],
 }

@@ -5,6 +5,8 @@ Labels ignore case, the first occurrence that has a value counts, and whatever i
 the customer ``KANSAS CITY STEEL`` is read as ``KANSAS``. The quality reports expose such values.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,7 +92,8 @@ def email_set(section: Column) -> Column:
     """Every different email address, sorted and joined with ``'; '``."""
     # Starting only where a run or the last match ends keeps a long word from being rescanned.
     start = rf"(?:\G|(?<!{EMAIL_CHAR}))"
-    found = all_matches(section, rf"{start}({EMAIL_CHAR}++@{EMAIL_CHAR}+\.[{WORD_CHARS}]+)")
+    lines = F.array_join(F.filter(F.split(section, "\n"), lambda line: line.contains("@")), "\n")
+    found = all_matches(lines, rf"{start}({EMAIL_CHAR}++@{EMAIL_CHAR}+\.[{WORD_CHARS}]+)")
     return F.array_join(F.sort_array(F.array_distinct(found)), "; ")
 
 
@@ -170,10 +173,12 @@ def stop_address(block: Column, kind: str) -> Column:
     return pickup_address(block) if kind == "pickup" else delivery_address(block)
 
 
-def stop_city_state(block: Column) -> tuple[Column, Column]:
-    """The city and the two letters after its comma, both or neither."""
-    place = first_match(block, STOP_CITY_STATE)
-    return trimmed(F.substring_index(place, ",", 1)), F.substring(place, -2, 2)
+def stop_city_state(block: Column) -> Column:
+    """``[city, state]``, both or neither. The state is the two letters after the comma."""
+    return F.transform(
+        F.slice(F.split(F.concat(first_match(block, STOP_CITY_STATE), F.lit(",")), ","), 1, 2),
+        trimmed,
+    )
 
 
 def stop_zip(block: Column) -> Column:
@@ -181,23 +186,20 @@ def stop_zip(block: Column) -> Column:
     return first_match(block, STOP_ZIP)
 
 
-def _stop_date(block: Column, kind: str) -> Column:
-    return first_match(block, STOP_LABEL[kind] + STOP_DATE)
-
-
-def _stop_clocks(block: Column, clock: str) -> Column:
-    """The one or two printed times; a block without a window gives ``['']``."""
-    return F.split(first_match(block, rf"Time{SKIP}({clock}\s*-\s*{clock})"), FLAGS + r"\s*-\s*")
+def _window(block: Column, kind: str, clock: str, combine: Callable) -> Column:
+    """The two printed times, each combined with the date; one invalid time if there are none."""
+    clocks = F.split(first_match(block, rf"Time{SKIP}({clock}\s*-\s*{clock})"), "-")
+    return bind(
+        first_match(block, STOP_LABEL[kind] + STOP_DATE),
+        lambda date: F.transform(clocks, lambda time: combine(date, trimmed(time))),
+    )
 
 
 def stop_window(block: Column, kind: str) -> Column:
     """The appointment as strings ``[start, end]``, from 24-hour times on the one printed date."""
-    date = _stop_date(block, kind)
-    return F.transform(_stop_clocks(block, CLOCK), lambda time: combine_datetime(date, time))
+    return _window(block, kind, CLOCK, combine_datetime)
 
 
 def stop_times(block: Column, kind: str) -> Column:
     """The appointment as timestamps ``[start, end]``, reading AM and PM as well."""
-    date = _stop_date(block, kind)
-    clocks = _stop_clocks(block, CLOCK_WITH_HALF_DAY)
-    return F.transform(clocks, lambda time: printed_time(date, time))
+    return _window(block, kind, CLOCK_WITH_HALF_DAY, printed_time)

@@ -49,6 +49,17 @@ def up_to(terminators: Iterable[str]) -> str:
     return rf"(?={'|'.join(terminators)}|\z)"
 
 
+def text_up_to(terminators: Sequence[str]) -> str:
+    """Any text up to the first of the terminators, or to the end.
+
+    If they all start with a plain word, they are tried only where one of their initials stands.
+    """
+    if not all(re.fullmatch(r"[A-Za-z]{2}[^|]*", terminator) for terminator in terminators):
+        return f".*?{up_to(terminators)}"
+    initials = "".join(sorted({terminator[0].lower() for terminator in terminators}))
+    return f"(?:[^{initials}]++|(?!{'|'.join(terminators)}).)*+"
+
+
 class Run(NamedTuple):
     """A labelled value made of characters that the next label could be made of too."""
 

@@ -6,20 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import name_at
-from haulsheet.functions.text import folded, is_filled
+from haulsheet.functions.text import cleaned, folded, trimmed
 from haulsheet.schema import STOP_KINDS, STOP_PARTS, STOP_SLOTS, stop_field
 
-WELL_FORMED_PAY = r"\A[0-9]{1,16}\.[0-9]{2}\z"
+WELL_FORMED_PAY = r"(?U)\A\s*[0-9]{1,16}\.[0-9]{2}\s*\z"
 
 
 def load_key() -> Column:
     """The folded load number, by which records are matched; null if the number is blank."""
-    return folded("loadconfirmationnumber").alias("load_key")
+    return F.lower(cleaned("loadconfirmationnumber")).alias("load_key")
 
 
-def stored_pay(value: Column) -> Column:
-    """A trimmed amount as ``decimal(18,2)``, null unless it is digits, a dot and two digits."""
-    return F.when(value.rlike(WELL_FORMED_PAY), value.try_cast("decimal(18,2)"))
+def stored_pay(value: Column | str) -> Column:
+    """An amount as ``decimal(18,2)``, null unless it is digits, a dot and two digits."""
+    well_formed = F.regexp_like(value, F.lit(WELL_FORMED_PAY))
+    return F.when(well_formed, trimmed(value).try_cast("decimal(18,2)"))
 
 
 def differing_fields(left: Column, right: Column, names: Sequence[str]) -> Column:
@@ -46,5 +47,5 @@ def used_slots(parts: Sequence[str] = STOP_PARTS, kinds: Sequence[str] = STOP_KI
     slots = ", ".join(slot_sql(kind, slot) for kind in kinds for slot in STOP_SLOTS)
     return F.filter(
         F.expr(f"array({slots})"),
-        lambda stop: is_filled(F.concat_ws("", *(stop[part] for part in parts))),
+        lambda stop: F.concat_ws("", *(stop[part] for part in parts)).rlike(r"(?U)\S"),
     )

@@ -5,25 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulsheet.functions.patterns import WORD_END, all_matches, first_match, up_to
+from haulsheet.functions.patterns import WORD_END, all_matches, first_match, text_up_to
 from haulsheet.functions.text import trimmed
 
 
 def section_between(text: Column, opening: str, terminators: Sequence[str]) -> Column:
     """The untrimmed text after the first ``opening``, up to a terminator or the end, or ``''``."""
-    return first_match(text, f"{opening}(.*?){up_to(terminators)}")
+    return first_match(text, f"{opening}({text_up_to(terminators)})")
 
 
 def numbered_blocks(text: Column, keyword: str, terminators: Sequence[str]) -> Column:
     """The trimmed text after each ``<keyword> #<digits>``, up to the next one or a terminator."""
     marker = rf"{keyword}\s*#\s*[0-9]+"
-    blocks = all_matches(text, f"{marker}(.*?){up_to([marker, *terminators])}")
+    blocks = all_matches(text, f"{marker}({text_up_to([marker, *terminators])})")
     return F.transform(blocks, trimmed)
 
 
 def keyword_blocks(text: Column, keyword: str, terminators: Sequence[str]) -> Column:
     """The trimmed text after each word that ends in ``keyword``, up to a terminator."""
-    blocks = all_matches(text, f"{keyword}{WORD_END}(.*?){up_to(terminators)}")
+    blocks = all_matches(text, f"{keyword}{WORD_END}({text_up_to(terminators)})")
     return F.transform(blocks, trimmed)
 
 
@@ -34,4 +34,4 @@ def stop_slots(blocks: Column, slots: int) -> Column:
 
 def pieces(text: Column, marker: str) -> Column:
     """The text cut before every marker but the first. Joined again, the pieces equal the text."""
-    return all_matches(text, rf"(?:\A(?:.*?{marker})?|{marker}).*?{up_to([marker])}", group=0)
+    return all_matches(text, rf"(?:\A(?:.*?{marker})?|{marker}){text_up_to([marker])}", group=0)

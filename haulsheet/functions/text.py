@@ -1,7 +1,7 @@
 """Trimming, folding and the clean-up that prepares converted text for extraction.
 
-A literal ``replace`` or ``contains`` works on bytes and is many times cheaper than a regular
-expression, so the steps use those and keep patterns for the documents that need them.
+A literal ``replace`` or ``contains`` costs a third of a regular expression, so the steps use those
+where they can and keep patterns for the documents that need them.
 """
 
 from collections.abc import Sequence
@@ -13,15 +13,17 @@ from haulsheet.functions.expressions import bind
 from haulsheet.functions.patterns import FLAGS, WORD_CHARS, WORD_END
 
 # The characters with the Unicode White_Space property.
+ASCII_WHITE_SPACE = " \t\n\v\f\r"
 WHITE_SPACE = (
-    " \t\n\v\f\r\x85\xa0\N{OGHAM SPACE MARK}"
+    ASCII_WHITE_SPACE
+    + "\x85\xa0\N{OGHAM SPACE MARK}"
     + "".join(map(chr, range(0x2000, 0x200B)))
     + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 
-# What ends a line besides LF and CR.
-RARE_LINE_BREAKS = "\v\f\x1c\x1d\x1e\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
+# What ends a line once CR is gone: LF, VT, FF, three separator controls, NEL, U+2028 and U+2029.
+LINE_BREAK = r"[\n\x0B\f\x1C\x1D\x1E\x85\x{2028}-\x{2029}]"
 
 # Spellings that converters and brokers vary, each with the form that extraction expects.
 LABEL_REWRITES = (
@@ -36,6 +38,12 @@ def trimmed(value: Column | str) -> Column:
     return F.btrim(value, F.lit(WHITE_SPACE))
 
 
+def _bulk_trimmed(value: Column | str, also: str = "") -> Column:
+    """``trimmed`` for the many values of a row: ASCII ones need only the short list of blanks."""
+    is_ascii = F.equal_null(F.length(value), F.octet_length(value))
+    return F.btrim(value, F.when(is_ascii, ASCII_WHITE_SPACE + also).otherwise(WHITE_SPACE + also))
+
+
 def or_empty(value: Column | str) -> Column:
     """``''`` in place of null."""
     return F.coalesce(value, F.lit(""))
@@ -46,6 +54,12 @@ def or_null(value: Column | str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def is_filled(value: Column | str) -> Column:
+    """Whether the value holds anything but white space. Its first byte nearly always tells."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.nvl((value != "") & (value.between("!", "~") | (trimmed(value) != "")), F.lit(False))
+
+
 def cleaned(value: Column | str) -> Column:
     """The trimmed value, null if blank."""
     return or_null(trimmed(value))
@@ -53,12 +67,7 @@ def cleaned(value: Column | str) -> Column:
 
 def folded(value: Column | str) -> Column:
     """The form in which values are compared: trimmed and lower-cased, null if blank."""
-    return F.lower(cleaned(value))
-
-
-def is_filled(value: Column | str) -> Column:
-    """Whether the value holds anything but white space; never null."""
-    return F.regexp_like(or_empty(value), F.lit(r"(?U)\S"))
+    return F.when(is_filled(value), F.lower(_bulk_trimmed(value)))
 
 
 def digits(value: Column | str) -> Column:
@@ -71,11 +80,12 @@ def alphanumerics(value: Column | str) -> Column:
     return F.upper(F.regexp_replace(value, "[^A-Za-z0-9]+", ""))
 
 
-def _replace_each(text: Column, old: Sequence[str], new: str) -> Column:
-    replacement = F.lit(new)
-    for piece in old:
-        text = F.replace(text, F.lit(piece), replacement)
-    return text
+def _squeeze(text: Column, run: str) -> Column:
+    """Shorten every run that is at least as long as ``run`` to one character less than it."""
+    return bind(
+        text,
+        lambda t: F.when(t.contains(run), F.regexp_replace(t, f"{run}+", run[1:])).otherwise(t),
+    )
 
 
 def strip_emphasis(text: Column) -> Column:
@@ -96,14 +106,13 @@ def canonical_labels(text: Column, rewrites: Sequence[tuple[str, str]] = LABEL_R
 
 
 def collapse_whitespace(text: Column) -> Column:
-    """Turn each run of spaces, tabs and no-break spaces into one space, and CRLF or CR into LF."""
-    unified = _replace_each(_replace_each(text, "\t\xa0", " "), ("\r\n", "\r"), "\n")
-    return bind(
-        unified,
-        lambda spaced: F.when(
-            spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")
-        ).otherwise(spaced),
-    )
+    """Turn each run of spaces, tabs and no-break spaces into one space, and CRLF or CR into LF.
+
+    Of several empty lines in a row, one stays.
+    """
+    for old, new in (("\t", " "), ("\xa0", " "), ("\r\n", "\n"), ("\r", "\n")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return _squeeze(_squeeze(text, "  "), "\n\n\n")
 
 
 def join_wrapped_lines(text: Column) -> Column:
@@ -113,9 +122,9 @@ def join_wrapped_lines(text: Column) -> Column:
 
 def clean_lines(text: Column) -> Column:
     """Trim every line, drop the empty ones and join the others with LF."""
-    lines = F.array_remove(F.split(_replace_each(text, RARE_LINE_BREAKS, "\n"), "\n"), "")
-    stripped = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE + "\x1f")))
-    return F.array_join(F.array_remove(stripped, ""), "\n")
+    lines = F.array_remove(F.split(text, LINE_BREAK), "")
+    lines = F.transform(lines, lambda line: _bulk_trimmed(line, also="\x1f"))
+    return F.array_join(F.array_remove(lines, ""), "\n")
 
 
 NORMALIZATION_STEPS = (

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import bind
+from haulsheet.functions.text import trimmed
 
 _YEAR = "(?!0000)[0-9]{4}"
 _SIXTIETHS = "(?::[0-5]?[0-9]){1,2}"
@@ -21,7 +22,7 @@ _PRINTED = (
 )
 
 # As kept in the loads table: yyyy-MM-ddTHH:mm:ss.
-_STORED = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_STORED = rf"(?U)\A\s*{_YEAR}(?:-[0-9][0-9]){{2}}T(?:[01][0-9]|2[0-3])(?::[0-5][0-9]){{2}}\s*\z"
 
 
 def printed_time(date: Column, time: Column) -> Column:
@@ -30,7 +31,7 @@ def printed_time(date: Column, time: Column) -> Column:
     def parse(printed: Column) -> Column:
         as_read = F.regexp_replace(printed, _PRINTED, "$3-$1-$2 $4$5").try_cast("timestamp_ntz")
         correction = (
-            F.when(printed.ilike("% 12:% AM"), -12)
+            F.when(printed.ilike("% AM") & printed.contains(" 12:"), -12)
             .when(printed.ilike("% PM") & ~printed.contains(" 12:"), 12)
             .otherwise(0)
         )
@@ -45,9 +46,9 @@ def combine_datetime(date: Column, time: Column) -> Column:
     return F.coalesce(written, F.lit(""))
 
 
-def stored_time(value: Column) -> Column:
-    """A trimmed time from the loads table as ``timestamp_ntz``, null if malformed or unreal."""
-    return F.when(value.rlike(_STORED), value.try_cast("timestamp_ntz"))
+def stored_time(value: Column | str) -> Column:
+    """A time from the loads table as ``timestamp_ntz``, null if it is malformed or unreal."""
+    return F.when(F.regexp_like(value, F.lit(_STORED)), trimmed(value).try_cast("timestamp_ntz"))
 
 
 def wall_seconds(time: str) -> Column:

@@ -8,6 +8,7 @@ from haulsheet.jobs.convert import convert_files
 from haulsheet.jobs.extract import extract_to_table
 from haulsheet.jobs.validate import ValidationRun, validate
 from haulsheet.operators.conversion import as_documents
+from haulsheet.operators.skew import spread
 from haulsheet.sources.decoders import Decoder, markdown_pages
 from haulsheet.sources.tables import DEFAULT_FORMAT, read_table
 
@@ -31,5 +32,6 @@ def ingest(
     """
     run = convert_files(files, text_root, decoder)
     run.require_output()
-    extract_to_table(as_documents(run.outcomes), brokers, loads_table, table_format, now)
+    documents = spread(as_documents(run.outcomes), "source_file")
+    extract_to_table(documents, brokers, loads_table, table_format, now)
     return validate(truth, read_table(files.sparkSession, loads_table, table_format))

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.jobs.reporting import GateFailed, log, log_rows
-from haulsheet.operators.validation import failures, validation_report
+from haulsheet.operators.validation import (
+    failed_fields,
+    failures,
+    pair_with_targets,
+    validation_report,
+)
 from haulsheet.schema import TRUTH_FIELDS
 from haulsheet.sources.workspace import materialize_with
 
@@ -30,12 +35,13 @@ def require_no_failures(failed_fields: int) -> None:
 def validate(
     truth: DataFrame, loads: DataFrame, fields: Sequence[str] = TRUTH_FIELDS
 ) -> ValidationRun:
-    """Compare once, then report every field and after that the failures alone."""
-    report, totals = materialize_with(
-        validation_report(truth, loads, fields),
-        compared=F.count("*"),
-        failed=F.expr("count_if(status != 'match')"),
+    """Join once, then report every field and after that the failures alone."""
+    pairs, totals = materialize_with(
+        pair_with_targets(truth, loads, fields),
+        records=F.count("*"),
+        failed=F.coalesce(F.sum(failed_fields(fields)), F.lit(0)),
     )
-    log_rows("Compared fields", report, totals["compared"], logging.INFO)
+    report = validation_report(pairs, fields)
+    log_rows("Compared fields", report, totals["records"] * len(fields), logging.INFO)
     log_rows("Failed fields", failures(report), totals["failed"], logging.ERROR)
     return ValidationRun(report, totals["failed"])

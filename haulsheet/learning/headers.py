@@ -19,7 +19,8 @@ AMOUNT = r"\A[0-9][0-9,]*(?:\.[0-9]{2})?\z"
 
 
 def _labels() -> list[Column]:
-    return [folded("loadconfirmationnumber").alias("number"), folded("totalcarrierpay").alias("pay")]
+    fields = {"number": "loadconfirmationnumber", "pay": "totalcarrierpay"}
+    return [folded(field).alias(label) for label, field in fields.items()]
 
 
 def _amount(token: Column) -> Column:
@@ -35,11 +36,14 @@ def _candidates(documents: DataFrame) -> DataFrame:
     """
     kept = documents.drop("text").columns
     places = "filter(transform(tokens, (t, n) -> if(t RLIKE '[0-9]', n, NULL)), n -> n > 0)"
-    one, two = "get(tokens, n - 1)", "nvl(get(tokens, n - 2), '')"
-    candidate = f"struct(n AS place, get(tokens, n) AS token, array({one}, {two} || ' ' || {one}) cues)"
+    cues = "array(get(tokens, n - 1), nvl(get(tokens, n - 2), '') || ' ' || get(tokens, n - 1))"
+    candidates = f"""
+        transform(array_append({places}, NULL),
+                  n -> struct(n AS place, get(tokens, n) AS token, {cues} AS cues))
+    """
     return (
         documents.withColumn("tokens", pinned(F.regexp_extract_all("text", F.lit(TOKEN), 0)))
-        .selectExpr(*kept, f"inline_outer(transform(array_append({places}, NULL), n -> {candidate}))")
+        .selectExpr(*kept, f"inline_outer({candidates})")
         .selectExpr(*kept, "place", "token", "explode_outer(cues) AS cue")
         .withColumn("cue", F.lower("cue"))
     )

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsheet.functions.text import cleaned, trimmed
+from haulsheet.functions.text import cleaned
 from haulsheet.functions.times import stored_time
 from haulsheet.learning.labels import split_of
 from haulsheet.operators.loads import route_lengths
@@ -44,9 +44,10 @@ def priced_routes(loads: DataFrame, zip_places: DataFrame) -> DataFrame:
         zip_places,
         "source",
         F.upper(cleaned("pickup_state_1")).alias("origin_state"),
-        stored_time(trimmed("pickup_start_datetime_1")).alias("pickup_at"),
+        stored_time("pickup_start_datetime_1").alias("pickup_at"),
     )
-    return routes.withColumn("split", split_of("load_key", F.col("pay") > 0, "unpriced")).selectExpr(
+    split = split_of("load_key", F.col("pay") > 0, otherwise="unpriced")
+    return routes.withColumn("split", split).selectExpr(
         "load_key", "split", "pay", *(f"{sql} AS {name}" for name, sql in FEATURES.items())
     )
 

@@ -111,7 +111,8 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
 
 def predict(records: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """The records with their ``risk`` in place of their ``symptoms``."""
-    terms = "".join(f" + getbit(symptoms, {n}) * {w:.9f}D" for n, w in enumerate(model.coefficients))
+    weights = enumerate(model.coefficients.toArray())
+    terms = "".join(f" + getbit(symptoms, {n}) * {weight:.9f}D" for n, weight in weights)
     risk = F.expr(f"round(1 / (1 + exp(-({model.intercept:.9f}D{terms}))), {RISK_DECIMALS})")
     return records.withColumn("risk", risk).drop("symptoms")
 

@@ -33,7 +33,8 @@ def train(documents: DataFrame, words_per_source: int = WORDS_PER_SOURCE) -> Dat
         )
     )
     surest_first = [F.col("word") != "", F.desc("confidence"), "word"]
-    return top_per_key(pointers, ["predicted_source"], surest_first, words_per_source, "n").drop("n")
+    kept = top_per_key(pointers, ["predicted_source"], surest_first, words_per_source, "rank")
+    return kept.drop("rank")
 
 
 def predict(documents: DataFrame, model: DataFrame) -> DataFrame:

@@ -88,13 +88,10 @@ def choose_written(conversions: DataFrame) -> DataFrame:
     """Add ``written``, set for the readable PDF with the lowest path, and ``collides``.
 
     Only the spellings of one name's extension can share a text path, so the window stays tiny.
-    The number of tasks is fixed, since writing and extracting texts costs more than their size
-    suggests to adaptive execution.
     """
-    tasks = int(conversions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rivals = Window.partitionBy("text_path")
     winner = F.min(F.when(F.col("ok"), F.col("path"))).over(rivals)
-    return conversions.repartition(tasks, "text_path").withColumns(
+    return conversions.withColumns(
         {"written": F.col("path").eqNullSafe(winner), "collides": F.count("*").over(rivals) > 1}
     )
 

@@ -154,12 +154,10 @@ def _by_kind(read: Callable[[Column, str], Column]) -> Column:
 
 def stop_places(blocks: DataFrame) -> DataFrame:
     """The customer, city, state and ZIP code of each stop block."""
-    city, state = fields.stop_city_state(F.col("block"))
-    return blocks.select(
+    return blocks.withColumn("place", fields.stop_city_state(F.col("block"))).select(
         *STOP_KEY,
         _by_kind(fields.stop_customer).alias("customer"),
-        city.alias("city"),
-        state.alias("state"),
+        *map(F.expr, _unpack("place", ("city", "state")).values()),
         fields.stop_zip(F.col("block")).alias("zipcode"),
     )
 
@@ -212,13 +210,12 @@ def _slot_values(text: Column, kind: str) -> Column:
     """For each slot that the text fills, the stop's values in the order of ``STOP_PARTS``."""
 
     def values(block: Column) -> Column:
-        place = F.array(
-            fields.stop_customer(block, kind),
-            fields.stop_address(block, kind),
-            *fields.stop_city_state(block),
-            fields.stop_zip(block),
+        return F.concat(
+            F.array(fields.stop_customer(block, kind), fields.stop_address(block, kind)),
+            fields.stop_city_state(block),
+            F.array(fields.stop_zip(block)),
+            fields.stop_window(block, kind),
         )
-        return F.concat(place, fields.stop_window(block, kind))
 
     blocks = fields.stop_blocks(text, kind)["blocks"]
     return F.transform(stop_slots(blocks, len(STOP_SLOTS)), values)

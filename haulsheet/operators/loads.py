@@ -23,7 +23,7 @@ def _latest(loads: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _pay() -> Column:
-    return stored_pay(trimmed("totalcarrierpay")).alias("pay")
+    return stored_pay("totalcarrierpay").alias("pay")
 
 
 def current_loads(loads: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def current_loads(loads: DataFrame) -> DataFrame:
         (F.size(used_slots(kinds=["pickup"])) + F.size(deliveries)).alias("stops"),
         F.upper(cleaned("pickup_state_1")).alias("origin_state"),
         cleaned("pickup_zipcode_1").alias("origin_zip"),
-        stored_time(trimmed("pickup_start_datetime_1")).alias("pickup_at"),
+        stored_time("pickup_start_datetime_1").alias("pickup_at"),
         F.upper(cleaned(last["state"])).alias("dest_state"),
         cleaned(last["zipcode"]).alias("dest_zip"),
-        stored_time(trimmed(last["start_datetime"])).alias("delivery_at"),
+        stored_time(last["start_datetime"]).alias("delivery_at"),
     )
 
 
@@ -60,8 +60,8 @@ def load_stops(loads: DataFrame) -> DataFrame:
             F.upper(cleaned("stop.city")).alias("city"),
             F.upper(cleaned("stop.state")).alias("state"),
             cleaned("stop.zipcode").alias("zipcode"),
-            stored_time(trimmed("stop.start_datetime")).alias("start_at"),
-            stored_time(trimmed("stop.end_datetime")).alias("end_at"),
+            stored_time("stop.start_datetime").alias("start_at"),
+            stored_time("stop.end_datetime").alias("end_at"),
         )
     )
 

@@ -54,15 +54,14 @@ def lane_rates(current: DataFrame) -> DataFrame:
     by_month = Window.partitionBy(*LANE).orderBy("month")
     follows = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")
     ratio = F.try_divide("median_pay", F.lag("median_pay").over(by_month))
-    middle = """
-        double(min(if(2 * rank >= final_rank, pay, NULL)) + min(if(2 * rank > final_rank, pay, NULL)))
-    """
+    lower_middle = "min(if(2 * rank >= final_rank, pay, NULL))"
+    upper_middle = "min(if(2 * rank > final_rank, pay, NULL))"
     return (
         ranked.groupBy(*group)
         .agg(
             F.sum("count").alias("loads"),
             F.min("pay").alias("min_pay"),
-            F.expr(f"{middle} / 2 AS median_pay"),
+            F.expr(f"double({lower_middle} + {upper_middle}) / 2 AS median_pay"),
             F.max("pay").alias("max_pay"),
         )
         .withColumn("change_ratio", F.when(follows, ratio))
@@ -133,6 +132,7 @@ def double_brokered(current: DataFrame) -> DataFrame:
         )
         .where("sources > 1")
     )
+    gap = "CAST(top_pay - pay AS decimal(18,2)) AS pay_gap"
     return lookup(placed, shipments, SHIPMENT, "inner").selectExpr(
-        "load_key", "shipment_key", "source", "loads", "sources", "pay", "top_pay - pay AS pay_gap"
-    ).withColumn("pay_gap", F.col("pay_gap").cast("decimal(18,2)"))
+        "load_key", "shipment_key", "source", "loads", "sources", "pay", gap
+    )

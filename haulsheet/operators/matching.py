@@ -1,14 +1,14 @@
 """Finding the stored record that a truth record means when its load number leads nowhere.
 
 Candidates share the record's *block*: its carrier and first pickup time. The best agrees with it on
-the most fields. A small block is compared directly. A crowded one is searched through an index of
-field values, which finds the same winner without comparing all pairs.
+the most fields. Each field travels as a *token*, a 64-bit digest of block, field and folded value.
+A small block is compared directly. A crowded one is searched through an index of tokens, which
+finds the same winner without comparing all pairs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulsheet.functions.records import differing_fields
 from haulsheet.functions.text import folded
 from haulsheet.operators.skew import lookup
 from haulsheet.operators.validation import actual_records, expected_records, lookup_by_key
@@ -18,6 +18,10 @@ from haulsheet.sources.workspace import materialize, materialize_with
 BLOCK = ["carrier_mc", "pickup_start_datetime_1"]
 SMALL_GROUP = 32
 
+# Each step of a search takes tokens up to this many times as common as the rarest one left.
+STEP_FACTOR = 8
+HOLDERS_PER_TASK = 2048
+
 
 def missing_records(truth: DataFrame, loads: DataFrame) -> DataFrame:
     """The truth records whose load number is blank or occurs nowhere in the loads table."""
@@ -29,77 +33,87 @@ def _block_of(values: str) -> dict[str, Column]:
 
 
 def _tokens(values: str) -> Column:
-    """A row per field with a digest of block, field and value: equal tokens mean agreement."""
+    return F.transform(values, lambda value, index: F.xxhash64(*BLOCK, index, folded(value)))
 
-    def token(value: Column, index: Column) -> Column:
-        parts = F.array(*BLOCK, index.cast("string"), folded(value))
-        return F.unhex(F.md5(F.to_json(parts)))
 
-    return F.explode(F.transform(values, token)).alias("token")
+def _scored(pairs: DataFrame) -> DataFrame:
+    score = " + ".join(f"int(expected[{n}] = actual[{n}])" for n in range(len(TRUTH_FIELDS)))
+    return pairs.selectExpr("truth_id", "target_file", f"{score} AS score")
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    misses = F.size(differing_fields(F.col("expected"), F.col("actual"), TRUTH_FIELDS))
-    return (
-        pairs.select("truth_id", F.struct(misses.alias("misses"), "target_file").alias("choice"))
-        .groupBy("truth_id")
-        .agg(F.min("choice").alias("choice"))
-        .selectExpr(
-            "truth_id",
-            "choice.target_file AS best_source_file",
-            f"{len(TRUTH_FIELDS)} - choice.misses AS matched_fields",
-        )
+def _best(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("truth_id").agg(
+        F.expr("min_by(target_file, struct(-score, target_file)) AS target_file"),
+        F.max("score").alias("score"),
     )
 
 
-def _contenders(seekers: DataFrame, candidates: DataFrame, small_group: int) -> DataFrame:
-    """Pairs from crowded blocks, among which each truth record's best candidate is sure to be.
+def _meet(
+    seekers: DataFrame, asked: DataFrame, candidates: DataFrame, held: DataFrame
+) -> DataFrame:
+    """Score each seeker against the candidates that hold a token it asks for.
 
-    A record first meets every holder of its rare tokens and one holder of each common token, which
-    sets a score to beat. Whoever else could beat it agrees on common tokens only. Such candidates
-    are interchangeable if they hold the same common tokens, so the lowest file stands for each
-    class. And to reach the score, a class must hold one of the record's least common tokens.
+    A token with many ``holders`` is salted, so that its comparisons are shared among tasks.
     """
+    salts = f"(1 + holders div {HOLDERS_PER_TASK})"
+    tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    questions = asked.join(seekers, "truth_id").selectExpr(
+        "truth_id", "expected", "token", f"explode(sequence(0L, {salts} - 1)) AS salt"
+    )
+    wanted = lookup(held, asked.select("token", "holders").distinct(), ["token"], "inner")
+    answers = wanted.join(candidates, "target_file").selectExpr(
+        "target_file", "actual", "token", f"pmod(xxhash64(target_file), {salts}) AS salt"
+    )
+    keys = ["token", "salt"]
+    pairs = questions.repartition(tasks, *keys).join(answers.repartition(tasks, *keys), keys)
+    return _scored(pairs)
 
-    def with_values(pairs: DataFrame) -> DataFrame:
-        paired = pairs.join(seekers.select("truth_id", "expected"), "truth_id")
-        return lookup(paired, candidates.select("target_file", "actual"), ["target_file"], "inner")
 
-    def meet(asking: DataFrame, holders: DataFrame) -> DataFrame:
-        pairs = lookup(asking.select("truth_id", "token"), holders, ["token"], "inner")
-        return pairs.select("truth_id", "target_file").distinct()
+def _search(seekers: DataFrame, candidates: DataFrame, small_group: int) -> DataFrame:
+    """The best candidate of each seeker in a crowded block.
 
-    asked = materialize(seekers.select("truth_id", _tokens("expected")))
-    held = candidates.select("target_file", _tokens("actual"))
-    held = materialize(lookup(held, asked.select("token").distinct(), ["token"], "left_semi"))
+    A seeker first meets every holder of its rare tokens and one holder of each common token, which
+    sets a score to reach. Whoever else could reach it agrees on common tokens only. Candidates with
+    the same common tokens are then interchangeable, so the lowest file stands for them all. And to
+    score n, a candidate must hold a token outside the seeker's n - 1 commonest. Those tokens are
+    tried from the rarest up, and every better score found rules out more of the rest.
+    """
+    asked = seekers.select("truth_id", F.explode("expected").alias("token"))
+    held = candidates.select("target_file", F.explode("actual").alias("token"))
     census = materialize(
-        held.groupBy("token").agg(
-            F.count("*").alias("holders"), F.min("target_file").alias("first_holder")
-        )
+        lookup(held, asked.select("token").distinct(), ["token"], "left_semi")
+        .groupBy("token")
+        .agg(F.count("*").alias("holders"), F.min("target_file").alias("first_holder"))
     )
-    common = census.where(F.col("holders") > small_group)
-
-    seeds = lookup(held, common, ["token"]).where("holders IS NULL OR target_file = first_holder")
-    leaders = materialize(_best(with_values(meet(asked, seeds))))
-
-    classes = (
-        lookup(held, common, ["token"], "left_semi")
+    asked = materialize(lookup(asked, census.drop("first_holder"), ["token"], "inner"))
+    held = lookup(held, census, ["token"], "inner")
+    common = F.col("holders") > small_group
+
+    seeds = held.where(~common | F.expr("target_file = first_holder")).drop("holders")
+    leaders = materialize(_best(_meet(seekers, asked, candidates, seeds)))
+    classes = materialize(
+        held.where(common)
         .groupBy("target_file")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .groupBy("tokens")
         .agg(F.min("target_file").alias("target_file"))
         .select("target_file", F.explode("tokens").alias("token"))
     )
-    commonest_first = Window.partitionBy("truth_id").orderBy(F.desc("holders"), "token")
-    decisive = (
-        lookup(asked, common, ["token"], "inner")
-        .join(leaders, "truth_id")
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where("place >= matched_fields")
-    )
-    return with_values(
-        meet(decisive, classes).union(leaders.select("truth_id", "best_source_file"))
-    )
+    seeker = Window.partitionBy("truth_id")
+    place = F.row_number().over(seeker.orderBy(F.desc("holders"), "token"))
+    untried = asked.where(common).withColumn("place", place)
+    while True:
+        untried, totals = materialize_with(
+            untried.join(leaders.select("truth_id", "score"), "truth_id")
+            .where("place >= score")
+            .drop("score")
+            .withColumn("due", F.col("holders") <= STEP_FACTOR * F.min("holders").over(seeker)),
+            tokens=F.count("*"),
+        )
+        if not totals["tokens"]:
+            return leaders
+        met = _meet(seekers, untried.where("due"), candidates, classes)
+        leaders, untried = materialize(_best(leaders.union(met))), untried.where("NOT due")
 
 
 def match_missing_records(
@@ -109,21 +123,26 @@ def match_missing_records(
 
     ``small_group`` only chooses between the two ways of searching; the result is the same.
     """
-    seekers = materialize(missing_records(truth, loads).withColumns(_block_of("expected")))
-    blocks = seekers.select(*BLOCK).dropna().distinct()
+    missing = missing_records(truth, loads).withColumns(_block_of("expected"))
+    seekers = materialize(missing.withColumn("expected", _tokens("expected")))
     stored = actual_records(loads).select("target_file", "actual").withColumns(_block_of("actual"))
-    candidates = materialize(lookup(stored, blocks, BLOCK, "left_semi").distinct())
+    candidates = materialize(
+        lookup(stored, seekers.select(*BLOCK).dropna().distinct(), BLOCK, "left_semi")
+        .withColumn("actual", _tokens("actual"))
+        .distinct()
+    )
     sizes = candidates.groupBy(*BLOCK).agg(F.count("*").alias("candidates"))
-
     crowded = F.col("candidates") > small_group
     seekers, totals = materialize_with(
         lookup(seekers, sizes, BLOCK).fillna({"candidates": 0}), crowded=F.count_if(crowded)
     )
-    pair = ["truth_id", "expected", "target_file", "actual"]
-    pairs = lookup(seekers.where(~crowded), candidates, BLOCK, "inner").select(*pair)
+    best = _best(_scored(lookup(seekers.where(~crowded), candidates, BLOCK, "inner")))
     if totals["crowded"]:
-        searched = _contenders(seekers.where(crowded), candidates, small_group)
-        pairs = pairs.union(searched.select(*pair))
-    return seekers.select("truth_id", "load_key", "candidates").join(
-        _best(pairs), "truth_id", "left"
+        best = best.union(_search(seekers.where(crowded), candidates, small_group))
+    return seekers.join(best, "truth_id", "left").selectExpr(
+        "truth_id",
+        "load_key",
+        "candidates",
+        "target_file AS best_source_file",
+        "score AS matched_fields",
     )

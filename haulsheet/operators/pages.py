@@ -35,8 +35,9 @@ def documents_from(decodes: DataFrame) -> DataFrame:
 
     The columns are ``path, page_count, text, pages, text_pages, missing_pages``.
     """
-    newest_first = F.sort_array(F.collect_set(F.struct("page_no", "decoded_at", "page_text")), False)
-    latest = F.expr("filter(decodes, (page, n) -> NOT page.page_no <=> get(decodes, n - 1).page_no)")
+    decode = F.struct("page_no", "decoded_at", "page_text")
+    newest_first = F.sort_array(F.collect_set(decode), asc=False)
+    latest = F.expr("filter(decodes, (one, n) -> NOT one.page_no <=> get(decodes, n - 1).page_no)")
     return (
         decodes.groupBy("path")
         .agg(F.max("page_count").alias("page_count"), newest_first.alias("decodes"))

@@ -55,9 +55,11 @@ def fill_rates(loads: DataFrame) -> DataFrame:
 
 def fill_rate_drift(loads: DataFrame) -> DataFrame:
     """Monthly fill rates, with an alert where one falls below half that of the months before."""
-    before = Window.partitionBy("source", "field").orderBy("month").rowsBetween(-BASELINE_MONTHS, -1)
+    dated = loads.withColumn("month", F.substring("processed_at", 1, 7))
+    months = Window.partitionBy("source", "field").orderBy("month")
+    before = months.rowsBetween(-BASELINE_MONTHS, -1)
     return (
-        _fill_counts(loads.withColumn("month", F.substring("processed_at", 1, 7)), "source", "month")
+        _fill_counts(dated, "source", "month")
         .withColumns(
             {
                 "baseline_records": F.coalesce(F.sum("records").over(before), F.lit(0)),
@@ -84,8 +86,9 @@ def field_cardinality(loads: DataFrame) -> DataFrame:
     One pass fills a sketch per source and field. The overall figure merges those sketches.
     """
     sketches = ", ".join(f"hll_sketch_agg(v[{n}], {HLL_BITS})" for n in range(len(LOAD_FIELDS)))
+    values = F.transform(array_of(LOAD_FIELDS), folded)
     return (
-        loads.select("source", pinned(F.transform(array_of(LOAD_FIELDS), folded)).alias("v"))
+        loads.select("source", pinned(values).alias("v"))
         .groupBy("source")
         .agg(F.expr(f"array({sketches}) AS sketches"))
         .selectExpr("source", "posexplode(sketches) AS (n, sketch)")

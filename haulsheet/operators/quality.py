@@ -43,10 +43,9 @@ def rule_violations(loads: DataFrame) -> DataFrame:
     """One row per malformed or impossible value. Blank values break no rule."""
     starts, ends = _fields_with("_start_"), _fields_with("_end_")
 
-    def is_before(value: Column, raw_other: Column) -> Column:
+    def is_before(value: Column, other: Column) -> Column:
         # Valid times order as their text does, and that is much cheaper to test first.
-        other = trimmed(raw_other)
-        return (value < other) & (stored_time(value) < stored_time(other))
+        return (value < trimmed(other)) & (stored_time(value) < stored_time(other))
 
     checks = F.concat(
         _breaches("bad_pay", ["totalcarrierpay"], lambda pay, _: ~pay.rlike(WELL_FORMED_PAY)),

@@ -61,7 +61,7 @@ def top_per_key(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key. Unlike ``min_by`` on a struct, it lets unused columns be pruned."""
+    """The first row of each key. Unlike ``min_by`` on a struct, it lets Spark prune columns."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 

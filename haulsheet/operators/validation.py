@@ -2,6 +2,7 @@
 
 Values are compared folded: trimmed, lower-cased, and with blank equal to null. A truth record's
 target is the stored record with its load number; among several, the one with the lowest file name.
+``pair_with_targets`` makes that one join, and every report is derived from its pairs.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,10 @@ NUMBER = "loadconfirmationnumber"
 def normalize_strings(rows: DataFrame) -> DataFrame:
     """Any table in the form in which it is compared: strings folded, other types untouched."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: folded(f"`{name}`") for name in texts})
+    sources = {name: f"_folded[{n}]" for n, name in enumerate(texts)}
+    return rows.withColumn("_folded", F.transform(array_of(texts), folded)).selectExpr(
+        *(f"{sources.get(name, f'`{name}`')} AS `{name}`" for name in rows.columns)
+    )
 
 
 def expected_records(truth: DataFrame, fields: Sequence[str] = TRUTH_FIELDS) -> DataFrame:
@@ -59,10 +63,8 @@ def pair_with_targets(
     return lookup(expected, first_per_key(wanted, ["load_key"], ["target_file"]), ["load_key"])
 
 
-def compare_fields(
-    truth: DataFrame, loads: DataFrame, fields: Sequence[str] = TRUTH_FIELDS
-) -> DataFrame:
-    """A row per truth record and field: ``status``, raw ``keyed``, folded ``expected, actual``."""
+def compare_fields(pairs: DataFrame, fields: Sequence[str] = TRUTH_FIELDS) -> DataFrame:
+    """A row per pair and field: ``status``, raw ``keyed``, and folded ``expected, actual``."""
     status = """
         CASE WHEN NOT found THEN 'missing_record'
              WHEN expected <=> actual THEN 'match'
@@ -70,8 +72,7 @@ def compare_fields(
     """
     record = ["truth_id", "load_key", "source", "found"]
     return (
-        pair_with_targets(truth, loads, fields)
-        .withColumn("found", F.isnotnull("actual"))
+        pairs.withColumn("found", F.isnotnull("actual"))
         .selectExpr(*record, "posexplode(arrays_zip(expected, nvl(actual, array()))) AS (n, pair)")
         .withColumn("pair", F.col("pair").cast("struct<keyed: string, stored: string>"))
         .select(
@@ -85,11 +86,9 @@ def compare_fields(
     )
 
 
-def validation_report(
-    truth: DataFrame, loads: DataFrame, fields: Sequence[str] = TRUTH_FIELDS
-) -> DataFrame:
+def validation_report(pairs: DataFrame, fields: Sequence[str] = TRUTH_FIELDS) -> DataFrame:
     """Every field's status, with the value as it was keyed and the folded value that was found."""
-    return compare_fields(truth, loads, fields).selectExpr(
+    return compare_fields(pairs, fields).selectExpr(
         "truth_id", "field", "load_key", "status", "keyed AS expected", "actual"
     )
 
@@ -99,24 +98,27 @@ def failures(report: DataFrame) -> DataFrame:
     return report.where("status != 'match'")
 
 
-def verdicts(pairs: DataFrame, fields: Sequence[str] = TRUTH_FIELDS) -> DataFrame:
-    """One verdict per paired truth record. Without a target, all of its fields have failed."""
-    missing = F.isnull("actual")
+def failed_fields(fields: Sequence[str] = TRUTH_FIELDS) -> Column:
+    """How many fields of a pair differ. Without a target, all of them have failed."""
     different = F.size(differing_fields(F.col("expected"), F.col("actual"), fields))
-    status = F.when(missing, "missing_record").otherwise(
-        F.expr("if(failed_fields = 0, 'match', 'mismatch')")
-    )
-    return pairs.withColumn(
-        "failed_fields", F.when(missing, len(fields)).otherwise(different)
-    ).select("truth_id", "target_file", status.alias("status"), "failed_fields")
+    return F.when(F.isnull("actual"), len(fields)).otherwise(different)
 
 
-def validation_gate(
-    truth: DataFrame, loads: DataFrame, fields: Sequence[str] = TRUTH_FIELDS
-) -> DataFrame:
+def verdicts(pairs: DataFrame, fields: Sequence[str] = TRUTH_FIELDS) -> DataFrame:
+    """``truth_id, target_file, status, failed_fields`` for each pair."""
+    status = """
+        CASE WHEN actual IS NULL THEN 'missing_record'
+             WHEN failed_fields = 0 THEN 'match'
+             ELSE 'mismatch' END AS status
+    """
+    counted = pairs.withColumn("failed_fields", failed_fields(fields))
+    return counted.selectExpr("truth_id", "target_file", status, "failed_fields")
+
+
+def validation_gate(pairs: DataFrame, fields: Sequence[str] = TRUTH_FIELDS) -> DataFrame:
     """One row of totals. The table has passed if not a single field failed."""
     return (
-        verdicts(pair_with_targets(truth, loads, fields), fields)
+        verdicts(pairs, fields)
         .agg(
             F.count("*").alias("records"),
             F.expr("count_if(status = 'missing_record') AS missing_records"),
@@ -135,10 +137,10 @@ def validation_gate(
     )
 
 
-def field_accuracy(truth: DataFrame, loads: DataFrame) -> DataFrame:
+def field_accuracy(pairs: DataFrame) -> DataFrame:
     """Precision and recall of extraction per source and field, over the records with a target."""
     return (
-        compare_fields(truth, loads)
+        compare_fields(pairs)
         .where("found")
         .groupBy("source", "field")
         .agg(
@@ -168,11 +170,11 @@ def _likely_cause(expected: Column, actual: Column, distance: Column) -> Column:
     )
 
 
-def mismatch_causes(truth: DataFrame, loads: DataFrame) -> DataFrame:
+def mismatch_causes(pairs: DataFrame) -> DataFrame:
     """Every mismatch with its edit distance and likely cause, which points to the rule at fault."""
     expected, actual = F.col("expected"), F.col("actual")
     return (
-        compare_fields(truth, loads)
+        compare_fields(pairs)
         .where("status = 'mismatch'")
         .select("truth_id", "field", "expected", "actual")
         .withColumn("edit_distance", F.levenshtein(or_empty(expected), or_empty(actual)))

@@ -9,6 +9,10 @@ from haulsheet.sources.tables import dataset_table, write_new
 from haulsheet.sources.workspace import run_folder
 
 
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.pair_with_targets(truth(spark, data_dir), stored(spark, data_dir))
+
+
 def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads table as validation sees it: trimmed, lower-cased and with null for blanks."""
     return validation.normalize_strings(stored(spark, data_dir))
@@ -21,23 +25,23 @@ def validate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the fields that fail validation: the list of what has to be corrected."""
-    report = validation.validation_report(truth(spark, data_dir), stored(spark, data_dir))
+    report = validation.validation_report(_pairs(spark, data_dir))
     return validation.failures(report)
 
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sums up validation and says whether the loads table passes."""
-    return validation.validation_gate(truth(spark, data_dir), stored(spark, data_dir))
+    return validation.validation_gate(_pairs(spark, data_dir))
 
 
 def field_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of extraction per source and field."""
-    return validation.field_accuracy(truth(spark, data_dir), stored(spark, data_dir))
+    return validation.field_accuracy(_pairs(spark, data_dir))
 
 
 def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation mismatch with its likely cause."""
-    return validation.mismatch_causes(truth(spark, data_dir), stored(spark, data_dir))
+    return validation.mismatch_causes(_pairs(spark, data_dir))
 
 
 def match_missing_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,13 @@ def brokers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-string loads table."""
-    return dataset_table(spark, data_dir, "stored_loads")
+    """The all-string loads table, spread over all cores."""
+    return spread(dataset_table(spark, data_dir, "stored_loads"), "source_file")
 
 
 def truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-keyed truth records."""
-    return dataset_table(spark, data_dir, "keyed_loads")
+    """The hand-keyed truth records, spread over all cores."""
+    return spread(dataset_table(spark, data_dir, "keyed_loads"), "truth_id")
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,6 @@ SELECT truth_id, truth.field, truth.load_key, target_file, source, raw,
          WHEN expected IS DISTINCT FROM actual THEN 'mismatch'
          ELSE 'match' END AS status
 FROM truth_values AS truth
-LEFT JOIN (SELECT load_key, min(source_file) AS target_file FROM checked_values GROUP BY 1) AS target
+LEFT JOIN (SELECT load_key, min(source_file) AS target_file FROM checked_values GROUP BY 1) target
     ON target.load_key = truth.load_key
 LEFT JOIN checked_values AS stored ON source_file = target_file AND stored.field = truth.field

@@ -9,4 +9,6 @@ FROM (
     SELECT source, processed_at[:7] AS month, field, count(*) AS records, count(trimmed) AS filled
     FROM stored_values GROUP BY ALL
 )
-WINDOW earlier AS (PARTITION BY source, field ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (
+    PARTITION BY source, field ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING
+)

@@ -7,7 +7,8 @@ SELECT source_file,
         .regexp_replace('(?i)Miami Lake,s', 'Miami Lakes', 'g') AS canonical_labels,
     (canonical_labels)
         .regexp_replace('[ \t\x{A0}]+', ' ', 'g')
-        .regexp_replace('\r\n?', chr(10), 'g') AS collapse_whitespace,
+        .regexp_replace('\r\n?', chr(10), 'g')
+        .regexp_replace('\n{3,}', repeat(chr(10), 2), 'g') AS collapse_whitespace,
     (collapse_whitespace)
         .regexp_replace('([\pL\pN_])\n([A-Z0-9])', '\1 \2', 'g')
         .regexp_replace('([\pL\pN_])\n([A-Z0-9])', '\1 \2', 'g') AS join_wrapped_lines,

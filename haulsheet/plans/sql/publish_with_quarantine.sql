@@ -9,6 +9,8 @@ FROM (
         if(max(value) FILTER (field LIKE 'pickup_city%') = '', 'no_pickup', NULL),
         if(max(value) FILTER (field LIKE 'delivery_city%') = '', 'no_delivery', NULL)
     ], lambda reason: reason IS NOT NULL)) AS reasons
-    FROM extracted_values JOIN normalize_text USING (source_file) JOIN load_texts USING (source_file)
+    FROM extracted_values
+    JOIN normalize_text USING (source_file)
+    JOIN load_texts USING (source_file)
     GROUP BY source_file, source, normalized = ''
 )

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsheet.jobs.reporting import log_rows
+from haulsheet.operators.skew import has_few_splits
+from haulsheet.sources.tables import dataset_table
 from haulsheet.sources.workspace import run_folder
 from haulsheet.streaming.pages import read_incomplete
-from haulsheet.streaming.runner import run_stream
+from haulsheet.streaming.runner import STREAMS, run_stream
 
 
-def _caught_up(spark: SparkSession, stream: str, data_dir: str) -> DataFrame:
-    return run_stream(spark, stream, data_dir, run_folder(spark, stream))
+def _caught_up(spark: SparkSession, stream: str, data_dir: str, folder: str = "") -> DataFrame:
+    """Run a stream once. Its state will not grow later, so a small input gets few partitions."""
+    small = has_few_splits(dataset_table(spark, data_dir, STREAMS[stream].inputs[0]))
+    partitions = spark.sparkContext.defaultParallelism if small else None
+    folder = folder or run_folder(spark, stream)
+    return run_stream(spark, stream, data_dir, folder, state_partitions=partitions)
 
 
 def stream_convert_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +23,11 @@ def stream_convert_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, "conversion", data_dir).drop("source")
 
 
+def stream_extract_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads table, grown by each arriving document instead of being rebuilt."""
+    return _caught_up(spark, "extraction", data_dir)
+
+
 def stream_latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest confirmation and pay of every load, whatever order they arrive in."""
     return _caught_up(spark, "latest_loads", data_dir)
@@ -30,7 +41,7 @@ def stream_intake_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents assembled from a stream of pages, each released when it is complete."""
     folder = run_folder(spark, "pages")
-    complete = run_stream(spark, "pages", data_dir, folder)
+    complete = _caught_up(spark, "pages", data_dir, folder)
     waiting = read_incomplete(spark, folder)
     log_rows("Documents still incomplete", waiting, waiting.count())
     return complete

@@ -5,11 +5,13 @@ conversion must account for every PDF and mirror its name. So tasks list, read a
 Arrow's file systems, which cover local and mounted folders, HDFS and the object stores.
 """
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from functools import cache, partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from haulsheet.functions.paths import source_of
+from haulsheet.sources.tables import qualified
 from haulsheet.sources.workspace import materialize_with
 
 BATCH_BYTES = 32 << 20
@@ -48,19 +51,28 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
 
 
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A folder's entries. Those of a mounted folder are streamed, and links to folders skipped."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as found:
+            for entry in found:
+                if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                    yield system.get_file_info(entry.path)
+
+
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = open_root(root)
-    tree = fs.SubTreeFileSystem(base, system)
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            entries = tree.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        for entries in batched(_entries(system, posixpath.join(base, folder)), BATCH_ENTRIES):
             columns = [
-                [entry.path for entry in entries],
+                [posixpath.join(folder, entry.base_name) for entry in entries],
                 [entry.type == fs.FileType.Directory for entry in entries],
                 [entry.mtime for entry in entries],
                 [entry.size or 0 for entry in entries],
             ]
-            yield from pa.table(columns, schema=_ENTRY).to_batches(BATCH_ENTRIES)
+            yield pa.record_batch(columns, schema=_ENTRY)
 
 
 def list_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
@@ -127,19 +139,40 @@ def with_content(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_read_files, schema)
 
 
-def scan_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``(source_file, source, text)`` for each ``*.txt`` directly in a folder, named by its URL.
+def _binary_files(spark: SparkSession, folder: str, streaming: bool, **options) -> DataFrame:
+    reader = spark.readStream if streaming else spark.read
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(folder, "binaryFile", schema, **options)
+
+
+def scan_texts(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """A document for each ``*.txt`` directly in a folder, named by its URL; or a stream of them.
 
     Empty and hidden files are skipped, and ill-formed UTF-8 becomes U+FFFD.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.txt")
-    return files.select(
+    return _binary_files(spark, folder, streaming, pathGlobFilter="*.txt").select(
         F.col("_metadata.file_path").alias("source_file"),
         source_of(F.col("path")).alias("source"),
+        "modificationtime",
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
 
 
+def stream_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """The files that land under ``root/folder``, as a stream with the columns of a file table.
+
+    Files that are empty or hidden count as still being delivered, and are not taken yet.
+    """
+    files = _binary_files(spark, f"{root}/{folder}", streaming=True, recursiveFileLookup=True)
+    return files.select(
+        F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("path"),
+        source_of(F.col("path")).alias("source"),
+        "modificationtime",
+        "length",
+        "content",
+    )
+
+
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = open_root(root)
     make_folder = cache(system.create_dir)

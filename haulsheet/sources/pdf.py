@@ -56,7 +56,9 @@ class _Objects:
                 self.trailer = body + self.trailer
             if closer.startswith(b"stream"):
                 length = re.search(rb"/Length\s+(\d++)(?!\s+\d+\s+R)", body)
-                end = position + int(length[1]) if length else content.index(b"endstream", position)
+                end = position + (int(length[1]) if length else 0)
+                if not content[end : end + 12].lstrip().startswith(b"endstream"):
+                    end = content.index(b"endstream", position)
                 self.streams[number], position = content[position:end], end
         if b"/Encrypt" in self.trailer:
             raise UnreadablePdf("the file is encrypted")

@@ -51,10 +51,21 @@ def truth_table(
     return spark.createDataFrame(rows, f"truth_id bigint, {strings(fields)}")
 
 
+def _hadoop_path(spark: SparkSession, folder: str) -> tuple:
+    """The file system and the path, exactly as Spark's own readers and writers resolve them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder's full name, with which Spark's file sources begin the paths within it."""
+    system, path = _hadoop_path(spark, folder)
+    return system.makeQualified(path).toString()
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether a folder exists and has anything in it that is not hidden."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    system, path = _hadoop_path(spark, folder)
     return system.exists(path) and any(
         entry.getPath().getName()[0] not in "._" for entry in system.listStatus(path)
     )

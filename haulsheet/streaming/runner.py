@@ -1,6 +1,7 @@
 """Running the streams over the tables of a data folder, to which new files may be added."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulsheet.operators.skew import has_few_splits
 from haulsheet.sources.tables import dataset_table
-from haulsheet.streaming import conversion, intake, pages, validation
+from haulsheet.streaming import conversion, extraction, intake, pages, validation
 from haulsheet.streaming.tables import read_stream
 
 POLL_SECONDS = 5
@@ -16,31 +17,53 @@ POLL_SECONDS = 5
 # Tables whose rows are costly to process, with the column by which small batches are spread.
 _SPREAD_BY = {"pdf_files": "path", "load_texts": "source_file"}
 
+# Tables that are looked up, not followed.
+_STATIC = {"brokers"}
+
 
 class Stream(NamedTuple):
     """A streaming job: its input tables, the queries it chains, and the reader of its result."""
 
-    inputs: tuple[str, ...]
-    stages: tuple[Callable[..., StreamingQuery], ...]
+    inputs: list[str]
+    stages: list[Callable[..., StreamingQuery]]
     read: Callable[[SparkSession, str], DataFrame]
 
 
 STREAMS = {
-    "conversion": Stream(("pdf_files",), (conversion.start_conversion,), conversion.read_conversions),
-    "latest_loads": Stream(("load_texts",), (intake.start_latest_loads,), intake.read_latest_loads),
+    "conversion": Stream(["pdf_files"], [conversion.start_conversion], conversion.read_conversions),
+    "extraction": Stream(
+        ["load_texts", "brokers"], [extraction.start_extraction], extraction.read_loads
+    ),
+    "latest_loads": Stream(["load_texts"], [intake.start_latest_loads], intake.read_latest_loads),
     "intake_health": Stream(
-        ("load_texts",), (intake.start_intake_health,), intake.read_intake_health
+        ["load_texts"], [intake.start_intake_health], intake.read_intake_health
     ),
     "pages": Stream(
-        ("pdf_pages",), (pages.start_page_intake, pages.start_assembly), pages.read_complete
+        ["pdf_pages"], [pages.start_page_intake, pages.start_assembly], pages.read_complete
     ),
     "validation": Stream(
-        ("stored_loads", "keyed_loads"), (validation.start_validation,), validation.read_verdicts
+        ["stored_loads", "keyed_loads"], [validation.start_validation], validation.read_verdicts
     ),
 }
 
 
-def _input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream takes its number of state partitions from this setting when it first starts."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _input(
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None
+) -> DataFrame:
+    if table in _STATIC:
+        return dataset_table(spark, data_dir, table)
     rows = read_stream(spark, f"{data_dir}/{table}.parquet", table, files_per_batch)
     if table in _SPREAD_BY and has_few_splits(dataset_table(spark, data_dir, table)):
         return rows.repartition(spark.sparkContext.defaultParallelism, _SPREAD_BY[table])
@@ -54,6 +77,7 @@ def run_stream(
     folder: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run a job from where its ``folder`` says it stopped, and return its table.
 
@@ -65,7 +89,8 @@ def run_stream(
     queries = []
     try:
         for start in stream.stages:
-            queries.append(start(*inputs, folder, interval))
+            with _shuffle_partitions(spark, state_partitions):
+                queries.append(start(*inputs, folder, interval))
             if interval is None:
                 queries[-1].awaitTermination()
         while not any(query.awaitTermination(POLL_SECONDS) for query in queries):

@@ -14,13 +14,17 @@ FRAGMENTS = (
     *("PICKUP", "Pickup #2", "Pick Up", "Pick Date", "Pick Time", "delivery", "Delivery # 3"),
     *("Del.\nDate", " Delivery Time", "Total", "Total To Pay", "Send Invoice to:", "Please Sign"),
     *("Special Instructions", "miami lake,s", "12 Oak Street", "Dover, DE 19901", ", de19901"),
-    *("(305) 555-0100", "a.b@c.example", "x@y", "@", "$1,200.509", "-$9.00", "2/30/2024", "3/10/2024"),
+    *("(305) 555-0100", "a.b@c.example", "x@y", "@", "$1,200.509", "-$9.00"),
+    *("2/30/2024", "3/10/2024", "3/4/24"),
     *("02:30 - 1:5:7", "12:15 am-12:40 PM", "13:00 PM - 24:00", "0:00 AM - 8:00:60", "1234567 "),
     *("\n", "\n\n", "\r\n", "\r", " ", "  ", "\t", "\xa0", "\x0b", "\x85", "\u2003", "\u2028"),
     *(":", ": ", ",", ".", "-", "#", "'", "|", "*", "**", "***", "é", "_", "\U00020000", "7", "A"),
 )
 PADS = ("",) * 6 + (" ", "\t", "\n", "\u2003", "\xa0")
 SOURCES = ("ACME", "ACME", "acme", "BOLT", "CRUX")
+CUSTOMERS = ("Gulf Depot", "HARBOR PRINT WORKS", "AB-CDEFG", "--", "Peña & Sons")
+WORDS = ("Bangor", "BANGOR", "Él Paso")
+RULE_COLUMNS = ("rule_id", "source", "field_name", "label", "value_kind")
 
 
 def _garbled(rng: random.Random) -> str:
@@ -36,7 +40,7 @@ def _garbled(rng: random.Random) -> str:
 
 
 def _texts(rng: random.Random) -> list[dict]:
-    street = ("12 ", "3456789 ", "Oak", " ", "\n", ",", ", DE 19901", "#4", ".", ";", "\u2003", "St")
+    street = ("12 ", "3456789 ", "Oak", " ", "\n", ",", ", DE 19901", "#4", ".", ";", "\u2003")
     values = [
         None,
         "",
@@ -65,7 +69,7 @@ def _time(rng: random.Random) -> str:
 
 
 def _name(rng: random.Random) -> str:
-    letters = list(rng.choice(["Gulf Depot", "HARBOR PRINT WORKS", "AB-CDEFG", "--", "Peña & Sons"]))
+    letters = list(rng.choice(CUSTOMERS))
     for _ in range(rng.randrange(4)):
         at = rng.randrange(len(letters) + 1)
         letters[at : at + rng.randrange(2)] = rng.choices("OR", k=rng.randrange(2))
@@ -84,7 +88,7 @@ def _value(rng: random.Random, field: str) -> str | None:
         "datetime": [_time(rng)],
         "customer": [_name(rng)],
     }
-    values = next((v for key, v in choices.items() if key in field), ["Bangor", "BANGOR", "Él Paso"])
+    values = next((v for key, v in choices.items() if key in field), WORDS)
     if rng.random() < 0.08:
         return rng.choice([None, "", " ", "\u2003"])
     return rng.choice(PADS) + rng.choice(values) + rng.choice(PADS)
@@ -100,7 +104,8 @@ def _loads(rng: random.Random) -> list[dict]:
             record = {field: _value(rng, field) for field in LOAD_FIELDS}
             for kind, slot in ROUTE_ORDER:
                 if rng.random() < (0.1 if slot == 1 else 0.7):
-                    record |= {stop_field(kind, p, slot): rng.choice([None, " "]) for p in STOP_PARTS}
+                    for part in STOP_PARTS:
+                        record[stop_field(kind, part, slot)] = rng.choice([None, " "])
         processed_at = f"2024-{rng.choice([1, 2, 3, 5, 9, 9, 9]):02}-01T00:00:00"
         origin = {"source_file": f"{rng.choice('ffffFé')}{n:03}", "source": rng.choice(SOURCES)}
         loads.append(record | origin | {"processed_at": processed_at})
@@ -112,7 +117,8 @@ def _truth(rng: random.Random, loads: list[dict]) -> list[dict]:
     truth = [{}]
     for record in rng.choices(loads, k=200):
         keyed = {field: record[field] and record[field].upper() for field in TRUTH_FIELDS}
-        keyed |= {field: _value(rng, field) for field in rng.sample(TRUTH_FIELDS, rng.choice([0, 2, 20]))}
+        for field in rng.sample(TRUTH_FIELDS, rng.choice([0, 2, 20])):
+            keyed[field] = _value(rng, field)
         if rng.random() < 0.5:
             keyed["loadconfirmationnumber"] = rng.choice([None, " ", "unknown"])
         truth.append(keyed)
@@ -178,7 +184,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"source": "BOLT", "broker_name": "Cargo (Desk) + Co"},
         ],
         "field_rules": [
-            dict(zip(("rule_id", "source", "field_name", "label", "value_kind"), (-n, "ACME", *rule)))
+            dict(zip(RULE_COLUMNS, (-n, "ACME", *rule)))
             for n, rule in enumerate(rules)
         ],
         "zip_places": [

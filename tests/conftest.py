@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -48,3 +51,27 @@ def configured(spark):
                 spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
     return change
+
+
+@pytest.fixture(scope="module")
+def _background():
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, _background):
+    """Call a function with this test's parameters, and start it for the test's other cases too.
+
+    Small queries spend most of their time on one core, being planned.
+    """
+    pool, started = _background
+
+    def run(function):
+        for item in request.session.items:
+            if item.function is request.function and item not in started:
+                started[item] = pool.submit(function, **item.callspec.params)
+        return started[request.node].result()
+
+    return run

@@ -85,7 +85,7 @@ def stream_object(data: bytes, deflate: bool = False, entries: bytes = b"") -> b
 
 
 def pdf_of_objects(objects: dict[int, bytes], trailer: bytes = b"") -> bytes:
-    """A file with a plain cross-reference table, whose catalog is object 1."""
+    """A file with a plain xref table, whose catalog is object 1."""
     body, entries = b"%PDF-1.4\n", b""
     for number, content in sorted(objects.items()):
         entries += b"%d 1\n%010d 00000 n \n" % (number, len(body))
@@ -103,9 +103,9 @@ def pdf_of_streams(*streams: bytes, deflate: bool = False, trailer: bytes = b"")
         3: b"<< /Type /Font /BaseFont /Helvetica >>",
         4: b"<< /Type /Font /BaseFont /Helvetica-Bold >>",
     }
-    fonts = b"/Resources << /Font << /F1 3 0 R /F2 4 0 R >> >>"
+    page = b"/Type /Page /Parent 2 0 R /Resources << /Font << /F1 3 0 R /F2 4 0 R >> >>"
     for number, stream in zip(numbers, streams):
-        objects[number] = b"<< /Type /Page /Parent 2 0 R %s /Contents %d 0 R >>" % (fonts, number + 1)
+        objects[number] = b"<< %s /Contents %d 0 R >>" % (page, number + 1)
         objects[number + 1] = stream_object(stream, deflate)
     return pdf_of_objects(objects, trailer)
 

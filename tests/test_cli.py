@@ -111,6 +111,23 @@ def test_resume_finishes_a_stopped_conversion(spark, base):
     ]
 
 
+def test_watching_takes_each_landed_file_once(spark, base):
+    texts = base / "txt/source=ACME"
+    texts.mkdir(parents=True)
+    for name in ("first", "second"):
+        (base / f"pdf/source=BOLT/{name} 1%.PDF").write_bytes(pdf(name))
+        (texts / f"{name}.txt").write_text(CONFIRMATION)
+        bolt = "--base_path", base, "--source_name", "BOLT"
+        assert run("watch-pdfs", *bolt, "--folder", base / "converted") == 0
+        assert run("watch-texts", "--source_path", texts, "--folder", base / "read", *BROKER) == 0
+    assert tuples(spark.read.parquet(f"{base}/converted/texts"), "text_path", "batch") == [
+        ("txt/source=BOLT/first 1%.txt", 0),
+        ("txt/source=BOLT/second 1%.txt", 1),
+    ]
+    loads = spark.read.parquet(f"{base}/read/loads")
+    assert tuples(loads, *RECORD) == [tuple(RECORD.values())] * 2
+
+
 def test_queries_and_streams_run_over_a_data_folder(spark, base):
     data = "--data_dir", data_dir("sf0.001")
     documents = report(spark, base, "query", "load_number_and_pay", *data).count()

@@ -101,7 +101,7 @@ def test_resume_decodes_only_what_is_due(spark, tmp_path):
 
     pdfs = {f"pdf/{name}.pdf": pdf(name) for name in ("empty", "kept", "missing", "stale")}
     pdfs |= {"pdf/bad.pdf": b"", "pdf/worse.pdf": b""}
-    current = file_table(spark, {"txt/kept.txt": b"old", "txt/empty.txt": b"", "txt/other.txt": b"x"})
+    current = file_table(spark, {"txt/kept.txt": b"old", "txt/empty.txt": b"", "txt/z.txt": b"x"})
     earlier = {"modificationtime": NOON - timedelta(seconds=1)}
     stale = file_table(spark, {"txt/stale.txt": b"old", "txt/bad.txt": b"old"}, **earlier)
     actions = convert.resume_conversion(
@@ -153,9 +153,14 @@ def test_converters_are_compared_field_by_field(spark):
     assert counts["pickup_city_1"] == (0, 1, 0, 0, 1)
 
 
+def shown_string(font, codes):
+    return font == b"2", codes.decode("unicode_escape").encode("latin-1").decode("cp1252")
+
+
 def printed_lines(content):
-    """The pages of a simple PDF as lines of (bold, text), read by its cross-reference table."""
-    if not (content.startswith(b"%PDF-") and content.endswith(b"%%EOF\n")) or b"/Encrypt" in content:
+    """The pages of a simple PDF as lines of (bold, text), read by its xref table."""
+    is_whole = content.startswith(b"%PDF-") and content.endswith(b"%%EOF\n")
+    if not is_whole or b"/Encrypt" in content:
         return None
     offsets = [None, *map(int, re.findall(rb"(\d{10}) \d{5} n", content))]
     pages = []
@@ -169,23 +174,15 @@ def printed_lines(content):
             return None
         data = re.sub(rb"\\([()\\])", lambda escape: b"\\%03o" % escape[1][0], data)
         lines = (re.findall(rb"/F(\d) \d+ Tf \((.*?)\)", line) for line in data.split(b"\n"))
-        pages.append(
-            [
-                [
-                    (font == b"2", codes.decode("unicode_escape").encode("latin-1").decode("cp1252"))
-                    for font, codes in line
-                ]
-                for line in lines
-                if line
-            ]
-        )
+        pages.append([[shown_string(*shown) for shown in line] for line in lines if line])
     return pages
 
 
 @pytest.fixture(scope="module")
 def sample_pdfs():
     files = read_rows(data_dir("sf0.01"), "pdf_files")
-    return {f["path"]: printed_lines(f["content"]) for f in files if f["path"][-4:].lower() == ".pdf"}
+    pdfs = (file for file in files if file["path"].lower().endswith(".pdf"))
+    return {file["path"]: printed_lines(file["content"]) for file in pdfs}
 
 
 def rendered(line, mark=""):
@@ -234,5 +231,7 @@ def test_sample_statuses_add_up_to_the_gate(spark, sample_pdfs):
     statuses = plans.conversion_status(spark, data_dir("sf0.01")).where("status != 'ignored'")
     assert dict(statuses.groupBy("status").count().collect()) == expected
     gate = plans.conversion_gate(spark, data_dir("sf0.01"))
-    totals = gate.selectExpr("sum(failed) failed", "sum(converted - blank) converted", "sum(blank) blank")
+    totals = gate.selectExpr(
+        "sum(failed) AS failed", "sum(converted - blank) AS converted", "sum(blank) AS blank"
+    )
     assert totals.first().asDict() == expected

@@ -5,6 +5,7 @@ import time
 import pytest
 
 from haulsheet.operators import extraction, templates
+from haulsheet.plans.streams import stream_extract_loads
 from haulsheet.plans.texts import extract_loads, extract_with_custom_extractor
 from haulsheet.schema import LOAD_COLUMNS
 from tests.samples import BROKERS, CONFIRMATION, RECORD
@@ -52,7 +53,11 @@ EDGES = {
     "a digit spoils the contact": (CONFIRMATION.replace("Sam", "S4m"), NO_CARRIER),
     "a later place wins over the carrier's own": (
         CONFIRMATION + "City: RENO, NV 89501 Phone: 775-555-0100 Fax: Contact: Lee",
-        {"carrier_address": "88 Cedar st #410\nCity", "carrier_city": "RENO", "carrier_contact": "Lee"},
+        {
+            "carrier_address": "88 Cedar st #410\nCity",
+            "carrier_city": "RENO",
+            "carrier_contact": "Lee",
+        },
     ),
     "an apostrophe spoils the customer": (
         "Pickup #1 Customer: O'HARE FOODS",
@@ -102,8 +107,9 @@ def test_edge(edge_records, case):
     assert {name: edge_records[case][name] for name in expected} == expected
 
 
-def test_written_table_equals_the_separate_extractions(spark, awkward):
-    table = extract_loads(spark, awkward)
+@pytest.mark.parametrize("plan", [extract_loads, stream_extract_loads])
+def test_written_table_equals_the_separate_extractions(spark, awkward, plan):
+    table = plan(spark, awkward)
     assert table.select("processed_at").distinct().count() == 1
     values = table.unpivot("source_file", list(LOAD_COLUMNS), "field", "value")
     values = values.selectExpr("source_file", "lower(field) AS field", "value")
@@ -133,7 +139,7 @@ def test_long_near_misses_take_no_backtracking(spark):
 def test_recovered_windows_read_half_days_and_nights(spark):
     documents = texts(spark, DATED + "Time: 12:00 AM - 5:00 pm", DATED + "Time: 10:00 PM - 2:00")
     windows = extraction.recovered_windows(extraction.stop_blocks(documents))
-    assert [(str(a), str(b), c) for a, b, c in tuples(windows, "start_at", "end_at", "overnight")] == [
+    assert [(str(start), str(end), overnight) for *_, start, end, overnight in tuples(windows)] == [
         ("2024-03-04 00:00:00", "2024-03-04 17:00:00", False),
         ("2024-03-04 22:00:00", "2024-03-05 02:00:00", True),
     ]
@@ -156,7 +162,11 @@ def test_custom_extractor_refuses_clashing_fields(spark):
 
 
 def test_cargo_extractor_reads_lists_and_tables(spark, tmp_path):
-    documents = ["**Equipment:** Dry Van\n\n**Weight:** 5,100 lbs", "|**Commodity**|rice|", "Weight:"]
+    documents = [
+        "**Equipment:** Dry Van\n\n**Weight:** 5,100 lbs",
+        "|**Commodity**|rice|",
+        "Weight:",
+    ]
     folder = write_dataset(tmp_path, load_texts=[{"text": text} for text in documents])
     cargo = extract_with_custom_extractor(spark, folder)
     assert tuples(cargo, "equipment", "commodity", "weight_lbs") == [

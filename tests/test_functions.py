@@ -30,7 +30,11 @@ CASES = {
         "PICKUPS PICKUPé xPICKUP": "PICKUPS PICKUPé xPickup",
         "DEL.\n\xa0DATE MIAMI LAKE,S": "Delivery Date Miami Lakes",
     },
-    text.collapse_whitespace: {"a \t\xa0b\tc": "a b c", "a\r\n\rb\r\r\n": "a\n\nb\n\n"},
+    text.collapse_whitespace: {
+        "a \t\xa0b\tc": "a b c",
+        "a\r\n\rb\r\r\n": "a\n\nb\n\n",
+        "a\n\r\n\n\nb": "a\n\nb",
+    },
     text.join_wrapped_lines: {
         "AB\nCD\nef": "AB CD\nef",
         "é\nA\n1\nÉ": "é A 1\nÉ",
@@ -87,7 +91,8 @@ def test_combine_datetime_agrees_with_strptime(apply):
     rng = random.Random(1)
 
     def numbers(separator, *limits):
-        return separator.join(f"{rng.randrange(n):0{rng.choice([1, 2, 2, 2, 2, 3])}}" for n in limits)
+        widths = [1, 2, 2, 2, 2, 3]
+        return separator.join(f"{rng.randrange(n):0{rng.choice(widths)}}" for n in limits)
 
     cases = [
         (

@@ -31,7 +31,8 @@ def test_components_of_chains_stars_and_tangles(spark, configured):
         groups.update(dict.fromkeys(small, large))
     with configured(KEEP_PARTITIONS):
         found = tuples(connected_components(spark.createDataFrame(links)))
-    assert found == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+    roots = {node: min(group) for node, group in groups.items()}
+    assert found == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 def exact_ranks(edges):
@@ -57,7 +58,7 @@ def test_page_rank_solves_the_linear_system(spark, edges_per_block):
 
 def test_hub_rank_of_the_sample_loads(spark):
     loads = by_sql("current_loads", data_dir("sf0.01")).to_pylist()
-    edges = [(r["origin_zip"], r["dest_zip"], 1) for r in loads if r["origin_zip"] and r["dest_zip"]]
+    edges = list(filter(all, ((load["origin_zip"], load["dest_zip"], 1) for load in loads)))
     hubs = freight_hub_rank(spark, data_dir("sf0.01")).collect()
     assert {hub.zipcode: hub.score for hub in hubs} == pytest.approx(exact_ranks(edges), rel=1e-9)
     for hub in hubs:
@@ -82,7 +83,7 @@ def test_no_similar_pair_is_missed(spark, small_bucket):
         [list(side) for side in zip(*pairs)],
     )
     rows = [("here", name) for name in names] + [("elsewhere", max(names))]
-    found = similar_names(spark.createDataFrame(rows, ["scope", "name"]), 8, small_bucket).distinct()
-    assert {(scope, *sorted(pair)) for scope, *pair in found.collect()} == {
+    found = similar_names(spark.createDataFrame(rows, ["scope", "name"]), 8, small_bucket)
+    assert {(scope, *sorted(pair)) for scope, *pair in found.distinct().collect()} == {
         ("here", *pair) for pair in expected.fetchall()
     }

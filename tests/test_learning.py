@@ -66,7 +66,8 @@ def test_layout_groups(spark, folder):
         groups[tuple(group)].append(name)
     assert sorted(name for members in groups.values() for name in members) == sorted(family)
     assert sorted(number for number, _, _ in groups) == list(range(len(groups)))[:16]
-    assert all(len(names) == size and example in names for (_, size, example), names in groups.items())
+    for (_, size, example), members in groups.items():
+        assert len(members) == size and example in members
     pure = sum(max(Counter(map(family.get, members)).values()) for members in groups.values())
     assert pure >= 0.97 * len(family)
 
@@ -92,13 +93,14 @@ def test_header_cues_are_learned_in_any_language(spark):
         for n in names
     ]
     model = headers.train(frame(spark, "load_texts", examples), frame(spark, "keyed_loads", labels))
-    read = headers.predict(texts(spark, "Betrag: 7,000.50, Tor 3, Auftrag: Zz-1.", "Tor 3", None), model)
+    unseen = texts(spark, "Betrag: 7,000.50, Tor 3, Auftrag: Zz-1.", "Tor 3", None)
+    read = headers.predict(unseen, model)
     assert tuples(read, *read.columns[1:]) == [("Zz-1", "7000.50"), (None, None), (None, None)]
 
 
 def test_one_keyed_stop_teaches_all_stops(spark):
     def letter(number, *stops):
-        lines = [f"Abladen bei {name} / {code} am 3/4/2024 von 8:00 bis 9:30" for name, code in stops]
+        lines = ["Abladen bei {} / {} am 3/4/2024 von 8:00 bis 9:30".format(*at) for at in stops]
         return "\n".join([f"Auftrag: {number}", *lines])
 
     label = {
@@ -110,12 +112,14 @@ def test_one_keyed_stop_teaches_all_stops(spark):
         "delivery_end_datetime_1": "2024-03-04T09:30:00",
     }
     example = texts(spark, letter("A-1", ("Gulf Depot", "34470")))
-    templates = wrappers.train(wrappers.keyed_documents(example, frame(spark, "keyed_loads", [label])))
+    examples = wrappers.keyed_documents(example, frame(spark, "keyed_loads", [label]))
+    templates = wrappers.train(examples)
     stops = [(f"O'Hare & Sons {n}", f"0440{n}") for n in range(1, 6)]
     read = wrappers.predict(texts(spark, letter("B-2", *stops), None), templates)
     values = {row[:3]: row[3] for row in tuples(read, "section", "position", "part", "value")}
     assert values["number", 1, "number"] == "B-2"
-    assert [tuple(values["delivery", n, p] for p in ("customer", "zipcode")) for n in range(1, 6)] == stops
+    for n, stop in enumerate(stops, start=1):
+        assert (values["delivery", n, "customer"], values["delivery", n, "zipcode"]) == stop
     assert values["delivery", 5, "end"] == "2024-03-04T09:30:00"
 
 
@@ -131,7 +135,7 @@ def test_review_risk(spark, tmp_path, keyed):
     rows = {row.source_file: row for row in scored.collect()}
     for record in read_rows(LARGE, "stored_loads"):
         label = keyed.get(fold(record["source_file"]))
-        faulty = label and any(fold(label[f]) != fold(record[f]) for f in label.keys() & record.keys())
+        faulty = label and any(fold(label[f]) != fold(record[f]) for f in label if f in record)
         assert rows[record["source_file"]].faulty == faulty
     tested = [row for row in rows.values() if row.split == "test"]
     bad, good = ([row.risk for row in tested if row.faulty == side] for side in (True, False))

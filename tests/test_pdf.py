@@ -1,5 +1,7 @@
 """Reading strings from PDFs. The damaged files are made up for the tests."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from haulsheet.sources.pdf import UnreadablePdf, page_spans
 from tests.samples import pdf, pdf_of_objects, pdf_of_streams, shown, stream_object
 from tests.support import frame, tuples
 
-SYNTAX = ["(", ")", "\\", "ET", " Tj", "%", "endstream", "endobj", "1 0 obj", "trailer /Encrypt", "é€"]
+SYNTAX = [*"()\\%é€", "ET", " Tj", "endstream", "endobj", "1 0 obj", "trailer /Encrypt"]
 LINES = st.lists(st.sampled_from(SYNTAX), min_size=1).map("".join)
 
 
@@ -20,6 +22,11 @@ def test_pages_come_back_as_printed(pages, deflate):
     assert plain_pages(pdf(*pages, deflate=deflate)) == pages
 
 
+@pytest.mark.parametrize("length", [b"7", b"9999", b"8 0 R"])
+def test_a_stream_is_read_whole_whatever_length_it_states(length):
+    assert plain_pages(re.sub(rb"(?<=/Length )\d+", length, pdf("one\ntwo"))) == ["one\ntwo"]
+
+
 def test_bold_strings_are_marked():
     assert markdown_pages(pdf("**Trip #:** 7\nend", "")) == ["**Trip #:** 7\n\nend\n", ""]
 
@@ -71,7 +78,9 @@ def test_embedded_font_in_a_packed_and_nested_page_tree():
             6: stream_object(table, deflate=True),
             7: stream_object(b"2 0 0 2 10 0 cm BT /C0 1 Tf 6 0 0 6 20 300 Tm <00010004> Tj"),
             8: stream_object(b"2 TL <00050006> ' ET"),
-            9: stream_object(index + b"".join(packed), True, b"/Type /ObjStm /First %d" % len(index)),
+            9: stream_object(
+                index + b"".join(packed), True, b"/Type /ObjStm /First %d" % len(index)
+            ),
         }
     )
     assert page_spans(content) == [

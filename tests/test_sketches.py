@@ -34,7 +34,7 @@ def test_field_cardinality(spark, folder):
 def test_frequent_values(spark, folder):
     rows = by_sql("normalize_strings", folder).to_pylist()
     exact = Counter((field, row[field]) for row in rows for field in LOAD_FIELDS if row[field])
-    found = {(f, value): n for f, value, n in audits.approx_frequent_values(spark, folder).collect()}
+    found = {row[:2]: row[2] for row in audits.approx_frequent_values(spark, folder).collect()}
     assert found.keys() >= {key for key, count in exact.items() if count >= len(rows) / 100}
     for key, count in found.items():
         assert exact[key] >= len(rows) / 200 >= abs(count - exact[key])

@@ -3,6 +3,7 @@
 import random
 import threading
 import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,7 +35,7 @@ def deliver(tmp_path):
 
 @pytest.fixture
 def catch_up(spark, tmp_path):
-    return lambda name, **options: run_stream(spark, name, str(tmp_path), f"{tmp_path}/out", **options)
+    return partial(run_stream, spark, data_dir=str(tmp_path), folder=f"{tmp_path}/out")
 
 
 def forget_last_commits(folder):

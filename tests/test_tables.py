@@ -14,7 +14,8 @@ from tests.support import frame, texts, tuples
 @pytest.mark.parametrize("in_catalog", [False, True])
 def test_overwrite_replaces_rows_and_keeps_old_columns(spark, tmp_path, in_catalog, table_format):
     table = f"merged_{table_format}" if in_catalog else str(tmp_path)
-    assert tables.write_table(spark.sql("VALUES (1, 'x'), (2, 'y') t(a, b)"), table, table_format) == 2
+    old = spark.sql("VALUES (1, 'x'), (2, 'y') t(a, b)")
+    assert tables.write_table(old, table, table_format) == 2
     assert tables.write_table(spark.sql("SELECT 'z' AS c, 3 AS a"), table, table_format) == 1
     written = tables.read_table(spark, table, table_format)
     assert (written.columns, tuples(written)) == (["a", "b", "c"], [(3, None, "z")])
@@ -54,7 +55,8 @@ def test_truth_records_are_all_strings(spark):
 def test_each_document_is_published_or_quarantined(spark, tmp_path):
     loads, quarantine = str(tmp_path / "loads"), str(tmp_path / "quarantine")
     brokers = frame(spark, "brokers", BROKERS)
-    publish_with_quarantine(texts(spark, CONFIRMATION, None, "Trip # 7"), brokers, loads, quarantine)
+    documents = texts(spark, CONFIRMATION, None, "Trip # 7")
+    publish_with_quarantine(documents, brokers, loads, quarantine)
     assert len(tables.read_table(spark, loads).first()) == 63
     assert tuples(tables.read_table(spark, quarantine), "text", "reasons") == [
         (None, ["empty_text"]),

@@ -48,10 +48,11 @@ def test_the_gate_counts_planted_faults(spark):
     loads = [{"source_file": f"f{n}", "loadconfirmationnumber": str(n)} for n in range(6)]
     keyed = frame(spark, "keyed_loads", [*loads, loads[0] | {"carrier_mc": "1", "broker_fax": "2"}])
     table = frame(spark, "stored_loads", loads[:5] * 2)
-    assert tuples(validation.validation_gate(keyed, table)) == [(7, 1, 1, 244, 2, 43, False)]
+    pairs = validation.pair_with_targets(keyed, table)
+    assert tuples(validation.validation_gate(pairs)) == [(7, 1, 1, 244, 2, 43, False)]
     with pytest.raises(GateFailed, match="43 fields"):
         require_no_failures(validate(keyed, table).failed_fields)
-    assert tuples(validation.validation_gate(keyed.limit(0), table)) == [(0, 0, 0, 0, 0, 0, True)]
+    assert tuples(validation.validation_gate(pairs.limit(0))) == [(0, 0, 0, 0, 0, 0, True)]
 
 
 def test_only_strings_are_normalized(spark):
@@ -61,7 +62,8 @@ def test_only_strings_are_normalized(spark):
 
 @pytest.mark.parametrize("small_group", [0, 1, 3])
 def test_the_index_finds_the_same_match_as_comparing_all(spark, awkward, small_group):
-    found = matching.match_missing_records(truth(spark, awkward), stored(spark, awkward), small_group)
+    inputs = truth(spark, awkward), stored(spark, awkward)
+    found = matching.match_missing_records(*inputs, small_group)
     assert found.where(f"candidates > {small_group}").count() > 10
     assert_same_rows(found, by_sql("match_missing_records", awkward))
 
