@@ -68,8 +68,10 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder tree of PDFs to a mirrored tree of text files."""
     files = list_tree(spark, args.source_path)
-    run = converting.convert_files(files, args.target_path, DECODERS[args.decoder], "", "")
-    _deliver(run.outcomes.drop("text"), args)
+    run = converting.convert_files(
+        files, args.target_path, DECODERS[args.decoder], old_root="", new_root="", keep_text=False
+    )
+    _deliver(run.outcomes, args)
     # Markdown feeds extraction, which must not go on without input. Plain text feeds nothing.
     if args.decoder in MARKDOWN_DECODERS:
         run.require_output()

@@ -48,20 +48,25 @@ def convert_files(
     decoder: Decoder = markdown_pages,
     old_root: str = PDF_FOLDER,
     new_root: str = TEXT_FOLDER,
+    keep_text: bool = True,
 ) -> ConversionRun:
     """Decode every PDF once and write its text under ``target_root``, or nowhere for ``None``.
 
-    Files that fail to decode or to be written are reported, and the run carries on.
+    Files that fail to decode or to be written are reported, and the run carries on. Without
+    ``keep_text`` the outcomes hold each text's ``sha256`` instead, so no text is stored twice.
     """
-    chosen = conversion.choose_written(conversion.convert_pdfs(files, decoder, old_root, new_root))
-    if target_root is None:
-        return _finish(chosen)
-    return _finish(
-        write_texts(chosen, target_root)
-        .withColumn("written", F.expr("written AND write_error IS NULL"))
-        .withColumn("error", F.coalesce("error", "write_error"))
-        .drop("write_error")
-    )
+    conversions = conversion.convert_pdfs(files, decoder, old_root, new_root)
+    outcomes = conversion.choose_written(conversions)
+    if target_root is not None:
+        outcomes = (
+            write_texts(outcomes, target_root)
+            .withColumn("written", F.expr("written AND write_error IS NULL"))
+            .withColumn("error", F.coalesce("error", "write_error"))
+            .drop("write_error")
+        )
+    if not keep_text:
+        outcomes = outcomes.withColumn("sha256", F.sha2("text", 256)).drop("text")
+    return _finish(outcomes)
 
 
 def resume_conversion(
@@ -82,8 +87,8 @@ def resume_conversion(
     due = paths.where("NOT kept")
     due = F.broadcast(due) if totals["due"] <= BROADCAST_ROWS else due
     pending = pdf_files.join(due, mirror_path(F.col("path")) == F.col("text_path"), "left_semi")
-    written = convert_files(pending, target_root, decoder).outcomes.where("written")
-    new = written.select("text_path", F.sha2("text", 256).alias("new_sha256"))
+    run = convert_files(pending, target_root, decoder, keep_text=False)
+    new = run.outcomes.where("written").selectExpr("text_path", "sha256 AS new_sha256")
     old = with_digest(text_files.where("endswith(path, '.txt')")).selectExpr(
         "path AS text_path", "sha256"
     )

@@ -34,12 +34,19 @@ def _symptoms() -> list[str]:
     def blank(name: str) -> str:
         return f"nvl(trim({name}), '') = ''"
 
+    def count_blank(names: list[str]) -> str:
+        return " + ".join(f"int({blank(name)})" for name in names)
+
     def misshapen(part: str, shape: str) -> str:
         names = [name for name in KEYED_FIELDS if part in name]
         return " OR ".join(f"trim({name}) NOT RLIKE '^({shape})?$'" for name in names)
 
+    def partly_blank(party: str) -> str:
+        names = [name for name in KEYED_FIELDS if name.startswith(party) and "fax" not in name]
+        return f"{count_blank(names)} BETWEEN 1 AND {len(names) - 1}"
+
     def stop_symptoms(kind: str, slot: int) -> list[str]:
-        blanks = " + ".join(f"int({blank(stop_field(kind, part, slot))})" for part in STOP_PARTS)
+        blanks = count_blank([stop_field(kind, part, slot) for part in STOP_PARTS])
         start, end = (stop_field(kind, f"{edge}_datetime", slot) for edge in ("start", "end"))
         return [
             f"{blanks} = {len(STOP_PARTS)}",
@@ -50,6 +57,7 @@ def _symptoms() -> list[str]:
 
     return [
         *map(blank, _LEADING_FIELDS),
+        *map(partly_blank, ("broker", "carrier")),
         *(symptom for stop in KEYED_STOPS for symptom in stop_symptoms(*stop)),
         misshapen("state", "[A-Z]{2}"),
         misshapen("zipcode", "[0-9]{5}"),

@@ -1,7 +1,7 @@
 """Connected components and PageRank on edge tables.
 
 Both alternate two kinds of step. Shuffles carry information between partitions, and numpy settles
-whatever can be settled within one. Every pass ends in a checkpoint in the shared folder, which
+whatever can be settled within one. Every pass is written to the shared folder, which
 keeps the lineage short and lets the job go on when executors are lost.
 """
 
@@ -20,7 +20,7 @@ from haulsheet.sources.workspace import materialize, materialize_with
 BATCHES_PER_CONTRACTION = 100
 EDGES_PER_BLOCK = 1_000_000
 DAMPING = 0.85
-TOLERANCE = 1e-12
+TOLERANCE = 1e-11
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,16 +61,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
 
     def contracted(edges: DataFrame) -> DataFrame:
-        return materialize(edges.distinct().mapInArrow(_contract, "node string, parent string"))
+        return edges.distinct().mapInArrow(_contract, "node string, parent string")
 
-    edges = contracted(links.toDF("node", "parent"))
+    edges = materialize(contracted(links.toDF("node", "parent")))
     while not _are_stars(edges):
-        jumped = _lowest_parents(edges, "parent").selectExpr("node", "nvl(lowest, parent) parent")
-        edges = contracted(
-            _lowest_parents(materialize(jumped), "node").selectExpr(
-                "if(parent = lowest, node, parent) AS node", "lowest AS parent"
-            )
+        large = _lowest_parents(edges, "parent").selectExpr("node", "nvl(lowest, parent) AS parent")
+        small = _lowest_parents(materialize(large), "node").selectExpr(
+            "if(parent = lowest, node, parent) AS node", "lowest AS parent"
         )
+        edges = materialize(contracted(small), in_loop=True)
     return edges.toDF("node", "root")
 
 
@@ -138,6 +137,7 @@ def page_rank(
                 lambda nodes, inner: _settle(damping, nodes, inner),
                 before.withColumn("score", F.col("before")).schema,
             ),
+            in_loop=counted["crossing"] > 0,
             mass=F.sum("score"),
             stuck=dead_ends,
             change=F.expr("sum(abs(score - before))"),

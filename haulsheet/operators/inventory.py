@@ -1,5 +1,7 @@
 """What lies in the PDF tree and the text tree, and how the two relate."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,3 +88,10 @@ def reconcile_trees(pdf_files: DataFrame, text_files: DataFrame) -> DataFrame:
         )
         .selectExpr("text_path", "pdfs", "pdf_time", "text_time", status)
     )
+
+
+def row_counts(**stages: DataFrame) -> DataFrame:
+    """Per source, the number of rows at each named stage, to see where documents get stuck."""
+    tagged = (rows.select("source", F.lit(stage).alias("stage")) for stage, rows in stages.items())
+    counts = (F.count_if(F.col("stage") == stage).alias(stage) for stage in stages)
+    return reduce(DataFrame.union, tagged).groupBy("source").agg(*counts)

@@ -108,12 +108,14 @@ def _search(seekers: DataFrame, candidates: DataFrame, small_group: int) -> Data
             .where("place >= score")
             .drop("score")
             .withColumn("due", F.col("holders") <= STEP_FACTOR * F.min("holders").over(seeker)),
+            in_loop=True,
             tokens=F.count("*"),
         )
         if not totals["tokens"]:
             return leaders
         met = _meet(seekers, untried.where("due"), candidates, classes)
-        leaders, untried = materialize(_best(leaders.union(met))), untried.where("NOT due")
+        leaders = materialize(_best(leaders.union(met)), in_loop=True)
+        untried = untried.where("NOT due")
 
 
 def match_missing_records(

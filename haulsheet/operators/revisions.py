@@ -88,7 +88,7 @@ def revision_history(loads: DataFrame, cuts: int | None = None) -> DataFrame:
     A file opens a version if it differs from the file before it. ``cuts`` affects only the balance
     of the work.
     """
-    cuts = cuts or min(MAX_CUTS, 4 * loads.sparkSession.sparkContext.defaultParallelism)
+    cuts = cuts or min(MAX_CUTS, 16 * loads.sparkSession.sparkContext.defaultParallelism)
     in_chunk = Window.partitionBy("load_key", "chunk").orderBy(*HISTORY_ORDER)
     changed = F.sort_array(differing_fields(F.col("previous"), F.col("record"), LOAD_FIELDS))
     steps = (

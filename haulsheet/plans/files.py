@@ -32,6 +32,12 @@ def reconcile_file_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reconcile_trees(*trees)
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the files in each tree, the documents waiting and the records stored."""
+    stages = ("pdf_files", "text_files", "load_texts", "stored_loads")
+    return inventory.row_counts(**{name: dataset_table(spark, data_dir, name) for name in stages})
+
+
 def _convert(spark: SparkSession, data_dir: str, decoder: Decoder) -> DataFrame:
     run = convert.convert_files(pdf_files(spark, data_dir), run_folder(spark, "texts"), decoder)
     return run.outcomes.select("path", "text_path", "ok", "written", "text", "error")

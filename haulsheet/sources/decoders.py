@@ -5,9 +5,8 @@ import their library on the executor.
 """
 
 import io
+from collections import defaultdict
 from collections.abc import Callable
-from itertools import groupby
-from operator import attrgetter
 
 from haulsheet.sources.pdf import Span, page_spans
 
@@ -15,10 +14,10 @@ Decoder = Callable[[bytes], list[str]]
 
 
 def _lines(page: list[Span], emphasis: str) -> list[str]:
-    return [
-        "".join(f"{emphasis}{span.text}{emphasis}" if span.bold else span.text for span in line)
-        for _, line in groupby(page, attrgetter("text_object"))
-    ]
+    lines = defaultdict(str)
+    for text_object, _, _, _, bold, text in page:
+        lines[text_object] += f"{emphasis}{text}{emphasis}" if bold else text
+    return list(lines.values())
 
 
 def plain_pages(content: bytes) -> list[str]:

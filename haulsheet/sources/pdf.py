@@ -17,8 +17,10 @@ _PART = re.compile(
     % _STRING,
     re.S,
 )
+_OPERANDS = rb"(?:[-+.\d\s\[\]]++|%s|/[^\s/()<>\[\]]*+|%%[^\n]*+)*+" % _STRING
+# The first branch is the commonest instruction by far: showing a string that has no escapes.
 _INSTRUCTION = re.compile(
-    rb"((?:[-+.\d\s\[\]]++|%s|/[^\s/()<>\[\]]*+|%%[^\n]*+)*+)([A-Za-z*]+|.|\Z)" % _STRING, re.S
+    rb"\s*+\(([^()\\]++)\)\s*Tj(?:\s+ET)?|(%s)([A-Za-z*]+|.|\Z)" % _OPERANDS, re.S
 )
 _SHOWN = re.compile(rb"(%s)|(-[\d.]+)" % _STRING, re.S)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.S)
@@ -103,7 +105,7 @@ def _pointers(body: bytes, key: bytes) -> list[bytes]:
 
 
 def _windows_1252(codes: bytes) -> str:
-    return codes.decode("cp1252", "replace")
+    return codes.decode() if codes.isascii() else codes.decode("cp1252", "replace")
 
 
 def _unicode_map(cmap: bytes) -> Callable[[bytes], str]:
@@ -134,6 +136,13 @@ def _codes(string: bytes) -> bytes:
     return bytes.fromhex(nibbles + "0" * (len(nibbles) % 2))
 
 
+def _shown(operands: bytes, decode: Callable[[bytes], str]) -> str:
+    return "".join(
+        decode(_codes(string)) if string else " " * (float(step) <= _WORD_GAP)
+        for string, step in _SHOWN.findall(operands)
+    )
+
+
 def _spans(objects: _Objects, page: bytes, resources: bytes) -> Iterator[Span]:
     """Follow a page's text instructions. Scaling and moving count; rotation does not."""
     font = cache(lambda name: objects.font(resources, name))
@@ -142,14 +151,11 @@ def _spans(objects: _Objects, page: bytes, resources: bytes) -> Iterator[Span]:
     wide = tall = 1.0
     frames = [(1.0, 1.0, 0.0, 0.0)]
     content = b"\n".join(map(objects.stream, _pointers(page, b"Contents")))
-    for operands, operator in _INSTRUCTION.findall(content):
-        if operator in (b"T*", b"'", b'"'):
+    for plain, operands, operator in _INSTRUCTION.findall(content):
+        if operator in {b"T*", b"'", b'"'}:
             y -= leading * tall
-        if operator in (b"Tj", b"TJ", b"'", b'"'):
-            text = "".join(
-                decode(_codes(string)) if string else " " * (float(step) <= _WORD_GAP)
-                for string, step in _SHOWN.findall(operands)
-            )
+        if plain or operator in {b"Tj", b"TJ", b"'", b'"'}:
+            text = decode(plain) if plain else _shown(operands, decode)
             a, d, e, f = frames[-1]
             yield Span(text_object, a * x + e, d * y + f, abs(size * tall * d), bold, text)
         elif operator == b"Tf":

@@ -7,6 +7,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from haulsheet.sources.tables import write_new
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,14 +41,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive executors."""
+def materialize(rows: DataFrame, in_loop: bool = False) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive executors.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of joins that estimate is raised
+    to a power in each pass, until planning stalls on its digits. So loops write a table instead,
+    whose size is real.
+    """
+    if in_loop:
+        return write_new(rows, run_folder(rows.sparkSession, "pass"))
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_with(
+    rows: DataFrame, in_loop: bool = False, **aggregates: Column
+) -> tuple[DataFrame, dict]:
     """``materialize``, together with totals that are gathered in the same pass."""
     totals = Observation()
     observed = rows.observe(totals, *(column.alias(name) for name, column in aggregates.items()))
-    return materialize(observed), totals.get
+    return materialize(observed, in_loop), totals.get

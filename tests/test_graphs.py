@@ -30,9 +30,11 @@ def test_components_of_chains_stars_and_tangles(spark, configured):
         large |= small
         groups.update(dict.fromkeys(small, large))
     with configured(KEEP_PARTITIONS):
-        found = tuples(connected_components(spark.createDataFrame(links)))
+        components = connected_components(spark.createDataFrame(links))
     roots = {node: min(group) for node, group in groups.items()}
-    assert found == sorted((node, root) for node, root in roots.items() if node != root)
+    assert tuples(components) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
+    # An estimate that grew with every pass would stall the planning of longer chains.
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
 
 
 def exact_ranks(edges):
