@@ -5,9 +5,11 @@ small print do not. Each document becomes the set of such words, and k-means gro
 sets.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import bind
@@ -55,6 +57,20 @@ def _with_shapes(documents: DataFrame) -> tuple[DataFrame, list[str]]:
     return captioned.select("source_file", shape.alias("shape")), vocabulary
 
 
+def _cluster(
+    shapes: DataFrame, count: int, vocabulary: list[str], clusters: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Learn from ``count`` distinct shapes a function that adds the ``cluster`` of a ``shape``."""
+    if min(count, clusters) < 2:
+        return lambda rows: rows.withColumn("cluster", F.lit(0))
+    vectorize = CountVectorizerModel.from_vocabulary(vocabulary, "shape", "features").transform
+    # The seed gives the same start only if the rows lie in the same order.
+    ordered = shapes.repartition(1 + count // SHAPES_PER_TASK, "file").sortWithinPartitions("file")
+    kmeans = KMeans(k=clusters, seed=1, weightCol="size", maxIter=10, predictionCol="cluster")
+    model = kmeans.fit(vectorize(materialize(ordered)))
+    return lambda rows: model.transform(vectorize(rows))
+
+
 def group_by_layout(documents: DataFrame, max_layouts: int = MAX_LAYOUTS) -> DataFrame:
     """``source_file, layout_id, group_size, example_file`` for each document that has a letter.
 
@@ -65,28 +81,21 @@ def group_by_layout(documents: DataFrame, max_layouts: int = MAX_LAYOUTS) -> Dat
         shaped.groupBy("shape").agg(F.count("*").alias("size"), F.min("source_file").alias("file")),
         shapes=F.count("*"),
     )
-    if not totals["shapes"]:
-        return shaped.selectExpr("source_file", "0 layout_id", "0L group_size", "'' example_file")
-
-    vectorize = CountVectorizerModel.from_vocabulary(vocabulary, "shape", "features").transform
-    # The seed gives the same start only if the rows lie in the same order.
-    ordered = shapes.repartition(1 + totals["shapes"] // SHAPES_PER_TASK, "file")
-    kmeans = KMeans(k=max_layouts, seed=1, weightCol="size", maxIter=10, predictionCol="cluster")
-    model = kmeans.fit(vectorize(materialize(ordered.sortWithinPartitions("file"))))
-
-    largest_first = Window.orderBy(F.desc("group_size"), "example_file")
+    with_cluster = _cluster(shapes, totals["shapes"], vocabulary, max_layouts)
+    largest_first = "sort_array(collect_list(struct(group_size, example_file, cluster)), false)"
     groups = (
-        model.transform(vectorize(shapes))
+        with_cluster(shapes)
         .groupBy("cluster")
         .agg(
             F.sum("size").alias("group_size"),
             F.expr("min_by(file, struct(-size, file)) AS example_file"),
         )
-        .limit(max_layouts)
-        .withColumn("layout_id", F.row_number().over(largest_first) - 1)
+        .selectExpr(f"posexplode({largest_first}) AS (layout_id, layout)")
+        .select("layout_id", "layout.*")
     )
+    # There are at most ``max_layouts`` groups.
     return (
-        model.transform(vectorize(shaped))
+        with_cluster(shaped)
         .join(F.broadcast(groups), "cluster", "left")
         .select("source_file", "layout_id", "group_size", "example_file")
     )

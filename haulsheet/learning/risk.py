@@ -5,8 +5,9 @@ learns from the truth records how much each such symptom means.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import array_of
@@ -125,16 +126,7 @@ def predict(records: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return records.withColumn("risk", risk).drop("symptoms")
 
 
-def area_under_roc(scored: DataFrame) -> float | None:
-    """On the test split, the chance that a faulty record has a higher risk than a sound one.
-
-    Risks have few decimals, which bounds the number of rows that the window sees.
-    """
-    levels = (
-        scored.where("split = 'test'")
-        .groupBy("risk")
-        .agg(F.expr("double(count_if(faulty)) AS bad"), F.expr("count_if(NOT faulty) AS good"))
-        .withColumn("up_to", F.sum("good").over(Window.orderBy("risk")))
-    )
-    area = "try_divide(sum(bad * (up_to - good / 2)), sum(bad) * sum(good))"
-    return levels.selectExpr(area).first()[0]
+def area_under_roc(scored: DataFrame) -> float:
+    """On the test split, the chance that a faulty record has a higher risk than a sound one."""
+    tested = scored.where("split = 'test'").selectExpr("risk", "double(faulty) AS label")
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(tested)

@@ -18,7 +18,7 @@ from haulsheet.functions.paths import PDF_FOLDER, TEXT_FOLDER, is_pdf, mirror_pa
 from haulsheet.operators.extraction import with_load_fields, with_normalized
 from haulsheet.operators.pages import join_pages
 from haulsheet.schema import LOAD_FIELDS
-from haulsheet.sources.decoders import Decoder, markdown_pages, plain_pages
+from haulsheet.sources.decoders import Decoder, markdown_and_plain_pages, markdown_pages
 from haulsheet.sources.files import with_content
 
 PAGES = ArrayType(StringType())
@@ -130,17 +130,14 @@ def conversion_gate(statuses: DataFrame, expected_sources: DataFrame) -> DataFra
 
 
 def converter_agreement(
-    files: DataFrame,
-    brokers: DataFrame,
-    markdown: Decoder = markdown_pages,
-    plain: Decoder = plain_pages,
+    files: DataFrame, brokers: DataFrame, both: Callable = markdown_and_plain_pages
 ) -> DataFrame:
     """Per source and field, how often the two converters lead to the same extracted value.
 
-    Both records are extracted side by side in one row, so only the counts are shuffled.
+    ``both`` gives a file's Markdown pages and its plain pages. The two records are extracted side
+    by side in one row, so only the counts are shuffled.
     """
-    pairs = decode_pdfs(files, lambda pdf: [markdown(pdf), plain(pdf)], ArrayType(PAGES))
-    pairs = pairs.where("error IS NULL")
+    pairs = decode_pdfs(files, both, ArrayType(PAGES)).where("error IS NULL")
     for index, style in enumerate(("markdown", "plain")):
         documents = with_normalized(pairs.withColumn("text", join_pages(F.col("decoded")[index])))
         pairs = with_load_fields(documents, brokers).select(

@@ -29,7 +29,7 @@ def _fill_counts(loads: DataFrame, *groups: str) -> DataFrame:
     bits = F.aggregate(
         array_of(reversed(LOAD_FIELDS)),
         F.lit(0).cast("bigint"),
-        lambda mask, value: F.shiftleft(mask, 1) + is_filled(value).cast("bigint"),
+        lambda mask, value: F.shiftleft(mask, 1).bitwiseOR(is_filled(value).cast("bigint")),
     )
     return (
         loads.select("source_file", *groups, bits.alias("bits"))

@@ -1,7 +1,7 @@
 """Decoders: functions from a PDF's bytes to the text of its pages, which raise on a bad file.
 
-Every conversion takes its decoder as an argument. The first two need nothing installed; the others
-import their library on the executor.
+Every conversion takes its decoder as an argument. The built-in ones need nothing installed; the
+others import their library on the executor.
 """
 
 import io
@@ -20,14 +20,28 @@ def _lines(page: list[Span], emphasis: str) -> list[str]:
     return list(lines.values())
 
 
+def _plain(page: list[Span]) -> str:
+    return "\n".join(_lines(page, ""))
+
+
+def _markdown(page: list[Span]) -> str:
+    return "\n".join(f"{line}\n" for line in _lines(page, "**"))
+
+
 def plain_pages(content: bytes) -> list[str]:
     """Each text object on a line of its own, without markup."""
-    return ["\n".join(_lines(page, "")) for page in page_spans(content)]
+    return list(map(_plain, page_spans(content)))
 
 
 def markdown_pages(content: bytes) -> list[str]:
     """Each text object as a paragraph, with bold strings between ``**``."""
-    return ["\n".join(f"{line}\n" for line in _lines(page, "**")) for page in page_spans(content)]
+    return list(map(_markdown, page_spans(content)))
+
+
+def markdown_and_plain_pages(content: bytes) -> list[list[str]]:
+    """Both renderings from one reading of the file."""
+    pages = page_spans(content)
+    return [list(map(_markdown, pages)), list(map(_plain, pages))]
 
 
 def pdfplumber_pages(content: bytes) -> list[str]:

@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, in_loop: bool = False) -> DataFrame:
 
 
 def materialize_with(
-    rows: DataFrame, in_loop: bool = False, **aggregates: Column
+    rows: DataFrame, /, in_loop: bool = False, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """``materialize``, together with totals that are gathered in the same pass."""
     totals = Observation()

@@ -8,7 +8,9 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from haulsheet.jobs import convert
 from haulsheet.jobs.reporting import GateFailed
@@ -16,6 +18,8 @@ from haulsheet.operators import conversion, inventory
 from haulsheet.plans import files as plans
 from haulsheet.plans.streams import stream_convert_pdfs
 from haulsheet.sources.decoders import markdown_pages, plain_pages
+from haulsheet.sources.files import write_texts
+from haulsheet.sources.workspace import materialize_with
 from tests.samples import BROKERS, CONFIRMATION, pdf
 from tests.support import NOON, data_dir, frame, read_rows, tuples
 
@@ -72,6 +76,22 @@ def test_a_file_that_cannot_be_written_is_reported(spark, tmp_path):
     assert tree_under(tmp_path) == {"out/txt/fine.txt": "x\n"}
 
 
+def test_tasks_that_die_and_are_retried_leave_whole_files(spark, tmp_path):
+    def dying_once(batches):
+        yield next(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise MemoryError("made up for the test")
+        yield from batches
+
+    rows = spark.range(40, numPartitions=2).selectExpr(
+        "concat(id, '.txt') AS text_path", "repeat('x', int(id)) AS text", "true AS written"
+    )
+    written = write_texts(rows, str(tmp_path))
+    _, totals = materialize_with(written.mapInArrow(dying_once, written.schema), rows=F.count("*"))
+    assert totals == {"rows": 40}
+    assert tree_under(tmp_path) == {f"{n}.txt": "x" * n for n in range(40)}
+
+
 def test_a_missing_library_fails_the_job(spark):
     def decoder(_):
         raise ImportError("no such decoder")

@@ -10,10 +10,11 @@ from pyspark.ml.classification import LogisticRegressionModel
 
 from haulsheet.jobs import learn
 from haulsheet.learning import headers, pricing, risk, senders, wrappers
-from haulsheet.plans import models
+from haulsheet.plans import catalog, models
 from haulsheet.plans.inputs import stored, truth
 from haulsheet.sources.tables import dataset_table
-from tests.support import data_dir, frame, read_rows, texts, tuples
+from tests.samples import CONFIRMATION, RECORD
+from tests.support import data_dir, frame, read_rows, texts, tuples, write_dataset
 
 LARGE = data_dir("sf0.1")
 
@@ -123,6 +124,18 @@ def test_one_keyed_stop_teaches_all_stops(spark):
     assert values["delivery", 5, "end"] == "2024-03-04T09:30:00"
 
 
+def test_values_far_apart_are_learned_without_the_text_between(spark):
+    def letter(name, filler, email):
+        return f"{name}\n" + f"{filler}\n" * 20_000 + f"Questions: {email}"
+
+    label = {"source_file": "doc00000.txt", "broker_name": "acme", "broker_email": "a@b.example"}
+    example = texts(spark, letter("Acme", "small print", "a@b.example"))
+    examples = wrappers.keyed_documents(example, frame(spark, "keyed_loads", [label]))
+    unseen = texts(spark, letter("Bolt", "other terms", "c@d.example"), "no match\n" * 20_000)
+    read = wrappers.predict(unseen, wrappers.train(examples))
+    assert tuples(read, "part", "value") == [("email", "c@d.example"), ("name", "Bolt")]
+
+
 def test_full_templates_read_held_out_documents(spark):
     sections = models.learn_full_template(spark, LARGE).where("rank = 1")
     correct, keyed_values = sections.groupBy().sum("correct_values", "keyed_values").first()
@@ -177,3 +190,28 @@ def test_a_rerun_on_other_partitions_gives_the_same_result(spark, configured, pl
     split_up = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}
     with configured(split_up):
         assert first and tuples(plan(spark, data_dir("sf0.01"))) == first
+
+
+@pytest.fixture(scope="module")
+def one_of_each(tmp_path_factory):
+    record = {name.lower(): value for name, value in RECORD.items()} | {"source_file": "a"}
+    assert not is_held_out("a") and not is_held_out("1")
+    return write_dataset(
+        tmp_path_factory.mktemp("one"),
+        load_texts=[{"source_file": "a", "text": CONFIRMATION}],
+        stored_loads=[record | {"loadconfirmationnumber": "1"}],
+        keyed_loads=[record],
+    )
+
+
+@pytest.mark.parametrize("tables", ["awkward", "single"])
+@pytest.mark.parametrize("name", [name for name in catalog() if "learn" in name])
+def test_training_copes_with_odd_and_scarce_rows(
+    spark, awkward, one_of_each, side_by_side, name, tables
+):
+    def run(name, tables):
+        return catalog()[name](spark, awkward if tables == "awkward" else one_of_each).collect()
+
+    for row in side_by_side(run):
+        assert all(0 < value <= 1e16 for value in row if isinstance(value, float))
+        assert all(0 < row[chance] < 1 for chance in ("risk", "confidence") if chance in row)
