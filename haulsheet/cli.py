@@ -192,7 +192,7 @@ _ARGUMENTS = {
     "--broker_name": {"help": "one company name to look for in all documents"},
     "--decoder": {"choices": sorted(DECODERS), "default": "markdown"},
     "--report": {"help": "table to write the result to; by default its first rows are shown"},
-    "--table_format": {"default": DEFAULT_FORMAT, "help": "such as parquet, orc or delta"},
+    "--table_format": {"default": DEFAULT_FORMAT, "help": "parquet, orc or, in a catalog, delta"},
 }
 
 _TREE = ["--base_path", "--source_name"]

@@ -1,4 +1,8 @@
-"""Tables, named either by their catalog name or, with a slash in it, by their folder."""
+"""Tables, named either by their catalog name or, with a slash in it, by their folder.
+
+Nothing in a folder is ever deleted. Replacing its table adds a subfolder ``version=<n>``, and
+readers take the last one that was finished, so a failed run leaves the old rows in place.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -9,19 +13,58 @@ from haulsheet.schema import TABLE_SCHEMAS, TRUTH_FIELDS, strings
 
 DEFAULT_FORMAT = "parquet"
 
+# Writer options that leave a _SUCCESS file even on clusters that have turned it off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _is_folder(table: str) -> bool:
     return "/" in table
 
 
+def _hadoop_path(spark: SparkSession, folder: str) -> tuple:
+    """The file system and the path, exactly as Spark's own readers and writers resolve them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder's full name, with which Spark's file sources begin the paths within it."""
+    system, path = _hadoop_path(spark, folder)
+    return system.makeQualified(path).toString()
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    system, path = _hadoop_path(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(path) or []]
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob and that Spark has finished writing."""
+    return [mark.rpartition("/")[0] for mark in _matching(spark, f"{pattern}/_SUCCESS")]
+
+
+def _version(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _next_version(spark: SparkSession, table: str) -> str:
+    versions = _matching(spark, f"{table}/version=*")
+    if len(_matching(spark, f"{table}/[^._]*")) > len(versions):
+        raise FileExistsError(f"{table} holds files that are not versions of a table")
+    return f"{table}/version={1 + max(map(_version, versions), default=0)}"
+
+
 def dataset_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet`` under its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, table: str, table_format: str = DEFAULT_FORMAT) -> DataFrame:
-    """A catalog table, or the table in a folder."""
-    return spark.read.load(table, table_format) if _is_folder(table) else spark.table(table)
+    """A catalog table, the last version of a folder's table, or plain files."""
+    if not _is_folder(table):
+        return spark.table(table)
+    versions = finished_folders(spark, f"{table}/version=*")
+    return spark.read.load(max(versions, key=_version, default=table), table_format)
 
 
 def select_source(rows: DataFrame, source: str | None) -> DataFrame:
@@ -51,40 +94,20 @@ def truth_table(
     return spark.createDataFrame(rows, f"truth_id bigint, {strings(fields)}")
 
 
-def _hadoop_path(spark: SparkSession, folder: str) -> tuple:
-    """The file system and the path, exactly as Spark's own readers and writers resolve them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
-
-def qualified(spark: SparkSession, folder: str) -> str:
-    """The folder's full name, with which Spark's file sources begin the paths within it."""
-    system, path = _hadoop_path(spark, folder)
-    return system.makeQualified(path).toString()
-
-
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists and has anything in it that is not hidden."""
-    system, path = _hadoop_path(spark, folder)
-    return system.exists(path) and any(
-        entry.getPath().getName()[0] not in "._" for entry in system.listStatus(path)
-    )
-
-
 def write_table(rows: DataFrame, table: str, table_format: str = DEFAULT_FORMAT) -> int:
     """Replace all rows of a table and return their number, counted during the write.
 
-    Columns that only the old table has stay, filled with null, so its readers keep working. A
-    folder that holds anything but a table is an error and is left alone.
+    Columns that only the old table has stay, filled with null, so its readers keep working.
     """
-    spark = rows.sparkSession
-    if holds_data(spark, table) if _is_folder(table) else spark.catalog.tableExists(table):
+    spark, in_folder = rows.sparkSession, _is_folder(table)
+    versions = f"{table}/version=*"
+    if finished_folders(spark, versions) if in_folder else spark.catalog.tableExists(table):
         old = read_table(spark, table, table_format).schema
         rows = spark.createDataFrame([], old).limit(0).unionByName(rows, allowMissingColumns=True)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
-    if _is_folder(table):
-        writer.save(table, table_format, mode="overwrite", mergeSchema=True)
+    if in_folder:
+        writer.save(_next_version(spark, table), table_format, **MARK_FINISHED)
     else:
         writer.saveAsTable(table, table_format, mode="overwrite", mergeSchema=True)
     return written.get["rows"]

@@ -1,10 +1,11 @@
 """Stream sources, and tables that streams keep up to date on plain Parquet.
 
-A stream's table is a folder with one partition per micro-batch. A batch that is replayed after a
-stop replaces its own partition, so nothing is written twice. A batch holds only the rows that it
-changed, and readers take the newest row per key, so an upsert costs no more than its batch.
+A stream's table is a folder with one partition per micro-batch. Only finished partitions count,
+and a batch that is replayed after a stop is not stored a second time. A batch holds only the rows
+that it changed, and readers take the newest row per key, so an upsert costs no more than its batch.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulsheet.operators.skew import first_per_key
 from haulsheet.schema import TABLE_SCHEMAS
-from haulsheet.sources.tables import holds_data
+from haulsheet.sources.tables import MARK_FINISHED, finished_folders
 
 
 def read_stream(
@@ -46,8 +47,12 @@ def start(
 
 
 def write_batch(rows: DataFrame, table: str, batch: int) -> None:
-    """Store one batch's rows, in place of whatever an interrupted try of that batch left."""
-    rows.write.parquet(f"{table}/batch={batch}", mode="overwrite")
+    """Store one batch's rows unless an earlier attempt did. Stream state needs them computed."""
+    partition = f"{table}/batch={batch}"
+    if finished_folders(rows.sparkSession, f"{partition}/attempt=*"):
+        rows.write.format("noop").mode("append").save()
+    else:
+        rows.write.options(**MARK_FINISHED).parquet(f"{partition}/attempt={uuid.uuid4()}")
 
 
 def upsert(changes: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -60,11 +65,13 @@ def upsert(changes: DataFrame, folder: str, interval: str | None = None) -> Stre
     )
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows written so far, with their ``batch``; none before the first batch."""
-    if not holds_data(spark, table):
+def read_batches(spark: SparkSession, table: str, schema: str, batch: int | str = "*") -> DataFrame:
+    """The rows of one batch or of all, with their ``batch``; none before the first is finished."""
+    folders = finished_folders(spark, f"{table}/batch={batch}/attempt=*")
+    if not folders:
         return spark.createDataFrame([], f"{schema}, batch bigint")
-    return spark.read.schema(f"{schema}, batch bigint").parquet(table)
+    reader = spark.read.schema(f"{schema}, batch bigint, attempt string").option("basePath", table)
+    return reader.parquet(*folders).drop("attempt")
 
 
 def read_upserted(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:

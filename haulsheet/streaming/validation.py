@@ -55,8 +55,9 @@ def start_validation(
             write_batch(found.withColumnRenamed("record", "actual"), f"{folder}/targets", batch)
         finally:
             changes.unpersist()
-        targets = spark.read.schema(_TARGETS).parquet(f"{folder}/targets/batch={batch}")
-        pairs = lookup(read_batches(spark, f"{folder}/truth", _TRUTH), targets, ["load_key"])
+        targets = read_batches(spark, f"{folder}/targets", _TARGETS, batch)
+        log = read_batches(spark, f"{folder}/truth", _TRUTH)
+        pairs = lookup(log, targets.drop("batch"), ["load_key"])
         due = pairs.where(f"batch = {batch} OR actual IS NOT NULL")
         write_batch(verdicts(due), f"{folder}/rows", batch)
 

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from haulsheet.cli import main
+from haulsheet.sources.tables import read_table
 from tests.samples import CONFIRMATION, RECORD, pdf
 from tests.support import data_dir, tuples
 
@@ -34,7 +35,7 @@ def run(*arguments):
 def report(spark, base, *arguments, status=0):
     folder = base / f"report{len(list(base.iterdir()))}"
     assert run(*arguments, "--report", folder) == status
-    return spark.read.parquet(str(folder))
+    return read_table(spark, str(folder))
 
 
 def truth_file(base, **changes):
@@ -78,7 +79,7 @@ def test_ingest_keeps_the_table_when_validation_fails(spark, base):
     assert run(*ingest, "--source_name", "BOLT", *truth_file(base, **right)) == 1
     assert not (base / "loads").exists()
     assert run(*ingest, "--source_name", "ACME", *truth_file(base)) == 1
-    numbers = tuples(spark.read.parquet(f"{base}/loads"), "loadConfirmationNumber")
+    numbers = tuples(read_table(spark, f"{base}/loads"), "loadConfirmationNumber")
     assert numbers == [("",), ("",), ("700412",), ("",)]
     assert run(*ingest, *truth_file(base, **right)) == 0
 

@@ -15,8 +15,9 @@ from tests.support import NOON, arrow_table, assert_same_rows, by_sql, read_rows
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(configured):
-    with configured({"spark.sql.shuffle.partitions": "2"}):
+def small_state_and_no_success_files(configured):
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    with configured({"spark.sql.shuffle.partitions": "2", **unmarked}):
         yield
 
 

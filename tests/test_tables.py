@@ -21,6 +21,16 @@ def test_overwrite_replaces_rows_and_keeps_old_columns(spark, tmp_path, in_catal
     assert (written.columns, tuples(written)) == (["a", "b", "c"], [(3, None, "z")])
 
 
+def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
+    table = str(tmp_path)
+    tables.write_table(spark.range(2), table)
+    with pytest.raises(Exception, match="made up"):
+        tables.write_table(spark.range(9).where("assert_true(id < 8, 'made up') IS NULL"), table)
+    assert tuples(tables.read_table(spark, table)) == [(0,), (1,)]
+    tables.write_table(tables.read_table(spark, table).where("id > 0"), table)
+    assert tuples(tables.read_table(spark, table)) == [(1,)]
+
+
 def test_an_empty_table_can_be_written(spark, tmp_path):
     assert tables.write_table(spark.range(0), str(tmp_path)) == 0
     assert tables.read_table(spark, str(tmp_path)).count() == 0
@@ -30,7 +40,7 @@ def test_an_empty_table_can_be_written(spark, tmp_path):
 def test_a_folder_that_is_no_table_is_left_alone(spark, tmp_path, name):
     (tmp_path / name).parent.mkdir(exist_ok=True)
     (tmp_path / name).write_text("keep me")
-    with pytest.raises(Exception, match="FOOTER|UNABLE_TO_INFER_SCHEMA"):
+    with pytest.raises(FileExistsError):
         tables.write_table(spark.range(1), str(tmp_path))
     assert (tmp_path / name).read_text() == "keep me"
 
