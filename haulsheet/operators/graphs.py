@@ -1,7 +1,7 @@
 """Connected components and PageRank on edge tables.
 
 Both alternate two kinds of step. Shuffles carry information between partitions, and numpy settles
-whatever can be settled within one. Every pass is written to the shared folder, which
+whatever can be settled within a bounded one. Every pass is written to the shared folder, which
 keeps the lineage short and lets the job go on when executors are lost.
 """
 
@@ -85,6 +85,34 @@ def _settle(damping: float, nodes: pa.Table, edges: pa.Table) -> pa.Table:
     return nodes.drop_columns("inflow").append_column("score", pa.array(score))
 
 
+def _with_origin(edges: DataFrame, nodes: DataFrame, node_count: int, *columns: str) -> DataFrame:
+    """The edges with columns of their origin. While nodes are few, the edges are not shuffled."""
+    origins = nodes.selectExpr("node AS origin", *columns)
+    origins = F.broadcast(origins) if node_count <= BROADCAST_ROWS else origins
+    return lookup(edges, origins, ["origin"])
+
+
+def _rank_pass(
+    nodes: DataFrame, shares: DataFrame, node_count: int, even: float, damping: float
+) -> DataFrame:
+    """Add each node's new ``score``, from the scores ``before`` and the ``even`` share of all."""
+    arriving = (
+        _with_origin(shares.where("inside IS NULL"), nodes, node_count, "before")
+        .groupBy(F.col("dest").alias("node"))
+        .agg(F.expr("sum(share * before) AS inflow"))
+    )
+    return (
+        nodes.join(arriving, "node", "left")
+        .withColumn("inflow", even + damping * F.zeroifnull("inflow"))
+        .groupBy("block")
+        .cogroup(shares.dropna(subset="inside").groupBy("inside"))
+        .applyInArrow(
+            lambda block, inner: _settle(damping, block, inner),
+            nodes.withColumn("score", F.col("before")).schema,
+        )
+    )
+
+
 def page_rank(
     edges: DataFrame, damping: float = DAMPING, edges_per_block: int = EDGES_PER_BLOCK
 ) -> DataFrame:
@@ -94,54 +122,37 @@ def page_rank(
     edges between blocks, and every block then settles its inner edges (block Jacobi iteration).
     Dead ends spread their score evenly. Passes go on until the scores no longer change.
     """
-    edges, counted = materialize_with(edges, edges=F.count("*"))
-    blocks = 1 + counted["edges"] // edges_per_block
-    block_of = f"pmod(xxhash64({{}}), {blocks})".format
-    dead_ends = F.expr("sum(if(weight_out = 0, score, 0D))")
-    scores, totals = materialize_with(
+    edges, size = materialize_with(edges, edges=F.count("*"))
+    blocks = 1 + size["edges"] // edges_per_block
+    sums = {"mass": F.sum("score"), "stuck": F.expr("sum(if(weight_out = 0, score, 0D))")}
+    nodes, totals = materialize_with(
         edges.selectExpr("stack(2, origin, weight, 0L, dest, 0L, weight) AS (node, sent, received)")
         .groupBy("node")
         .agg(F.sum("sent").alias("weight_out"), F.sum("received").alias("weight_in"))
-        .selectExpr("*", f"{block_of('node')} AS block", "1D AS score"),
-        mass=F.count("*"),
-        stuck=dead_ends,
+        .selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS block", "1D AS score"),
+        nodes=F.count("*"),
+        **sums,
     )
-    count = totals["mass"]
-    by_node = F.broadcast if count <= BROADCAST_ROWS else lambda table: table
-    senders = scores.selectExpr("node AS origin", "weight_out", "block")
-    shares, counted = materialize_with(
-        lookup(edges, by_node(senders), ["origin"]).selectExpr(
+    node_count = totals["nodes"]
+    shares, size = materialize_with(
+        _with_origin(edges, nodes, node_count, "weight_out", "block").selectExpr(
             "origin",
             "dest",
             "weight / weight_out AS share",
-            f"if(block = {block_of('dest')}, block, NULL) AS inside",
+            f"if(block = pmod(xxhash64(dest), {blocks}), block, NULL) AS inside",
         ),
         crossing=F.expr("count_if(inside IS NULL)"),
     )
-    settled = count == 0
+    coupled, settled = size["crossing"] > 0, node_count == 0
     while not settled:
-        before = scores.withColumn("before", F.col("score") / totals["mass"]).drop("score")
-        even = (1 - damping + damping * totals["stuck"] / totals["mass"]) / count
-        senders = before.selectExpr("node AS origin", "before")
-        arriving = (
-            lookup(shares.where("inside IS NULL"), by_node(senders), ["origin"])
-            .groupBy(F.col("dest").alias("node"))
-            .agg(F.expr("sum(share * before) AS inflow"))
-        )
-        scores, totals = materialize_with(
-            before.join(arriving, "node", "left")
-            .withColumn("inflow", even + damping * F.zeroifnull("inflow"))
-            .groupBy("block")
-            .cogroup(shares.dropna(subset="inside").groupBy("inside"))
-            .applyInArrow(
-                lambda nodes, inner: _settle(damping, nodes, inner),
-                before.withColumn("score", F.col("before")).schema,
-            ),
-            in_loop=counted["crossing"] > 0,
-            mass=F.sum("score"),
-            stuck=dead_ends,
+        before = nodes.withColumn("before", F.col("score") / totals["mass"]).drop("score")
+        even = (1 - damping + damping * totals["stuck"] / totals["mass"]) / node_count
+        nodes, totals = materialize_with(
+            _rank_pass(before, shares, node_count, even, damping),
+            in_loop=coupled,
             change=F.expr("sum(abs(score - before))"),
+            **sums,
         )
-        settled = not counted["crossing"] or totals["change"] < TOLERANCE
+        settled = not coupled or totals["change"] < TOLERANCE
     share_of_all = F.try_divide("score", F.lit(totals["mass"])).alias("score")
-    return scores.select("node", "weight_out", "weight_in", share_of_all)
+    return nodes.select("node", "weight_out", "weight_in", share_of_all)

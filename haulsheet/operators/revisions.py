@@ -99,6 +99,7 @@ def revision_history(loads: DataFrame, cuts: int | None = None) -> DataFrame:
         .withColumn("opens", F.expr("int(changed IS NULL OR size(changed) > 0)"))
     )
     numbered = running_totals(steps, ["load_key"], F.col("chunk"), HISTORY_ORDER, {"own": "opens"})
+    # A file that opens its own version also closes the one before, so it is grouped with both.
     opening = "if(opens = 1 AND version = own, struct(source_file, processed_at, changed), NULL)"
     return (
         numbered.withColumn("version", F.expr("explode(sequence(greatest(own - opens, 1), own))"))

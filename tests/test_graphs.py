@@ -58,6 +58,13 @@ def test_page_rank_solves_the_linear_system(spark, edges_per_block):
     assert scores == pytest.approx(exact_ranks(edges), rel=1e-9)
 
 
+def test_page_rank_of_a_star_of_dead_ends(spark):
+    edges = [("hub", str(n), 1 + n) for n in range(300)]
+    table = spark.createDataFrame(edges, "origin string, dest string, weight bigint")
+    scores = dict(tuples(page_rank(table), "node", "score"))
+    assert scores == pytest.approx(exact_ranks(edges), rel=1e-9)
+
+
 def test_hub_rank_of_the_sample_loads(spark):
     loads = by_sql("current_loads", data_dir("sf0.01")).to_pylist()
     edges = list(filter(all, ((load["origin_zip"], load["dest_zip"], 1) for load in loads)))
