@@ -6,6 +6,8 @@ import re
 import zlib
 from collections import Counter
 from datetime import timedelta
+from itertools import chain
+from urllib.parse import unquote
 
 import pytest
 from pyspark import TaskContext
@@ -21,7 +23,7 @@ from haulsheet.sources.decoders import markdown_pages, plain_pages
 from haulsheet.sources.files import write_texts
 from haulsheet.sources.workspace import materialize_with
 from tests.samples import BROKERS, CONFIRMATION, pdf
-from tests.support import NOON, data_dir, frame, read_rows, tuples
+from tests.support import NOON, by_sql, data_dir, frame, read_rows, tuples, write_dataset
 
 TREE = {
     "pdf/source=A/a.PDF": b"broken",
@@ -255,3 +257,64 @@ def test_sample_statuses_add_up_to_the_gate(spark, sample_pdfs):
         "sum(failed) AS failed", "sum(converted - blank) AS converted", "sum(blank) AS blank"
     )
     assert totals.first().asDict() == expected
+
+
+def test_resuming_over_the_sample_trees(spark, sample_pdfs):
+    folder = data_dir("sf0.01")
+    old = {file["path"]: file["content"] for file in read_rows(folder, "text_files")}
+    new = {
+        f"txt{path[3:-4]}.txt": "".join(rendered(line, "**") + "\n\n" for line in chain(*pages))
+        for path, pages in sorted(sample_pdfs.items(), reverse=True)
+        if pages is not None
+    }
+    expected = []
+    for state in by_sql("reconcile_file_trees", folder).to_pylist():
+        path, action, content = state["text_path"], "kept", old.get(state["text_path"])
+        if state["status"] != "current":
+            action = "converted" if path in new else "failed"
+            content = new[path].encode() if path in new else content
+        if state["pdfs"]:
+            digest = None if content is None else hashlib.sha256(content).hexdigest()
+            expected.append((path, action, digest))
+    assert tuples(plans.resume_conversion(spark, folder)) == sorted(expected)
+
+
+def test_scanning_the_sample_text_tree(spark):
+    expected = [
+        (file["path"], file["source"], file["content"].decode(errors="replace"))
+        for file in read_rows(data_dir("sf0.01"), "text_files")
+        if file["content"] and re.fullmatch(r"[^/]+/[^/]+/[^/._][^/]*\.txt", file["path"])
+    ]
+    scanned = tuples(plans.scan_text_folders(spark, data_dir("sf0.01")))
+    assert sorted((unquote(name), *rest) for name, *rest in scanned) == sorted(expected)
+
+
+def test_converter_agreement_on_the_sample_pdfs(spark, tmp_path, sample_pdfs):
+    brokers = read_rows(data_dir("sf0.01"), "brokers")
+    sources = {file["path"]: file["source"] for file in read_rows(data_dir("sf0.01"), "pdf_files")}
+
+    def extracted(style, mark, ending):
+        documents = [
+            {
+                "source_file": path,
+                "source": sources[path],
+                "text": "".join(rendered(line, mark) + ending for line in chain(*pages)),
+            }
+            for path, pages in sample_pdfs.items()
+            if pages is not None
+        ]
+        folder = write_dataset(tmp_path / style, load_texts=documents, brokers=brokers)
+        values = by_sql("extracted_values", folder).to_pylist()
+        return {(row["source_file"], row["field"]): row["value"] for row in values}
+
+    plain, expected = extracted("plain", "", "\n"), Counter()
+    for (path, field), value in extracted("markdown", "**", "\n\n").items():
+        other = plain[path, field]
+        if value == other:
+            outcome = "same" if value else "both_blank"
+        else:
+            outcome = "plain_only" if not value else "different" if other else "markdown_only"
+        expected[sources[path], field, outcome] += 1
+    agreement = plans.converter_agreement(spark, data_dir("sf0.01"))
+    counts = agreement.unpivot(["source", "field"], None, "outcome", "files").where("files > 0")
+    assert {row[:3]: row.files for row in counts.collect()} == expected
