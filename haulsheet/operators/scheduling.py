@@ -98,10 +98,12 @@ def backhaul_matches(current: DataFrame, horizon: int = BACKHAUL_SECONDS) -> Dat
     )
     deliveries = _deliveries(current, horizon)
     # An offer is filed under the last and the first second of delivery from which it is in reach.
+    # If that reach is exactly one stretch, the backward sweep alone covers it.
     filed = (
         _offers_by_second(current)
         .selectExpr("*", f"stack(2, 'rest', 1, 'next', {horizon}) AS (side, lead)")
         .withColumn("second", F.expr("second - lead"))
+        .where(f"side = 'rest' OR pmod(second, {horizon}) > 0")
     )
     merges = [
         F.expr(f"{merge} FILTER (WHERE side = '{side}') AS {side}_{part}")
