@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.operators.skew import BROADCAST_ROWS, lookup
-from haulsheet.sources.workspace import materialize, materialize_with
+from haulsheet.sources.workspace import materialize, materialize_with, store, store_with
 
 BATCHES_PER_CONTRACTION = 100
 EDGES_PER_BLOCK = 1_000_000
@@ -69,7 +69,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = _lowest_parents(materialize(large), "node").selectExpr(
             "if(parent = lowest, node, parent) AS node", "lowest AS parent"
         )
-        edges = materialize(contracted(small), in_loop=True)
+        edges = store(contracted(small))
     return edges.toDF("node", "root")
 
 
@@ -147,9 +147,8 @@ def page_rank(
     while not settled:
         before = nodes.withColumn("before", F.col("score") / totals["mass"]).drop("score")
         even = (1 - damping + damping * totals["stuck"] / totals["mass"]) / node_count
-        nodes, totals = materialize_with(
+        nodes, totals = store_with(
             _rank_pass(before, shares, node_count, even, damping),
-            in_loop=coupled,
             change=F.expr("sum(abs(score - before))"),
             **sums,
         )

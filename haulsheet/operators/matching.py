@@ -13,7 +13,7 @@ from haulsheet.functions.text import folded
 from haulsheet.operators.skew import lookup
 from haulsheet.operators.validation import actual_records, expected_records, lookup_by_key
 from haulsheet.schema import TRUTH_FIELDS
-from haulsheet.sources.workspace import materialize, materialize_with
+from haulsheet.sources.workspace import materialize, materialize_with, store, store_with
 
 BLOCK = ["carrier_mc", "pickup_start_datetime_1"]
 SMALL_GROUP = 32
@@ -103,18 +103,17 @@ def _search(seekers: DataFrame, candidates: DataFrame, small_group: int) -> Data
     place = F.row_number().over(seeker.orderBy(F.desc("holders"), "token"))
     untried = asked.where(common).withColumn("place", place)
     while True:
-        untried, totals = materialize_with(
+        untried, totals = store_with(
             untried.join(leaders.select("truth_id", "score"), "truth_id")
             .where("place >= score")
             .drop("score")
             .withColumn("due", F.col("holders") <= STEP_FACTOR * F.min("holders").over(seeker)),
-            in_loop=True,
             tokens=F.count("*"),
         )
         if not totals["tokens"]:
             return leaders
         met = _meet(seekers, untried.where("due"), candidates, classes)
-        leaders = materialize(_best(leaders.union(met)), in_loop=True)
+        leaders = store(_best(leaders.union(met)))
         untried = untried.where("NOT due")
 
 

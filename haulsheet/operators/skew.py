@@ -9,6 +9,12 @@ from haulsheet.sources.workspace import materialize
 
 BROADCAST_ROWS = 100_000
 
+# A Bloom filter has this many 64-bit words. A digest's lowest three groups of six bits each choose
+# a bit, and the bits above them the word.
+BLOOM_WORDS = 1 << 19
+BLOOM_BIT_SHIFTS = (0, 6, 12)
+BLOOM_WORD_SHIFT = 18
+
 
 def has_few_splits(scan: DataFrame) -> bool:
     """Whether reading a table would leave at least half of the cores idle."""
@@ -48,6 +54,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def _bloom_cell(digest: Column) -> tuple[Column, Column]:
+    bits = F.lit(0)
+    for shift in BLOOM_BIT_SHIFTS:
+        position = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    return F.shiftright(digest, BLOOM_WORD_SHIFT).bitwiseAND(BLOOM_WORDS - 1), bits
+
+
+def bloom_filter(table: DataFrame, digest: Column) -> DataFrame:
+    """``_word, _bits``: a Bloom filter of 64-bit digests, in at most ``BLOOM_WORDS`` rows."""
+    word, bits = _bloom_cell(digest)
+    return table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows whose keys may be in the table, or with ``how="anti"`` those that surely are not.
+
+    Wide rows are thinned where they are read, before an exact join shuffles them. Only a Bloom
+    filter of fixed size is broadcast; the larger the table, the more rows it lets through.
+    """
+    digest = F.xxhash64(*keys)
+    word, bits = _bloom_cell(digest)
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bloom_filter(table, digest)), may_match, how)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

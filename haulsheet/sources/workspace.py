@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from haulsheet.sources.tables import write_new
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -41,23 +42,40 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, in_loop: bool = False) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive executors.
+def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    totals = Observation()
+    return rows.observe(totals, *(of.alias(name) for name, of in aggregates.items())), totals
 
-    A checkpoint inherits the size estimate of its plan. In a loop of joins that estimate is raised
-    to a power in each pass, until planning stalls on its digits. So loops write a table instead,
-    whose size is real.
-    """
-    if in_loop:
-        return write_new(rows, run_folder(rows.sparkSession, "pass"))
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_with(
-    rows: DataFrame, /, in_loop: bool = False, **aggregates: Column
-) -> tuple[DataFrame, dict]:
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, together with totals that are gathered in the same pass."""
-    totals = Observation()
-    observed = rows.observe(totals, *(column.alias(name) for name, column in aggregates.items()))
-    return materialize(observed, in_loop), totals.get
+    rows, totals = _observed(rows, aggregates)
+    return materialize(rows), totals.get
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compressed, prunable and of known size.
+
+    Loops need that: a checkpoint inherits the size estimate of its plan, which each pass of joins
+    raises to a power. Spark is told to let go of the shuffle files behind the finished table.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return write_new(rows, run_folder(rows.sparkSession, "table"))
+    finally:
+        if before != "true":
+            settings.set(_RELEASE_SHUFFLES, before)
+
+
+def store_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``store``, together with totals that are gathered in the same pass."""
+    rows, totals = _observed(rows, aggregates)
+    return store(rows), totals.get
