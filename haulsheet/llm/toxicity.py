@@ -1,17 +1,19 @@
-"""Score toxicity by comparing a toxic and an ordinary Kneser-Ney language model.
-
-Both models spell words character by character, so a family of related insults is learned from
-whichever of its members the labels happen to hold. An n-gram gets a probability of its own in each
-class only if the classes use it at clearly different rates. All other n-grams, rare ones above all,
-back off to continuation counts that the classes share. Without that, the chance differences of
-thousands of harmless words would drown the few words that matter.
+"""Score toxicity by comparing a toxic and an ordinary Kneser-Ney bigram model.
+
+Both models read a word as its *stem*: its longest beginning that the two classes use at clearly
+different rates. So a family of related insults is learned from whichever of its members the labels
+happen to hold. Words without such a beginning share the empty stem, which keeps the chance
+differences of thousands of harmless words from drowning the few that matter. Each class has its own
+bigram counts. They are discounted, and rare or unseen bigrams back off to continuation counts that
+both classes share.
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cache, lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -21,12 +23,14 @@ from haulsheet.llm.batches import per_text, shingle_hashes, spaced_words
 from haulsheet.sources.workspace import store, store_with
 
 MAX_EXAMPLES = 20_000
-ORDER = 12
-SHARED_ORDER = 3
 DISCOUNT = 0.75
+LONGEST_STEM = 16
 
-# The log-likelihood ratio statistic (Dunning, 1993) from which an n-gram tells the classes apart.
+# A beginning is a stem if a likelihood-ratio test (Dunning, 1993) gives this much evidence that its
+# odds of being toxic are off by more than this factor. Smaller factors come from the mix of
+# languages and topics among the examples.
 MIN_EVIDENCE = 15.0
+MIN_FACTOR = 2.0
 
 # Words of no evidence that are added to every text, so that one word cannot condemn a short one.
 PRIOR_WORDS = 50
@@ -37,74 +41,67 @@ CACHED_WORDS = 400_000
 _COPY_MARKS, _COPY_SHINGLE_WORDS = 3, 5
 
 _CLASSES = ("toxic", "ordinary")
-_CHARACTERS = 0x110000
+
+Bigram = tuple[bytes, bytes]
 
 
-class SharedBackoff:
-    """Interpolated Kneser-Ney probabilities from the continuation counts of short n-grams."""
+class KneserNey:
+    """One class's interpolated bigram model over a vocabulary of stems."""
 
-    def __init__(self, continuations: Mapping[str, int]):
-        self.counts = Counter(continuations)
-        for length in range(SHARED_ORDER, 1, -1):
-            self.counts.update([gram[1:] for gram in self.counts if len(gram) == length])
+    def __init__(self, counts: Mapping[Bigram, int], continuation: Mapping[bytes, float]):
+        self.counts, self.continuation = counts, continuation
         self.totals, self.followers = Counter(), Counter()
-        for gram, count in self.counts.items():
-            self.totals[gram[:-1]] += count
-            self.followers[gram[:-1]] += 1
+        for (before, _), count in counts.items():
+            self.totals[before] += count
+            self.followers[before] += 1
+
+    def probability(self, before: bytes, stem: bytes) -> float:
+        """The chance of a stem after another."""
+        if not (total := self.totals[before]):
+            return self.continuation[stem]
+        own = max(self.counts.get((before, stem), 0) - DISCOUNT, 0)
+        return (own + DISCOUNT * self.followers[before] * self.continuation[stem]) / total
+
 
-    def probability(self, gram: str) -> float:
-        """The chance of an n-gram's last character after the others."""
-        gram = gram[-SHARED_ORDER:]
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / _CHARACTERS
-        if not (total := self.totals[gram[:-1]]):
-            return lower
-        freed = DISCOUNT * self.followers[gram[:-1]]
-        return (max(self.counts[gram] - DISCOUNT, 0) + freed * lower) / total
+def _bigram_reader(stems: frozenset[bytes]) -> Callable[[bytes], Counter[Bigram]]:
+    """A function that counts a text's bigrams. The empty stem stands before the first word."""
+    lengths = sorted(set(map(len, stems)), reverse=True)
+
+    @lru_cache(CACHED_WORDS)
+    def stem_of(word: bytes) -> bytes:
+        word += b" "
+        return next(word[:length] for length in lengths if word[:length] in stems)
+
+    return lambda text: Counter(pairwise([b"", *map(stem_of, spaced_words(text).split())]))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two back-off models, and the logistic curve that turns their difference into a chance.
-
-    ``own`` has the log-probabilities of telling n-grams, and ``backoff`` the log-weights of their
-    contexts. Each is a complex number, toxic in the real part and ordinary in the imaginary one,
-    so that one built-in sum serves both models.
-    """
+    """The two language models, and the logistic curve that turns their difference into a chance."""
 
-    own: dict[str, complex]
-    backoff: dict[str, complex]
-    shared: SharedBackoff
+    stems: frozenset[bytes]
+    toxic: KneserNey
+    ordinary: KneserNey
     slope: float = 0.0
     intercept: float = 0.0
 
-    def scorer(self) -> Callable[[bytes], tuple[float, float, int]]:
-        """A function from a text to its toxic and ordinary log-likelihood and its word count."""
-        own, backoff = self.own.get, self.backoff.get
-        shared = lru_cache(CACHED_WORDS)(lambda g: math.log(self.shared.probability(g)) * (1 + 1j))
-
-        @lru_cache(CACHED_WORDS)
-        def likelihoods(word: bytes) -> complex:
-            gram, total = " ", 0j
-            for character in word.decode() + " ":
-                context = gram[1 - ORDER :]
-                gram = context + character
-                weights = backoff(context)
-                if weights is None:
-                    total += shared(gram[-SHARED_ORDER:])
-                else:
-                    total += own(gram) or weights + shared(gram[-SHARED_ORDER:])
-            return total
-
-        def score(text: bytes) -> tuple[float, float, int]:
-            words = spaced_words(text).split()
-            total = sum(map(likelihoods, words), 0j)
-            return total.real, total.imag, len(words)
+    def _scorer(self) -> Callable[[bytes], tuple]:
+        read = _bigram_reader(self.stems)
+        probabilities = [cache(model.probability) for model in (self.toxic, self.ordinary)]
+
+        def score(text: bytes) -> tuple:
+            bigrams = read(text)
+            likelihoods = (
+                sum((count * math.log(chance(*bigram)) for bigram, count in bigrams.items()), 0.0)
+                for chance in probabilities
+            )
+            return *likelihoods, bigrams.total()
 
         return score
 
     def likelihoods(self, text: Column) -> Column:
-        """``struct<toxic, ordinary, words>`` for a column of texts."""
-        return per_text(self.scorer, text, "struct<toxic: double, ordinary: double, words: long>")
+        """``struct<toxic, ordinary, words>``: a text's two log-likelihoods and its length."""
+        return per_text(self._scorer, text, "struct<toxic: double, ordinary: double, words: long>")
 
     def chance(self, likelihoods: Column) -> Column:
         """The chance, from 0 to 1, that a text with these likelihoods is toxic."""
@@ -156,50 +153,57 @@ def _distinct_words(text: bytes) -> list[bytes]:
     return list(dict.fromkeys(spaced_words(text).split()))
 
 
-def count_ngrams(examples: DataFrame) -> DataFrame:
-    """``gram, toxic, ordinary``: each character of a word with those before it, counted by class.
+def _evidence(toxic: Column, ordinary: Column, usual_odds: Column) -> Column:
+    """The likelihood-ratio statistic against odds within ``MIN_FACTOR`` of the usual ones."""
+    both = toxic + ordinary
+    low, high = (1 - 1 / (1 + usual_odds * MIN_FACTOR**power) for power in (-1, 1))
+    share = F.least(F.greatest(toxic / both, low), high)
+    cells = ((toxic, both * share), (ordinary, both * (1 - share)))
+    return 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in cells)
+
+
+def find_stems(examples: DataFrame, min_evidence: float = MIN_EVIDENCE) -> frozenset[bytes]:
+    """The beginnings that stand out among all words, or among those one character shorter.
 
-    A space stands before and after each word. A word counts once per example.
+    A word ends in a space, so it can be a stem apart from its extensions. It counts once per
+    example.
     """
     words = per_text(lambda: _distinct_words, F.col("text"), "array<string>")
-    return (
+    beginnings, overall = store_with(
         examples.select("toxic", F.explode(words).alias("word"))
-        .groupBy(F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
+        .groupBy(F.concat("word", F.lit(" ")).alias("word"))
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary"))
-        .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word"))))
-        .groupBy(F.right(F.left("word", "end"), F.lit(ORDER)).alias("gram"))
-        .agg(*(F.sum(name).alias(name) for name in _CLASSES))
+        .withColumn("end", F.expr(f"explode(sequence(1, least(length(word), {LONGEST_STEM})))"))
+        .groupBy(F.left("word", "end").alias("stem"))
+        .agg(*(F.sum(name).alias(name) for name in _CLASSES)),
+        **{name: F.expr(f"nvl(sum(if(length(stem) = 1, {name}, 0)), 0)") for name in _CLASSES},
     )
+    siblings = Window.partitionBy(F.expr("left(stem, length(stem) - 1)"))
+    sibling_odds = (F.sum("toxic").over(siblings) + 1) / (F.sum("ordinary").over(siblings) + 1)
+    overall_odds = F.lit((overall["toxic"] + 1) / (overall["ordinary"] + 1))
+    evidence = partial(_evidence, F.col("toxic"), F.col("ordinary"))
+    stems = beginnings.withColumn("sibling_odds", sibling_odds).where(
+        F.greatest(evidence(F.col("sibling_odds")), evidence(overall_odds)) >= min_evidence
+    )
+    return frozenset(row.stem.encode() for row in stems.collect()) | {b""}
 
 
-def _telling(grams: DataFrame, min_evidence: float) -> DataFrame:
-    """The n-grams whose share of their context differs by class, with that context's totals."""
-
-    def entropy_terms(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
-
-    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
-    totals = grams.withColumns({f"all_{name}": F.sum(name).over(context) for name in _CLASSES})
-    toxic, ordinary, all_toxic, all_ordinary = (totals[name] for name in totals.columns[1:])
-    both, everything = toxic + ordinary, all_toxic + all_ordinary
-    cells = entropy_terms(toxic, ordinary, all_toxic - toxic, all_ordinary - ordinary, everything)
-    margins = entropy_terms(all_toxic, all_ordinary, both, everything - both)
-    return totals.where(2 * (cells - margins) >= min_evidence)
+def _language_models(examples: DataFrame, stems: frozenset[bytes]) -> Iterator[KneserNey]:
+    """The toxic and the ordinary model. A stem continues as many stems as it follows in either."""
 
+    def prepare() -> Callable[[bytes], list]:
+        read = _bigram_reader(stems)
+        return lambda text: [(*bigram, count) for bigram, count in read(text).items()]
 
-def _smooth(grams: DataFrame, min_evidence: float) -> ToxicityModel:
-    """Discount the telling n-grams, and leave each context's remaining mass to the shared model."""
-    continuations = grams.groupBy(F.right("gram", F.lit(SHARED_ORDER))).count()
-    shared = SharedBackoff(dict(continuations.collect()))
-    own, left = {}, defaultdict(lambda: np.ones(3))
-    for gram, *counts in sorted(_telling(grams, min_evidence).collect()):
-        seen, totals = np.reshape(counts, (2, 2))
-        prior = shared.probability(gram)
-        chances = (np.maximum(seen - DISCOUNT, 0) + prior) / (totals + 1)
-        own[gram] = complex(*np.log(chances))
-        left[gram[:-1]] -= [*chances, prior]
-    backoff = {context: complex(*np.log(mass[:2] / mass[2])) for context, mass in left.items()}
-    return ToxicityModel(own, backoff, shared)
+    bigrams = per_text(prepare, F.col("text"), "array<struct<a: string, b: string, n: long>>")
+    counts = examples.select("toxic", F.inline(bigrams)).groupBy("toxic", "a", "b").sum("n")
+    by_class = {True: {}, False: {}}
+    for toxic, before, stem, count in counts.collect():
+        by_class[toxic][before.encode(), stem.encode()] = count
+    continued = Counter([*stems, *(stem for _, stem in by_class[True] | by_class[False])])
+    total = continued.total()
+    continuation = {stem: count / total for stem, count in continued.items()}
+    return (KneserNey(own, continuation) for own in by_class.values())
 
 
 def _calibrate(margins: np.ndarray, toxic: np.ndarray, sizes: dict) -> tuple[float, float]:
@@ -231,7 +235,8 @@ def fit_toxicity(
     """
     sample, sizes = _sample(documents, labels, max_examples)
     examples = _without_copies(sample)
-    model = _smooth(store(count_ngrams(examples)), min_evidence)
+    stems = find_stems(examples, min_evidence)
+    model = ToxicityModel(stems, *_language_models(examples, stems))
     scored = examples.select(_margin(model.likelihoods(F.col("text"))).alias("margin"), "toxic")
     margins, toxic = scored.toArrow().sort_by([("margin", "ascending"), ("toxic", "ascending")])
     slope, intercept = _calibrate(margins.to_numpy(), toxic.to_numpy(), sizes)

@@ -1,12 +1,11 @@
-import cmath
-import math
 import zlib
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from haulsheet.llm import queries
-from haulsheet.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from haulsheet.llm.toxicity import KneserNey, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import CLASHING, ODD_ROWS, by_id, documents, plan_of, prose
 from tests.support import data_dir, read_rows
 
@@ -50,17 +49,17 @@ def test_held_out_labels_do_not_move_any_score(spark, tmp_path):
 
 
 def test_both_models_are_distributions_in_every_context(model):
-    alphabet = [gram for gram in model.shared.counts if len(gram) == 1]
-    assert model.backoff
-    for context, weights in model.backoff.items():
+    assert b"zwork" in model.stems
+    for side, before in product((model.toxic, model.ordinary), model.stems):
+        chances = [side.probability(before, stem) for stem in model.stems]
+        assert min(chances) > 0 and sum(chances) == pytest.approx(1)
 
-        def logs(character: str) -> complex:
-            shared = cmath.log(model.shared.probability(context + character)) * (1 + 1j)
-            return model.own.get(context + character, weights + shared)
 
-        for part in ("real", "imag"):
-            chances = [math.exp(getattr(logs(character), part)) for character in [*alphabet, "𝔵"]]
-            assert sum(chances[:-1]) + chances[-1] * (0x110000 - len(alphabet)) == pytest.approx(1)
+def test_discounted_mass_goes_to_the_continuations():
+    side = KneserNey({(b"a", b"a"): 3, (b"a", b"b"): 1}, {b"a": 0.5, b"b": 0.3, b"c": 0.2})
+    chances = [side.probability(b"a", stem) for stem in (b"a", b"b", b"c")]
+    assert chances == pytest.approx([(2.25 + 0.75) / 4, (0.25 + 0.45) / 4, 0.3 / 4])
+    assert side.probability(b"c", b"b") == 0.3
 
 
 def test_unseen_members_of_a_family_are_recognised(spark, model):
