@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsheet.operators.skew import lookup
+from haulsheet.operators.skew import BROADCAST_ROWS, lookup
 from haulsheet.sources.workspace import store_with
 
 
@@ -14,9 +14,10 @@ def _downhill(links: DataFrame) -> DataFrame:
     )
 
 
-def _shortcut(edges: DataFrame) -> DataFrame:
+def _shortcut(edges: DataFrame, edge_count: int) -> DataFrame:
     """Point each node at its lowest grandparent, and tie its other parents to its lowest one."""
     lowest = edges.groupBy("node").agg(F.min("parent"))
+    lowest = F.broadcast(lowest) if edge_count <= BROADCAST_ROWS else lowest
     ends = lookup(edges, lowest.toDF("node", "lowest"), ["node"])
     ends = lookup(ends, lowest.toDF("parent", "grandparent"), ["parent"])
     links = ends.selectExpr(
@@ -34,11 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Simple Concurrent Labeling Algorithms for Connected Components", 2019), which halves long
     chains and never adds an edge. No node's neighbours are gathered, and every pass is stored.
     """
-    edges, totals = store_with(
-        _downhill(links.toDF("a", "b")).select("node", "parent"), moved=F.count("*")
-    )
+    counts = {"edges": F.count("*"), "moved": F.count_if("moved")}
+    first = _downhill(links.toDF("a", "b")).selectExpr("node", "parent", "true AS moved")
+    edges, totals = store_with(first.distinct(), **counts)
     while totals["moved"]:
-        edges, totals = store_with(
-            _shortcut(edges.select("node", "parent")), moved=F.count_if("moved")
-        )
+        edges, totals = store_with(_shortcut(edges.drop("moved"), totals["edges"]), **counts)
     return edges.selectExpr("node", "parent AS root")
