@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+# Letters, marks and digits. The commonest come first, since they are the cheapest to test for.
+WORD_CHARACTER = r"[a-z\p{L}\p{M}\p{N}]"
 
 
 def plain_words(text: Column) -> Column:

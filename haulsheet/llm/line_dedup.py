@@ -1,75 +1,85 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
 A line's *form* is its sequence of lower-cased words, without punctuation. Each form gets a SimHash
-of its distinct words, cut into blocks. By the pigeonhole principle, fingerprints that differ in
-fewer bits than there are blocks agree in a whole block, and most that differ in a few more do too.
-Two forms are linked if they share a block, differ in at most a quarter of their bits, and have an
-edit similarity over words of ``min_similarity`` or more.
+of its distinct words, which is cut into blocks. By the pigeonhole principle, fingerprints within
+``max_distance`` bits agree in all but that many blocks, and many that are further apart do too. Two
+forms are linked if they agree so, and their edit similarity over words is ``min_similarity`` or more.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsheet.functions.expressions import bind, pinned
+from haulsheet.functions.expressions import bind
 from haulsheet.llm.components import connected_components
-from haulsheet.llm.corpus import plain_words, row_key
+from haulsheet.llm.corpus import WORD_CHARACTER, plain_words, row_key
 from haulsheet.operators.skew import lookup, sieve
-from haulsheet.sources.workspace import store
+from haulsheet.sources.workspace import store, store_with
 
+BITS = 64
 BLOCKS = 4
-BLOCK_BITS = 33
+MAX_DISTANCE = 2
 MIN_SIMILARITY = 0.8
 FORMS_PER_TILE = 1000
+BROADCAST_LINES = 1_000_000
 
-# One 64-bit sum counts the votes for three bits at once, in lanes that start at these positions.
-_LANES = (0, 21, 42)
-_LANE_ONES = sum(1 << lane for lane in _LANES)
-_LANE_MASK = (1 << 21) - 1
 
-# A block carries its own number above its bits, so that equal values mean equal buckets.
-_MAX_BLOCK_BITS = 57
+def _long(bits: int) -> Column:
+    return F.lit(bits - (bits >> (BITS - 1) << BITS)).cast("long")
 
 
-def fingerprint_lines(
-    documents: DataFrame, blocks: int = BLOCKS, block_bits: int = BLOCK_BITS
-) -> DataFrame:
-    """``place, form, fingerprint`` for each line with a word. A place is a row and a line number.
+def _majority(hashes: Column, lane: int) -> Column:
+    """The bits that are set in over half of the hashes, of which there are under ``2 ** lane``.
+
+    One sum counts every ``lane``-th bit at once. Each counter starts so far below its top bit that
+    just a majority reaches it. The sign is flipped meanwhile, to keep the sum from overflowing.
+    """
+    ones, sign = sum(1 << at for at in range(0, BITS, lane)), 1 << (BITS - 1)
+    start = _long(ones << (lane - 1) ^ sign) - ones * F.shiftright(F.size(hashes), 1) - ones
+
+    def with_bits_at(bits: Column, shift: Column) -> Column:
+        counters = F.aggregate(
+            hashes,
+            start,
+            lambda total, one: total + F.call_function("shiftright", one, shift).bitwiseAND(ones),
+        )
+        reached = F.shiftright(counters.bitwiseXOR(_long(sign)), lane - 1).bitwiseAND(ones)
+        return bits.bitwiseOR(F.call_function("shiftleft", reached, shift))
+
+    return F.aggregate(F.lit(list(range(lane))), _long(0), with_bits_at)
+
+
+def fingerprint_lines(documents: DataFrame) -> DataFrame:
+    """``place, form, fingerprint`` for each line with a word, computed where the text is read.
 
-    ``form`` is a 64-bit hash of the words, and ``fingerprint`` an array of blocks.
+    A place is a row and a line number, and ``form`` is a 64-bit hash of the line's words.
     """
-    if block_bits % len(_LANES) or not 0 < block_bits <= _MAX_BLOCK_BITS:
-        raise ValueError(f"block_bits must be a multiple of 3, up to {_MAX_BLOCK_BITS}")
-    shifts = range(block_bits // len(_LANES))
-    words = (
+    distinct = F.col("distinct")
+    narrowest = (F.when(F.size(distinct) < 2**n, _majority(distinct, n)) for n in (4, 8, 16, 32))
+    return (
         documents.select(
             row_key(documents).alias("row"),
             F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
         )
-        .select("row.*", "line_no", pinned(plain_words(F.col("line"))).alias("words"))
-        .withColumn("form", F.xxhash64("words"))
-        .select("id", "digest", "line_no", "form", F.explode(F.array_distinct("words")))
-        .withColumn("word", F.xxhash64("col"))
-        .withColumns({f"hash_{b}": F.xxhash64(F.lit(b), "word") for b in range(blocks)})
-    )
-    votes = words.groupBy("id", "digest", "line_no", "form").agg(
-        F.expr("count(*) div 2 AS half"),
-        *(
-            F.expr(f"sum(shiftright(hash_{b}, {shift}) & {_LANE_ONES}) AS votes_{b}_{shift}")
-            for b in range(blocks)
-            for shift in shifts
-        ),
+        .where(F.col("line").rlike(WORD_CHARACTER))
+        .withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
+        .withColumn("distinct", F.array_distinct("hashes"))
+        .select(
+            F.struct("row", "line_no").alias("place"),
+            F.xxhash64("hashes").alias("form"),
+            F.coalesce(*narrowest).alias("fingerprint"),
+        )
     )
 
-    def block(b: int) -> str:
-        counts = (f"shiftright(votes_{b}_{s}, {at}) & {_LANE_MASK}" for s in shifts for at in _LANES)
-        bits = (f"if(({count}) > half, {1 << bit}L, 0L)" for bit, count in enumerate(counts))
-        return " | ".join([f"{b << _MAX_BLOCK_BITS}L", *bits])
 
-    return votes.selectExpr(
-        "struct(struct(id, digest) AS row, line_no) AS place",
-        "form",
-        f"array({', '.join(map(block, range(blocks)))}) AS fingerprint",
-    )
+def _buckets(fingerprint: Column, blocks: int, max_distance: int) -> Column:
+    """A key for each choice of all but ``max_distance`` blocks."""
+    if not 0 <= max_distance < blocks <= BITS:
+        raise ValueError(f"There must be more blocks than max_distance, and at most {BITS}")
+    masks = [sum(1 << bit for bit in range(BITS) if bit * blocks // BITS == n) for n in range(blocks)]
+    choices = (_long(sum(chosen)) for chosen in combinations(masks, blocks - max_distance))
+    return F.array(*(F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in choices))
 
 
 def _spelling(line: Column) -> Column:
@@ -84,11 +94,8 @@ def _spelling(line: Column) -> Column:
     return F.unhex(F.concat_ws("", characters)).cast("string")
 
 
-def _bucket_members(documents: DataFrame, forms: DataFrame) -> DataFrame:
-    """``bucket, tiles, line`` for each block that a form shares. Only these lines are read again."""
-    entries = forms.select("occurrences", "first", "fingerprint").withColumn(
-        "bucket", F.explode("fingerprint")
-    )
+def _bucket_members(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """``bucket, tiles, line`` for each form in a shared bucket. Only these lines are read again."""
     shared = store(entries.groupBy("bucket").count().where("count > 1"))
     wanted = store(
         sieve(entries, shared, ["bucket"])
@@ -107,28 +114,25 @@ def _bucket_members(documents: DataFrame, forms: DataFrame) -> DataFrame:
     return found.select(
         "bucket",
         F.ceil(F.col("count") / FORMS_PER_TILE).alias("tiles"),
-        F.struct("occurrences", "first", "fingerprint", spelling).alias("line"),
+        F.struct("occurrences", "first", spelling).alias("line"),
     )
 
 
-def _linked(one: Column, other: Column, blocks: int, block_bits: int, similarity: float) -> Column:
-    """Whether two lines of one bucket are near copies. The cheap test comes first."""
-    differing = sum(
-        F.bit_count(one.fingerprint[b].bitwiseXOR(other.fingerprint[b])) for b in range(blocks)
-    )
-    words = F.greatest(F.octet_length(one.spelling), F.octet_length(other.spelling)) / 4
-    edits = F.floor(words * (1 - similarity) + 1e-9).cast("int")
-    distance = F.call_function("levenshtein", one.spelling, other.spelling, edits)
-    return F.when(differing <= blocks * block_bits // 4, distance >= 0).otherwise(False)
+def _similar(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether two spellings have that edit similarity: one less their distance per word."""
+    words = F.greatest(F.octet_length(one), F.octet_length(other)) / 4
+    edits = F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
+    return F.call_function("levenshtein", one, other, edits) >= 0
 
 
-def _links(members: DataFrame, linked: Column) -> DataFrame:
+def _links(members: DataFrame, min_similarity: float) -> DataFrame:
     """Links that connect exactly what all links within the buckets would connect.
 
     Each member is compared with the most frequent form of its bucket, which settles a family of any
     size in linear time. Only the members that this leaves out are compared with the whole bucket,
     tile by tile, so that a large bucket is spread over many tasks.
     """
+    linked = _similar(F.col("line.spelling"), F.col("other.spelling"), min_similarity)
     pivots = members.groupBy("bucket").agg(F.max("line").alias("other"))
     tried = store(
         lookup(members, pivots, ["bucket"])
@@ -152,26 +156,25 @@ def repeated_lines(
     documents: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     blocks: int = BLOCKS,
-    block_bits: int = BLOCK_BITS,
+    max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
     """``row, line_no`` of every line that is not the first of its connected group.
 
-    Unrelated lines meet in a bucket about once in ``2 ** block_bits`` pairs, so raise that by three
-    for each eightfold growth beyond a billion lines. More ``blocks`` find more distant copies.
+    By default a bucket's key has 32 bits, which keeps unrelated lines apart up to some billions of
+    them. Six ``blocks`` give keys of 42 bits, for a thousand times as many.
     """
-    lines = store(fingerprint_lines(documents, blocks, block_bits))
+    lines = store(fingerprint_lines(documents))
     forms = store(
-        lines.groupBy("form").agg(
-            F.count("*").alias("occurrences"),
-            F.min("place").alias("first"),
-            F.min("fingerprint").alias("fingerprint"),
+        lines.groupBy("form", "fingerprint").agg(
+            F.count("*").alias("occurrences"), F.min("place").alias("first")
         )
     )
-    copies = lines.select("form", "place").join(
-        forms.where("occurrences > 1").select("form", "first"), "form"
-    )
-    linked = _linked(F.col("line"), F.col("other"), blocks, block_bits, min_similarity)
-    near_copies = connected_components(_links(store(_bucket_members(documents, forms)), linked))
+    repeated = forms.where("occurrences > 1")
+    copies = sieve(lines, repeated, ["form"]).join(repeated, ["form", "fingerprint"])
+    buckets = _buckets(F.col("fingerprint"), blocks, max_distance)
+    entries = forms.select("occurrences", "first", F.explode(buckets).alias("bucket"))
+    members = store(_bucket_members(documents, entries))
+    near_copies = connected_components(_links(members, min_similarity))
     return copies.where("place != first").select("place.*").union(near_copies.select("node.*"))
 
 
@@ -181,13 +184,15 @@ def drop_repeated_lines(documents: DataFrame, **settings: float) -> DataFrame:
     Each group keeps its occurrence in the document with the lowest id, and there its earliest.
     Lines end at line feeds. Those without a word always stay, so null and empty texts come back as
     they are; a text that loses every line becomes empty. Repeated rows are one document and are all
-    edited alike. Texts are shuffled once, to meet their line numbers.
+    edited alike. Texts are shuffled once to meet their line numbers, unless those are few.
     """
-    dropped = store(
+    dropped, totals = store_with(
         repeated_lines(documents, **settings)
         .groupBy("row")
-        .agg(F.collect_set("line_no").alias("dropped"))
+        .agg(F.collect_set("line_no").alias("dropped")),
+        lines=F.expr("nvl(sum(size(dropped)), 0)"),
     )
+    strategy = "broadcast" if totals["lines"] <= BROADCAST_LINES else "shuffle_hash"
 
     def without_dropped(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
@@ -199,7 +204,7 @@ def drop_repeated_lines(documents: DataFrame, **settings: float) -> DataFrame:
     document = F.col("document").withField("text", edited).withField("n_dropped_lines", count)
     return (
         documents.select(row_key(documents).alias("row"), F.struct("*").alias("document"))
-        .join(dropped.hint("shuffle_hash"), "row", "left")
+        .join(dropped.hint(strategy), "row", "left")
         .select(document.alias("document"))
         .select("document.*")
     )

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from xxhash import xxh64
+
 from haulsheet.llm import line_dedup
 from haulsheet.llm.line_dedup import drop_repeated_lines, fingerprint_lines
 from tests.llm.support import (
@@ -43,6 +45,16 @@ def test_the_first_occurrence_stays_whatever_the_case_and_punctuation(spark):
     ]
 
 
+def test_fingerprints_are_majorities_for_lines_of_every_length(spark):
+    words = [f"w{n}" for n in range(2**16)]
+    sizes = [1, 2, 15, 16, 254, 255, 256, 2**16 - 1, 2**16]
+    table = fingerprint_lines(documents(spark, [" ".join(words[:size] + ["W0"]) for size in sizes]))
+    bits = [f"{xxh64(word.encode(), seed=42).intdigest():064b}" for word in words]
+    assert [f"{row.fingerprint % 2**64:064b}" for row in sorted(table.collect())] == [
+        "".join("01"[2 * votes.count("1") > size] for votes in zip(*bits[:size])) for size in sizes
+    ]
+
+
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     """Short blocks and tiles crowd the buckets, so most links are not with a pivot."""
     monkeypatch.setattr(line_dedup, "FORMS_PER_TILE", 4)
@@ -56,20 +68,20 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     corpus = documents(spark, ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)])
     prints = {
         4 * row.place.row.id + row.place.line_no: row.fingerprint
-        for row in fingerprint_lines(corpus, blocks=6, block_bits=6).collect()
+        for row in fingerprint_lines(corpus).collect()
     }
 
     def linked(one: int, other: int) -> bool:
-        differing = [(a ^ b).bit_count() for a, b in zip(prints[one], prints[other])]
+        share_a_block = 0 in (prints[one] ^ prints[other]).to_bytes(8, signed=True)
         a, b = plain_words(lines[one]), plain_words(lines[other])
-        return 0 in differing and sum(differing) <= 9 and 5 * edit_distance(a, b) <= len(max(a, b, key=len))
+        return share_a_block and 5 * edit_distance(a, b) <= max(len(a), len(b))
 
     firsts = all_pairs_components(prints, linked)
     kept = {doc: [] for doc in range(len(lines) // 4)}
     for at in sorted(set(firsts.values())):
         kept[at // 4].append(lines[at])
     assert 12 < len(set(firsts.values())) < 0.8 * len(set(lines))
-    result = by_id(drop_repeated_lines(corpus, blocks=6, block_bits=6), "text")
+    result = by_id(drop_repeated_lines(corpus, blocks=8, max_distance=7), "text")
     assert result == {doc: "\n".join(own) for doc, own in kept.items()}
 
 
