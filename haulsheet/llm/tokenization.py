@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +25,12 @@ def load_model(path: str | None = None) -> Transducer:
     return Transducer(file.read_bytes())
 
 
-def _encode(model: Transducer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode = model.encoder()
+def _encode(model: Transducer, kept: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    # A worker holds on to a broadcast value from task to task, and so to the encoder's caches.
+    encode = kept.value.get("encoder") or kept.value.setdefault("encoder", model.encoder())
     for batch in slices(batches):
         texts = batch["text"].to_pylist()
-        encoded = [encode(text.decode(errors="replace")) for text in texts]
+        encoded = encode([text.decode(errors="replace") for text in texts])
         restored = [model.decode(ids).encode() == text for ids, text in zip(encoded, texts)]
         yield pa.record_batch(
             {
@@ -49,7 +51,7 @@ def encode_documents(documents: DataFrame, model: Transducer) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes(F.col("text")).alias("text"))
     return texts.mapInArrow(
-        partial(_encode, model),
+        partial(_encode, model, documents.sparkSession.sparkContext.broadcast({})),
         "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean",
     )
 

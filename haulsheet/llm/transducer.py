@@ -13,9 +13,9 @@ piece, and whose arcs weigh zero for such neighbours and infinity for all others
 """
 
 import io
-import re
 import struct
 from array import array
+from codecs import utf_32_le_decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,18 +24,29 @@ from math import inf
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 CACHED_PAIRS = 400_000
 
 # Values of the model format's enumerations.
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
+_PAIR_SLOTS = 1 << 22
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
+def _pair_slots(codes: np.ndarray) -> np.ndarray:
+    """For each two neighbouring code points, a slot in a table of ``_PAIR_SLOTS``."""
+    return (codes[:-1] * 2053 + codes[1:]) & (_PAIR_SLOTS - 1)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer."""
     stream = io.BytesIO(message)
@@ -123,7 +134,7 @@ class Transducer:
         state = self.lexicon
         for character in piece:
             state = state.setdefault(character, {})
-        state[None] = (0 if self.is_bpe else -score, piece, (piece_id,))
+        state[None] = (0 if self.is_bpe else -score, piece, array("i", [piece_id]).tobytes())
         self.scores[piece] = score
         self.surfaces[piece_id] = piece.replace(SPACE, " ").encode()
 
@@ -151,7 +162,8 @@ class Transducer:
             state = self.lexicon
             if None not in state.get(word[position], ()):
                 ids = [self.byte_ids.get(byte) for byte in word[position].encode()]
-                arc = (self.fallback_weight, word[position], ids if self.byte_ids else None)
+                ids = ids if self.byte_ids else [self.unknown_id]
+                arc = (self.fallback_weight, word[position], array("i", ids).tobytes())
                 heappush(queue, (weight + arc[0], ~position, position, last, arc))
             for at in range(position, len(word)):
                 if (state := state.get(word[at])) is None:
@@ -164,32 +176,56 @@ class Transducer:
                     break
             position = -furthest
             settled[position] = (origin, ids)
-        path = array("i")
+        path = []
         while position:
             position, ids = settled[position]
-            if ids:
-                path.extend(ids[::-1])
-            elif not path or path[-1] != self.unknown_id:
-                path.append(self.unknown_id)
-        return path[::-1].tobytes()
+            path.append(ids)
+        return b"".join(path[::-1])
+
+    def _merge_unknown(self, ids: np.ndarray) -> np.ndarray:
+        """Without byte fallback, a run of unknown characters is one unknown piece."""
+        unknown = ids == self.unknown_id
+        return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1]))
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids, with bounded caches of its own.
+    def encoder(self) -> Callable[[list[str]], list[np.ndarray]]:
+        """A function from texts to their ids, with bounded caches of its own.
 
-        Unless a piece spans words, every path passes the lexicon's root between them. Then each
-        word is searched on its own, and only the first time that it comes.
+        Between two characters that are neighbours in no piece, every path passes the lexicon's
+        root. Texts are cut there into words, and a word is searched only the first time it comes.
         """
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
-        words = re.compile("(?s).+" if spans_words else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
+        joined = np.zeros(_PAIR_SLOTS, bool)
+        joined[_pair_slots(_code_points("\0".join(self.scores)))] = True
         may_follow = lru_cache(CACHED_PAIRS)(self._may_follow) if self.is_bpe else None
-        path = lru_cache(CACHED_WORDS)(lambda word: self._shortest_path(word, may_follow))
-        return lambda text: np.frombuffer(b"".join(map(path, words(self.normaliser(text)))), "i4")
+
+        @lru_cache(CACHED_WORDS)
+        def path(word: bytes) -> bytes:
+            return self._shortest_path(utf_32_le_decode(word)[0], may_follow)
+
+        def encode(texts: list[str]) -> list[np.ndarray]:
+            texts = list(map(self.normaliser, texts))
+            codes, bounds = _code_points("".join(texts)), np.cumsum([0, *map(len, texts)])
+            is_cut = np.ones(len(codes) + 1, bool)
+            is_cut[1:-1] = ~joined.take(_pair_slots(codes))
+            is_cut[bounds] = True
+            cuts = np.flatnonzero(is_cut)
+            buffers = [None, pa.py_buffer(codes.itemsize * cuts), pa.py_buffer(codes)]
+            words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+            words = words.dictionary_encode()
+            paths = pa.array(list(map(path, words.dictionary.to_pylist())), pa.large_binary())
+            _, offsets, ids = paths.take(words.indices).buffers()
+            starts = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)] // 4
+            encoded = np.split(np.frombuffer(ids, np.int32), starts)[1:-1]
+            return encoded if self.byte_ids else list(map(self._merge_unknown, encoded))
+
+        return encode
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Control ids write nothing, and ids out of range count as unknown."""
         known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
         data = b"".join(self.surfaces[known].tolist())
-        if self.normaliser.add_prefix or self.normaliser.squeeze_spaces:
+        first = next((piece for piece in known if self.surfaces[piece]), self.unknown_id)
+        prefixed = self.normaliser.add_prefix or self.normaliser.squeeze_spaces
+        if prefixed and first not in (self.unknown_id, self.byte_ids.get(ord(" "))):
             data = data.removeprefix(b" ")
         try:
             return data.decode()
