@@ -6,11 +6,13 @@ Jensen-Shannon distance. Shouting, symbol soup and tables stand out in the first
 text in the wrong language in the second.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import bind
-from haulsheet.llm.corpus import WORD_CHARACTER, plain_words
+from haulsheet.llm.corpus import WORD_CHARACTER
 from haulsheet.operators.skew import broadcast_if_small, top_per_key
 from haulsheet.sources.workspace import store
 
@@ -28,6 +30,7 @@ CHARACTER_CLASSES = {
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 COMMON_WORDS = 20
+LONGEST_COMMON_WORD = 5
 MIN_REFERENCE_DOCUMENTS = 10
 MAX_CHARACTER_DISTANCE = 0.22
 MAX_WORD_DISTANCE = 0.3
@@ -38,29 +41,47 @@ NOISE_PER_BIN = 0.5
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_POSITION_BITS = 30
+
+
+def _window_codes(words: Column) -> Column:
+    """For every run of three words a number: its position below, and a hash of its words above."""
+
+    def code(at: Column) -> Column:
+        digest = F.xxhash64(words[at], words[at + 1], words[at + 2])
+        return F.shiftleft(digest, _POSITION_BITS).bitwiseOR(at)
 
-def _sorted_windows(words: Column) -> Column:
-    """Every run of three words with its position, sorted so that equal runs are neighbours."""
     count = F.greatest(F.size(words) - 2, F.lit(0))
-    starts = F.slice(F.sequence(F.lit(0), count), 1, count).alias("start")
-    shifted = (F.slice(words, at, count).alias(name) for at, name in enumerate("abc", start=1))
-    return F.sort_array(F.arrays_zip(*shifted, starts))
+    return F.transform(F.slice(F.sequence(F.lit(0), count), 1, count), code)
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
+def _neighbours(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both items of every two neighbours that are alike."""
+    seconds = F.filter(
+        F.sequence(F.lit(1), F.size(items) - 1), lambda at: alike(items[at - 1], items[at])
+    )
+    pairs = F.transform(seconds, lambda at: F.array(items[at - 1], items[at]))
+    return F.when(F.size(items) > 1, F.flatten(pairs)).otherwise(F.array())
+
 
-    def same(one: Column, other: Column) -> Column:
-        return (one.c == other.c) & (one.b == other.b) & (one.a == other.a)
+def _repeated_words(words: Column, sorted_codes: Column) -> Column:
+    """How many words lie in a window that occurs more than once.
 
-    def covered(at: Column) -> Column:
-        return F.array(*(windows[at - back].start + n for back in (0, 1) for n in range(3)))
+    Sorted hashes leave a few suspects, and those are sorted and compared word for word.
+    """
 
-    repeats = F.filter(
-        F.sequence(F.lit(1), F.size(windows) - 1), lambda at: same(windows[at], windows[at - 1])
+    def window(at: Column) -> Column:
+        run = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(run.alias("run"), at.alias("start"))
+
+    suspects = _neighbours(sorted_codes, lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0)
+    starts = F.transform(F.array_distinct(suspects), lambda code: F.pmod(code, 2**_POSITION_BITS))
+    repeats = bind(
+        F.sort_array(F.transform(starts.cast("array<int>"), window)),
+        lambda windows: _neighbours(windows, lambda a, b: a.run == b.run),
     )
-    positions = F.array_distinct(F.flatten(F.transform(repeats, covered)))
-    return F.when(F.size(windows) > 1, F.size(positions)).otherwise(0)
+    covered = F.transform(repeats, lambda repeat: F.sequence(repeat.start, repeat.start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -71,11 +92,21 @@ def _texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def _whole_words(pattern: Column) -> Column:
+    """The lower-cased words of ``text`` that a pattern matches from end to end."""
+    bounded = f"(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})(?:%s)(?!{WORD_CHARACTER})"
+    return F.regexp_extract_all(F.lower("text"), F.format_string(bounded, pattern), 0)
+
+
 def common_words(documents: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
-    """``lang, vocabulary``: the words that occur in most of each language's documents."""
+    """``lang, vocabulary``: the short words that occur in most of each language's documents.
+
+    The words that a grammar needs are short, while long frequent ones tell of a topic.
+    """
+    short = _whole_words(F.lit(f"{WORD_CHARACTER}{{1,{LONGEST_COMMON_WORD}}}+"))
     spread = (
         _texts(documents)
-        .select("lang", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word"))
+        .select("lang", F.explode(F.array_distinct(short)).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
@@ -96,10 +127,6 @@ def profile_documents(documents: DataFrame, vocabularies: DataFrame) -> DataFram
     for name, characters in CHARACTER_CLASSES.items():
         texts = texts.withColumn(f"no_{name}", F.regexp_replace(remains[-1], f"{characters}+", ""))
         remains.append(f"no_{name}")
-    any_common = F.format_string(
-        f"(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})(?:%s)(?!{WORD_CHARACTER})",
-        F.concat_ws("|", "vocabulary"),
-    )
     parts = texts.select(
         "doc_id",
         "lang",
@@ -107,15 +134,16 @@ def profile_documents(documents: DataFrame, vocabularies: DataFrame) -> DataFram
         F.size("words").alias("n_words"),
         F.regexp_count("no_small", F.lit(SYMBOLS)).alias("n_symbols"),
         F.array(*map(F.length, remains)).alias("remaining"),
-        F.regexp_extract_all(F.lower("text"), any_common, 0).alias("common"),
+        _whole_words(F.concat_ws("|", "vocabulary")).alias("common"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        _sorted_windows(F.col("words")).alias("windows"),
+        "words",
+        F.sort_array(_window_codes(F.col("words"))).alias("codes"),
     )
     counts = parts.withColumns(
         {
             "word_chars": F.col("remaining")[1],
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-            "n_repeat_words": _repeated_words(F.col("windows")),
+            "n_repeat_words": _repeated_words(F.col("words"), F.col("codes")),
         }
     ).selectExpr(
         "doc_id",
