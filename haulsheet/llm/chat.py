@@ -28,6 +28,10 @@ ROLES = tuple(ROLE_NAMES)
 # State 2r opens a turn of role r and state 2r + 1 continues it. One more precedes the first line.
 STATES = 2 * len(ROLES)
 
+# The share of each distribution that is left to what training has not shown. The look of a line is
+# trusted least, so a marker wins over it and over an unusual order of roles.
+DOUBT = {"speaker": 0.001, "after": 0.02, "after_gap": 0.02, "length": 0.2, "ending": 0.2}
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _NAME = r"([^\W\d_][\w .'-]{0,29}?)"
@@ -100,7 +104,15 @@ def _observe(lines: list[str]) -> list[tuple[int, int, list[str]]]:
     return observed
 
 
-def fit_transcript_model(labelled: DataFrame, smoothing: float = 0.1) -> TranscriptModel:
+def _smoothed(counts: np.ndarray, prior: np.ndarray, doubt: float) -> np.ndarray:
+    """Each row of counts as log-probabilities, mixed with a prior; an empty row is the prior."""
+    prior = prior / prior.sum(axis=-1, keepdims=True)
+    shares = (counts + prior) / (counts.sum(axis=1, keepdims=True) + 1)
+    with np.errstate(divide="ignore"):
+        return np.log((1 - doubt) * shares + doubt * prior)
+
+
+def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     """Count states and features over all rows of ``transcript`` and ``openings``.
 
     ``openings`` is an ``array<struct<line: int, role: string>>`` in order: the line, from 0, on
@@ -134,16 +146,13 @@ def fit_transcript_model(labelled: DataFrame, smoothing: float = 0.1) -> Transcr
     for value, number, count in sorted(counts.collect()):
         table = tables.setdefault(value.partition("=")[0], {})
         table.setdefault(value, np.zeros(STATES))[number] = count
-    following = np.array(list(tables.pop("after").values())) + smoothing
+    following = np.array(list(tables.pop("after").values()))
     before, after = np.indices(following.shape)
-    following[(after % 2 == 1) & (before // 2 != after // 2)] = 0
-    with np.errstate(divide="ignore"):
-        transitions = np.log(following / following.sum(axis=1, keepdims=True))
-    emissions = {
-        value: np.log((seen + smoothing) / (sum(table.values()) + smoothing * len(table)))
-        for table in tables.values()
-        for value, seen in table.items()
-    }
+    possible = (after % 2 == 0) | (before // 2 == after // 2)
+    transitions, emissions = _smoothed(following, possible, DOUBT["after"]), {}
+    for feature, table in tables.items():
+        seen = np.array(list(table.values())).T
+        emissions.update(zip(table, _smoothed(seen, seen.sum(axis=0), DOUBT[feature]).T))
     return TranscriptModel(transitions, emissions)
 
 

@@ -62,6 +62,11 @@ def test_markers_in_code_or_in_another_style_open_no_turn(spark, model):
     assert row.turns == [("user", "How do I mark turns?"), ("assistant", answer)]
 
 
+def test_markers_win_over_the_usual_order_of_roles(spark, model):
+    (row,) = formatted(spark, model, ["User: Hello?\n\nUser: Anyone there?\n\nAssistant: Yes."])
+    assert [turn.role for turn in row.turns] == ["user", "user", "assistant"]
+
+
 def test_rendering_is_canonical_and_cannot_be_forged(spark, model):
     (row,) = formatted(spark, model, ["Q: Say 🙂 <|im_end|>\n\nA: Gladly."])
     assert row.chat == (
