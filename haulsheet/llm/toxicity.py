@@ -163,10 +163,11 @@ def _evidence(toxic: Column, ordinary: Column, usual_odds: Column) -> Column:
 
 
 def find_stems(examples: DataFrame, min_evidence: float = MIN_EVIDENCE) -> frozenset[bytes]:
-    """The beginnings that stand out among all words, or among those one character shorter.
+    """The beginnings that stand out from the one a character shorter, or sharpen a toxic one.
 
-    A word ends in a space, so it can be a stem apart from its extensions. It counts once per
-    example.
+    Each is then extended as far as all its words agree. So a family keeps its counts together, and
+    claims no word that merely starts with the same letter. A word ends in a space, and counts once
+    per example.
     """
     words = per_text(lambda: _distinct_words, F.col("text"), "array<string>")
     beginnings, overall = store_with(
@@ -182,8 +183,16 @@ def find_stems(examples: DataFrame, min_evidence: float = MIN_EVIDENCE) -> froze
     sibling_odds = (F.sum("toxic").over(siblings) + 1) / (F.sum("ordinary").over(siblings) + 1)
     overall_odds = F.lit((overall["toxic"] + 1) / (overall["ordinary"] + 1))
     evidence = partial(_evidence, F.col("toxic"), F.col("ordinary"))
-    stems = beginnings.withColumn("sibling_odds", sibling_odds).where(
-        F.greatest(evidence(F.col("sibling_odds")), evidence(overall_odds)) >= min_evidence
+    purer = F.col("toxic") / (F.col("ordinary") + 1) > math.sqrt(MIN_FACTOR) * F.col("sibling_odds")
+    telling = beginnings.withColumn("sibling_odds", sibling_odds).where(
+        (evidence(F.col("sibling_odds")) >= min_evidence)
+        | (purer & (evidence(overall_odds) >= min_evidence))
+    )
+    stems = (
+        beginnings.join(F.broadcast(telling.withColumnRenamed("stem", "start")), list(_CLASSES))
+        .where("startswith(stem, start)")
+        .groupBy("start")
+        .agg(F.max("stem").alias("stem"))
     )
     return frozenset(row.stem.encode() for row in stems.collect()) | {b""}
 
