@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import bind
 from haulsheet.llm.components import connected_components
-from haulsheet.llm.corpus import WORD_CHARACTER, plain_words, row_key
+from haulsheet.llm.corpus import plain_words, row_key
 from haulsheet.operators.skew import lookup, sieve
 from haulsheet.sources.workspace import store, store_with
 
@@ -24,51 +24,84 @@ MIN_SIMILARITY = 0.8
 FORMS_PER_TILE = 1000
 BROADCAST_LINES = 1_000_000
 
+_SIGN = 1 << (BITS - 1)
+
 
 def _long(bits: int) -> Column:
     return F.lit(bits - (bits >> (BITS - 1) << BITS)).cast("long")
 
 
-def _majority(hashes: Column, lane: int) -> Column:
-    """The bits that are set in over half of the hashes, of which there are under ``2 ** lane``.
+def _lane_ones(lane: int) -> int:
+    return sum(1 << at for at in range(0, BITS, lane))
+
+
+def _tallies(hashes: Column) -> Column:
+    """For every fifteen hashes four sums, each of which counts every fourth bit in a nibble.
 
-    One sum counts every ``lane``-th bit at once. Each counter starts so far below its top bit that
-    just a majority reaches it. The sign is flipped meanwhile, to keep the sum from overflowing.
+    The sign is flipped while a sum runs, to keep its top nibble from overflowing.
     """
-    ones, sign = sum(1 << at for at in range(0, BITS, lane)), 1 << (BITS - 1)
-    start = _long(ones << (lane - 1) ^ sign) - ones * F.shiftright(F.size(hashes), 1) - ones
-
-    def with_bits_at(bits: Column, shift: Column) -> Column:
-        counters = F.aggregate(
-            hashes,
-            start,
-            lambda total, one: total + F.call_function("shiftright", one, shift).bitwiseAND(ones),
-        )
-        reached = F.shiftright(counters.bitwiseXOR(_long(sign)), lane - 1).bitwiseAND(ones)
-        return bits.bitwiseOR(F.call_function("shiftleft", reached, shift))
 
-    return F.aggregate(F.lit(list(range(lane))), _long(0), with_bits_at)
+    def tally(some: Column, shift: int) -> Column:
+        def add(total: Column, one: Column) -> Column:
+            return total + (F.shiftright(one, shift) if shift else one).bitwiseAND(_lane_ones(4))
+
+        return F.aggregate(some, _long(_SIGN), add).bitwiseXOR(_long(_SIGN))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(15))
+    return F.transform(
+        F.transform(starts, lambda start: F.slice(hashes, start, 15)),
+        lambda some: F.array(*(tally(some, shift) for shift in range(4))),
+    )
+
+
+def _majority(tallies: Column, count: Column, lane: int) -> Column:
+    """The bits that over half of ``count`` tallied hashes have, if that is under ``2 ** lane``.
+
+    The nibbles are added in wider lanes, which start so far below their top bit that just a
+    majority reaches it.
+    """
+    ones = _lane_ones(lane)
+    start = _long(ones << (lane - 1) ^ _SIGN) - ones * F.shiftright(count, 1) - ones
+
+    def with_bits_at(bits: Column, place: Column) -> Column:
+        def add(total: Column, tally: Column) -> Column:
+            nibbles = F.call_function("shiftright", tally[place.tally], place.nibble)
+            return total + nibbles.bitwiseAND(15 * ones)
+
+        counters = F.aggregate(tallies, start, add).bitwiseXOR(_long(_SIGN))
+        reached = F.shiftright(counters, lane - 1).bitwiseAND(ones)
+        return bits.bitwiseOR(F.call_function("shiftleft", reached, place.bit))
+
+    places = (f"struct({n} AS bit, {n % 4} AS tally, {n - n % 4} AS nibble)" for n in range(lane))
+    return F.aggregate(F.expr(f"array({', '.join(places)})"), _long(0), with_bits_at)
+
+
+def _lines(documents: DataFrame) -> DataFrame:
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = documents.select(row_key(documents).alias("row"), numbered)
+    return lines.select(F.struct("row", "line_no").alias("place"), "line")
 
 
 def fingerprint_lines(documents: DataFrame) -> DataFrame:
-    """``place, form, fingerprint`` for each line with a word, computed where the text is read.
+    """``place, form, fingerprint`` for each line, computed where the text is read.
 
-    A place is a row and a line number, and ``form`` is a 64-bit hash of the line's words.
+    A place is a row and a line number, and ``form`` is a 64-bit hash of the line's words. A line
+    without words has a null fingerprint.
     """
-    distinct = F.col("distinct")
-    narrowest = (F.when(F.size(distinct) < 2**n, _majority(distinct, n)) for n in (4, 8, 16, 32))
+    count = F.size("distinct")
+
+    def simhash(tallies: Column) -> Column:
+        fitting = (F.when(count < 2**lane, _majority(tallies, count, lane)) for lane in (8, 16, 32))
+        return F.coalesce(*fitting)
+
     return (
-        documents.select(
-            row_key(documents).alias("row"),
-            F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
-        )
-        .where(F.col("line").rlike(WORD_CHARACTER))
+        _lines(documents)
         .withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
         .withColumn("distinct", F.array_distinct("hashes"))
         .select(
-            F.struct("row", "line_no").alias("place"),
+            "place",
             F.xxhash64("hashes").alias("form"),
-            F.coalesce(*narrowest).alias("fingerprint"),
+            F.when(count > 0, bind(_tallies(F.col("distinct")), simhash)).alias("fingerprint"),
         )
     )
 
@@ -97,24 +130,13 @@ def _spelling(line: Column) -> Column:
 def _bucket_members(documents: DataFrame, entries: DataFrame) -> DataFrame:
     """``bucket, tiles, line`` for each form in a shared bucket. Only these lines are read again."""
     shared = store(entries.groupBy("bucket").count().where("count > 1"))
-    wanted = store(
-        sieve(entries, shared, ["bucket"])
-        .join(shared, "bucket")
-        .groupBy("first.row.id", "first.row.digest")
-        .agg(F.collect_list(F.struct("*")).alias("entries"))
-    )
-    texts = documents.select(row_key(documents).alias("row"), "text").select("row.*", "text")
-    found = (
-        sieve(texts, wanted, ["id", "digest"])
-        .join(wanted, ["id", "digest"])
-        .select(F.split("text", "\n").alias("lines"), "entries")
-        .select("lines", F.inline("entries"))
-    )
-    spelling = _spelling(F.col("lines")[F.col("first.line_no")]).alias("spelling")
-    return found.select(
+    wanted = store(sieve(entries, shared, ["bucket"]).join(shared, "bucket"))
+    lines = _lines(documents).withColumnRenamed("place", "first")
+    spelled = sieve(lines, wanted, ["first"]).select("first", _spelling(F.col("line")).alias("spelling"))
+    return spelled.join(wanted, "first").select(
         "bucket",
         F.ceil(F.col("count") / FORMS_PER_TILE).alias("tiles"),
-        F.struct("occurrences", "first", spelling).alias("line"),
+        F.struct("occurrences", "first", "spelling").alias("line"),
     )
 
 
@@ -163,7 +185,7 @@ def repeated_lines(
     By default a bucket's key has 32 bits, which keeps unrelated lines apart up to some billions of
     them. Six ``blocks`` give keys of 42 bits, for a thousand times as many.
     """
-    lines = store(fingerprint_lines(documents))
+    lines = store(fingerprint_lines(documents)).where("fingerprint IS NOT NULL")
     forms = store(
         lines.groupBy("form", "fingerprint").agg(
             F.count("*").alias("occurrences"), F.min("place").alias("first")
