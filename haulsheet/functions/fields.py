@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from haulsheet.functions.expressions import bind
 from haulsheet.functions.patterns import (
     FLAGS,
+    SKIP,
     WORD_CHARS,
     WORD_END,
     WORD_START,
+    Labelled,
     Run,
     all_matches,
     captures,
+    first_labelled,
     first_match,
     in_order,
     literal,
@@ -29,43 +32,44 @@ from haulsheet.functions.text import or_empty, trimmed
 from haulsheet.functions.times import combine_datetime, printed_time
 
 # The labels, terminators and value shapes of the confirmation form, in the order of the table.
-SKIP = r"[:\s]*"
-
 INVOICE_OPENING = "Send Invoice to:"
 INVOICE_ENDS = ("Total Carrier Pay", f"Carrier{WORD_END}")
 PHONE_NUMBER = r"\(?[0-9]{3}\)?[-\s]?[0-9]{3}[-\s]?[0-9]{4}"
 EMAIL_CHAR = f"[{WORD_CHARS}.-]"
 HOUSE_NUMBER = r"[0-9]{1,6}\s"
 STREET_CHAR = r"[A-Z0-9#.,\s]"
-CITY_STATE_ZIP = r"(?<city>[A-Z\s]+),\s*(?<state>[A-Z]{2})\s*(?<zipcode>[0-9]{5})"
+CITY_CHAR = r"[A-Z\s]"
+CITY_STATE_ZIP = rf"(?<city>{CITY_CHAR}+),\s*(?<state>[A-Z]{{2}})\s*(?<zipcode>[0-9]{{5}})"
 
 TRIP_MARKER = r"Trip\s*#"
 LOAD_NUMBER = rf"{TRIP_MARKER}{SKIP}([A-Z0-9-]+)"
 TOTAL_PAY = r"Total\s*(?:To|Carrier)\s*Pay[:\s$]*([0-9,]+\.[0-9]{2})"
 
+CONTACT_CHAR = r"[A-Z\s.,()-]"
 CONTACT_ENDS = ("Truck VIN Number", "Trailer VIN Number", "Total", "Please Sign")
 CARRIER_ITEMS = (
     "Trailer VIN Number",
     Run("name", "Carrier", r"\s+", "[A-Z0-9 &.-]"),
     rf"MC\s*#{SKIP}(?<mc>[0-9]+)",
     Run("address", "Address", SKIP, r"[A-Z0-9\s#.,-]"),
-    f"City{SKIP}{CITY_STATE_ZIP}",
+    Labelled("City", CITY_CHAR, CITY_STATE_ZIP),
     rf"Phone{SKIP}(?<phone>[0-9\s()-]+)",
     rf"Fax{SKIP}(?<fax>[0-9\s()-]*)",
-    rf"Contact{SKIP}(?<contact>[A-Z\s.,()-]+?){up_to(CONTACT_ENDS)}",
+    Labelled("Contact", CONTACT_CHAR, f"(?<contact>{CONTACT_CHAR}+?){up_to(CONTACT_ENDS)}"),
 )
 
 NUMBERED_STOP_ENDS = ("Send Invoice", "Special Instructions", "Total", "Please Sign")
 KEYWORD_STOP_ENDS = ("Pickup", "Delivery", "Send Invoice", "Total")
 STOP_LABEL = {"pickup": "Pick(?:up)?", "delivery": "Delivery"}
+CUSTOMER_CHAR = "[A-Z0-9 &.-]"
 CUSTOMER_ENDS = {
     "pickup": ("Pick[^\n]?Up", "Address", "City", "Zip", "Phone"),
     "delivery": ("Delivery", "Address", "City", "Zip", "Phone"),
 }
-STOP_ADDRESS_LABEL = rf"Address\s*#1{SKIP}"
+STOP_ADDRESS_LABEL = r"Address\s*#1"
 STOP_ADDRESS_CHAR = r"[A-Z0-9\s.,#-]"
 DELIVERY_TIME_TAIL = rf"{WORD_START}Delivery\s*Time\s*[0-9 .,#A-EMPT-]*"
-STOP_CITY_STATE = rf"City{SKIP}([A-Z\s]+,\s*[A-Z]{{2}})"
+STOP_CITY_STATE = Labelled("City", CITY_CHAR, rf"(?<place>{CITY_CHAR}++,\s*[A-Z]{{2}})")
 STOP_ZIP = rf"Zip(?:\s*Code)?{SKIP}([0-9]{{5}})"
 STOP_DATE = rf"\s*Date{SKIP}([0-9/]+)"
 CLOCK = "[0-9:]+"
@@ -150,21 +154,26 @@ def stop_blocks(text: Column, kind: str) -> Column:
     return bind(numbered_stops(text, kind), choose)
 
 
+def _value_of(block: Column, item: Labelled) -> Column:
+    return first_match(block, rf"\A{first_labelled(item)}")
+
+
 def stop_customer(block: Column, kind: str) -> Column:
     """The shipper or receiver, up to the next label."""
-    pattern = rf"Customer{SKIP}([A-Z0-9 &.-]+?)\s*{up_to(CUSTOMER_ENDS[kind])}"
-    return F.trim(first_match(block, pattern))
+    name = rf"(?<name>{CUSTOMER_CHAR}+?)\s*{up_to(CUSTOMER_ENDS[kind])}"
+    return F.trim(_value_of(block, Labelled("Customer", CUSTOMER_CHAR, name)))
 
 
 def pickup_address(block: Column) -> Column:
     """A pickup's street, up to the end of its line or the time label."""
     ends = up_to([r"\n", rf"{STOP_LABEL['pickup']}\s*Time"])
-    return trimmed(first_match(block, f"{STOP_ADDRESS_LABEL}({STOP_ADDRESS_CHAR}+?){ends}"))
+    street = f"(?<street>{STOP_ADDRESS_CHAR}+?){ends}"
+    return trimmed(_value_of(block, Labelled(STOP_ADDRESS_LABEL, STOP_ADDRESS_CHAR, street)))
 
 
 def delivery_address(block: Column) -> Column:
     """A delivery's street: the longest run of address characters, less the time label."""
-    run = first_match(block, f"{STOP_ADDRESS_LABEL}({STOP_ADDRESS_CHAR}+)")
+    run = first_match(block, f"{STOP_ADDRESS_LABEL}{SKIP}({STOP_ADDRESS_CHAR}+)")
     return trimmed(F.regexp_replace(run, FLAGS + DELIVERY_TIME_TAIL, ""))
 
 
@@ -176,7 +185,7 @@ def stop_address(block: Column, kind: str) -> Column:
 def stop_city_state(block: Column) -> Column:
     """``[city, state]``, both or neither. The state is the two letters after the comma."""
     return F.transform(
-        F.slice(F.split(F.concat(first_match(block, STOP_CITY_STATE), F.lit(",")), ","), 1, 2),
+        F.slice(F.split(F.concat(_value_of(block, STOP_CITY_STATE), F.lit(",")), ","), 1, 2),
         trimmed,
     )
 

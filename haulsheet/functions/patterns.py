@@ -16,6 +16,10 @@ WORD_CHARS = "\\p{L}\\p{N}_\U00020000"
 WORD_START = f"(?<![{WORD_CHARS}])"
 WORD_END = f"(?![{WORD_CHARS}])"
 
+# What may stand between a label and its value.
+SKIP_CHAR = r"[:\s]"
+SKIP = f"{SKIP_CHAR}*"
+
 _GROUP_OPENING = re.compile(r"\(\?<(\w+)>")
 
 
@@ -69,7 +73,35 @@ class Run(NamedTuple):
     chars: str
 
 
-def in_order(items: Sequence[str | Run]) -> str:
+class Labelled(NamedTuple):
+    """A ``value`` that is a run of ``chars`` with a fitting end, and a label of such characters."""
+
+    label: str
+    chars: str
+    value: str
+
+
+def _ungrouped(pattern: str) -> str:
+    return _GROUP_OPENING.sub("(?:", pattern)
+
+
+def first_labelled(item: Labelled) -> str:
+    """A pattern for all text up to the first label that has a value, and that value.
+
+    A plain search would read a long run again from every label in it. But a run that has no fitting
+    end for its first label has none for the others, so it is passed over: all of it but a last
+    label whose value lies beyond.
+    """
+    label, chars, value = item
+    last_label = f"{label}(?:(?={chars}){SKIP_CHAR})*+{SKIP_CHAR}"
+    barren = f"{label}(?!{SKIP}{_ungrouped(value)})(?:(?!{last_label}){chars})*+"
+    return f"(?:[^{label[0]}]++|(?!{label}).|{barren})*+{label}{SKIP}{value}"
+
+
+Item = str | Run | Labelled
+
+
+def in_order(items: Sequence[Item]) -> str:
     """A pattern for items that follow each other with any text between them.
 
     Each item is the earliest, and each run the longest, that lets the remaining items match.
@@ -79,17 +111,25 @@ def in_order(items: Sequence[str | Run]) -> str:
     later one; and a run gives characters back only as far as a label of the next item.
     """
 
-    def shortest(item: str | Run) -> str:
+    def earliest(item: Item) -> str:
+        if isinstance(item, Run):
+            return f"(?>.*?{item.label}{item.skip}?{item.chars})"
+        return f"(?>{first_labelled(item)})" if isinstance(item, Labelled) else f"(?>.*?{item})"
+
+    def just_ahead(item: Item) -> str:
         if isinstance(item, Run):
-            return f"{item.label}{item.skip}?{item.chars}"
-        return _GROUP_OPENING.sub("(?:", item)
+            return f"(?={item.label}{item.skip}?{item.chars})"
+        if isinstance(item, str):
+            return f"(?={_ungrouped(item)})"
+        label, chars, value = item
+        return f"(?!{label}{chars}*?{label}{chars})(?={label}{SKIP}{_ungrouped(value)})"
 
-    def step(item: str | Run, rest: Sequence[str | Run]) -> str:
+    def step(item: Item, rest: Sequence[Item]) -> str:
         if not isinstance(item, Run):
-            return f"(?>.*?{item})"
+            return earliest(item)
         value = f"{item.label}{item.skip}(?<{item.name}>{item.chars}+)"
-        ending = f"(?:(?!{item.chars})|(?={shortest(rest[0])}))" if rest else ""
-        remainder = "".join(f"(?>.*?{shortest(later)})" for later in rest)
-        return f"(?>.*?(?={shortest(item)}))(?>{value}{ending}(?={remainder}))"
+        ending = f"(?:(?!{item.chars})|{just_ahead(rest[0])})" if rest else ""
+        remainder = _ungrouped("".join(map(earliest, rest)))
+        return f"(?>.*?{just_ahead(item)})(?>{value}{ending}(?={remainder}))"
 
     return r"\A" + "".join(step(item, items[n + 1 :]) for n, item in enumerate(items))

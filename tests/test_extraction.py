@@ -1,9 +1,12 @@
 """The loads table from documents. The damaged confirmations are made up for the tests."""
 
+import random
 import time
 
 import pytest
 
+from haulsheet.functions import fields
+from haulsheet.functions.patterns import SKIP, Labelled, first_labelled, first_match
 from haulsheet.operators import extraction, templates
 from haulsheet.plans.streams import stream_extract_loads
 from haulsheet.plans.texts import extract_loads, extract_with_custom_extractor
@@ -136,6 +139,43 @@ def test_long_near_misses_take_no_backtracking(spark):
     assert found[6].items() >= RECORD.items()
 
 
+def test_labels_that_repeat_within_one_run_take_linear_time(spark):
+    carrier = "Trailer VIN Number: Carrier A MC #: 1 Address: 2 B St "
+    rest = "City: Reno, NV 89501 Phone: 1 Fax: "
+    documents = [
+        "Pickup #1 " + "customer " * 35_000 + "' Customer: LAST",
+        "Delivery #1 " + "city " * 60_000 + "' City: Reno, NV",
+        "Pickup #1 " + "address #1 " * 30_000 + "' Address #1: 9 ELM ST",
+        carrier + "city " * 60_000,
+        carrier + rest + "contact " * 40_000 + "' Contact: Lee",
+        (carrier + rest).replace(":", "") + "Contact Lee Total " + "city " * 60_000,
+    ]
+    started = time.monotonic()
+    found = records(spark, *documents)
+    assert time.monotonic() - started < 20
+    fields = ["pickup_customer_1", "delivery_city_1", "pickup_address_1", *["carrier_contact"] * 3]
+    values = [record[field] for record, field in zip(found, fields)]
+    assert values == ["LAST", "Reno", "9 ELM ST", "", "Lee", "Lee"]
+
+
+@pytest.mark.parametrize(
+    "item",
+    [
+        fields.STOP_CITY_STATE,
+        fields.CARRIER_ITEMS[-1],
+        Labelled("Customer", "[A-Z0-9 ]", r"(?<name>[A-Z0-9 ]+?)\s*(?=City|\z)"),
+    ],
+    ids=lambda item: item.label,
+)
+def test_passing_over_barren_runs_finds_what_a_plain_search_finds(spark, item):
+    rng = random.Random(1)
+    pieces = [item.label] * 3 + ["City", "Total", " ", " ", ":", "\n", "'", ",", "ab", "7"]
+    blocks = texts(spark, *("".join(rng.choices(pieces, k=12)) for _ in range(20_000)))
+    plain = first_match(blocks.text, item.label + SKIP + item.value)
+    linear = first_match(blocks.text, r"\A" + first_labelled(item))
+    assert blocks.where(plain != linear).isEmpty() and blocks.where(plain != "").count() > 1000
+
+
 def test_recovered_windows_read_half_days_and_nights(spark):
     documents = texts(spark, DATED + "Time: 12:00 AM - 5:00 pm", DATED + "Time: 10:00 PM - 2:00")
     windows = extraction.recovered_windows(extraction.stop_blocks(documents))
