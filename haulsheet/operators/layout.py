@@ -11,9 +11,11 @@ from pyspark.sql.types import DataType
 
 from haulsheet.functions.paths import mirror_path
 from haulsheet.operators.conversion import decode_pdfs
+from haulsheet.sources.decoders import LINE_TOLERANCE
 from haulsheet.sources.pdf import page_spans
 
 PAGE = ["path", "error", "page_no"]
+COLUMN = [*PAGE, "band", "column"]
 SPANS = """
     array<array<struct<text_object: int, x: double, y: double, size: double, bold: boolean,
                        text: string>>>
@@ -21,7 +23,6 @@ SPANS = """
 
 # Distances are in font sizes. Glyph widths are not read, so a string's width is estimated.
 GLYPH_WIDTH = 0.5
-LINE_TOLERANCE = 0.4
 CELL_GAP = 1.5
 
 # How much larger than the page's usual text a line must be, for each level of heading.
@@ -37,6 +38,11 @@ def _runs(starts: Column, order: WindowSpec) -> Column:
     return F.count_if(F.nvl(starts, F.lit(True))).over(so_far)
 
 
+def _changes(order: WindowSpec, *columns: str) -> Column:
+    """Number the runs of rows that agree in the columns."""
+    return _runs(F.struct(*columns) != F.lag(F.struct(*columns)).over(order), order)
+
+
 def _joined(order: str, separator: str) -> Column:
     """The ``text`` of a group's rows in the given order."""
     return F.array_join(F.expr(f"sort_array(collect_list(struct({order}, text))).text"), separator)
@@ -63,55 +69,91 @@ def _cells(spans: DataFrame) -> DataFrame:
         .agg(
             F.regexp_replace(F.trim(_joined("x", " ")), r"\*\*( ?)\*\*", "$1").alias("text"),
             F.min("x").alias("x"),
+            F.max("y").alias("y"),
             F.max("right").alias("right"),
             F.max("size").alias("size"),
         )
     )
 
 
-def _in_columns(cells: DataFrame) -> DataFrame:
-    """Add ``heading``, the ``band`` of the page between headings, and the ``column`` within it.
+def _strips(*area: str) -> Column:
+    """Number from the left the strips that the merged widths of an area's cells cover."""
+    rightward = Window.partitionBy(*area).orderBy("x", "line")
+    reach = F.max("right").over(rightward.rowsBetween(Window.unboundedPreceding, -1))
+    return _runs(F.col("x") > reach, rightward)
+
 
-    Columns are what is left when the cells' horizontal extents are merged.
+def _in_bands(cells: DataFrame) -> DataFrame:
+    """Add ``heading`` and ``band``. Headings end a band, and so do lines that span a gutter.
+
+    A gutter is the gap between two cells that stand side by side.
     """
     scale = F.try_divide("size", F.percentile_approx("size", 0.5).over(Window.partitionBy(*PAGE)))
     marks = (F.when(scale >= least, mark) for mark, least in HEADING_SIZES.items())
     reading = Window.partitionBy(*PAGE).orderBy("line", "x")
-    band = Window.partitionBy(*PAGE, "band")
-    rightward = band.orderBy("x", "line")
-    reach = F.max("right").over(rightward.rowsBetween(Window.unboundedPreceding, -1))
-    words = F.avg(F.size(F.split("text", " "))).over(Window.partitionBy(*PAGE, "band", "column"))
-    is_prose = F.min("words").over(band) >= PROSE_WORDS
+    start = F.least("right", F.lag("right").over(reading))
+    end = F.greatest("x", F.lag("x").over(reading))
+    beside = (F.abs(F.col("y") - F.lag("y").over(reading)) < F.col("size")) & (start < end)
+    alone = F.count("*").over(Window.partitionBy(*PAGE, "line")) == 1
+    crosses = F.expr("exists(gutters, gutter -> x < gutter.start AND right > gutter.end)")
     return (
         cells.withColumn("heading", F.coalesce(*marks, F.lit("")))
-        .withColumn("band", _runs(F.col("heading") != F.lag("heading").over(reading), reading))
-        .withColumn("column", _runs(F.col("x") > reach, rightward))
+        .withColumn("band", _changes(reading, "heading"))
+        .withColumn("gutter", F.when(beside, F.struct(start.alias("start"), end.alias("end"))))
+        .withColumn("gutters", F.collect_set("gutter").over(Window.partitionBy(*PAGE, "band")))
+        .withColumn("spanning", alone & crosses)
+        .withColumn("band", _changes(reading, "heading", "spanning"))
+    )
+
+
+def _in_columns(cells: DataFrame) -> DataFrame:
+    """Add the ``column`` of prose within the band, or 0 where the band is no such prose."""
+    words = F.avg(F.size(F.split("text", " "))).over(Window.partitionBy(*COLUMN))
+    is_prose = F.min("words").over(Window.partitionBy(*PAGE, "band")) >= PROSE_WORDS
+    return (
+        cells.withColumn("column", _strips(*PAGE, "band"))
         .withColumn("words", words)
         .withColumn("column", F.when(is_prose, F.col("column")).otherwise(0))
     )
 
 
+def _in_tables(cells: DataFrame) -> DataFrame:
+    """Add ``in_table``, and each cell's ``slot`` among the ``slots`` of its table.
+
+    A table is a run of lines with several cells, and may have lines with one cell between those.
+    Slots go by the cells' places, so an empty cell moves no other.
+    """
+    by_row = Window.partitionBy(*COLUMN).orderBy("row")
+    above, below = (F.max("divided").over(by_row.rangeBetween(step, step)) for step in (-1, 1))
+    filled = F.count_if(F.col("text") != "").over(Window.partitionBy(*COLUMN, "line"))
+    return (
+        cells.withColumn("row", F.dense_rank().over(Window.partitionBy(*COLUMN).orderBy("line")))
+        .withColumn("divided", filled > 1)
+        .withColumn("in_table", F.nvl(F.col("divided") | (above & below), F.lit(False)))
+        .withColumn("table", _changes(Window.partitionBy(*COLUMN).orderBy("line", "x"), "in_table"))
+        .withColumn("slot", _strips(*COLUMN, "table"))
+        .withColumn("slots", F.max("slot").over(Window.partitionBy(*COLUMN, "table")).cast("int"))
+    )
+
+
 def _markdown_rows(cells: DataFrame) -> DataFrame:
-    """Each line of each column as Markdown. Neighbours with equally many cells form a table."""
-    downward = Window.partitionBy(*PAGE, "band", "column").orderBy("line")
+    """Each line of each column as Markdown."""
+    downward = Window.partitionBy(*COLUMN).orderBy("line")
     markdown = r"""
-        CASE WHEN cells = 0 THEN ''
-             WHEN cells = 1 OR NOT (continues OR goes_on) THEN heading || sentence || '\n\n'
-             ELSE '|' || array_join(transform(texts, t -> replace(t, '|', '\\|')), '|') || '|\n'
-                  || if(continues, '', repeat('|---', cells) || '|\n') || if(goes_on, '', '\n')
+        CASE WHEN size(cells) = 0 THEN ''
+             WHEN NOT in_table THEN heading || array_join(cells.text, ' ') || '\n\n'
+             ELSE '|' || array_join(transform(sequence(1, slots), slot ->
+                      replace(array_join(filter(cells, c -> c.slot = slot).text, ' '), '|', '\\|')
+                  ), '|') || '|\n'
+                  || if(continues, '', repeat('|---', slots) || '|\n') || if(goes_on, '', '\n')
         END AS text
     """
     return (
-        cells.groupBy(*PAGE, "band", "column", "line", "heading")
-        .agg(F.expr("filter(sort_array(collect_list(struct(x, text))).text, t -> t != '') texts"))
-        .withColumns({"cells": F.size("texts"), "sentence": F.array_join("texts", " ")})
-        .withColumns(
-            {
-                "continues": F.equal_null(F.lag("cells").over(downward), "cells"),
-                "goes_on": F.equal_null(F.lead("cells").over(downward), "cells"),
-            }
-        )
-        .selectExpr(*PAGE, "band", "column", "line", markdown)
+        cells.groupBy(*COLUMN, "line", "heading", "in_table", "slots")
+        .agg(F.expr("sort_array(collect_list(if(text != '', struct(x, slot, text), NULL))) cells"))
+        .withColumn("continues", F.lag("in_table").over(downward))
+        .withColumn("goes_on", F.lead("in_table").over(downward))
+        .selectExpr(*COLUMN, "line", markdown)
     )
 
 
@@ -126,7 +168,7 @@ def convert_with_layout(files: DataFrame) -> DataFrame:
     )
     ok = F.isnull("error")
     return (
-        _markdown_rows(_in_columns(_cells(spans)))
+        _markdown_rows(_in_tables(_in_columns(_in_bands(_cells(spans)))))
         .groupBy("path", "error")
         .agg(_joined("page_no, band, column, line", "").alias("text"))
         .select(

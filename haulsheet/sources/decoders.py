@@ -5,19 +5,28 @@ others import their library on the executor.
 """
 
 import io
-from collections import defaultdict
 from collections.abc import Callable
 
 from haulsheet.sources.pdf import Span, page_spans
 
 Decoder = Callable[[bytes], list[str]]
 
+# A string that stands this many font sizes above or below another is on a line of its own.
+LINE_TOLERANCE = 0.4
+
 
 def _lines(page: list[Span], emphasis: str) -> list[str]:
-    lines = defaultdict(str)
-    for text_object, _, _, _, bold, text in page:
-        lines[text_object] += f"{emphasis}{text}{emphasis}" if bold else text
-    return list(lines.values())
+    """The lines of each text object, from the top of the page down."""
+    starts, lines = [], []
+    for span in page:
+        text_object, _, y, size, bold, text = span
+        same_object = starts and text_object == starts[-1].text_object
+        if not same_object or abs(y - starts[-1].y) > LINE_TOLERANCE * size:
+            starts.append(span)
+            lines.append("")
+        lines[-1] += f"{emphasis}{text}{emphasis}" if bold else text
+    order = sorted(range(len(lines)), key=lambda n: (-starts[n].y, starts[n].x))
+    return [lines[n] for n in order]
 
 
 def _plain(page: list[Span]) -> str:
@@ -29,12 +38,12 @@ def _markdown(page: list[Span]) -> str:
 
 
 def plain_pages(content: bytes) -> list[str]:
-    """Each text object on a line of its own, without markup."""
+    """Each printed line on a line of its own, without markup."""
     return list(map(_plain, page_spans(content)))
 
 
 def markdown_pages(content: bytes) -> list[str]:
-    """Each text object as a paragraph, with bold strings between ``**``."""
+    """Each printed line as a paragraph, with bold strings between ``**``."""
     return list(map(_markdown, page_spans(content)))
 
 

@@ -2,13 +2,14 @@
 
 This is a helper for text PDFs, not a PDF engine. It follows the page tree, inflates content streams
 and reports each shown string with its place and font. Assembling, layout and everything after
-happen in Spark. Scans, forms and unusual encodings need one of the libraries in ``decoders``.
+happen in Spark. Scans, fill-in fields and unusual encodings need a library from ``decoders``.
 """
 
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import count
 from typing import NamedTuple
 
 _STRING = rb"\((?:[^()\\]++|\\.|\((?:[^()\\]|\\.)*+\))*+\)|<[0-9A-Fa-f\s]*+>"
@@ -30,6 +31,10 @@ _POINTER = rb"(\d+)\s+\d+\s+R"
 # A backward step of this many thousandths of the font size stands for a space between words.
 _WORD_GAP = -200
 
+# How coordinates map to the page: a scale across and upward, then a shift across and upward.
+Frame = tuple[float, float, float, float]
+_PAGE_FRAME = (1.0, 1.0, 0.0, 0.0)
+
 
 class UnreadablePdf(ValueError):
     """The bytes are not a PDF whose text can be read."""
@@ -91,10 +96,14 @@ class _Objects:
         """The object that a key points to, or the body itself if the value stands in it."""
         return next((self.bodies[number] for number in _pointers(body, key)), body)
 
+    def resource(self, resources: bytes, kind: bytes, name: bytes) -> tuple[bytes | None, bytes]:
+        """The number and the dictionary of a named font or drawing, if there is one."""
+        entry = re.search(re.escape(name) + rb"\s+" + _POINTER, self.follow(resources, kind))
+        return (entry[1], self.bodies[entry[1]]) if entry else (None, b"")
+
     def font(self, resources: bytes, name: bytes) -> tuple[bool, Callable[[bytes], str]]:
         """Whether a font is bold, and how its codes become text."""
-        entry = re.search(re.escape(name) + rb"\s+" + _POINTER, self.follow(resources, b"Font"))
-        font = self.bodies[entry[1]] if entry else b""
+        _, font = self.resource(resources, b"Font", name)
         maps = _pointers(font, b"ToUnicode")
         return b"Bold" in font, _unicode_map(self.stream(maps[0])) if maps else _windows_1252
 
@@ -143,14 +152,21 @@ def _shown(operands: bytes, decode: Callable[[bytes], str]) -> str:
     )
 
 
-def _spans(objects: _Objects, page: bytes, resources: bytes) -> Iterator[Span]:
-    """Follow a page's text instructions. Scaling and moving count; rotation does not."""
+def _within(frame: Frame, matrix: bytes) -> Frame:
+    (a, d, e, f), (wide, _, _, tall, right, up) = frame, map(float, matrix.split()[-6:])
+    return a * wide, d * tall, a * right + e, d * up + f
+
+
+def _spans(
+    objects: _Objects, streams: list[bytes], resources: bytes, frame: Frame, numbers: Iterator[int]
+) -> Iterator[Span]:
+    """Follow the text instructions of a page or form. Scaling and moving count, rotation not."""
     font = cache(lambda name: objects.font(resources, name))
     bold, decode, text_object = False, _windows_1252, 0
     x = y = size = leading = 0.0
     wide = tall = 1.0
-    frames = [(1.0, 1.0, 0.0, 0.0)]
-    content = b"\n".join(map(objects.stream, _pointers(page, b"Contents")))
+    frames = [frame]
+    content = b"\n".join(map(objects.stream, streams))
     for plain, operands, operator in _INSTRUCTION.findall(content):
         if operator in {b"T*", b"'", b'"'}:
             y -= leading * tall
@@ -162,7 +178,7 @@ def _spans(objects: _Objects, page: bytes, resources: bytes) -> Iterator[Span]:
             name, points = operands.split()[-2:]
             (bold, decode), size = font(name), float(points)
         elif operator == b"BT":
-            text_object, x, y, wide, tall = text_object + 1, 0.0, 0.0, 1.0, 1.0
+            text_object, x, y, wide, tall = next(numbers), 0.0, 0.0, 1.0, 1.0
         elif operator in (b"Td", b"TD"):
             right, up = map(float, operands.split()[-2:])
             x, y, leading = x + right * wide, y + up * tall, -up if operator == b"TD" else leading
@@ -171,8 +187,14 @@ def _spans(objects: _Objects, page: bytes, resources: bytes) -> Iterator[Span]:
         elif operator == b"TL":
             leading = float(operands.split()[-1])
         elif operator == b"cm":
-            (a, d, e, f), matrix = frames.pop(), list(map(float, operands.split()[-6:]))
-            frames.append((a * matrix[0], d * matrix[3], a * matrix[4] + e, d * matrix[5] + f))
+            frames.append(_within(frames.pop(), operands))
+        elif operator == b"Do":
+            number, form = objects.resource(resources, b"XObject", operands.split()[-1])
+            if re.search(rb"/Subtype\s*/Form", form):
+                matrix = re.search(rb"/Matrix\s*\[([^\]]*)", form)
+                inner = _within(frames[-1], matrix[1]) if matrix else frames[-1]
+                own = objects.follow(form, b"Resources") if b"/Resources" in form else resources
+                yield from _spans(objects, [number], own, inner, numbers)
         elif operator == b"q":
             frames.append(frames[-1])
         elif operator == b"Q" and len(frames) > 1:
@@ -190,6 +212,9 @@ def page_spans(content: bytes) -> list[list[Span]]:
     objects = _Objects(content)
     try:
         (tree,) = _pointers(objects.follow(objects.trailer, b"Root"), b"Pages")
-        return [list(_spans(objects, *page)) for page in objects.pages(tree)]
+        return [
+            list(_spans(objects, _pointers(page, b"Contents"), resources, _PAGE_FRAME, count(1)))
+            for page, resources in objects.pages(tree)
+        ]
     except (LookupError, ValueError, RecursionError, zlib.error) as error:
         raise UnreadablePdf(f"a page cannot be decoded: {error}") from error

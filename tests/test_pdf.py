@@ -94,6 +94,56 @@ def test_library_decoders(name, package):
     assert "Trip" in "".join(DECODERS[name](pdf("Trip #: 7")))
 
 
+def test_lines_are_parted_and_ordered_by_their_height():
+    two_in_one = b"BT /F1 9 Tf 50 700 Td (Trip #: 7) Tj 0 -12 Td (Pay) Tj 9 2 Td (*) Tj ET"
+    upward = shown("second", y=600) + shown("first", y=620)
+    assert plain_pages(pdf_of_streams(two_in_one, upward)) == ["Trip #: 7\nPay*", "first\nsecond"]
+
+
+def drawn_through_a_form(form: bytes) -> bytes:
+    return pdf_of_objects(
+        {
+            1: b"<< /Pages 2 0 R >>",
+            2: b"<< /Kids [3 0 R] /Resources << /XObject << /Fm1 5 0 R >> >> >>",
+            3: b"<< /Contents 4 0 R >>",
+            4: stream_object(shown("below", y=700) + b"q 1 0 0 1 0 400 cm /Fm1 Do Q"),
+            5: stream_object(form, True, b"/Subtype /Form /Matrix [1 0 0 1 0 300]"),
+        }
+    )
+
+
+def test_text_in_a_form_is_read_in_its_place():
+    assert plain_pages(drawn_through_a_form(shown("above", y=20))) == ["above\nbelow"]
+    with pytest.raises(UnreadablePdf):
+        plain_pages(drawn_through_a_form(b"/Fm1 Do"))
+
+
+def test_layout_of_spanning_lines_empty_cells_and_forms(spark):
+    wide = "this opening line runs across the whole width of the page, over both of its columns"
+    prose = [shown(wide, 50, 742), shown(wide, 50, 690)] + [
+        shown(f"{side} column has line {n}", x, 730 - 12 * n)
+        for n in (1, 2)
+        for side, x in (("left", 50), ("right", 320))
+    ]
+    rows = [["Stop", "City", "Zip"], ["1", "", "04401"], ["", "Reno", ""], ["2", "Ocala", "34470"]]
+    table = [
+        shown(cell, 50 + 100 * across, 700 - 12 * down)
+        for down, row in enumerate(rows)
+        for across, cell in enumerate(row)
+    ]
+    files = [pdf_of_streams(b"".join(page)) for page in (prose, table)]
+    files.append(drawn_through_a_form(shown("above", y=20)))
+    listed = [{"path": f"{n}.pdf", "content": content} for n, content in enumerate(files)]
+    assert tuples(convert_with_layout(frame(spark, "pdf_files", listed)), "text") == [
+        (
+            f"{wide}\n\nleft column has line 1\n\nleft column has line 2\n\n"
+            f"right column has line 1\n\nright column has line 2\n\n{wide}\n\n",
+        ),
+        ("|Stop|City|Zip|\n|---|---|---|\n|1||04401|\n||Reno||\n|2|Ocala|34470|\n\n",),
+        ("above\n\nbelow\n\n",),
+    ]
+
+
 def test_layout_restores_reading_order(spark):
     drawn = [
         shown("Rate Confirmation", 50, 760, size=18),
