@@ -1,8 +1,7 @@
 """Connected components and PageRank on edge tables.
 
-Both alternate two kinds of step. Shuffles carry information between partitions, and numpy settles
-whatever can be settled within a bounded one. Every pass is written to the shared folder, which
-keeps the lineage short and lets the job go on when executors are lost.
+Both are loops of joins and aggregates. Every pass is written to the shared folder, which keeps the
+lineage short and lets the job go on when executors are lost.
 """
 
 from collections.abc import Iterator
@@ -15,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.operators.skew import BROADCAST_ROWS, lookup
-from haulsheet.sources.workspace import materialize, materialize_with, store, store_with
+from haulsheet.sources.workspace import materialize, store, store_with
 
 BATCHES_PER_CONTRACTION = 100
-EDGES_PER_BLOCK = 1_000_000
+STEPS_PER_PASS = 6
 DAMPING = 0.85
 TOLERANCE = 1e-11
 
@@ -73,18 +72,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
-def _settle(damping: float, nodes: pa.Table, edges: pa.Table) -> pa.Table:
-    """The scores of one block of nodes, given what flows into it from outside."""
-    names = nodes["node"].combine_chunks()
-    origin, dest = (pc.index_in(edges[end], names).to_numpy() for end in ("origin", "dest"))
-    share, inflow = edges["share"].to_numpy(), nodes["inflow"].to_numpy()
-    score, moving = inflow.copy(), inflow
-    while moving.sum() > TOLERANCE / 100 * score.sum():
-        moving = damping * np.bincount(dest, moving[origin] * share, len(names))
-        score += moving
-    return nodes.drop_columns("inflow").append_column("score", pa.array(score))
-
-
 def _with_origin(edges: DataFrame, nodes: DataFrame, node_count: int, *columns: str) -> DataFrame:
     """The edges with columns of their origin. While nodes are few, the edges are not shuffled."""
     origins = nodes.selectExpr("node AS origin", *columns)
@@ -92,66 +79,54 @@ def _with_origin(edges: DataFrame, nodes: DataFrame, node_count: int, *columns:
     return lookup(edges, origins, ["origin"])
 
 
-def _rank_pass(
-    nodes: DataFrame, shares: DataFrame, node_count: int, even: float, damping: float
-) -> DataFrame:
-    """Add each node's new ``score``, from the scores ``before`` and the ``even`` share of all."""
-    arriving = (
-        _with_origin(shares.where("inside IS NULL"), nodes, node_count, "before")
-        .groupBy(F.col("dest").alias("node"))
-        .agg(F.expr("sum(share * before) AS inflow"))
-    )
-    return (
-        nodes.join(arriving, "node", "left")
-        .withColumn("inflow", even + damping * F.zeroifnull("inflow"))
-        .groupBy("block")
-        .cogroup(shares.dropna(subset="inside").groupBy("inside"))
-        .applyInArrow(
-            lambda block, inner: _settle(damping, block, inner),
-            nodes.withColumn("score", F.col("before")).schema,
+def _rank_pass(nodes: DataFrame, shares: DataFrame, node_count: int, even: float) -> DataFrame:
+    """The nodes some steps later, with the score that they had ``before``.
+
+    In a step, each node gets the ``even`` part and its shares of the scores of its origins.
+    """
+    own = nodes.withColumns({"before": F.col("score"), "score": F.lit(even)})
+    carried = [F.max(name).alias(name) for name in ("weight_out", "weight_in", "before")]
+    for _ in range(STEPS_PER_PASS):
+        sent = _with_origin(shares, nodes, node_count, "score")
+        arriving = sent.selectExpr("dest AS node", "share * score AS score")
+        nodes = (
+            own.unionByName(arriving, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.sum("score").alias("score"), *carried)
         )
-    )
+    return nodes
 
 
-def page_rank(
-    edges: DataFrame, damping: float = DAMPING, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``node, weight_out, weight_in, score`` for a table of distinct ``origin, dest, weight``.
 
-    Nodes are hashed into blocks whose edges fit a task. In each pass a join moves score along the
-    edges between blocks, and every block then settles its inner edges (block Jacobi iteration).
-    Dead ends spread their score evenly. Passes go on until the scores no longer change.
+    What is damped away or stuck in dead ends is spread evenly. That part is worked out anew after
+    each stored pass, and passes go on until the scores no longer change.
     """
-    edges, size = materialize_with(edges, edges=F.count("*"))
-    blocks = 1 + size["edges"] // edges_per_block
+    edges = materialize(edges)
     sums = {"mass": F.sum("score"), "stuck": F.expr("sum(if(weight_out = 0, score, 0D))")}
-    nodes, totals = materialize_with(
+    nodes, totals = store_with(
         edges.selectExpr("stack(2, origin, weight, 0L, dest, 0L, weight) AS (node, sent, received)")
         .groupBy("node")
         .agg(F.sum("sent").alias("weight_out"), F.sum("received").alias("weight_in"))
-        .selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS block", "1D AS score"),
+        .withColumn("score", F.lit(1.0)),
         nodes=F.count("*"),
         **sums,
     )
     node_count = totals["nodes"]
-    shares, size = materialize_with(
-        _with_origin(edges, nodes, node_count, "weight_out", "block").selectExpr(
-            "origin",
-            "dest",
-            "weight / weight_out AS share",
-            f"if(block = pmod(xxhash64(dest), {blocks}), block, NULL) AS inside",
-        ),
-        crossing=F.expr("count_if(inside IS NULL)"),
+    shares = store(
+        _with_origin(edges, nodes, node_count, "weight_out").select(
+            "origin", "dest", (damping * F.col("weight") / F.col("weight_out")).alias("share")
+        )
     )
-    coupled, settled = size["crossing"] > 0, node_count == 0
+    settled = node_count == 0
     while not settled:
-        before = nodes.withColumn("before", F.col("score") / totals["mass"]).drop("score")
-        even = (1 - damping + damping * totals["stuck"] / totals["mass"]) / node_count
+        even = ((1 - damping) * totals["mass"] + damping * totals["stuck"]) / node_count
         nodes, totals = store_with(
-            _rank_pass(before, shares, node_count, even, damping),
+            _rank_pass(nodes, shares, node_count, even),
             change=F.expr("sum(abs(score - before))"),
             **sums,
         )
-        settled = not coupled or totals["change"] < TOLERANCE
+        settled = totals["change"] < TOLERANCE * totals["mass"]
     share_of_all = F.try_divide("score", F.lit(totals["mass"])).alias("score")
     return nodes.select("node", "weight_out", "weight_in", share_of_all)

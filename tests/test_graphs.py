@@ -1,16 +1,18 @@
 """Graph and similarity operators against brute force, with their work split as on a cluster."""
 
 import random
+import re
 from itertools import combinations
 
 import duckdb
 import numpy as np
 import pytest
 
+from haulsheet.operators import graphs
 from haulsheet.operators.graphs import connected_components, page_rank
 from haulsheet.operators.similarity import similar_names
 from haulsheet.plans.freight import freight_hub_rank
-from tests.support import by_sql, data_dir, tuples
+from tests.support import by_sql, data_dir, plan_of, tuples
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -48,16 +50,24 @@ def exact_ranks(edges):
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
 
 
-@pytest.mark.parametrize("edges_per_block", [60, 10_000])
-def test_page_rank_solves_the_linear_system(spark, edges_per_block):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_page_rank_solves_the_linear_system(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(graphs, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(1)
     pairs = {(str(rng.randrange(25)), str(rng.choice([0, rng.randrange(30)]))) for _ in range(500)}
     edges = [(*pair, rng.randint(1, 9)) for pair in sorted(pairs)]
     table = spark.createDataFrame(edges, "origin string, dest string, weight bigint")
-    scores = dict(tuples(page_rank(table, edges_per_block=edges_per_block), "node", "score"))
+    scores = dict(tuples(page_rank(table), "node", "score"))
     assert scores == pytest.approx(exact_ranks(edges), rel=1e-9)
 
 
+def test_a_rank_pass_is_joins_and_aggregates_alone(spark):
+    nodes = spark.range(9).selectExpr("id node", "id weight_out", "id weight_in", "1D score")
+    shares = spark.range(9).selectExpr("id AS origin", "id % 3 AS dest", "0.85D AS share")
+    plan = plan_of(graphs._rank_pass(nodes, shares, node_count=9, even=0.1))
+    assert not re.search("Python|Arrow|SinglePartition", plan)
+
+
 def test_page_rank_of_a_star_of_dead_ends(spark):
     edges = [("hub", str(n), 1 + n) for n in range(300)]
     table = spark.createDataFrame(edges, "origin string, dest string, weight bigint")
