@@ -1,74 +1,54 @@
 """Grouping documents by layout, without labels.
 
 A layout shows in the words that stand before a colon or open a table row; names, amounts and
-small print do not. Each document becomes the set of such words, and k-means groups the distinct
-sets.
+small print do not. Each document becomes the set of all such words, its *shape*. Shapes are then
+chosen as leaders one by one, each far from those before it, and documents follow the nearest.
+Distance counts for much more than frequency, so a rare layout gets a group before a variant of a
+common one does.
 """
 
-from collections.abc import Callable
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsheet.functions.expressions import bind
-from haulsheet.functions.patterns import first_match
-from haulsheet.sources.workspace import materialize, materialize_with
+from haulsheet.sources.workspace import materialize
 
 MAX_LAYOUTS = 16
-VOCABULARY_SIZE = 256
-MIN_WORD_SHARE = 0.005
-SHAPES_PER_TASK = 100_000
-
-LAST_WORD = r"([a-z]+)[^a-z\n]{0,6}\z"
-FIRST_WORD = r"\A[ *]*([a-z]+)"
-LONGEST_CAPTION = 16
-
-
-def _captions(text: Column) -> Column:
-    """The different caption words of a lower-cased text, and the empty word."""
-    clauses = F.split(F.concat(text, F.lit("\n")), ":")
-    rows = F.when(text.contains("|"), F.split(text, r"(?m)^\|")).otherwise(F.lit([""]))
-    return F.array_union(
-        F.transform(clauses, lambda c: first_match(F.right(c, F.lit(LONGEST_CAPTION)), LAST_WORD)),
-        F.transform(rows, lambda row: first_match(row, FIRST_WORD)),
-    )
 
+LABEL = r"(?<![a-z])([a-z]++)[^a-z\n:]{0,6}:"
+ROW_OPENING = r"(?m)^\|[ *]*([a-z]+)"
 
-def _with_shapes(documents: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``source_file`` and ``shape``, its common caption words; and the list of those words."""
-    captioned, totals = materialize_with(
-        documents.where(F.col("text").rlike("[A-Za-z]")).select(
-            "source_file", bind(F.lower("text"), _captions).alias("words")
-        ),
-        documents=F.count("*"),
-    )
-    common = (
-        captioned.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= MIN_WORD_SHARE * totals["documents"])
-        .orderBy(F.desc("count"), "word")
+
+def _shape(text: Column) -> Column:
+    """The different caption words of a text, sorted."""
+    labels, rows = (F.regexp_extract_all(F.lower(text), F.lit(of)) for of in (LABEL, ROW_OPENING))
+    return F.sort_array(F.array_union(labels, rows))
+
+
+def _distance(leader: list[str]) -> Column:
+    """The Jaccard distance of ``shape`` from a leader."""
+    shared = F.size(F.array_intersect("shape", F.split(F.lit(" ".join(leader)), " ")))
+    return F.zeroifnull(1 - F.try_divide(shared, F.size("shape") + len(leader) - shared))
+
+
+def _nearest(leaders: list[list[str]]) -> Column:
+    """``struct(distance, leader)`` for the leader that is nearest to ``shape``, or the earliest."""
+    choices = (
+        F.struct(_distance(words).alias("distance"), F.lit(number).alias("leader"))
+        for number, words in enumerate(leaders)
     )
-    vocabulary = [row.word for row in common.take(VOCABULARY_SIZE)] or [""]
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    shape = F.sort_array(F.array_intersect("words", known))
-    return captioned.select("source_file", shape.alias("shape")), vocabulary
-
-
-def _cluster(
-    shapes: DataFrame, count: int, vocabulary: list[str], clusters: int
-) -> Callable[[DataFrame], DataFrame]:
-    """Learn from ``count`` distinct shapes a function that adds the ``cluster`` of a ``shape``."""
-    if min(count, clusters) < 2:
-        return lambda rows: rows.withColumn("cluster", F.lit(0))
-    vectorize = CountVectorizerModel.from_vocabulary(vocabulary, "shape", "features").transform
-    # The seed gives the same start only if the rows lie in the same order.
-    ordered = shapes.repartition(1 + count // SHAPES_PER_TASK, "file").sortWithinPartitions("file")
-    kmeans = KMeans(k=clusters, seed=1, weightCol="size", maxIter=10, predictionCol="cluster")
-    model = kmeans.fit(vectorize(materialize(ordered)))
-    return lambda rows: model.transform(vectorize(rows))
+    return F.array_min(F.array(*choices, F.expr("struct(2D AS distance, 0 AS leader)")))
+
+
+def _leaders(shapes: DataFrame, count: int) -> list[list[str]]:
+    """The commonest shape, and then each time the one that is served worst for its size."""
+    leaders = []
+    while len(leaders) < count:
+        need = _nearest(leaders)["distance"] ** 2 * F.log1p("size")
+        worst = shapes.withColumn("need", need).orderBy(F.desc("need"), "shape").first()
+        if worst is None or worst.need == 0:
+            break
+        leaders.append(worst.shape)
+    return leaders
 
 
 def group_by_layout(documents: DataFrame, max_layouts: int = MAX_LAYOUTS) -> DataFrame:
@@ -76,16 +56,15 @@ def group_by_layout(documents: DataFrame, max_layouts: int = MAX_LAYOUTS) -> Dat
 
     Layouts are numbered from the largest. The example is a member with the group's commonest shape.
     """
-    shaped, vocabulary = _with_shapes(documents)
-    shapes, totals = materialize_with(
-        shaped.groupBy("shape").agg(F.count("*").alias("size"), F.min("source_file").alias("file")),
-        shapes=F.count("*"),
+    lettered = documents.where(F.col("text").rlike("[A-Za-z]"))
+    shaped = materialize(lettered.select("source_file", _shape(F.col("text")).alias("shape")))
+    shapes = materialize(
+        shaped.groupBy("shape").agg(F.count("*").alias("size"), F.min("source_file").alias("file"))
     )
-    with_cluster = _cluster(shapes, totals["shapes"], vocabulary, max_layouts)
-    largest_first = "sort_array(collect_list(struct(group_size, example_file, cluster)), false)"
+    leader = _nearest(_leaders(shapes, max_layouts))["leader"].alias("leader")
+    largest_first = "sort_array(collect_list(struct(group_size, example_file, leader)), false)"
     groups = (
-        with_cluster(shapes)
-        .groupBy("cluster")
+        shapes.groupBy(leader)
         .agg(
             F.sum("size").alias("group_size"),
             F.expr("min_by(file, struct(-size, file)) AS example_file"),
@@ -95,7 +74,7 @@ def group_by_layout(documents: DataFrame, max_layouts: int = MAX_LAYOUTS) -> Dat
     )
     # There are at most ``max_layouts`` groups.
     return (
-        with_cluster(shaped)
-        .join(F.broadcast(groups), "cluster", "left")
+        shaped.select("source_file", leader)
+        .join(F.broadcast(groups), "leader", "left")
         .select("source_file", "layout_id", "group_size", "example_file")
     )

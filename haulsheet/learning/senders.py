@@ -3,15 +3,13 @@
 The model is a decision list (Yarowsky, 1994): each word points to the source that uses it most,
 and the surest word in a document decides. Brokers share most of their wording and differ in a few
 names, which a sum over all words would drown out. Training is one count, so it is exact and
-repeatable, and the model is a small table that people can read.
+repeatable, and the model is a table of all words that people can read.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsheet.operators.skew import broadcast_if_small, lookup, top_per_key
-
-WORDS_PER_SOURCE = 100
+from haulsheet.operators.skew import broadcast_if_small, lookup
 
 
 def _words() -> Column:
@@ -20,9 +18,9 @@ def _words() -> Column:
     return F.explode(F.array_distinct(F.split(spaced, r"\P{L}+"))).alias("word")
 
 
-def train(documents: DataFrame, words_per_source: int = WORDS_PER_SOURCE) -> DataFrame:
+def train(documents: DataFrame) -> DataFrame:
     """The model ``word, predicted_source, confidence``, from documents with ``source, text``."""
-    pointers = (
+    return (
         documents.select("source", _words())
         .groupBy("word", "source")
         .count()
@@ -32,9 +30,6 @@ def train(documents: DataFrame, words_per_source: int = WORDS_PER_SOURCE) -> Dat
             F.expr("max(count) / (sum(count) + 1) AS confidence"),
         )
     )
-    surest_first = [F.col("word") != "", F.desc("confidence"), "word"]
-    kept = top_per_key(pointers, ["predicted_source"], surest_first, words_per_source, "rank")
-    return kept.drop("rank")
 
 
 def predict(documents: DataFrame, model: DataFrame) -> DataFrame:
