@@ -1,8 +1,8 @@
 """Turn raw chat transcripts into turns with roles, and render those in one canonical format.
 
 Transcripts mark their speakers in many styles, leave markers out, and quote markers inside a turn.
-So no line is judged alone. A hidden Markov model has two states for each role, one that opens a turn
-and one that continues it. Each line emits a few features, and Viterbi finds the likeliest states.
+So no line is judged alone. A hidden Markov model has two states for each role, one to open a turn
+and one to continue it. Each line emits a few features, and Viterbi finds the likeliest states.
 """
 
 import re
@@ -214,6 +214,5 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
     one turn. Each row is parsed where it is read.
     """
     rendered = render_turns(F.col("turns"))
-    return transcripts.withColumn("turns", parse_transcript(F.col("transcript"), model)).withColumns(
-        {"chat": rendered.text, "assistant_spans": rendered.assistant_spans}
-    )
+    parsed = transcripts.withColumn("turns", parse_transcript(F.col("transcript"), model))
+    return parsed.withColumns({"chat": rendered.text, "assistant_spans": rendered.assistant_spans})

@@ -141,7 +141,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
         .groupBy("row")
         .agg(F.count("*").alias("items"), best.alias("item_id"), F.max("containment").alias("best"))
     )
-    return skew.lookup(documents.select(row_key(documents).alias("row")), found, ["row"]).selectExpr(
+    rows = documents.select(row_key(documents).alias("row"))
+    return skew.lookup(rows, found, ["row"]).selectExpr(
         "row.id AS doc_id",
         "items IS NOT NULL AS contaminated",
         "nvl(items, 0) AS n_items",

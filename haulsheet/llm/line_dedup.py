@@ -3,7 +3,7 @@
 A line's *form* is its sequence of lower-cased words, without punctuation. Each form gets a SimHash
 of its distinct words, which is cut into blocks. By the pigeonhole principle, fingerprints within
 ``max_distance`` bits agree in all but that many blocks, and many that are further apart do too. Two
-forms are linked if they agree so, and their edit similarity over words is ``min_similarity`` or more.
+forms are linked if they agree so, and their edit similarity over words reaches ``min_similarity``.
 """
 
 from itertools import combinations
@@ -110,7 +110,7 @@ def _buckets(fingerprint: Column, blocks: int, max_distance: int) -> Column:
     """A key for each choice of all but ``max_distance`` blocks."""
     if not 0 <= max_distance < blocks <= BITS:
         raise ValueError(f"There must be more blocks than max_distance, and at most {BITS}")
-    masks = [sum(1 << bit for bit in range(BITS) if bit * blocks // BITS == n) for n in range(blocks)]
+    masks = [(1 << BITS * (n + 1) // blocks) - (1 << BITS * n // blocks) for n in range(blocks)]
     choices = (_long(sum(chosen)) for chosen in combinations(masks, blocks - max_distance))
     return F.array(*(F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in choices))
 
@@ -132,7 +132,8 @@ def _bucket_members(documents: DataFrame, entries: DataFrame) -> DataFrame:
     shared = store(entries.groupBy("bucket").count().where("count > 1"))
     wanted = store(sieve(entries, shared, ["bucket"]).join(shared, "bucket"))
     lines = _lines(documents).withColumnRenamed("place", "first")
-    spelled = sieve(lines, wanted, ["first"]).select("first", _spelling(F.col("line")).alias("spelling"))
+    spelling = _spelling(F.col("line")).alias("spelling")
+    spelled = sieve(lines, wanted, ["first"]).select("first", spelling)
     return spelled.join(wanted, "first").select(
         "bucket",
         F.ceil(F.col("count") / FORMS_PER_TILE).alias("tiles"),
@@ -201,7 +202,7 @@ def repeated_lines(
 
 
 def drop_repeated_lines(documents: DataFrame, **settings: float) -> DataFrame:
-    """The documents without their ``repeated_lines``, and the count of those in ``n_dropped_lines``.
+    """The documents without their ``repeated_lines``, which ``n_dropped_lines`` counts.
 
     Each group keeps its occurrence in the document with the lowest id, and there its earliest.
     Lines end at line feeds. Those without a word always stay, so null and empty texts come back as

@@ -126,7 +126,7 @@ def _write_ip(value: Column, new: Column) -> Column:
 
 
 def _date_format(pattern: str, order: str) -> Format:
-    """Dates whose three numbers are year, month and day in the given order of ``y``, ``m``, ``d``."""
+    """Dates of three numbers, in the given order of ``y``, ``m`` and ``d``."""
     eras, era_days = DAY_RADICES
 
     def day_number(value: Column) -> Column:
@@ -148,7 +148,10 @@ def _date_format(pattern: str, order: str) -> Format:
         )
         return _fill(value, "[0-9]+", padded)
 
-    return Format("date", pattern, lambda v: day_number(v).between(0, eras * era_days - 1), read, write)
+    def valid(value: Column) -> Column:
+        return day_number(value).between(0, eras * era_days - 1)
+
+    return Format("date", pattern, valid, read, write)
 
 
 _MAILBOX_CHARACTER = f"[{''.join(ALPHABETS)}{''.join(ALPHABETS[1:]).upper()}](?=.*@)"
@@ -237,7 +240,7 @@ KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 
 
 def feistel(numerals: Column, secret: Column, inverse: bool = False) -> Column:
-    """Permute an ``array<struct<value, radix>>`` among all with the same radices; return the values.
+    """The values of an ``array<struct<value, radix>>``, permuted among all with these radices.
 
     The halves are the even and the odd positions. Each pass adds to every digit of one half,
     modulo its radix, a SHA-384 of the secret, the pass, the position and the other half.
@@ -267,7 +270,7 @@ def feistel(numerals: Column, secret: Column, inverse: bool = False) -> Column:
 def pseudonymize(
     documents: DataFrame, key: str, kinds: Collection[str] = KINDS, inverse: bool = False
 ) -> DataFrame:
-    """The documents with pseudonyms in ``text``, and the kinds replaced, in order, in ``pii_kinds``.
+    """The documents with pseudonyms in ``text``, and the kind of each in ``pii_kinds``.
 
     Values that fail validation stay, and so does a null text. With ``inverse`` and the same key,
     pseudonyms turn back into the values; only a day or month may have gained a leading zero. Each

@@ -74,7 +74,10 @@ def _repeated_words(words: Column, sorted_codes: Column) -> Column:
         run = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(run.alias("run"), at.alias("start"))
 
-    suspects = _neighbours(sorted_codes, lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0)
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), _POSITION_BITS) == 0
+
+    suspects = _neighbours(sorted_codes, same_hash)
     starts = F.transform(F.array_distinct(suspects), lambda code: F.pmod(code, 2**_POSITION_BITS))
     repeats = bind(
         F.sort_array(F.transform(starts.cast("array<int>"), window)),
@@ -115,7 +118,7 @@ def common_words(documents: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
 
 
 def profile_documents(documents: DataFrame, vocabularies: DataFrame) -> DataFrame:
-    """Each row's ``BASE_COLUMNS``, ``base_failed`` and two histograms, in one pass over its text."""
+    """Each row's ``BASE_COLUMNS``, ``base_failed`` and two histograms, without a shuffle."""
     texts = (
         _texts(documents)
         .join(broadcast_if_small(vocabularies, max_rows=10_000), "lang", "left")

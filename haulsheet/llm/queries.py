@@ -68,7 +68,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = assign_shards(manifest, SHARDS, F.col("size"), F.col("digest"), F.col("doc_id"))
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 

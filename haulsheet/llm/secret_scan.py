@@ -18,7 +18,7 @@ from haulsheet.sources.workspace import store
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: ``group`` of each match of ``pattern``, if it has ``min_length`` characters.
+    """A kind of secret: ``group`` of each match of ``pattern``, unless under ``min_length`` long.
 
     Matches are leftmost and do not overlap. Classes and case folding are those of ASCII.
     """
@@ -32,7 +32,8 @@ class Rule:
 GENERIC_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),

@@ -75,10 +75,8 @@ def drop_near_duplicates(
 
     If that row is repeated, one of the repeats stays.
     """
-    keepers, repeats = store_with(
-        _groups(documents, shingle_words, max_distance).where("row = keeper").groupBy("row").count(),
-        rows=F.expr("count_if(count > 1)"),
-    )
+    firsts = _groups(documents, shingle_words, max_distance).where("row = keeper")
+    keepers, repeats = store_with(firsts.groupBy("row").count(), rows=F.expr("count_if(count > 1)"))
     kept = join_rows(documents, keepers, "semi")
     if not repeats["rows"]:
         return kept

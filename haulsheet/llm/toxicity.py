@@ -114,7 +114,7 @@ def _margin(likelihoods: Column) -> Column:
 
 
 def _sample(documents: DataFrame, labels: DataFrame, bound: int) -> tuple[DataFrame, dict]:
-    """``doc_id, toxic, text`` for up to ``bound`` ids of each class, and the classes' full sizes."""
+    """``doc_id, text, toxic`` for up to ``bound`` ids of each class, and the classes' sizes."""
     known, sizes = store_with(
         labels.select("doc_id", F.col("toxic").cast("boolean"))
         .dropna()
@@ -239,8 +239,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` (``doc_id, toxic``) covers.
 
     At most ``max_examples`` of each class are drawn, by a hash of the id. That bounds the model and
-    all that is broadcast or collected. Null labels and ids are ignored, and an id labelled both ways
-    is toxic. Without examples of both classes, the model calls nothing toxic.
+    all that is broadcast or collected. Null labels and ids are ignored, and an id labelled both
+    ways is toxic. Without examples of both classes, the model calls nothing toxic.
     """
     sample, sizes = _sample(documents, labels, max_examples)
     examples = _without_copies(sample)

@@ -220,7 +220,7 @@ class Transducer:
         return encode
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids. Control ids write nothing, and ids out of range count as unknown."""
+        """The text of some ids. Control ids write nothing, and ids out of range are unknown."""
         known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
         data = b"".join(self.surfaces[known].tolist())
         first = next((piece for piece in known if self.surfaces[piece]), self.unknown_id)

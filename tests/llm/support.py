@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
+
 COMMON_WORDS = "the of and to a in is that it for was on with as be by are this at from".split()
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
 RARE_WORDS = ["".join(parts) for parts in product(_SYLLABLES, repeat=4)]
@@ -84,9 +86,5 @@ def all_pairs_components(nodes: Iterable[Hashable], linked: Callable) -> dict:
     return components(nodes, (pair for pair in combinations(nodes, 2) if linked(*pair)))
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_native(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan_of(rows))

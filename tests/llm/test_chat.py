@@ -58,7 +58,8 @@ def test_viterbi_finds_the_best_of_all_paths(model):
 
 def test_markers_in_code_or_in_another_style_open_no_turn(spark, model):
     answer = "Like this:\n```\n### Human\nhello\n```\nUser: is the other common style."
-    (row,) = formatted(spark, model, [f"### Human\r\nHow do I mark turns?\r\n\r\n### AI\r\n{answer}"])
+    transcript = f"### Human\r\nHow do I mark turns?\r\n\r\n### AI\r\n{answer}"
+    (row,) = formatted(spark, model, [transcript])
     assert row.turns == [("user", "How do I mark turns?"), ("assistant", answer)]
 
 

@@ -35,7 +35,11 @@ def edited(rng: random.Random, line: str, edits: int) -> str:
 
 
 def test_the_first_occurrence_stays_whatever_the_case_and_punctuation(spark):
-    texts = ["Accept all cookies!\nfirst\n\n---\nfirst", "second\nACCEPT  all, cookies\n\n---", "first"]
+    texts = [
+        "Accept all cookies!\nfirst\n\n---\nfirst",
+        "second\nACCEPT  all, cookies\n\n---",
+        "first",
+    ]
     result = drop_repeated_lines(documents(spark, texts))
     assert_native(result)
     assert sorted(result.collect()) == [

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from haulsheet.llm import queries
 from haulsheet.llm.pseudonyms import feistel, pseudonymize
-from tests.llm.support import CLASHING, ODD_ROWS, assert_native, by_id, documents, plan_of
-from tests.support import data_dir, read_rows
+from tests.llm.support import CLASHING, ODD_ROWS, assert_native, by_id, documents
+from tests.support import data_dir, plan_of, read_rows
 
 KEY = "a key for tests"
 VALUES = {
@@ -32,7 +32,10 @@ VALUES = {
     "02/29/1984": "date",
     "29.02.1984": "date",
 }
-INVALID = "2023-02-29, 13/13/2020, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 1700000000001, DE00370400440532013000"
+INVALID = (
+    "2023-02-29, 13/13/2020, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 1700000000001, "
+    "DE00370400440532013000"
+)
 
 
 def digits(value: str) -> str:

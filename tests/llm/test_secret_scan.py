@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from haulsheet.llm import queries
 from haulsheet.llm.secret_scan import RULES, Rule, find_secrets
@@ -31,7 +32,11 @@ MADE_UP = {
 
 
 def generic_figures(text: str | None) -> tuple:
-    rules = [("assign", f"(?ai){ASSIGN}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", f"(?ai){ASSIGN}", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = sorted(
         (match.start(group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(rules)
@@ -59,7 +64,8 @@ PATTERNS = st.recursive(
     ),
     max_leaves=7,
 )
-TEXTS = st.lists(st.sampled_from(["abc", "ABC", "Bca", "a", "b", "é", " "]), max_size=12).map("".join)
+PIECES = st.sampled_from(["abc", "ABC", "Bca", "a", "b", "é", " "])
+TEXTS = st.lists(PIECES, max_size=12).map("".join)
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
@@ -78,7 +84,7 @@ def test_index_names_only_texts_with_the_trigrams(spark):
     corpus = documents(spark, texts)
     wanted = {rule.kind: trigram_query(rule.pattern) for rule in RULES[:2]}
     found = search_index(build_index(corpus.coalesce(1)), wanted)
-    named = by_id(corpus.selectExpr("doc_id", "xxhash64(text) digest").join(found, "digest"), "names")
+    named = by_id(corpus.join(found, F.xxhash64("text") == found.digest), "names")
     assert {doc: sorted(kinds) for doc, kinds in named.items()} == {
         0: ["assign"],
         3: ["access", "assign"],
@@ -107,7 +113,8 @@ def test_every_rule_finds_its_shape_through_a_stored_index(spark):
 
 @pytest.mark.parametrize("pattern", [r"\d{4}", r"pin \d{4}"])
 def test_rules_that_are_all_scanned_or_all_indexed(spark, pattern):
-    spans = by_id(find_secrets(documents(spark, ["pin 1234", "pin"]), [Rule("pin", pattern)]), "spans")
+    found = find_secrets(documents(spark, ["pin 1234", "pin"]), [Rule("pin", pattern)])
+    spans = by_id(found, "spans")
     assert [[span.end for span in spans[n]] for n in (0, 1)] == [[8], []]
 
 

@@ -19,9 +19,12 @@ def plain_simhash(text: str | None) -> int:
     return int("0" + "".join("01"[2 * votes.count("1") > len(bits)] for votes in zip(*bits)), 2)
 
 
-def test_sample_documents_match_brute_force(spark):
-    folder = data_dir("sf0.01")
-    prints = {row["doc_id"]: plain_simhash(row["text"]) for row in read_rows(folder, "documents")}
+def test_sample_documents_and_near_copies_match_brute_force(spark, tmp_path):
+    texts = {row["doc_id"]: row["text"] for row in read_rows(data_dir("sf0.01"), "documents")}
+    texts |= {-doc: f"{texts[doc]} and more" for doc in range(1, 200)}
+    folder = str(tmp_path)
+    documents(spark, texts.items()).write.parquet(f"{folder}/documents.parquet")
+    prints = {doc: plain_simhash(text) for doc, text in texts.items()}
     groups = all_pairs_components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
     assert len(set(groups.values())) < len(set(prints.values()))
     expected = [(doc, f"{prints[doc]:016x}", groups[doc]) for doc in prints]

@@ -12,8 +12,8 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from haulsheet.llm import queries
 from haulsheet.llm.tokenization import DEFAULT_MODEL, decode_documents, encode_documents, load_model
 from haulsheet.llm.transducer import Transducer
-from tests.llm.support import ODD_ROWS, by_id, documents, plan_of
-from tests.support import data_dir, read_rows
+from tests.llm.support import ODD_ROWS, by_id, documents
+from tests.support import data_dir, plan_of, read_rows
 
 LIBRARY = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}")
 MODEL = load_model()
@@ -37,7 +37,7 @@ def unigram_model(normaliser: bytes = b"", extra_kind: int = 3) -> bytes:
     pieces = [("<unk>", 2), ("<s>", extra_kind)]
     pieces += [(piece, 1) for piece in "▁ a b c f i 1 ▁a ▁ab ab bc abc ca fi cab b▁c".split()]
     entries = (
-        field(1, piece.encode()) + b"\x15" + struct.pack("<f", -rng.uniform(1, 6)) + bytes([24, kind])
+        field(1, piece.encode()) + struct.pack("<BfBB", 21, -rng.uniform(1, 6), 24, kind)
         for piece, kind in pieces
     )
     return b"".join(field(1, entry) for entry in entries) + normaliser
@@ -46,7 +46,7 @@ def unigram_model(normaliser: bytes = b"", extra_kind: int = 3) -> bytes:
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(st.lists(FRAGMENTS, max_size=8).map("".join))
 def test_shortest_path_equals_the_library(text):
-    assert ENCODE(text).tolist() == LIBRARY.encode(text)
+    assert [ids.tolist() for ids in ENCODE([text, text])] == [LIBRARY.encode(text)] * 2
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -57,14 +57,17 @@ def test_decoding_equals_the_library(ids):
 
 def test_unigram_model_with_a_normaliser_equals_the_library():
     normaliser = SentencePieceNormalizer(
-        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
     )
     model = unigram_model(normaliser.serialized_model_proto())
     library, encode = SentencePieceProcessor(model_proto=model), Transducer(model).encoder()
     rng = random.Random(2)
     for _ in range(2000):
         text = "".join(rng.choices("aabbcc  \tﬁ①ａxé́​", k=rng.randrange(14)))
-        assert encode(text).tolist() == library.encode(text), text
+        assert encode([text])[0].tolist() == library.encode(text), text
 
 
 def test_unsupported_models_are_refused():

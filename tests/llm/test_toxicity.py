@@ -6,8 +6,8 @@ import pytest
 
 from haulsheet.llm import queries
 from haulsheet.llm.toxicity import KneserNey, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.support import CLASHING, ODD_ROWS, by_id, documents, plan_of, prose
-from tests.support import data_dir, read_rows
+from tests.llm.support import CLASHING, ODD_ROWS, by_id, documents, prose
+from tests.support import data_dir, plan_of, read_rows
 
 
 def insulting(seed: int) -> str:
@@ -69,7 +69,7 @@ def test_unseen_members_of_a_family_are_recognised(spark, model):
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    corpus = documents(spark, [*ODD_ROWS, (30, insulting(30))], clashing=True).coalesce(2).checkpoint()
+    corpus = documents(spark, [*ODD_ROWS, (30, insulting(30))], clashing=True).checkpoint()
     assert all(0 < row.score < 1 for row in score_toxicity(corpus, model).collect())
     kept = drop_toxic(corpus, model)
     assert "Exchange" not in plan_of(kept)
