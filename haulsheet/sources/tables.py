@@ -1,9 +1,13 @@
 """Tables, named either by their catalog name or, with a slash in it, by their folder.
 
-Nothing in a folder is ever deleted. Replacing its table adds a subfolder ``version=<n>``, and
-readers take the last one that was finished, so a failed run leaves the old rows in place.
+Replacing a table never touches its old files. The new rows go to a subfolder ``v<n>``, which counts
+only once it is finished. A catalog name is then pointed at it in one step, so every reader of that
+name sees all old rows or all new ones. In a folder, ``read_table`` takes the last finished version;
+Spark's plain readers do not descend into the versions, and so cannot add them up.
 """
 
+import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +17,9 @@ from haulsheet.schema import TABLE_SCHEMAS, TRUTH_FIELDS, strings
 
 DEFAULT_FORMAT = "parquet"
 
+# Formats without commits of their own. Others, such as Delta, replace a catalog table themselves.
+FILE_FORMATS = ("parquet", "orc")
+
 # Writer options that leave a _SUCCESS file even on clusters that have turned it off.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -44,14 +51,21 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _version(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    return int(folder.rpartition("/v")[2])
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """Where the next version of a table or model goes. A folder with other files is refused."""
+    entries = _matching(spark, f"{folder}/[^._]*")
+    if not all(re.search(r"/v[0-9]+\Z", entry) for entry in entries):
+        raise FileExistsError(f"{folder} holds files that are not versions of a table")
+    return f"{folder}/v{1 + max(map(_version, entries), default=0)}"
 
 
-def _next_version(spark: SparkSession, table: str) -> str:
-    versions = _matching(spark, f"{table}/version=*")
-    if len(_matching(spark, f"{table}/[^._]*")) > len(versions):
-        raise FileExistsError(f"{table} holds files that are not versions of a table")
-    return f"{table}/version={1 + max(map(_version, versions), default=0)}"
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The last finished version of a table or MLlib model, or the folder itself if it has none."""
+    finished = finished_folders(spark, f"{folder}/{{v[0-9]*,v[0-9]*/metadata}}")
+    return max((name.removesuffix("/metadata") for name in finished), key=_version, default=folder)
 
 
 def dataset_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,8 +77,7 @@ def read_table(spark: SparkSession, table: str, table_format: str = DEFAULT_FORM
     """A catalog table, the last version of a folder's table, or plain files."""
     if not _is_folder(table):
         return spark.table(table)
-    versions = finished_folders(spark, f"{table}/version=*")
-    return spark.read.load(max(versions, key=_version, default=table), table_format)
+    return spark.read.load(current_version(spark, table), table_format)
 
 
 def select_source(rows: DataFrame, source: str | None) -> DataFrame:
@@ -94,22 +107,67 @@ def truth_table(
     return spark.createDataFrame(rows, f"truth_id bigint, {strings(fields)}")
 
 
-def write_table(rows: DataFrame, table: str, table_format: str = DEFAULT_FORMAT) -> int:
-    """Replace all rows of a table and return their number, counted during the write.
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog knows the name, or the folder has a finished version."""
+    if _is_folder(table):
+        return current_version(spark, table) != table
+    return spark.catalog.tableExists(table)
+
+
+def _versions_folder(spark: SparkSession, table: str) -> str:
+    if _is_folder(table):
+        return table
+    database, _, name = table.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{root}/{name.strip('`').lower()}.versions"
 
-    Columns that only the old table has stay, filled with null, so its readers keep working.
+
+def _point_at(table: str, version: str, table_format: str, rows: DataFrame) -> None:
+    """Let a catalog name stand for a finished version.
+
+    A new name becomes a view, whose files and columns change together. A table that was made
+    elsewhere first gains the new columns, which its old rows read as null, and then moves.
+    """
+    spark = rows.sparkSession
+    version = qualified(spark, version)
+    kind = spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
+    if kind not in ("MANAGED", "EXTERNAL"):
+        files = f"{table_format}.`{version.replace('`', '``')}`"
+        spark.sql(f"{'ALTER' if kind else 'CREATE'} VIEW {table} AS SELECT * FROM {files}")
+        return
+    columns = spark.catalog.listColumns(table)
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+    divided = any(column.isPartition or column.isBucket for column in columns)
+    if divided or details["provider"].lower() != table_format:
+        raise ValueError(f"{table} is not a {table_format} table without partitions or buckets")
+    known = {column.name.lower() for column in columns}
+    if added := [f"`{name}` {kind}" for name, kind in rows.dtypes if name.lower() not in known]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {version!r}")
+
+
+def write_table(
+    rows: DataFrame, table: str, table_format: str = DEFAULT_FORMAT, location: str | None = None
+) -> int:
+    """Replace all rows of a table at once and return their number, counted during the write.
+
+    Columns that only the old table has stay, filled with null, so its readers keep working. A
+    catalog table keeps its versions in ``location``, by default in its database's folder.
     """
-    spark, in_folder = rows.sparkSession, _is_folder(table)
-    versions = f"{table}/version=*"
-    if finished_folders(spark, versions) if in_folder else spark.catalog.tableExists(table):
+    spark, in_catalog = rows.sparkSession, not _is_folder(table)
+    if table_exists(spark, table):
         old = read_table(spark, table, table_format).schema
         rows = spark.createDataFrame([], old).limit(0).unionByName(rows, allowMissingColumns=True)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
-    if in_folder:
-        writer.save(_next_version(spark, table), table_format, **MARK_FINISHED)
-    else:
+    if in_catalog and table_format not in FILE_FORMATS:
         writer.saveAsTable(table, table_format, mode="overwrite", mergeSchema=True)
+    else:
+        folder = location if in_catalog and location else _versions_folder(spark, table)
+        version = next_version(spark, folder)
+        writer.save(version, table_format, **MARK_FINISHED)
+        if in_catalog:
+            _point_at(table, version, table_format, rows)
     return written.get["rows"]
 
 

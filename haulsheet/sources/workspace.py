@@ -1,7 +1,9 @@
-"""The shared folder in which jobs keep checkpoints and intermediate tables."""
+"""The folders in which jobs keep their checkpoints, intermediate tables and results."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from urllib.parse import urlparse
 
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from haulsheet.sources.tables import write_new
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.haulsheet.output.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,6 +45,29 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """The lasting place of a result: ``name`` under ``spark.haulsheet.output.dir``.
+
+    Without that setting a run is taken for a trial, and gets a new place in the shared folder.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else run_folder(spark, name)
+
+
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for a while, unless the value is ``None`` or in force already."""
+    before = spark.conf.get(key, None)
+    if value is None or str(value) == before:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     totals = Observation()
     return rows.observe(totals, *(of.alias(name) for name, of in aggregates.items())), totals
@@ -65,14 +91,8 @@ def store(rows: DataFrame) -> DataFrame:
     Loops need that: a checkpoint inherits the size estimate of its plan, which each pass of joins
     raises to a power. Spark is told to let go of the shuffle files behind the finished table.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with with_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return write_new(rows, run_folder(rows.sparkSession, "table"))
-    finally:
-        if before != "true":
-            settings.set(_RELEASE_SHUFFLES, before)
 
 
 def store_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

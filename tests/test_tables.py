@@ -1,8 +1,10 @@
 """Reading and replacing tables, and the shared work folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from haulsheet.jobs.extract import publish_with_quarantine
 from haulsheet.sources import tables, workspace
@@ -21,8 +23,38 @@ def test_overwrite_replaces_rows_and_keeps_old_columns(spark, tmp_path, in_catal
     assert (written.columns, tuples(written)) == (["a", "b", "c"], [(3, None, "z")])
 
 
-def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
-    table = str(tmp_path)
+def test_no_plain_reader_adds_up_two_runs(spark, tmp_path):
+    for table in (str(tmp_path), "twice", "twice", str(tmp_path)):
+        tables.write_table(spark.range(5), table)
+    assert spark.newSession().sql("SELECT count(*) FROM twice").first()[0] == 5
+    assert spark.read.parquet(tables.current_version(spark, str(tmp_path))).count() == 5
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+@pytest.mark.parametrize("made_elsewhere", [False, True])
+def test_readers_see_all_old_rows_or_all_new_ones(spark, made_elsewhere):
+    table, old = f"live_{made_elsewhere}", spark.range(30)
+    old.write.saveAsTable(table) if made_elsewhere else tables.write_table(old, table)
+    begun, seen = spark.table(table), set()
+    with ThreadPoolExecutor() as pool:
+        writing = pool.submit(tables.write_table, spark.range(500).selectExpr("id", "1 new"), table)
+        while not writing.done():
+            seen.add(spark.newSession().table(table).count())
+    assert writing.result() == 500 and seen <= {30, 500} and begun.count() == 30
+    assert tuples(spark.table(table).groupBy("new").count()) == [(1, 500)]
+
+
+def test_a_partitioned_table_is_not_replaced(spark):
+    spark.range(2).selectExpr("id", "id AS part").write.saveAsTable("parted", partitionBy="part")
+    with pytest.raises(ValueError, match="without partitions"):
+        tables.write_table(spark.range(9), "parted")
+    assert spark.table("parted").count() == 2
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_failed_write_leaves_the_old_rows(spark, tmp_path, in_catalog):
+    table = "failing" if in_catalog else str(tmp_path)
     tables.write_table(spark.range(2), table)
     with pytest.raises(Exception, match="made up"):
         tables.write_table(spark.range(9).where("assert_true(id < 8, 'made up') IS NULL"), table)
