@@ -13,7 +13,7 @@ from haulsheet.functions.records import differing_fields, load_key
 from haulsheet.functions.text import folded, is_filled
 from haulsheet.operators.extraction import with_load_fields, with_normalized
 from haulsheet.operators.loads import latest_per_load
-from haulsheet.operators.skew import first_per_key, lookup, running_totals
+from haulsheet.operators.skew import first_per_key, lookup, running_totals, sieve
 from haulsheet.operators.validation import lookup_by_key
 from haulsheet.schema import LOAD_FIELDS
 from haulsheet.sources.workspace import materialize
@@ -124,21 +124,21 @@ def revision_history(loads: DataFrame, cuts: int | None = None) -> DataFrame:
 def incoming_changes(loads: DataFrame, documents: DataFrame, brokers: DataFrame) -> DataFrame:
     """What the newest document of each stored load would fill, clear or change.
 
-    Only the load number is read from every document. The full extraction is spent on those that
-    turn out to be the newest of a stored load.
+    Only the load number is read from every document, and the newest are chosen on that alone. Just
+    those are read again and extracted, so no text is shuffled.
     """
     stored = _numbered_records(loads)
-    arriving = (
-        with_normalized(documents)
-        .drop("text")
-        .withColumn("load_key", pinned(F.lower(fields.load_number(F.col("normalized")))))
-    )
+    number = pinned(F.lower(fields.load_number(F.col("normalized")))).alias("load_key")
+    arriving = with_normalized(documents).select("source_file", "modificationtime", number)
+    known = lookup_by_key(arriving.where("load_key != ''"), stored)
     newest_first = [F.desc("modificationtime"), F.desc("source_file")]
-    newest = first_per_key(lookup_by_key(arriving, stored), ["load_key"], newest_first)
+    newest = materialize(first_per_key(known, ["load_key"], newest_first))
+    chosen = with_normalized(sieve(documents, newest, ["source_file"]))
     new = materialize(
-        with_load_fields(newest, brokers).select(
-            "load_key", F.col("source_file").alias("new_file"), array_of(LOAD_FIELDS).alias("new")
-        )
+        with_load_fields(chosen, brokers)
+        .select("source_file", array_of(LOAD_FIELDS).alias("new"))
+        .join(newest, "source_file")
+        .selectExpr("load_key", "source_file AS new_file", "new")
     )
     old = latest_per_load(lookup_by_key(stored, new)).selectExpr(
         "load_key", "source_file AS old_file", "record AS old"

@@ -68,18 +68,28 @@ def bloom_filter(table: DataFrame, digest: Column) -> DataFrame:
     return table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
 
 
-def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
-    """The rows whose keys may be in the table, or with ``how="anti"`` those that surely are not.
-
-    Wide rows are thinned where they are read, before an exact join shuffles them. Only a Bloom
-    filter of fixed size is broadcast; the larger the table, the more rows it lets through.
-    """
+def _join_bloom(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*keys)
     word, bits = _bloom_cell(digest)
     may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return rows.join(F.broadcast(bloom_filter(table, digest)), may_match, how)
 
 
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys may be in the table.
+
+    Wide rows are thinned where they are read, before an exact join shuffles them. Only a Bloom
+    filter of fixed size is broadcast; the larger the table, the more rows it lets through.
+    """
+    return _join_bloom(rows, table, keys, "semi")
+
+
+def flag_suspects(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """All rows, with a ``flag`` for those that ``sieve`` would let through."""
+    flagged = _join_bloom(rows, table, keys, "left").withColumn(flag, F.isnotnull("_word"))
+    return flagged.drop("_word", "_bits")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
