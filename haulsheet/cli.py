@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import pkgutil
 from argparse import Namespace
 from collections.abc import Sequence
 from pathlib import Path
@@ -11,28 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsheet import plans
-from haulsheet.functions.paths import PDF_FOLDER, TEXT_FOLDER, source_folder, source_of
+from haulsheet.functions.paths import (
+    PDF_FOLDER,
+    TEXT_FOLDER,
+    document_name,
+    source_folder,
+    source_of,
+)
 from haulsheet.jobs import convert as converting
 from haulsheet.jobs import extract as extracting
 from haulsheet.jobs import ingest as ingesting
+from haulsheet.jobs import learn as learning
 from haulsheet.jobs import validate as validating
 from haulsheet.jobs.reporting import GateFailed, log
-from haulsheet.operators import inventory, validation
-from haulsheet.schema import TABLE_SCHEMAS
+from haulsheet.operators import extractors, inventory, validation
+from haulsheet.schema import TABLE_SCHEMAS, TRUTH_FIELDS
 from haulsheet.session import build_session
 from haulsheet.sources.decoders import DECODERS, MARKDOWN_DECODERS
-from haulsheet.sources.files import list_tree, scan_texts, stream_tree
+from haulsheet.sources.files import list_tree, scan_texts
 from haulsheet.sources.tables import (
     DEFAULT_FORMAT,
+    as_strings,
     read_table,
     select_source,
     truth_table,
     write_table,
 )
-from haulsheet.sources.workspace import materialize, materialize_with
-from haulsheet.streaming.conversion import start_conversion
+from haulsheet.sources.workspace import OUTPUT_SETTING, materialize, output_folder, with_setting
+from haulsheet.streaming.conversion import watch_tree
 from haulsheet.streaming.extraction import start_extraction
-from haulsheet.streaming.runner import STREAMS, run_stream
+from haulsheet.streaming.pages import report_incomplete
+from haulsheet.streaming.runner import STREAMS, await_first, run_stream
+from haulsheet.streaming.tables import BYTES_PER_BATCH
 
 
 def _table(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
@@ -44,9 +55,14 @@ def _tree(spark: SparkSession, args: Namespace, tree: str) -> DataFrame:
 
 
 def _truth(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The truth records. One that gives its file's full URL names it as extraction does."""
     if args.truth.endswith(".json"):
-        return truth_table(spark, json.loads(Path(args.truth).read_text(), parse_float=str))
-    return _table(spark, args, args.truth)
+        truth = truth_table(spark, json.loads(Path(args.truth).read_text(), parse_float=str))
+    else:
+        truth = _table(spark, args, args.truth)
+    keyed_at = "keyed_at" if "keyed_at" in truth.columns else "timestamp(NULL) AS keyed_at"
+    declared = as_strings(truth, TRUTH_FIELDS, keep=["truth_id", keyed_at])
+    return declared.withColumn("source_file", document_name(F.col("source_file")))
 
 
 def _brokers(spark: SparkSession, args: Namespace, rows: DataFrame) -> DataFrame:
@@ -57,6 +73,28 @@ def _brokers(spark: SparkSession, args: Namespace, rows: DataFrame) -> DataFrame
     return spark.createDataFrame([], TABLE_SCHEMAS["brokers"])
 
 
+def _extractors(spark: SparkSession, args: Namespace, brokers: DataFrame) -> list:
+    def table(option: str) -> DataFrame:
+        if not getattr(args, option):
+            raise SystemExit(f"The chosen extractors need --{option}")
+        return _table(spark, args, getattr(args, option))
+
+    def named(name: str) -> extractors.Extractor:
+        if name == "main":
+            return extractors.main_layout(brokers)
+        if name == "rules":
+            return extractors.source_rules(table("rules_table"))
+        if name == "learned":
+            return extractors.learned_templates(table("templates"))
+        return extractors.python_function(pkgutil.resolve_name(name), name)
+
+    return list(map(named, args.extractors))
+
+
+def _failure_table(spark: SparkSession, args: Namespace) -> str:
+    return args.failure_table or output_folder(spark, "failed_files")
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.report:
         written = write_table(rows, args.report, args.table_format)
@@ -65,12 +103,20 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(truncate=60)
 
 
+def _conclude(run: validating.ValidationRun, args: Namespace) -> None:
+    """Store a validation's whole report, and fail on any difference."""
+    args.report = args.report or output_folder(run.report.sparkSession, "validation_report")
+    _deliver(run.report, args)
+    validating.require_no_failures(run.failed_fields)
+
+
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder tree of PDFs to a mirrored tree of text files."""
     files = list_tree(spark, args.source_path)
     run = converting.convert_files(
         files, args.target_path, DECODERS[args.decoder], old_root="", new_root="", keep_text=False
     )
+    converting.report_failures(run.outcomes, _failure_table(spark, args))
     _deliver(run.outcomes, args)
     # Markdown feeds extraction, which must not go on without input. Plain text feeds nothing.
     if args.decoder in MARKDOWN_DECODERS:
@@ -80,7 +126,8 @@ def convert(spark: SparkSession, args: Namespace) -> None:
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Bring the text tree up to date, converting only what is missing, empty or stale."""
     trees = _tree(spark, args, PDF_FOLDER), _tree(spark, args, TEXT_FOLDER)
-    _deliver(converting.resume_conversion(*trees, args.base_path, DECODERS[args.decoder]), args)
+    targets = args.base_path, _failure_table(spark, args)
+    _deliver(converting.resume_conversion(*trees, *targets, DECODERS[args.decoder]), args)
 
 
 def list_pdfs(spark: SparkSession, args: Namespace) -> None:
@@ -90,10 +137,9 @@ def list_pdfs(spark: SparkSession, args: Namespace) -> None:
 
 def list_texts(spark: SparkSession, args: Namespace) -> None:
     """Read the text files that lie directly in the source folders."""
-    documents = inventory.text_documents(_tree(spark, args, TEXT_FOLDER))
-    documents, totals = materialize_with(documents, files=F.count("*"))
-    log.info("Found %d text files", totals["files"])
-    _deliver(documents, args)
+    files = _tree(spark, args, TEXT_FOLDER)
+    log.info("Found %d text files", inventory.count_texts(files))
+    _deliver(inventory.text_documents(files), args)
 
 
 def check_sources(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +148,8 @@ def check_sources(spark: SparkSession, args: Namespace) -> None:
     expected = select_source(_brokers(spark, args, files), args.source_name)
     if args.source_name:
         expected = spark.range(1).select(F.lit(args.source_name).alias("source"))
-    counts = converting.check_sources(files, expected, DECODERS[args.decoder])
+    failures = _failure_table(spark, args)
+    counts = converting.check_sources(files, expected, failures, DECODERS[args.decoder])
     _deliver(counts, args)
     converting.require_every_source(counts)
 
@@ -110,18 +157,35 @@ def check_sources(spark: SparkSession, args: Namespace) -> None:
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Replace the loads table with the records of the text files in a folder."""
     documents = scan_texts(spark, args.source_path)
-    inputs = documents, _brokers(spark, args, documents), args.target_table
+    brokers = _brokers(spark, args, documents)
+    inputs = documents, brokers, args.target_table
+    options = {"table_format": args.table_format, "extractors": _extractors(spark, args, brokers)}
     if args.quarantine_table:
-        extracting.publish_with_quarantine(*inputs, args.quarantine_table, args.table_format)
+        extracting.publish_with_quarantine(*inputs, args.quarantine_table, **options)
     else:
-        extracting.extract_to_table(*inputs, args.table_format)
+        extracting.extract_to_table(*inputs, **options)
+
+
+def replace(spark: SparkSession, args: Namespace) -> None:
+    """Extract to a live table with a column for every rule field, and report how it changed."""
+    documents = scan_texts(spark, args.source_path)
+    rules = spark.createDataFrame([], TABLE_SCHEMAS["field_rules"])
+    rules = _table(spark, args, args.rules_table) if args.rules_table else rules
+    inputs = documents, _brokers(spark, args, documents), rules
+    _deliver(extracting.replace_loads_table(*inputs, args.target_table, args.table_format), args)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Report every field of the truth records against a table, and fail on any difference."""
-    run = validating.validate(_truth(spark, args), _table(spark, args, args.source_table))
-    _deliver(run.report, args)
-    validating.require_no_failures(run.failed_fields)
+    loads = _table(spark, args, args.source_table)
+    _conclude(validating.validate(_truth(spark, args), loads), args)
+
+
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Write a table's records with their hand-keyed values in place, and an audit trail."""
+    inputs = _table(spark, args, args.source_table), _truth(spark, args)
+    audit_table = args.audit_table or output_folder(spark, "corrections")
+    _deliver(validating.correct(*inputs, args.target_table, audit_table, args.table_format), args)
 
 
 def gate(spark: SparkSession, args: Namespace) -> None:
@@ -136,28 +200,61 @@ def gate(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Convert, extract and validate in one go."""
     files = _tree(spark, args, PDF_FOLDER)
+    brokers, truth = _brokers(spark, args, files), _truth(spark, args)
+    if args.source_name:
+        truth = validation.truth_of_source(truth, args.source_name, keep_unplaced=True)
     run = ingesting.ingest(
         files,
-        _brokers(spark, args, files),
-        _truth(spark, args),
+        brokers,
+        truth,
         args.loads_table,
+        _failure_table(spark, args),
         text_root=args.base_path,
         decoder=DECODERS[args.decoder],
         table_format=args.table_format,
+        extractors=_extractors(spark, args, brokers),
     )
-    _deliver(run.report, args)
-    validating.require_no_failures(run.failed_fields)
+    _conclude(run, args)
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Convert one source's PDFs, extract its whole text folder, and validate the new table."""
+    pdfs, texts = _tree(spark, args, PDF_FOLDER), _tree(spark, args, TEXT_FOLDER)
+    brokers = _brokers(spark, args, pdfs)
+    _, run = ingesting.rebuild_source(
+        args.source_name,
+        pdfs,
+        texts,
+        brokers,
+        _truth(spark, args),
+        args.base_path,
+        args.loads_table,
+        _failure_table(spark, args),
+        decoder=DECODERS[args.decoder],
+        table_format=args.table_format,
+        extractors=_extractors(spark, args, brokers),
+    )
+    _conclude(run, args)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to a table of new documents or loads."""
+    rows = _table(spark, args, args.source_table)
+    if "source" not in rows.columns:
+        rows = rows.withColumn("source", source_of(F.col("source_file")))
+    places = _table(spark, args, args.places_table) if args.places_table else None
+    _deliver(learning.score(args.kind, args.model, rows, places), args)
 
 
 def watch_pdfs(spark: SparkSession, args: Namespace) -> None:
     """Convert the PDFs that land in the tree, each once, to tables of texts and failures."""
-    files = stream_tree(spark, args.base_path, source_folder(PDF_FOLDER, args.source_name))
-    start_conversion(files, args.folder, args.interval, DECODERS[args.decoder]).awaitTermination()
+    tree = args.base_path, source_folder(PDF_FOLDER, args.source_name)
+    await_first(watch_tree(spark, *tree, args.folder, args.interval, DECODERS[args.decoder]))
 
 
 def watch_texts(spark: SparkSession, args: Namespace) -> None:
     """Extract the text files that land in a folder, each once, to a growing loads table."""
-    documents = scan_texts(spark, args.source_path, streaming=True)
+    documents = scan_texts(spark, args.source_path, args.batch_bytes)
     source = spark.range(1).select(source_of(F.lit(f"{args.source_path}/")).alias("source"))
     brokers = _brokers(spark, args, source)
     start_extraction(documents, brokers, args.folder, args.interval).awaitTermination()
@@ -165,7 +262,10 @@ def watch_texts(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the tables of a data folder as they grow, going on from where the last run stopped."""
-    _deliver(run_stream(spark, args.stream, args.data_dir, args.folder, args.interval), args)
+    job = args.stream, args.data_dir, args.folder, args.interval
+    _deliver(run_stream(spark, *job, bytes_per_batch=args.batch_bytes), args)
+    if args.stream == "pages":
+        report_incomplete(spark, args.folder, f"{args.folder}/incomplete")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -176,6 +276,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _ARGUMENTS = {
     "query": {"choices": sorted(plans.catalog()), "metavar": "NAME", "help": "one of %(choices)s"},
     "stream": {"choices": sorted(STREAMS)},
+    "kind": {"choices": learning.MODEL_KINDS},
+    "source_name": {"metavar": "SOURCE", "help": "the name in the folder source=<name>"},
     "--source_path": {"required": True, "help": "folder to read"},
     "--target_path": {"required": True, "help": "folder to write the text files to"},
     "--base_path": {"required": True, "help": "folder that holds pdf/ and txt/"},
@@ -183,10 +285,23 @@ _ARGUMENTS = {
     "--data_dir": {"required": True, "help": "folder that holds the tables as <name>.parquet"},
     "--folder": {"required": True, "help": "folder for the stream's tables and checkpoint"},
     "--interval": {"help": "keep running, as in '1 minute'; by default stop when caught up"},
-    "--source_table": {"required": True, "help": "table to check"},
+    "--source_table": {"required": True, "help": "table to read"},
     "--target_table": {"required": True, "help": "loads table to replace"},
     "--loads_table": {"required": True, "help": "loads table to replace"},
     "--quarantine_table": {"help": "keep unusable documents here instead of in the loads table"},
+    "--failure_table": {"help": "table for the PDFs that fail; by default failed_files"},
+    "--audit_table": {"help": "table for the replaced values; by default corrections"},
+    "--extractors": {
+        "nargs": "+",
+        "default": [],
+        "help": "any of learned, main, rules and module:function, first choice first; default main",
+    },
+    "--rules_table": {"help": "table with the labels of each source's fields"},
+    "--templates": {"help": "table of learned templates"},
+    "--model": {"required": True, "help": "folder that a training query saved its model to"},
+    "--places_table": {"help": "table of ZIP codes and their coordinates, for the pay model"},
+    "--batch_bytes": {"type": int, "default": BYTES_PER_BATCH, "help": "most input in one batch"},
+    "--output_dir": {"help": "folder for results without a name of their own, and for models"},
     "--truth": {"required": True, "help": "table of truth records, or a .json list of them"},
     "--brokers_table": {"help": "table with the broker_name of each source"},
     "--broker_name": {"help": "one company name to look for in all documents"},
@@ -197,19 +312,26 @@ _ARGUMENTS = {
 
 _TREE = ["--base_path", "--source_name"]
 _BROKERS = ["--brokers_table", "--broker_name"]
+_CONVERTING = ["--decoder", "--failure_table", "--report"]
+_EXTRACTING = [*_BROKERS, "--extractors", "--rules_table", "--templates"]
+_STREAMING = ["--folder", "--interval"]
 _COMMANDS = {
-    convert: ["--source_path", "--target_path", "--decoder", "--report"],
-    resume: [*_TREE, "--decoder", "--report"],
+    convert: ["--source_path", "--target_path", *_CONVERTING],
+    resume: [*_TREE, *_CONVERTING],
     list_pdfs: [*_TREE, "--report"],
     list_texts: [*_TREE, "--report"],
-    check_sources: [*_TREE, *_BROKERS, "--decoder", "--report"],
-    extract: ["--source_path", "--target_table", *_BROKERS, "--quarantine_table"],
+    check_sources: [*_TREE, *_BROKERS, *_CONVERTING],
+    extract: ["--source_path", "--target_table", *_EXTRACTING, "--quarantine_table"],
+    replace: ["--source_path", "--target_table", *_BROKERS, "--rules_table", "--report"],
     validate: ["--source_table", "--truth", "--report"],
     gate: ["--source_table", "--truth", "--report"],
-    ingest: [*_TREE, "--loads_table", "--truth", *_BROKERS, "--decoder", "--report"],
-    watch_pdfs: [*_TREE, "--folder", "--interval", "--decoder"],
-    watch_texts: ["--source_path", "--folder", "--interval", *_BROKERS],
-    stream: ["stream", "--data_dir", "--folder", "--interval", "--report"],
+    correct: ["--source_table", "--truth", "--target_table", "--audit_table", "--report"],
+    ingest: [*_TREE, "--loads_table", "--truth", *_EXTRACTING, *_CONVERTING],
+    rebuild: ["source_name", "--base_path", "--loads_table", "--truth", *_EXTRACTING, *_CONVERTING],
+    score: ["kind", "--model", "--source_table", "--places_table", "--report"],
+    watch_pdfs: [*_TREE, *_STREAMING, "--decoder"],
+    watch_texts: ["--source_path", *_STREAMING, "--batch_bytes", *_BROKERS],
+    stream: ["stream", "--data_dir", *_STREAMING, "--batch_bytes", "--report"],
     query: ["query", "--data_dir", "--report"],
 }
 
@@ -223,7 +345,7 @@ def _parser() -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        for argument in (*arguments, "--table_format"):
+        for argument in (*arguments, "--table_format", "--output_dir"):
             options.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -233,8 +355,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    default = spark.conf.get(OUTPUT_SETTING, f"{warehouse}/haulsheet")
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args)
+        with with_setting(spark, OUTPUT_SETTING, args.output_dir or default):
+            args.command(spark, args)
     except GateFailed as failure:
         log.error("%s", failure)
         return 1

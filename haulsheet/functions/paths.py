@@ -20,6 +20,11 @@ def source_of(path: Column) -> Column:
     return F.regexp_extract(path, r"(?:\A|/)source=([^/]*)/", 1)
 
 
+def document_name(path: Column) -> Column:
+    """What a text file is known by: its path from ``txt/source=`` on, or else all of it."""
+    return F.regexp_replace(path, f"(?is)\\A(?:.*?/)??(?={TEXT_FOLDER}source=)", "")
+
+
 def is_pdf(path: Column) -> Column:
     """Whether the name ends in ``.pdf``, in any case."""
     return path.rlike(r"(?i)\.pdf\z")

@@ -1,18 +1,19 @@
 """Converting a tree of PDFs to a mirrored tree of text files."""
 
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.functions.paths import PDF_FOLDER, TEXT_FOLDER, mirror_path
-from haulsheet.jobs.reporting import GateFailed, log, log_rows
+from haulsheet.jobs.reporting import GateFailed, log, log_rows, report_rows
 from haulsheet.operators import conversion
 from haulsheet.operators.inventory import reconcile_trees, with_digest
-from haulsheet.operators.skew import BROADCAST_ROWS
+from haulsheet.operators.skew import BROADCAST_ROWS, flag_suspects, sieve
 from haulsheet.sources.decoders import Decoder, markdown_pages, plain_pages
 from haulsheet.sources.files import write_texts
-from haulsheet.sources.workspace import materialize_with
+from haulsheet.sources.workspace import materialize, materialize_with
 
 
 class ConversionRun(NamedTuple):
@@ -27,19 +28,32 @@ class ConversionRun(NamedTuple):
             raise GateFailed("No PDF was converted")
 
 
-def _finish(outcomes: DataFrame) -> ConversionRun:
-    """Run the conversion once, whatever is asked of its outcomes later, and report on it."""
+def report_failures(files: DataFrame, table: str) -> None:
+    """Store ``path, source, error`` of every file that has an error."""
+    failed = files.where("error IS NOT NULL").select("path", "source", "error")
+    report_rows("Failed files", failed, table)
+
+
+def _write_once(
+    chosen: DataFrame, target_root: str | None, keep_text: bool
+) -> tuple[DataFrame, Counter]:
+    """Write the chosen texts and keep the outcomes, so that nothing is decoded or written again."""
+    if target_root is not None:
+        chosen = (
+            write_texts(chosen, target_root)
+            .withColumn("written", F.expr("written AND write_error IS NULL"))
+            .withColumn("error", F.coalesce("error", "write_error"))
+            .drop("write_error")
+        )
+    if not keep_text:
+        undecided = F.when(F.col("contested"), F.col("text"))
+        chosen = chosen.withColumns({"sha256": F.sha2("text", 256), "text": undecided})
     outcomes, totals = materialize_with(
-        outcomes,
-        converted=F.count_if("written"),
-        failed=F.count("error"),
-        colliding=F.count_if("collides"),
+        chosen,
+        failed=F.expr("count_if(error IS NOT NULL AND NOT contested)"),
+        **{flag: F.count_if(flag) for flag in ("written", "collides", "contested")},
     )
-    log_rows("Failed files", outcomes.select("path", "error").dropna(), totals["failed"])
-    rivals = outcomes.where("collides").select("path", "text_path", "written")
-    log_rows("PDFs that share a text path", rivals, totals["colliding"])
-    log.info("Converted %d PDF files", totals["converted"])
-    return ConversionRun(outcomes, totals["converted"])
+    return outcomes, Counter(totals)
 
 
 def convert_files(
@@ -52,25 +66,51 @@ def convert_files(
 ) -> ConversionRun:
     """Decode every PDF once and write its text under ``target_root``, or nowhere for ``None``.
 
-    Files that fail to decode or to be written are reported, and the run carries on. Without
-    ``keep_text`` the outcomes hold each text's ``sha256`` instead, so no text is stored twice.
+    Files that fail to decode or to be written are reported, and the run carries on. A text is
+    written by the task that decodes it; only PDFs that compete for a text path wait for each other.
+    Without ``keep_text`` the outcomes hold each text's ``sha256`` instead, so none is stored twice.
     """
-    conversions = conversion.convert_pdfs(files, decoder, old_root, new_root)
-    outcomes = conversion.choose_written(conversions)
-    if target_root is not None:
-        outcomes = (
-            write_texts(outcomes, target_root)
-            .withColumn("written", F.expr("written AND write_error IS NULL"))
-            .withColumn("error", F.coalesce("error", "write_error"))
-            .drop("write_error")
-        )
-    if not keep_text:
-        outcomes = outcomes.withColumn("sha256", F.sha2("text", 256)).drop("text")
-    return _finish(outcomes)
+    pdfs = conversion.flag_contested(files, old_root, new_root)
+    alone = {"written": F.expr("ok AND NOT contested"), "collides": F.lit(False)}
+    conversions = conversion.convert_pdfs(pdfs, decoder, old_root, new_root).withColumns(alone)
+    outcomes, totals = _write_once(conversions, target_root, keep_text)
+    if totals["contested"]:
+        rivals = conversion.choose_written(outcomes.where("contested"))
+        rivals = rivals.withColumn("contested", F.lit(False))
+        settled, more = _write_once(rivals, target_root, keep_text)
+        outcomes, totals = outcomes.where("NOT contested").unionByName(settled), totals + more
+    outcomes = outcomes.drop("contested", *([] if keep_text else ["text"]))
+    log_rows("Failed files", outcomes.select("path", "error").dropna(), totals["failed"])
+    rivals = outcomes.where("collides").select("path", "text_path", "written")
+    log_rows("PDFs that share a text path", rivals, totals["collides"])
+    log.info("Converted %d PDF files", totals["written"])
+    return ConversionRun(outcomes, totals["written"])
+
+
+def _due_pdfs(pdf_files: DataFrame, paths: DataFrame, totals: dict) -> DataFrame:
+    """The files whose text path is not ``kept``, chosen without shuffling their bytes.
+
+    If both lists are too long to broadcast, only files that Bloom filters leave open are joined.
+    """
+    files = pdf_files.withColumn("text_path", mirror_path(F.col("path")))
+    due, kept, key = paths.where("NOT kept"), paths.where("kept"), ["text_path"]
+    if totals["due"] <= BROADCAST_ROWS:
+        files = files.join(F.broadcast(due), key, "semi")
+    elif totals["kept"] <= BROADCAST_ROWS:
+        files = files.join(F.broadcast(kept), key, "anti")
+    else:
+        files = flag_suspects(sieve(files, due, key), kept, key, "doubtful")
+        confirmed = files.where("doubtful").join(due, key, "semi")
+        files = files.where("NOT doubtful").unionByName(confirmed)
+    return files.select(*pdf_files.columns)
 
 
 def resume_conversion(
-    pdf_files: DataFrame, text_files: DataFrame, target_root: str, decoder: Decoder = markdown_pages
+    pdf_files: DataFrame,
+    text_files: DataFrame,
+    target_root: str,
+    failure_table: str,
+    decoder: Decoder = markdown_pages,
 ) -> DataFrame:
     """Convert only the PDFs whose text is missing, empty or stale: ``text_path, action, sha256``.
 
@@ -84,10 +124,8 @@ def resume_conversion(
         due=F.expr("count_if(NOT kept)"),
     )
     log.info("Keeping %d texts and converting %d", totals["kept"], totals["due"])
-    due = paths.where("NOT kept")
-    due = F.broadcast(due) if totals["due"] <= BROADCAST_ROWS else due
-    pending = pdf_files.join(due, mirror_path(F.col("path")) == F.col("text_path"), "left_semi")
-    run = convert_files(pending, target_root, decoder, keep_text=False)
+    run = convert_files(_due_pdfs(pdf_files, paths, totals), target_root, decoder, keep_text=False)
+    report_failures(run.outcomes, failure_table)
     new = run.outcomes.where("written").selectExpr("text_path", "sha256 AS new_sha256")
     old = with_digest(text_files.where("endswith(path, '.txt')")).selectExpr(
         "path AS text_path", "sha256"
@@ -103,22 +141,22 @@ def resume_conversion(
     )
 
 
-def _reporting_failures(files: DataFrame) -> DataFrame:
-    files, totals = materialize_with(files, failed=F.count("error"))
-    log_rows("Unreadable files", files.select("path", "error").dropna(), totals["failed"])
-    return files
-
-
-def decode_pages(files: DataFrame, decoder: Decoder = plain_pages) -> DataFrame:
-    """One row per page of every readable PDF. The others are reported and give no rows."""
-    return conversion.pdf_pages(_reporting_failures(conversion.decode_pdfs(files, decoder)))
+def decode_pages(files: DataFrame, failure_table: str, decoder: Decoder = plain_pages) -> DataFrame:
+    """One row per page of every readable PDF. The others are listed in ``failure_table``."""
+    decoded = materialize(conversion.decode_pdfs(files, decoder))
+    report_failures(decoded, failure_table)
+    return conversion.pdf_pages(decoded)
 
 
 def check_sources(
-    files: DataFrame, expected_sources: DataFrame, decoder: Decoder = markdown_pages
+    files: DataFrame,
+    expected_sources: DataFrame,
+    failure_table: str,
+    decoder: Decoder = markdown_pages,
 ) -> DataFrame:
-    """Try every PDF without writing anything, report the failures and count them per source."""
-    statuses = _reporting_failures(conversion.conversion_status(files, decoder))
+    """Try every PDF without writing its text, list the failures, and count outcomes per source."""
+    statuses = materialize(conversion.conversion_status(files, decoder))
+    report_failures(statuses, failure_table)
     return conversion.conversion_gate(statuses, expected_sources)
 
 

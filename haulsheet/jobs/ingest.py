@@ -1,16 +1,21 @@
 """The whole flow in one application: PDFs to texts to the loads table to its validation."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulsheet.jobs.convert import convert_files
+from haulsheet.jobs.convert import convert_files, report_failures
 from haulsheet.jobs.extract import extract_to_table
 from haulsheet.jobs.validate import ValidationRun, validate
 from haulsheet.operators.conversion import as_documents
-from haulsheet.operators.skew import spread
+from haulsheet.operators.extractors import Extractor
+from haulsheet.operators.inventory import is_extracted, text_documents
+from haulsheet.operators.skew import broadcast_if_small, spread
+from haulsheet.operators.validation import failed_fields, truth_of_source
 from haulsheet.sources.decoders import Decoder, markdown_pages
-from haulsheet.sources.tables import DEFAULT_FORMAT, read_table
+from haulsheet.sources.tables import DEFAULT_FORMAT, read_table, select_source
 
 
 def ingest(
@@ -18,10 +23,12 @@ def ingest(
     brokers: DataFrame,
     truth: DataFrame,
     loads_table: str,
+    failure_table: str,
     text_root: str | None = None,
     decoder: Decoder = markdown_pages,
     table_format: str = DEFAULT_FORMAT,
     now: datetime | None = None,
+    extractors: Sequence[Extractor] = (),
 ) -> ValidationRun:
     """Convert, extract, replace the loads table and validate what was written.
 
@@ -31,7 +38,59 @@ def ingest(
     so the new table stays in place whatever it finds.
     """
     run = convert_files(files, text_root, decoder)
+    report_failures(run.outcomes, failure_table)
     run.require_output()
     documents = spread(as_documents(run.outcomes), "source_file")
-    extract_to_table(documents, brokers, loads_table, table_format, now)
+    extract_to_table(documents, brokers, loads_table, table_format, now, extractors)
     return validate(truth, read_table(files.sparkSession, loads_table, table_format))
+
+
+def rebuild_source(
+    source: str,
+    pdf_files: DataFrame,
+    text_files: DataFrame,
+    brokers: DataFrame,
+    truth: DataFrame,
+    base_path: str,
+    loads_table: str,
+    failure_table: str,
+    decoder: Decoder = markdown_pages,
+    table_format: str = DEFAULT_FORMAT,
+    extractors: Sequence[Extractor] = (),
+) -> tuple[DataFrame, ValidationRun]:
+    """Convert one source's PDFs into its text folder, extract that whole folder, and validate it.
+
+    The two trees are tables or listings from before the run. Unlike in ``ingest``, earlier texts
+    count unless this run overwrites them. Returns a row per record, which tells whether its text is
+    new and how it fared against the source's own truth records, and the validation itself.
+    """
+    run = convert_files(select_source(pdf_files, source), base_path, decoder)
+    report_failures(run.outcomes, failure_table)
+    run.require_output()
+    written = run.outcomes.where("written")
+    overwritten = broadcast_if_small(written.selectExpr("text_path AS path"))
+    earlier = text_documents(select_source(text_files, source).join(overwritten, "path", "anti"))
+    new = as_documents(written.where(is_extracted(F.col("text_path")) & (F.col("text") != "")))
+    documents = new.unionByName(earlier)
+    extract_to_table(documents, brokers, loads_table, table_format, extractors=extractors)
+    loads = read_table(pdf_files.sparkSession, loads_table, table_format)
+    checked = validate(truth_of_source(truth, source), loads)
+    verdicts = (
+        checked.pairs.where("actual IS NOT NULL")
+        .groupBy(F.col("target_file").alias("source_file"))
+        .agg(F.count("*").alias("truth_records"), F.sum(failed_fields()).alias("mismatched_fields"))
+    )
+    records = (
+        loads.join(new.select("source_file", F.lit(True).alias("converted")), "source_file", "left")
+        .join(verdicts, "source_file", "left")
+        .select(
+            "source_file",
+            F.lit(source).alias("source"),
+            F.isnotnull("converted").alias("converted"),
+            "loadConfirmationNumber",
+            "totalCarrierPay",
+            *(F.zeroifnull(name).alias(name) for name in ("truth_records", "mismatched_fields")),
+            F.lit(checked.missing_records).cast("bigint").alias("missing_records"),
+        )
+    )
+    return records, checked

@@ -1,14 +1,27 @@
-"""Training runs. Each saves its model to a new folder, applies it and logs its held-out quality."""
+"""Training and scoring runs.
 
+A training run saves its model to a new folder, applies it and logs its held-out quality.
+"""
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from haulsheet.functions.text import is_filled
 from haulsheet.jobs.reporting import log
 from haulsheet.learning import headers, pricing, risk, senders, wrappers
 from haulsheet.learning.labels import is_held_out
-from haulsheet.sources.tables import write_new
+from haulsheet.sources.tables import current_version, write_new
 from haulsheet.sources.workspace import materialize
 
+# The models that are tables and read documents, each with the function that applies it.
+_DOCUMENT_MODELS = {
+    "source": senders.predict,
+    "header": headers.predict,
+    "templates": wrappers.predict,
+}
+MODEL_KINDS = (*_DOCUMENT_MODELS, "risk", "pay")
+
 
 def document_source(documents: DataFrame, model_folder: str) -> DataFrame:
     """``source_file, source, predicted_source, confidence`` for the held-out documents."""
@@ -56,3 +69,22 @@ def load_pay(loads: DataFrame, zip_places: DataFrame, model_folder: str) -> Data
         errors = pricing.median_errors(predictions)
         log.info("Saved %s; median absolute test error: %s", model_folder, errors)
     return predictions
+
+
+def score(
+    kind: str, model_folder: str, rows: DataFrame, zip_places: DataFrame | None = None
+) -> DataFrame:
+    """Apply the latest saved model of one of the ``MODEL_KINDS`` to new rows.
+
+    The models of risk and pay read loads, and the latter needs ``zip_places``. The others read
+    documents.
+    """
+    folder = current_version(rows.sparkSession, model_folder)
+    if kind == "risk":
+        return risk.predict(risk.with_symptoms(rows), LogisticRegressionModel.load(folder))
+    if kind == "pay":
+        if zip_places is None:
+            raise ValueError("The pay model needs the table of ZIP codes")
+        return pricing.predict(pricing.priced_routes(rows, zip_places), PipelineModel.load(folder))
+    documents = rows.select("source_file", "source", "text")
+    return _DOCUMENT_MODELS[kind](documents, rows.sparkSession.read.parquet(folder))

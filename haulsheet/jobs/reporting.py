@@ -1,12 +1,14 @@
-"""What jobs tell their operator: log lines, and exceptions for the gates."""
+"""What jobs tell their operator: tables of findings, log lines, and exceptions for the gates."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from haulsheet.sources.tables import write_table
+
 log = logging.getLogger("haulsheet")
 
-LOGGED_ROWS = 100
+PREVIEW_ROWS = 100
 
 
 class GateFailed(ValueError):
@@ -14,15 +16,20 @@ class GateFailed(ValueError):
 
 
 def log_rows(title: str, rows: DataFrame, total: int, level: int = logging.WARNING) -> None:
-    """Log how many rows there are and, at level INFO, the first of them.
+    """Log how many rows there are and, at level INFO, a preview of them.
 
-    A log cannot hold a large run, so the complete list is always the table that the job returns.
+    This is for rows that the job returns. Those that it does not need ``report_rows``.
     """
     if not total:
         return
     log.log(level, "%s: %d", title, total)
     if log.isEnabledFor(logging.INFO):
-        for row in rows.take(LOGGED_ROWS):
+        for row in rows.take(PREVIEW_ROWS):
             log.log(level, "  %s", " ".join(f"{k}={v!r}" for k, v in row.asDict().items()))
-        if total > LOGGED_ROWS:
-            log.log(level, "  ... and %d more in the report", total - LOGGED_ROWS)
+        if total > PREVIEW_ROWS:
+            log.log(level, "  ... and %d more", total - PREVIEW_ROWS)
+
+
+def report_rows(title: str, rows: DataFrame, table: str) -> None:
+    """Replace a table with all the rows, even if there are none, and log where it is."""
+    log_rows(f"{title}, listed in {table}", rows, write_table(rows, table))

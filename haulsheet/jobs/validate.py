@@ -1,4 +1,4 @@
-"""Checking a loads table against truth records."""
+"""Checking a loads table against truth records, and correcting it by them."""
 
 import logging
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.jobs.reporting import GateFailed, log, log_rows
+from haulsheet.operators import corrections
 from haulsheet.operators.validation import (
     failed_fields,
     failures,
@@ -15,14 +16,17 @@ from haulsheet.operators.validation import (
     validation_report,
 )
 from haulsheet.schema import TRUTH_FIELDS
-from haulsheet.sources.workspace import materialize_with
+from haulsheet.sources.tables import DEFAULT_FORMAT, write_table
+from haulsheet.sources.workspace import materialize_with, store
 
 
 class ValidationRun(NamedTuple):
-    """``report`` has a row for every field of every truth record."""
+    """``report`` has a row for every field of every truth record, and ``pairs`` one per record."""
 
     report: DataFrame
+    pairs: DataFrame
     failed_fields: int
+    missing_records: int
 
 
 def require_no_failures(failed_fields: int) -> None:
@@ -39,9 +43,35 @@ def validate(
     pairs, totals = materialize_with(
         pair_with_targets(truth, loads, fields),
         records=F.count("*"),
+        missing=F.expr("count_if(actual IS NULL)"),
         failed=F.coalesce(F.sum(failed_fields(fields)), F.lit(0)),
     )
     report = validation_report(pairs, fields)
     log_rows("Compared fields", report, totals["records"] * len(fields), logging.INFO)
     log_rows("Failed fields", failures(report), totals["failed"], logging.ERROR)
-    return ValidationRun(report, totals["failed"])
+    return ValidationRun(report, pairs, totals["failed"], totals["missing"])
+
+
+def correct(
+    loads: DataFrame,
+    truth: DataFrame,
+    loads_table: str,
+    audit_table: str,
+    table_format: str = DEFAULT_FORMAT,
+) -> DataFrame:
+    """Write the loads with their keyed values in place, and an audit trail of every change.
+
+    Returns each record's ``truth_id``, its ``corrected_fields``, and their old and new values.
+    """
+    judged = store(corrections.with_corrections(loads, truth))
+    records = write_table(corrections.corrected_loads(judged), loads_table, table_format)
+    changes = write_table(corrections.audit_trail(judged), audit_table, table_format)
+    log.info("Wrote %d records to %s", records, loads_table)
+    log.info("Wrote %d changes to %s", changes, audit_table)
+    return judged.selectExpr(
+        "source_file",
+        "truth_id",
+        "corrections.field AS corrected_fields",
+        "corrections.old_value AS old_values",
+        "corrections.new_value AS new_values",
+    )

@@ -17,6 +17,7 @@ from haulsheet.functions.expressions import array_of, name_at, pinned
 from haulsheet.functions.paths import PDF_FOLDER, TEXT_FOLDER, is_pdf, mirror_path, url_encoded
 from haulsheet.operators.extraction import with_load_fields, with_normalized
 from haulsheet.operators.pages import join_pages
+from haulsheet.operators.skew import flag_suspects
 from haulsheet.schema import LOAD_FIELDS
 from haulsheet.sources.decoders import Decoder, markdown_and_plain_pages, markdown_pages
 from haulsheet.sources.files import with_content
@@ -73,10 +74,10 @@ def convert_pdfs(
     old_root: str = PDF_FOLDER,
     new_root: str = TEXT_FOLDER,
 ) -> DataFrame:
-    """A conversion per PDF: ``path, source, text_path, ok, text, error``."""
-    return decode_pdfs(files, decoder).select(
-        "path",
-        "source",
+    """A conversion per PDF: its ``path, source``, and ``text_path, ok, text, error``."""
+    decoded = decode_pdfs(files, decoder)
+    return decoded.select(
+        *decoded.drop("decoded", "error").columns,
         mirror_path(F.col("path"), old_root, new_root).alias("text_path"),
         F.isnull("error").alias("ok"),
         join_pages(F.col("decoded")).alias("text"),
@@ -84,10 +85,21 @@ def convert_pdfs(
     )
 
 
+def flag_contested(files: DataFrame, old_root: str, new_root: str) -> DataFrame:
+    """The PDFs with ``contested``, which is set for all that share a text path and few others.
+
+    It is worked out from the paths alone, and the files stay where they are.
+    """
+    pdfs = scan_pdfs(files).withColumn("text_path", mirror_path(F.col("path"), old_root, new_root))
+    shared = pdfs.groupBy("text_path").count().where("count > 1")
+    return flag_suspects(pdfs, shared, ["text_path"], "contested").drop("text_path")
+
+
 def choose_written(conversions: DataFrame) -> DataFrame:
     """Add ``written``, set for the readable PDF with the lowest path, and ``collides``.
 
-    Only the spellings of one name's extension can share a text path, so the window stays tiny.
+    This shuffles the texts, so it is meant for the contested PDFs. Only the spellings of one name's
+    extension can share a text path, so the window stays tiny.
     """
     rivals = Window.partitionBy("text_path")
     winner = F.min(F.when(F.col("ok"), F.col("path"))).over(rivals)

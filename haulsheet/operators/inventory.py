@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsheet.functions.paths import is_hidden, mirror_path, url_encoded
@@ -46,12 +46,21 @@ def pdf_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def is_extracted(path: Column) -> Column:
+    """Whether a path is that of a visible ``.txt`` file directly under a source folder."""
+    return path.rlike(r"\A[^/]*/[^/]*/[^/]*\.txt\z") & ~is_hidden(path)
+
+
+def count_texts(files: DataFrame) -> int:
+    """How many ``text_documents`` there are, from names and sizes alone."""
+    return files.where(is_extracted(F.col("path")) & (F.col("length") > 0)).count()
+
+
 def text_documents(files: DataFrame) -> DataFrame:
     """A document for each visible, non-empty ``.txt`` file directly under a source folder."""
     path = F.col("path")
-    wanted = files.where(path.rlike(r"\A[^/]*/[^/]*/[^/]*\.txt\z") & ~is_hidden(path))
     return (
-        with_content(wanted)
+        with_content(files.where(is_extracted(path)))
         .where("length(content) > 0")
         .select(
             url_encoded(path).alias("source_file"),

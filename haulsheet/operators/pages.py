@@ -16,7 +16,8 @@ def join_pages(pages: Column) -> Column:
     return F.array_join(F.transform(printed, lambda page: F.concat(page, F.lit("\n"))), "")
 
 
-def _missing_pages(present: Column) -> Column:
+def missing_pages(present: Column) -> Column:
+    """The numbers from 1 to the row's ``page_count`` that are not present."""
     expected = F.expr("if(page_count > 0, sequence(1, page_count), array())")
     return F.array_except(expected, present)
 
@@ -30,34 +31,21 @@ def latest_decodes(pages: DataFrame) -> DataFrame:
     )
 
 
-def documents_from(decodes: DataFrame) -> DataFrame:
-    """One row per path from ``latest_decodes``, of one batch or of a stream of batches.
-
-    The columns are ``path, page_count, text, pages, text_pages, missing_pages``.
-    """
-    decode = F.struct("page_no", "decoded_at", "page_text")
-    newest_first = F.sort_array(F.collect_set(decode), asc=False)
-    latest = F.expr("filter(decodes, (one, n) -> NOT one.page_no <=> get(decodes, n - 1).page_no)")
+def assemble_pages(pages: DataFrame) -> DataFrame:
+    """One text per document from the latest decode of each page. Gaps are ignored."""
     return (
-        decodes.groupBy("path")
-        .agg(F.max("page_count").alias("page_count"), newest_first.alias("decodes"))
-        .withColumn("latest", F.reverse(latest))
+        latest_decodes(pages)
+        .groupBy("path")
+        .agg(F.expr("sort_array(collect_list(struct(page_no, page_text))).page_text AS texts"))
         .select(
             "path",
-            "page_count",
-            join_pages(F.col("latest.page_text")).alias("text"),
-            F.size("latest").alias("pages"),
-            F.expr("size(filter(latest, page -> page.page_text != ''))").alias("text_pages"),
-            _missing_pages(F.col("latest.page_no")).alias("missing_pages"),
+            join_pages(F.col("texts")).alias("text"),
+            F.size("texts").alias("pages"),
+            F.expr("size(filter(texts, text -> text != ''))").alias("text_pages"),
         )
     )
 
 
-def assemble_pages(pages: DataFrame) -> DataFrame:
-    """One text per document from the latest decode of each page. Gaps are ignored."""
-    return documents_from(latest_decodes(pages)).select("path", "text", "pages", "text_pages")
-
-
 def page_completeness(pages: DataFrame) -> DataFrame:
     """The lost pages of each document and those whose decodes disagree. No text is shuffled."""
     digested = pages.withColumn("digest", F.sha2(or_empty("page_text"), 256))
@@ -72,7 +60,7 @@ def page_completeness(pages: DataFrame) -> DataFrame:
             F.collect_list("page_no").alias("present"),
             F.sort_array(F.collect_list("conflict")).alias("conflicting_pages"),
         )
-        .withColumn("missing_pages", _missing_pages(F.col("present")))
+        .withColumn("missing_pages", missing_pages(F.col("present")))
         .select("path", "page_count", "missing_pages", "conflicting_pages")
         .withColumn("complete", F.size("missing_pages") == 0)
     )

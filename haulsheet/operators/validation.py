@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import array_of, name_at
+from haulsheet.functions.paths import TEXT_FOLDER, source_folder, source_of, url_encoded
 from haulsheet.functions.records import differing_fields, load_key
 from haulsheet.functions.text import alphanumerics, folded, or_empty
 from haulsheet.operators.skew import first_per_key, lookup
@@ -29,6 +30,13 @@ def normalize_strings(rows: DataFrame) -> DataFrame:
     )
 
 
+def truth_of_source(truth: DataFrame, source: str, keep_unplaced: bool = False) -> DataFrame:
+    """The truth records of files in a source's text folder, and on request those of no source's."""
+    file = or_empty(folded("source_file"))
+    own = file.startswith(F.lower(url_encoded(F.lit(source_folder(TEXT_FOLDER, source)))))
+    return truth.where(own | (source_of(file) == "") if keep_unplaced else own)
+
+
 def expected_records(truth: DataFrame, fields: Sequence[str] = TRUTH_FIELDS) -> DataFrame:
     """``truth_id, load_key`` and the raw values in the array ``expected``."""
     declared = as_strings(truth, list(dict.fromkeys([*fields, NUMBER])), keep=["truth_id"])

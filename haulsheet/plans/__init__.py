@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
 The folder holds the tables of ``schema.TABLE_SCHEMAS`` as ``<name>.parquet``. Plans that write put
-their output in a new folder under ``spark.checkpoint.dir``; to choose the place, call the job.
+their tables and models under ``spark.haulsheet.output.dir``; see ``workspace.output_folder``.
 """
 
 import inspect

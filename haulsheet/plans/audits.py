@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsheet.jobs.validate import validate
+from haulsheet.jobs.validate import correct, validate
 from haulsheet.operators import matching, profiling, quality, revisions, validation
 from haulsheet.plans.inputs import brokers, documents, stored, truth
-from haulsheet.sources.tables import dataset_table, write_new
-from haulsheet.sources.workspace import run_folder
+from haulsheet.sources.tables import dataset_table, next_version, write_new
+from haulsheet.sources.workspace import output_folder
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +106,10 @@ def incoming_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of every load, one row per real change, and return it."""
     history = revisions.revision_history(stored(spark, data_dir))
-    return write_new(history, run_folder(spark, "history"))
+    return write_new(history, next_version(spark, output_folder(spark, "load_history")))
+
+
+def apply_keyed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loads with hand-keyed values for the extracted ones, and list the changes."""
+    tables = output_folder(spark, "corrected_loads"), output_folder(spark, "corrections")
+    return correct(stored(spark, data_dir), truth(spark, data_dir), *tables)

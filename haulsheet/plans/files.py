@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsheet.jobs import convert
-from haulsheet.jobs.ingest import ingest
-from haulsheet.jobs.reporting import log
+from haulsheet.jobs.ingest import ingest, rebuild_source
+from haulsheet.jobs.reporting import GateFailed, log
 from haulsheet.operators import conversion, inventory, layout, pages
 from haulsheet.plans.inputs import brokers, pdf_files, truth
 from haulsheet.sources.decoders import Decoder, markdown_pages, plain_pages
 from haulsheet.sources.tables import dataset_table
-from haulsheet.sources.workspace import materialize_with, run_folder
+from haulsheet.sources.workspace import output_folder
 
 
 def scan_pdf_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +20,9 @@ def scan_pdf_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_text_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text files that extraction would read, with encoded path and decoded content."""
-    texts = inventory.text_documents(dataset_table(spark, data_dir, "text_files"))
-    texts, totals = materialize_with(texts, files=F.count("*"))
-    log.info("Found %d text files", totals["files"])
-    return texts
+    files = dataset_table(spark, data_dir, "text_files")
+    log.info("Found %d text files", inventory.count_texts(files))
+    return inventory.text_documents(files)
 
 
 def reconcile_file_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,19 +37,23 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.row_counts(**{name: dataset_table(spark, data_dir, name) for name in stages})
 
 
-def _convert(spark: SparkSession, data_dir: str, decoder: Decoder) -> DataFrame:
-    run = convert.convert_files(pdf_files(spark, data_dir), run_folder(spark, "texts"), decoder)
+def _failure_table(spark: SparkSession) -> str:
+    return output_folder(spark, "failed_files")
+
+
+def _convert(spark: SparkSession, data_dir: str, decoder: Decoder, folder: str) -> DataFrame:
+    run = convert.convert_files(pdf_files(spark, data_dir), output_folder(spark, folder), decoder)
     return run.outcomes.select("path", "text_path", "ok", "written", "text", "error")
 
 
 def convert_pdfs_to_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every PDF as Markdown to a mirrored tree, and tell how each one fared."""
-    return _convert(spark, data_dir, markdown_pages)
+    return _convert(spark, data_dir, markdown_pages, "markdown")
 
 
 def convert_pdfs_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every PDF as plain text to a mirrored tree, and tell how each one fared."""
-    return _convert(spark, data_dir, plain_pages)
+    return _convert(spark, data_dir, plain_pages, "plain")
 
 
 def convert_complex_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +63,14 @@ def convert_complex_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped conversion: write only the texts that are missing, empty or stale."""
-    texts = dataset_table(spark, data_dir, "text_files")
-    return convert.resume_conversion(pdf_files(spark, data_dir), texts, run_folder(spark, "texts"))
+    trees = pdf_files(spark, data_dir), dataset_table(spark, data_dir, "text_files")
+    targets = output_folder(spark, "markdown"), _failure_table(spark)
+    return convert.resume_conversion(*trees, *targets)
 
 
 def decode_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain text of each page of every readable PDF."""
-    return convert.decode_pages(pdf_files(spark, data_dir))
+    return convert.decode_pages(pdf_files(spark, data_dir), _failure_table(spark))
 
 
 def conversion_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,8 @@ def conversion_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converted, blank, failed and ignored files per source, and which sources yield nothing."""
-    return convert.check_sources(pdf_files(spark, data_dir), brokers(spark, data_dir))
+    inputs = pdf_files(spark, data_dir), brokers(spark, data_dir)
+    return convert.check_sources(*inputs, _failure_table(spark))
 
 
 def converter_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +101,25 @@ def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all PDFs, extract and write their loads, and return that table's validation."""
-    folder = run_folder(spark, "ingest")
     inputs = (read(spark, data_dir) for read in (pdf_files, brokers, truth))
-    return ingest(*inputs, loads_table=f"{folder}/loads", text_root=folder).report
+    tables = output_folder(spark, "ingested_loads"), _failure_table(spark)
+    return ingest(*inputs, *tables, text_root=output_folder(spark, "markdown")).report
+
+
+def rebuild_source_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and validate the loads of one broker: the one with the most files in the PDF tree."""
+    counts = dataset_table(spark, data_dir, "pdf_files").groupBy("source").count()
+    busiest = counts.orderBy(F.desc("count"), "source").first()
+    if busiest is None:
+        raise GateFailed("No PDF was converted")
+    records, _ = rebuild_source(
+        busiest.source,
+        pdf_files(spark, data_dir),
+        dataset_table(spark, data_dir, "text_files"),
+        brokers(spark, data_dir),
+        truth(spark, data_dir),
+        base_path=output_folder(spark, "markdown"),
+        loads_table=output_folder(spark, "source_loads"),
+        failure_table=_failure_table(spark),
+    )
+    return records

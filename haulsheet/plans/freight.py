@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulsheet.operators import loads, market, network, profiling, scheduling
 from haulsheet.plans.inputs import current, stored
-from haulsheet.sources.tables import dataset_table, write_new
-from haulsheet.sources.workspace import run_folder
+from haulsheet.sources.tables import dataset_table, next_version, write_new
+from haulsheet.sources.workspace import output_folder
 
 
 def current_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed, current row per load, and return that table."""
-    return write_new(current(spark, data_dir), run_folder(spark, "current"))
+    folder = next_version(spark, output_folder(spark, "current_loads"))
+    return write_new(current(spark, data_dir), folder)
 
 
 def load_stops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ def brokers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_table(spark, data_dir, "brokers")
 
 
+def rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that each source prints before its fields."""
+    return dataset_table(spark, data_dir, "field_rules")
+
+
 def stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-string loads table, spread over all cores."""
     return spread(dataset_table(spark, data_dir, "stored_loads"), "source_file")

@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsheet.jobs.reporting import log_rows
 from haulsheet.operators.skew import has_few_splits
-from haulsheet.sources.tables import dataset_table
-from haulsheet.sources.workspace import run_folder
-from haulsheet.streaming.pages import read_incomplete
+from haulsheet.sources.tables import dataset_table, next_version
+from haulsheet.sources.workspace import output_folder
+from haulsheet.streaming.pages import report_incomplete
 from haulsheet.streaming.runner import STREAMS, run_stream
 
 
+def _new_folder(spark: SparkSession, stream: str) -> str:
+    return next_version(spark, output_folder(spark, f"{stream}_stream"))
+
+
 def _caught_up(spark: SparkSession, stream: str, data_dir: str, folder: str = "") -> DataFrame:
     """Run a stream once. Its state will not grow later, so a small input gets few partitions."""
     small = has_few_splits(dataset_table(spark, data_dir, STREAMS[stream].inputs[0]))
     partitions = spark.sparkContext.defaultParallelism if small else None
-    folder = folder or run_folder(spark, stream)
+    folder = folder or _new_folder(spark, stream)
     return run_stream(spark, stream, data_dir, folder, state_partitions=partitions)
 
 
@@ -40,10 +43,9 @@ def stream_intake_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents assembled from a stream of pages, each released when it is complete."""
-    folder = run_folder(spark, "pages")
+    folder = _new_folder(spark, "pages")
     complete = _caught_up(spark, "pages", data_dir, folder)
-    waiting = read_incomplete(spark, folder)
-    log_rows("Documents still incomplete", waiting, waiting.count())
+    report_incomplete(spark, folder, output_folder(spark, "incomplete_documents"))
     return complete
 
 

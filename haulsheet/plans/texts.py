@@ -1,14 +1,15 @@
 """Plans that read fields from converted documents."""
 
 import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsheet.jobs import extract
 from haulsheet.operators import extraction, templates
-from haulsheet.plans.inputs import brokers, documents
-from haulsheet.sources.tables import dataset_table, read_table
-from haulsheet.sources.workspace import run_folder
+from haulsheet.plans.inputs import brokers, documents, rules, truth
+from haulsheet.sources.tables import dataset_table, read_table, write_table
+from haulsheet.sources.workspace import output_folder
 
 CARGO_FIELDS = ("equipment", "commodity", "weight_lbs")
 _CARGO_LINE = re.compile(r"\b(Equipment|Commodity|Weight)[*:|]+[^\S\r\n]*([^\s|*][^\r\n|*]*)")
@@ -89,28 +90,42 @@ def dropped_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 63-column loads table from all documents, and return it."""
-    table = run_folder(spark, "loads")
+    table = output_folder(spark, "loads")
     extract.extract_to_table(documents(spark, data_dir), brokers(spark, data_dir), table)
     return read_table(spark, table)
 
 
+def extract_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the loads table from documents of every layout, and tell which extractor gave what."""
+    inputs = (read(spark, data_dir) for read in (documents, brokers, rules, truth))
+    tables = output_folder(spark, "all_loads"), output_folder(spark, "shared_templates")
+    return extract.extract_all_layouts(*inputs, *tables)
+
+
+def replace_loads_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored loads in the catalog, replace them by a new extraction, and compare."""
+    location = output_folder(spark, "live_loads")
+    table = f"live_loads_{zlib.crc32(location.encode()):08x}"
+    write_table(dataset_table(spark, data_dir, "stored_loads"), table, location=location)
+    inputs = (read(spark, data_dir) for read in (documents, brokers, rules))
+    return extract.replace_loads_table(*inputs, table, location=location)
+
+
 def publish_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the usable loads, quarantine the other documents, and tell which went where."""
-    folder = run_folder(spark, "publish")
+    tables = output_folder(spark, "published_loads"), output_folder(spark, "quarantine")
     inputs = documents(spark, data_dir), brokers(spark, data_dir)
-    return extract.publish_with_quarantine(*inputs, f"{folder}/loads", f"{folder}/quarantine")
+    return extract.publish_with_quarantine(*inputs, *tables)
 
 
 def extract_by_source_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each source's own template declares, read by its labels."""
-    rules = dataset_table(spark, data_dir, "field_rules")
-    return templates.extract_by_rules(documents(spark, data_dir), rules)
+    return templates.extract_by_rules(documents(spark, data_dir), rules(spark, data_dir))
 
 
 def label_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bold labels that each source prints, and whether its template reads them."""
-    rules = dataset_table(spark, data_dir, "field_rules")
-    return templates.label_census(documents(spark, data_dir), rules)
+    return templates.label_census(documents(spark, data_dir), rules(spark, data_dir))
 
 
 def _read_cargo(text: str) -> dict[str, str]:

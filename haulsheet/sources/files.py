@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from haulsheet.functions.paths import source_of
-from haulsheet.sources.tables import qualified
+from haulsheet.functions.paths import document_name, source_of
 from haulsheet.sources.workspace import materialize_with
 
 BATCH_BYTES = 32 << 20
@@ -139,40 +138,24 @@ def with_content(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_read_files, schema)
 
 
-def _binary_files(spark: SparkSession, folder: str, streaming: bool, **options) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.load(folder, "binaryFile", schema, **options)
-
-
-def scan_texts(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """A document for each ``*.txt`` directly in a folder, named by its URL; or a stream of them.
+def scan_texts(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """A document for each ``*.txt`` directly in a folder; with ``bytes_per_batch``, a stream.
 
-    Empty and hidden files are skipped, and ill-formed UTF-8 becomes U+FFFD.
+    Its name is the ``document_name`` of its URL. Empty and hidden files are skipped, and ill-formed
+    UTF-8 becomes U+FFFD.
     """
-    return _binary_files(spark, folder, streaming, pathGlobFilter="*.txt").select(
-        F.col("_metadata.file_path").alias("source_file"),
+    reader = spark.read
+    if bytes_per_batch:
+        reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(folder, "binaryFile", schema, pathGlobFilter="*.txt").select(
+        document_name(F.col("_metadata.file_path")).alias("source_file"),
         source_of(F.col("path")).alias("source"),
         "modificationtime",
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
 
 
-def stream_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """The files that land under ``root/folder``, as a stream with the columns of a file table.
-
-    Files that are empty or hidden count as still being delivered, and are not taken yet.
-    """
-    files = _binary_files(spark, f"{root}/{folder}", streaming=True, recursiveFileLookup=True)
-    return files.select(
-        F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("path"),
-        source_of(F.col("path")).alias("source"),
-        "modificationtime",
-        "length",
-        "content",
-    )
-
-
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = open_root(root)
     make_folder = cache(system.create_dir)

@@ -1,12 +1,21 @@
 """Converting PDFs as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulsheet.operators.conversion import convert_pdfs
+from haulsheet.operators.conversion import convert_pdfs, scan_pdfs
+from haulsheet.operators.skew import spread
 from haulsheet.sources.decoders import Decoder, markdown_pages
-from haulsheet.streaming.tables import read_batches, start, write_batch
+from haulsheet.sources.files import list_tree
+from haulsheet.sources.tables import MARK_FINISHED, finished_folders
+from haulsheet.sources.workspace import materialize_with, run_folder
+from haulsheet.streaming.tables import read_batches, read_stream, start, write_batch
 
+PDFS_PER_NOTE = 10_000
+NOTES_PER_BATCH = 100
+
+ARRIVALS = "path string, source string, root string"
 CONVERSIONS = "path string, source string, text_path string, ok boolean, text string, error string"
 
 
@@ -15,15 +24,52 @@ def start_conversion(
 ) -> StreamingQuery:
     """Append each PDF, decoded once, to ``folder/texts`` or to ``folder/failures``."""
 
-    def store(conversions: DataFrame, batch: int) -> None:
-        conversions.persist()
+    def store(arrived: DataFrame, batch: int) -> None:
+        conversions = convert_pdfs(spread(arrived, "path"), decoder).persist()
         try:
             write_batch(conversions.where("ok").drop("error"), f"{folder}/texts", batch)
             write_batch(conversions.where("NOT ok").drop("text"), f"{folder}/failures", batch)
         finally:
             conversions.unpersist()
 
-    return start(convert_pdfs(files, decoder), store, f"{folder}/checkpoint", interval)
+    return start(files, store, f"{folder}/checkpoint", interval)
+
+
+def _note_arrivals(spark: SparkSession, root: str, tree: str, notes: str) -> None:
+    """Add to the ``notes`` the PDFs of a tree that they do not hold yet."""
+    new = scan_pdfs(list_tree(spark, root, tree)).select("path", "source", "root")
+    if begun := finished_folders(spark, notes):
+        new = new.join(spark.read.schema(ARRIVALS).parquet(notes), "path", "anti")
+    new, totals = materialize_with(new, files=F.count("*"))
+    if totals["files"] or not begun:
+        writer = new.write.options(**MARK_FINISHED, maxRecordsPerFile=PDFS_PER_NOTE)
+        writer.parquet(notes, mode="append")
+
+
+def watch_tree(
+    spark: SparkSession,
+    root: str,
+    tree: str,
+    folder: str,
+    interval: str | None = None,
+    decoder: Decoder = markdown_pages,
+) -> list[StreamingQuery]:
+    """Run ``start_conversion`` on the PDFs that land under ``root/tree``.
+
+    Spark's file source would skip hidden and empty files. So tasks list the tree, once or on every
+    tick of the ``interval``, and note the new paths in a table that the conversion follows. Each
+    path is taken once, so a file must get its ending ``.pdf`` only when it is whole.
+    """
+    notes = f"{folder}/arrivals"
+    _note_arrivals(spark, root, tree, notes)
+    arrivals = read_stream(spark, notes, ARRIVALS, NOTES_PER_BATCH)
+    queries = [start_conversion(arrivals, folder, interval, decoder)]
+    if interval:
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        clock = run_folder(spark, "ticks")
+        look = start(ticks, lambda *_: _note_arrivals(spark, root, tree, notes), clock, interval)
+        queries.append(look)
+    return queries
 
 
 def read_conversions(spark: SparkSession, folder: str) -> DataFrame:

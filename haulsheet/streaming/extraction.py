@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsheet.operators.extraction import loads_table
+from haulsheet.operators.skew import spread
 from haulsheet.schema import LOADS_TABLE_COLUMNS, strings
 from haulsheet.streaming.tables import read_batches, start, write_batch
 
@@ -14,7 +15,7 @@ def start_extraction(
     """Append each document's record to ``folder/loads``, stamped with the time of its batch."""
 
     def store(arrived: DataFrame, batch: int) -> None:
-        write_batch(loads_table(arrived, brokers), f"{folder}/loads", batch)
+        write_batch(loads_table(spread(arrived, "source_file"), brokers), f"{folder}/loads", batch)
 
     return start(documents, store, f"{folder}/checkpoint", interval)
 

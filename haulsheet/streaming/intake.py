@@ -44,7 +44,7 @@ def start_latest_loads(
             "documents",
         )
     )
-    return upsert(loads, folder, interval)
+    return upsert(loads, folder, ["load_key"], interval)
 
 
 def read_latest_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def start_intake_health(
             F.expr("count_if(totalCarrierPay = '') AS no_pay"),
         )
     )
-    return upsert(days, folder, interval)
+    return upsert(days, folder, ["source", "window_start"], interval)
 
 
 def read_intake_health(spark: SparkSession, folder: str) -> DataFrame:

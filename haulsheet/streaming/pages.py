@@ -1,16 +1,25 @@
 """Assembling documents from a stream of decoded pages.
 
-Two queries are chained, as Spark allows only one updating aggregate in a stream. The first reduces
-each batch to one decode per page, so a document that is decoded over and over cannot flood a task.
-The second keeps each document's pages in the state store and rewrites it whenever one arrives.
+Two queries are chained. The first reduces each batch to one decode per page, so a document that is
+decoded over and over cannot flood a task. The second keeps the latest decode of each of a
+document's pages in the state store, and rewrites the document whenever a page arrives.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from haulsheet.operators.pages import documents_from, latest_decodes
+from haulsheet.jobs.reporting import report_rows
+from haulsheet.operators.pages import join_pages, latest_decodes, missing_pages
+from haulsheet.schema import TABLE_SCHEMAS
 from haulsheet.streaming.tables import read_stream, read_upserted, start, upsert
 
+_STATE = "page_count int, numbers array<int>, times array<bigint>, texts array<string>"
+_ASSEMBLED = "path string, page_count int, numbers array<int>, texts array<string>"
 DOCUMENTS = "path string, page_count int, missing_pages array<int>, text string"
 
 
@@ -23,13 +32,34 @@ def start_page_intake(pages: DataFrame, folder: str, interval: str | None = None
     return start(pages, store, f"{folder}/intake_checkpoint", interval)
 
 
+def _keep_latest(key: tuple, decodes: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+    """Let newer decodes replace those in a document's state, and give out all its pages."""
+    page_count, numbers, times, texts = state.getOption or (None, [], [], [])
+    pages = dict(zip(numbers, zip(times, texts)))
+    for arrived in decodes:
+        for _, number, count, time, text in arrived.to_numpy(object, na_value=None):
+            page_count = count if page_count is None else max(page_count, count)
+            if number not in pages or time > pages[number][0]:
+                pages[number] = time, text
+    numbers = sorted(pages)
+    times, texts = map(list, zip(*map(pages.get, numbers)))
+    state.update((page_count, numbers, times, texts))
+    document = {"path": key[0], "page_count": page_count, "numbers": numbers, "texts": texts}
+    yield pd.DataFrame([document])
+
+
 def start_assembly(pages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Follow what the intake logs of the pages. A text is released once no page is missing."""
-    decodes = read_stream(pages.sparkSession, f"{folder}/decodes", "pdf_pages")
-    documents = documents_from(decodes).selectExpr(
-        "path", "page_count", "missing_pages", "if(size(missing_pages) = 0, text, NULL) AS text"
+    documents = (
+        read_stream(pages.sparkSession, f"{folder}/decodes", TABLE_SCHEMAS["pdf_pages"])
+        .withColumn("decoded_at", F.unix_micros("decoded_at"))
+        .groupBy("path")
+        .applyInPandasWithState(_keep_latest, _ASSEMBLED, _STATE, "update", "NoTimeout")
+        .withColumn("missing_pages", missing_pages(F.col("numbers")))
+        .withColumn("text", F.when(F.size("missing_pages") == 0, join_pages(F.col("texts"))))
+        .select("path", "page_count", "missing_pages", "text")
     )
-    return upsert(documents, folder, interval)
+    return upsert(documents, folder, ["path"], interval)
 
 
 def read_complete(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +72,8 @@ def read_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     """``path, page_count, missing_pages`` of the documents that are still waiting."""
     documents = read_upserted(spark, folder, DOCUMENTS, ["path"])
     return documents.where("size(missing_pages) > 0").drop("text")
+
+
+def report_incomplete(spark: SparkSession, folder: str, table: str) -> None:
+    """Replace a table with all of ``read_incomplete``."""
+    report_rows("Documents still incomplete", read_incomplete(spark, folder), table)

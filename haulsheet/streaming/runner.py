@@ -1,22 +1,20 @@
 """Running the streams over the tables of a data folder, to which new files may be added."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from haulsheet.operators.skew import has_few_splits
+from haulsheet.schema import TABLE_SCHEMAS
 from haulsheet.sources.tables import dataset_table
+from haulsheet.sources.workspace import with_setting
 from haulsheet.streaming import conversion, extraction, intake, pages, validation
-from haulsheet.streaming.tables import read_stream
+from haulsheet.streaming.tables import BYTES_PER_BATCH, read_stream
 
 POLL_SECONDS = 5
 
-# Tables whose rows are costly to process, with the column by which small batches are spread.
-_SPREAD_BY = {"pdf_files": "path", "load_texts": "source_file"}
-
 # Tables that are looked up, not followed.
 _STATIC = {"brokers"}
 
@@ -47,27 +45,14 @@ STREAMS = {
 }
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A stream takes its number of state partitions from this setting when it first starts."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count or before)
+def await_first(queries: list[StreamingQuery]) -> None:
+    """Wait until one of the queries ends or fails, and then stop them all."""
     try:
-        yield
+        while not any(query.awaitTermination(POLL_SECONDS) for query in queries):
+            pass
     finally:
-        spark.conf.set(setting, before)
-
-
-def _input(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None
-) -> DataFrame:
-    if table in _STATIC:
-        return dataset_table(spark, data_dir, table)
-    rows = read_stream(spark, f"{data_dir}/{table}.parquet", table, files_per_batch)
-    if table in _SPREAD_BY and has_few_splits(dataset_table(spark, data_dir, table)):
-        return rows.repartition(spark.sparkContext.defaultParallelism, _SPREAD_BY[table])
-    return rows
+        for query in queries:
+            query.stop()
 
 
 def run_stream(
@@ -78,24 +63,28 @@ def run_stream(
     interval: str | None = None,
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Run a job from where its ``folder`` says it stopped, and return its table.
 
     Without an ``interval`` it ends when it has caught up. With one it runs until one of its
-    queries is stopped or fails.
+    queries is stopped or fails. ``state_partitions`` counts only when a job first starts.
     """
-    stream = STREAMS[name]
-    inputs = [_input(spark, data_dir, table, files_per_batch) for table in stream.inputs]
-    queries = []
-    try:
+
+    def follow(table: str) -> DataFrame:
+        if table in _STATIC:
+            return dataset_table(spark, data_dir, table)
+        path = f"{data_dir}/{table}.parquet"
+        return read_stream(spark, path, TABLE_SCHEMAS[table], files_per_batch, bytes_per_batch)
+
+    stream, queries = STREAMS[name], []
+    inputs = list(map(follow, stream.inputs))
+    with ExitStack() as running:
         for start in stream.stages:
-            with _shuffle_partitions(spark, state_partitions):
+            with with_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
                 queries.append(start(*inputs, folder, interval))
+            running.callback(queries[-1].stop)
             if interval is None:
                 queries[-1].awaitTermination()
-        while not any(query.awaitTermination(POLL_SECONDS) for query in queries):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+        await_first(queries)
     return stream.read(spark, folder)

@@ -3,6 +3,8 @@
 A stream's table is a folder with one partition per micro-batch. Only finished partitions count,
 and a batch that is replayed after a stop is not stored a second time. A batch holds only the rows
 that it changed, and readers take the newest row per key, so an upsert costs no more than its batch.
+Runs of batches are merged as they fill up, and runs of those likewise, so a reader opens only a few
+folders however old the stream is.
 """
 
 import uuid
@@ -13,17 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsheet.operators.skew import first_per_key
-from haulsheet.schema import TABLE_SCHEMAS
 from haulsheet.sources.tables import MARK_FINISHED, finished_folders
 
+BYTES_PER_BATCH = 64 << 30
+
+# This many batches make a merged run, this many of those a longer one, and so on for these levels.
+MERGE_FACTOR = 16
+MERGE_LEVELS = 4
+
 
 def read_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that land in a folder, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that land in a folder. A backlog is taken in batches of bounded size."""
+    limit = ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(
+        *(limit if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch))
+    )
     # A file source wants a folder or a glob. As a glob, the path may also be a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -46,35 +58,78 @@ def start(
     )
 
 
+def _finished(spark: SparkSession, partitions: str) -> list[str]:
+    return finished_folders(spark, f"{partitions}/attempt=*")
+
+
+def _write_attempt(rows: DataFrame, partition: str) -> None:
+    rows.write.options(**MARK_FINISHED).parquet(f"{partition}/attempt={uuid.uuid4()}")
+
+
 def write_batch(rows: DataFrame, table: str, batch: int) -> None:
     """Store one batch's rows unless an earlier attempt did. Stream state needs them computed."""
     partition = f"{table}/batch={batch}"
-    if finished_folders(rows.sparkSession, f"{partition}/attempt=*"):
+    if _finished(rows.sparkSession, partition):
         rows.write.format("noop").mode("append").save()
     else:
-        rows.write.options(**MARK_FINISHED).parquet(f"{partition}/attempt={uuid.uuid4()}")
+        _write_attempt(rows, partition)
+
+
+def read_batches(spark: SparkSession, table: str, schema: str, batch: int | str = "*") -> DataFrame:
+    """The rows of the batches that match, with their ``batch``; none before one is finished."""
+    folders = _finished(spark, f"{table}/batch={batch}")
+    if not folders:
+        return spark.createDataFrame([], f"{schema}, batch bigint").limit(0)
+    reader = spark.read.schema(f"{schema}, batch bigint, attempt string").option("basePath", table)
+    return reader.parquet(*folders).drop("attempt")
+
 
+def _next_numbers(first: int) -> str:
+    return f"{{{','.join(map(str, range(first, first + MERGE_FACTOR)))}}}"
 
-def upsert(changes: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+
+def read_log(spark: SparkSession, table: str, schema: str, first: int = 0) -> DataFrame:
+    """What ``log_batch`` has stored from batch ``first`` on, read from the longest merged runs."""
+    runs = []
+    for level in range(MERGE_LEVELS, 0, -1):
+        length = MERGE_FACTOR**level
+        while first % length == 0 and (
+            found := _finished(spark, f"{table}/_merged/{length}/{_next_numbers(first // length)}")
+        ):
+            runs += found
+            first += length * len(found)
+    recent = read_batches(spark, table, schema, _next_numbers(first))
+    return recent.unionByName(spark.read.schema(recent.schema).parquet(*runs)) if runs else recent
+
+
+def log_batch(rows: DataFrame, table: str, batch: int, keys: Sequence[str]) -> None:
+    """Store a batch, and merge the runs that it completes to the newest row per key.
+
+    Merged runs are sorted by the keys, so a filter on the first key skips most of their pages.
+    """
+    spark, schema = rows.sparkSession, rows.schema.toNullable().toDDL()
+    write_batch(rows, table, batch)
+    for level in range(1, MERGE_LEVELS + 1):
+        length = MERGE_FACTOR**level
+        run = f"{table}/_merged/{length}/{batch // length}"
+        if (batch + 1) % length == 0 and not _finished(spark, run):
+            versions = read_log(spark, table, schema, batch + 1 - length).repartitionByRange(*keys)
+            _write_attempt(first_per_key(versions, keys, [F.desc("batch")]), run)
+
+
+def upsert(
+    changes: DataFrame, folder: str, keys: Sequence[str], interval: str | None = None
+) -> StreamingQuery:
     """Keep ``folder/rows`` up to date. The checkpoint lies beside it, so the two never part."""
     return start(
         changes,
-        lambda rows, batch: write_batch(rows, f"{folder}/rows", batch),
+        lambda rows, batch: log_batch(rows, f"{folder}/rows", batch, keys),
         f"{folder}/checkpoint",
         interval,
     )
 
 
-def read_batches(spark: SparkSession, table: str, schema: str, batch: int | str = "*") -> DataFrame:
-    """The rows of one batch or of all, with their ``batch``; none before the first is finished."""
-    folders = finished_folders(spark, f"{table}/batch={batch}/attempt=*")
-    if not folders:
-        return spark.createDataFrame([], f"{schema}, batch bigint")
-    reader = spark.read.schema(f"{schema}, batch bigint, attempt string").option("basePath", table)
-    return reader.parquet(*folders).drop("attempt")
-
-
 def read_upserted(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The present state of a table that ``upsert`` keeps."""
-    versions = read_batches(spark, f"{folder}/rows", schema)
+    versions = read_log(spark, f"{folder}/rows", schema)
     return first_per_key(versions, keys, [F.desc("batch")]).drop("batch")

@@ -3,8 +3,8 @@
 A stream-stream join would keep every load and pair it with every truth record of its number. Here
 the state store keeps only the target of each load number. A truth record touches its number's
 state, so the batch that brings either side also brings the present target, and the loads are never
-read twice. Only the much smaller log of truth records is joined again, in an ordinary batch join
-whose hot keys Spark can split.
+read twice. The truth records of those numbers come from a log that is sorted by a hash of the
+number, in an ordinary batch join whose hot keys Spark can split.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulsheet.operators.skew import lookup
 from haulsheet.operators.validation import actual_records, expected_records, verdicts
-from haulsheet.streaming.tables import read_batches, read_upserted, start, write_batch
+from haulsheet.streaming.tables import (
+    log_batch,
+    read_batches,
+    read_log,
+    read_upserted,
+    start,
+    write_batch,
+)
+
+# A batch with more load numbers than this touches most pages of the log, and so reads all of it.
+SELECTIVE_KEYS = 1000
 
 VERDICTS = "truth_id bigint, target_file string, status string, failed_fields int"
-_TRUTH = "truth_id bigint, load_key string, expected array<string>"
+_TRUTH = "bucket bigint, truth_id bigint, load_key string, expected array<string>"
 _TARGETS = "load_key string, target_file string, actual array<string>"
 
 
@@ -40,6 +50,15 @@ def _changes(loads: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
+def touched_truth(spark: SparkSession, folder: str, batch: int, targets: DataFrame) -> DataFrame:
+    """The truth records of earlier batches that the targets may concern, and few others."""
+    earlier = read_log(spark, f"{folder}/truth", _TRUTH).where(f"batch < {batch}")
+    buckets = targets.select(F.xxhash64("load_key")).take(SELECTIVE_KEYS + 1)
+    if len(buckets) > SELECTIVE_KEYS:
+        return earlier
+    return earlier.where(f"bucket IN ({', '.join(str(b) for (b,) in buckets) or 'NULL'})")
+
+
 def start_validation(
     loads: DataFrame, truth: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -47,19 +66,22 @@ def start_validation(
     spark = loads.sparkSession
 
     def revise(changes: DataFrame, batch: int) -> None:
-        keyed = changes.where("truth_id IS NOT NULL").drop("target_file")
+        keyed = changes.where("truth_id IS NOT NULL").selectExpr(
+            "xxhash64(load_key) AS bucket", "truth_id", "load_key", "record AS expected"
+        )
         found = changes.where("truth_id IS NULL AND target_file IS NOT NULL").drop("truth_id")
         changes.persist()
         try:
-            write_batch(keyed.withColumnRenamed("record", "expected"), f"{folder}/truth", batch)
+            log_batch(keyed, f"{folder}/truth", batch, ["bucket", "truth_id"])
             write_batch(found.withColumnRenamed("record", "actual"), f"{folder}/targets", batch)
         finally:
             changes.unpersist()
         targets = read_batches(spark, f"{folder}/targets", _TARGETS, batch)
-        log = read_batches(spark, f"{folder}/truth", _TRUTH)
-        pairs = lookup(log, targets.drop("batch"), ["load_key"])
+        new = read_batches(spark, f"{folder}/truth", _TRUTH, batch)
+        touched = new.unionByName(touched_truth(spark, folder, batch, targets))
+        pairs = lookup(touched, targets.drop("batch"), ["load_key"])
         due = pairs.where(f"batch = {batch} OR actual IS NOT NULL")
-        write_batch(verdicts(due), f"{folder}/rows", batch)
+        log_batch(verdicts(due), f"{folder}/rows", batch, ["truth_id"])
 
     return start(_changes(loads, truth), revise, f"{folder}/checkpoint", interval)
 

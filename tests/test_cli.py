@@ -1,13 +1,15 @@
 """The commands over real folders. The documents are made up for the tests."""
 
 import json
+import time
 
 import pytest
 
 from haulsheet.cli import main
 from haulsheet.sources.tables import read_table
+from haulsheet.streaming.conversion import read_conversions, watch_tree
 from tests.samples import CONFIRMATION, RECORD, pdf
-from tests.support import data_dir, tuples
+from tests.support import data_dir, frame, tuples
 
 FILES = {
     "pdf/source=ACME/load 700412.pdf": pdf(CONFIRMATION),
@@ -17,6 +19,7 @@ FILES = {
     "pdf/source=ACME/notes.md": b"ignored",
     "pdf/source=BOLT/empty.pdf": b"",
 }
+OTHER_SOURCE = {"source_file": "txt/source=BOLT/b.txt", "loadConfirmationNumber": "9"}
 BROKER = ("--broker_name", RECORD["broker_name"])
 
 
@@ -38,8 +41,8 @@ def report(spark, base, *arguments, status=0):
     return read_table(spark, str(folder))
 
 
-def truth_file(base, **changes):
-    (base / "truth.json").write_text(json.dumps([RECORD | changes]))
+def truth_file(base, *others, **changes):
+    (base / "truth.json").write_text(json.dumps([RECORD | changes, *others]))
     return "--truth", base / "truth.json"
 
 
@@ -53,7 +56,7 @@ def test_convert_then_extract_then_validate(spark, base, caplog):
     (texts / "sub/deeper.txt").write_text(CONFIRMATION)
     assert run("extract", "--source_path", texts, "--target_table", "cli_loads", *BROKER) == 0
     url = f"file:{texts}/load%20700412.txt"
-    assert tuples(spark.table("cli_loads"), "source_file") == [(url,)]
+    assert tuples(spark.table("cli_loads"), "source_file") == [(url.removeprefix(f"file:{base}/"),)]
 
     for command in ("validate", "gate"):
         checking = command, "--source_table", "cli_loads"
@@ -67,7 +70,7 @@ def test_only_markdown_conversion_needs_output(base, caplog):
         folders = "--source_path", base / source, "--target_path", base / "out"
         assert run("convert", *folders) == 1
         assert run("convert", *folders, "--decoder", "plain") == 0
-    assert "path='empty.pdf' error='the file does not start with %PDF-'" in caplog.text
+    assert "path='empty.pdf' source='BOLT' error='the file does not start with" in caplog.text
 
 
 def test_ingest_keeps_the_table_when_validation_fails(spark, base):
@@ -82,6 +85,65 @@ def test_ingest_keeps_the_table_when_validation_fails(spark, base):
     numbers = tuples(read_table(spark, f"{base}/loads"), "loadConfirmationNumber")
     assert numbers == [("",), ("",), ("700412",), ("",)]
     assert run(*ingest, *truth_file(base, **right)) == 0
+    assert run(*ingest, "--source_name", "ACME", *truth_file(base, OTHER_SOURCE, **right)) == 0
+
+
+def test_rebuilding_a_source_takes_its_whole_folder_and_its_own_truth(spark, base, caplog):
+    for source in ("ACME", "BOLT"):
+        (base / f"txt/source={source}").mkdir(parents=True)
+        for name in ("left over.txt", "scan.txt"):
+            (base / f"txt/source={source}/{name}").write_text("Trip #: 1")
+    options = "--base_path", base, "--loads_table", "rebuilt", *BROKER, "--output_dir", base / "out"
+    right = {"source_file": "txt/source=ACME/load%20700412.txt"}
+
+    assert run("rebuild", "BOLT", *options, *truth_file(base)) == 1
+    assert not spark.catalog.tableExists("rebuilt")
+    failed = read_table(spark, f"{base}/out/failed_files")
+    assert tuples(failed, "path") == [("pdf/source=BOLT/empty.pdf",)]
+    assert run("rebuild", "ACME", *options, *truth_file(base, carrier_mc="1", **right)) == 1
+    assert caplog.messages[-1] == "1 fields differ from the truth records"
+    assert tuples(spark.table("rebuilt"), "loadConfirmationNumber") == [("1",), ("700412",)]
+    assert run("rebuild", "ACME", *options, *truth_file(base, OTHER_SOURCE, **right)) == 0
+    assert (base / "txt/source=BOLT/scan.txt").read_text() == "Trip #: 1"
+
+
+def read_order(text):
+    return {"loadConfirmationNumber": text.split()[1], "Carrier_MC": 42}
+
+
+def test_extraction_by_chosen_extractors_then_replacing_and_correcting(spark, base):
+    texts = base / "txt/source=ACME"
+    texts.mkdir(parents=True)
+    (texts / "a.txt").write_text(CONFIRMATION)
+    (texts / "b.txt").write_text("Order X-9 pays 75.00 for: rice")
+    labels = [("totalcarrierpay", "pays", "number"), ("cargo", "for", "line")]
+    rules = [
+        {"rule_id": 1, "source": "ACME", "field_name": field, "label": label, "value_kind": kind}
+        for field, label, kind in labels
+    ]
+    frame(spark, "field_rules", rules).write.parquet(str(base / "rules"))
+    options = "--source_path", texts, "--target_table", "chosen", "--rules_table", base / "rules"
+
+    chosen = "--extractors", "main", "rules", "tests.test_cli:read_order"
+    assert run("extract", *options, *chosen) == 0
+    loads = spark.table("chosen")
+    assert tuples(loads, "loadConfirmationNumber", "totalCarrierPay", "carrier_mc") == [
+        ("700412", "2450.00", "5550123"),
+        ("X-9", "75.00", "42"),
+    ]
+    changes = report(spark, base, "replace", *options, *BROKER).where("change != 'kept'")
+    assert tuples(changes) == [("cargo", "added", 2, 2, 0, 2)]
+    truth = truth_file(base, source_file=f"file:{texts}/a.txt", carrier_mc=" 7 ")
+    assert run("correct", "--source_table", "chosen", "--target_table", "chosen", *truth) == 0
+    assert tuples(spark.table("chosen"), "carrier_mc") == [("7",), ("",)]
+
+
+def test_a_saved_model_scores_new_documents(spark, base):
+    data = data_dir("sf0.001")
+    training = "query", "learn_header_fields", "--data_dir", data, "--output_dir", base
+    trained = report(spark, base, *training)
+    inputs = "--model", base / "header_model", "--source_table", f"{data}/load_texts.parquet"
+    assert tuples(report(spark, base, "score", "header", *inputs)) == tuples(trained.drop("split"))
 
 
 def test_listing_and_checking_sources(spark, base):
@@ -116,19 +178,36 @@ def test_watching_takes_each_landed_file_once(spark, base):
     texts = base / "txt/source=ACME"
     texts.mkdir(parents=True)
     for name in ("first", "second"):
-        (base / f"pdf/source=BOLT/{name} 1%.PDF").write_bytes(pdf(name))
+        (base / f"pdf/source=BOLT/_{name} 1%.PDF").write_bytes(pdf(name))
         (texts / f"{name}.txt").write_text(CONFIRMATION)
         bolt = "--base_path", base, "--source_name", "BOLT"
         assert run("watch-pdfs", *bolt, "--folder", base / "converted") == 0
         assert run("watch-texts", "--source_path", texts, "--folder", base / "read", *BROKER) == 0
     assert tuples(spark.read.parquet(f"{base}/converted/texts"), "text_path", "batch") == [
-        ("txt/source=BOLT/first 1%.txt", 0),
-        ("txt/source=BOLT/second 1%.txt", 1),
+        ("txt/source=BOLT/_first 1%.txt", 0),
+        ("txt/source=BOLT/_second 1%.txt", 1),
     ]
+    failures = spark.read.parquet(f"{base}/converted/failures")
+    assert tuples(failures, "path") == [("pdf/source=BOLT/empty.pdf",)]
     loads = spark.read.parquet(f"{base}/read/loads")
     assert tuples(loads, *RECORD) == [tuple(RECORD.values())] * 2
 
 
+def test_watching_on_an_interval_finds_files_that_land_later(spark, base):
+    queries = watch_tree(spark, str(base), "pdf/source=BOLT/", f"{base}/out", "1 second")
+    try:
+        (base / "landing").write_bytes(pdf("late"))
+        (base / "landing").rename(base / "pdf/source=BOLT/.late.pdf")
+        deadline = time.monotonic() + 90
+        while len(seen := tuples(read_conversions(spark, f"{base}/out"), "text")) < 2:
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.stop()
+    assert seen == [("late\n\n",), (None,)]
+
+
 def test_queries_and_streams_run_over_a_data_folder(spark, base):
     data = "--data_dir", data_dir("sf0.001")
     documents = report(spark, base, "query", "load_number_and_pay", *data).count()

@@ -7,7 +7,7 @@ import zlib
 from collections import Counter
 from datetime import timedelta
 from itertools import chain
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pytest
 from pyspark import TaskContext
@@ -21,9 +21,19 @@ from haulsheet.plans import files as plans
 from haulsheet.plans.streams import stream_convert_pdfs
 from haulsheet.sources.decoders import markdown_pages, plain_pages
 from haulsheet.sources.files import write_texts
-from haulsheet.sources.workspace import materialize_with
+from haulsheet.sources.tables import read_table
+from haulsheet.sources.workspace import OUTPUT_SETTING, materialize_with
 from tests.samples import BROKERS, CONFIRMATION, pdf
-from tests.support import NOON, by_sql, data_dir, frame, read_rows, tuples, write_dataset
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    by_sql,
+    data_dir,
+    frame,
+    read_rows,
+    tuples,
+    write_dataset,
+)
 
 TREE = {
     "pdf/source=A/a.PDF": b"broken",
@@ -102,8 +112,21 @@ def test_a_missing_library_fails_the_job(spark):
         conversion.convert_pdfs(file_table(spark, TREE), decoder).collect()
 
 
-def test_gate_counts_every_source(spark):
-    counts = convert.check_sources(file_table(spark, TREE), frame(spark, "brokers", BROKERS))
+@pytest.mark.parametrize(
+    "plan", [plans.conversion_gate, plans.decode_pdf_pages, plans.resume_conversion]
+)
+def test_every_failed_file_is_stored(spark, tmp_path, configured, plan):
+    broken = [{"path": f"pdf/{n:03}.pdf", "content": b"broken"} for n in range(250)]
+    with configured({OUTPUT_SETTING: str(tmp_path)}):
+        plan(spark, write_dataset(tmp_path / "data", pdf_files=broken))
+    assert tuples(read_table(spark, f"{tmp_path}/failed_files"), "path", "error") == [
+        (file["path"], "the file does not start with %PDF-") for file in broken
+    ]
+
+
+def test_gate_counts_every_source(spark, tmp_path):
+    inputs = file_table(spark, TREE), frame(spark, "brokers", BROKERS)
+    counts = convert.check_sources(*inputs, str(tmp_path))
     assert tuples(counts) == [
         ("A", 5, 1, 1, 3, 0, True),
         ("ACME", 0, 0, 0, 0, 0, False),
@@ -114,7 +137,7 @@ def test_gate_counts_every_source(spark):
         convert.require_every_source(counts)
 
 
-def test_resume_decodes_only_what_is_due(spark, tmp_path):
+def test_resume_decodes_only_what_is_due(spark, tmp_path, tmp_path_factory):
     decoded = spark.sparkContext.accumulator(0)
 
     def counting(content):
@@ -126,8 +149,9 @@ def test_resume_decodes_only_what_is_due(spark, tmp_path):
     current = file_table(spark, {"txt/kept.txt": b"old", "txt/empty.txt": b"", "txt/z.txt": b"x"})
     earlier = {"modificationtime": NOON - timedelta(seconds=1)}
     stale = file_table(spark, {"txt/stale.txt": b"old", "txt/bad.txt": b"old"}, **earlier)
+    failed = str(tmp_path_factory.mktemp("failed"))
     actions = convert.resume_conversion(
-        file_table(spark, pdfs), current.union(stale), str(tmp_path), counting
+        file_table(spark, pdfs), current.union(stale), str(tmp_path), failed, counting
     )
 
     def sha256(text):
@@ -262,11 +286,7 @@ def test_sample_statuses_add_up_to_the_gate(spark, sample_pdfs):
 def test_resuming_over_the_sample_trees(spark, sample_pdfs):
     folder = data_dir("sf0.01")
     old = {file["path"]: file["content"] for file in read_rows(folder, "text_files")}
-    new = {
-        f"txt{path[3:-4]}.txt": "".join(rendered(line, "**") + "\n\n" for line in chain(*pages))
-        for path, pages in sorted(sample_pdfs.items(), reverse=True)
-        if pages is not None
-    }
+    new = markdown_texts(sample_pdfs)
     expected = []
     for state in by_sql("reconcile_file_trees", folder).to_pylist():
         path, action, content = state["text_path"], "kept", old.get(state["text_path"])
@@ -318,3 +338,67 @@ def test_converter_agreement_on_the_sample_pdfs(spark, tmp_path, sample_pdfs):
     agreement = plans.converter_agreement(spark, data_dir("sf0.01"))
     counts = agreement.unpivot(["source", "field"], None, "outcome", "files").where("files > 0")
     assert {row[:3]: row.files for row in counts.collect()} == expected
+
+
+def loads_by_sql(tmp_path, documents, keyed_loads):
+    """A data folder with the truth records, and the loads that SQL extracts from texts by path."""
+    rows = [
+        {"source_file": encoded(path), "source": re.search("=([^/]*)", path)[1], "text": text}
+        for path, text in documents.items()
+    ]
+    brokers = read_rows(data_dir("sf0.01"), "brokers")
+    records = {row["source_file"]: {"source_file": row["source_file"]} for row in rows}
+    texts = write_dataset(tmp_path / "texts", load_texts=rows, brokers=brokers)
+    for value in by_sql("extracted_values", texts).to_pylist():
+        records[value["source_file"]][value["field"]] = value["value"]
+    loads = list(records.values())
+    return write_dataset(tmp_path / "loads", stored_loads=loads, keyed_loads=keyed_loads)
+
+
+def encoded(path):
+    return "".join(quote(c, safe="/!*'():@&=+$,;") if c.isascii() else c for c in path)
+
+
+def markdown_texts(sample_pdfs):
+    return {
+        f"txt{path[3:-4]}.txt": "".join(rendered(line, "**") + "\n\n" for line in chain(*pages))
+        for path, pages in sorted(sample_pdfs.items(), reverse=True)
+        if pages is not None
+    }
+
+
+def test_ingesting_the_sample_pdfs_gives_exactly_the_expected_report(spark, tmp_path, sample_pdfs):
+    keyed = read_rows(data_dir("sf0.01"), "keyed_loads")
+    loads = loads_by_sql(tmp_path, markdown_texts(sample_pdfs), keyed)
+    expected = by_sql("validate_loads", loads)
+    assert expected["status"].to_pylist().count("match") > 41 * 5
+    assert_same_rows(plans.ingest_confirmations(spark, data_dir("sf0.01")), expected)
+
+
+def test_rebuilding_the_busiest_sample_source(spark, tmp_path, sample_pdfs):
+    folder = data_dir("sf0.01")
+    sizes = Counter(file["source"] for file in read_rows(folder, "pdf_files"))
+    source = min(sizes, key=lambda name: (-sizes[name], name))
+    own, new = f"txt/source={source}/", markdown_texts(sample_pdfs)
+    files = read_rows(folder, "text_files")
+    tree = {file["path"]: file["content"].decode(errors="replace") for file in files} | new
+    visible = re.compile(re.escape(own) + r"[^/._][^/]*\.txt")
+    documents = {path: text for path, text in tree.items() if text and visible.fullmatch(path)}
+    keyed = [
+        record
+        for record in read_rows(folder, "keyed_loads")
+        if (record["source_file"] or "").strip().lower().startswith(encoded(own).lower())
+    ]
+    loads = loads_by_sql(tmp_path, documents, keyed)
+    records, failed = Counter(), Counter()
+    for verdict in by_sql("stream_validate_loads", loads).to_pylist():
+        records[verdict["target_file"]] += 1
+        failed[verdict["target_file"]] += verdict["failed_fields"]
+    expected = [
+        (name, source, unquote(name) in new, load["loadconfirmationnumber"])
+        + (load["totalcarrierpay"], records[name], failed[name], records[None])
+        for load in read_rows(loads, "stored_loads")
+        for name in [load["source_file"]]
+    ]
+    assert {row[2] for row in expected} == {True, False}
+    assert tuples(plans.rebuild_source_loads(spark, folder)) == sorted(expected)

@@ -2,14 +2,13 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean, median
 
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 
 from haulsheet.jobs import learn
-from haulsheet.learning import headers, pricing, risk, senders, wrappers
+from haulsheet.learning import headers, layouts, risk, senders, wrappers
 from haulsheet.plans import catalog, models
 from haulsheet.plans.inputs import stored, truth
 from haulsheet.sources.tables import dataset_table
@@ -46,6 +45,12 @@ def test_document_source(spark, documents):
     assert all(0 < row.confidence < 1 for row in rows)
 
 
+def test_the_source_model_keeps_every_word(spark):
+    words = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    model = senders.train(texts(spark, " ".join(words)))
+    assert tuples(model, "word") == [(word,) for word in ["", *words]]
+
+
 def test_unknown_words_fall_back_on_the_commonest_source(spark):
     examples = [{"source": s, "text": f"{s} freight"} for s in ("ACME", "ACME", "BOLT")]
     model = senders.train(frame(spark, "load_texts", examples * 3))
@@ -73,6 +78,18 @@ def test_layout_groups(spark, folder):
     assert pure >= 0.97 * len(family)
 
 
+def test_rare_layouts_get_groups_of_their_own(spark):
+    forms = ("Auftrag: {0}\nLadestelle: {0}\nFrachtpreisabrede: {0}", "|orden|{0}\n|carga|{0}")
+    rare = [
+        {"source_file": f"rare{kind}/{n}", "text": form.format(n)}
+        for kind, form in enumerate(forms)
+        for n in range(16)
+    ]
+    documents = dataset_table(spark, LARGE, "load_texts").union(frame(spark, "load_texts", rare))
+    groups = layouts.group_by_layout(documents).where("source_file LIKE 'rare%'")
+    assert set(tuples(groups, "group_size", "example_file")) == {(16, "rare0/0"), (16, "rare1/0")}
+
+
 def test_header_fields(spark, documents, keyed):
     rows = models.learn_header_fields(spark, LARGE).collect()
     assert sorted(row.source_file for row in rows) == sorted(documents)
@@ -133,7 +150,47 @@ def test_values_far_apart_are_learned_without_the_text_between(spark):
     examples = wrappers.keyed_documents(example, frame(spark, "keyed_loads", [label]))
     unseen = texts(spark, letter("Bolt", "other terms", "c@d.example"), "no match\n" * 20_000)
     read = wrappers.predict(unseen, wrappers.train(examples))
-    assert tuples(read, "part", "value") == [("email", "c@d.example"), ("name", "Bolt")]
+    assert tuples(read, "section", "part", "value") == [
+        ("broker", "email", "c@d.example"),
+        ("broker", "name", "Bolt"),
+        ("unread", None, "no_match"),
+    ]
+
+
+def test_long_values_many_forms_and_bundles_are_read_whole(spark):
+    labels = ["Auftrag", "Orden", "Commande", "Ordine", "Pedido", "Opdracht", "Zakaz", "Tilaus"]
+    examples = texts(spark, *(f"{label}: A-1\nAn: Depot / 34470" for label in labels))
+    keyed = {"delivery_customer_1": "depot", "delivery_zipcode_1": "34470"}
+    keyed["loadconfirmationnumber"] = "a-1"
+    records = [keyed | {"source_file": f"doc{n:05}.txt"} for n in range(len(labels))]
+    examples = wrappers.keyed_documents(examples, frame(spark, "keyed_loads", records))
+    templates = wrappers.train(examples)
+    bundle = "".join(
+        f"{label}: B-{n}\nAn: {'x' * 500} / 0440{n}\n" for n, label in enumerate(labels, start=1)
+    )
+    unseen = [{"text": bundle}, {"text": bundle, "source": "NEW"}, {"text": None}]
+    read = wrappers.predict(frame(spark, "load_texts", unseen), templates)
+    assert tuples(read, "confirmation", "value") == [
+        *((n, value) for n in range(1, 9) for value in ("x" * 500, f"0440{n}", f"B-{n}")),
+        (1, "no_template"),
+        (1, "empty_text"),
+    ]
+
+
+def test_learned_templates_read_the_printed_values_and_account_for_every_document(spark):
+    folder = data_dir("sf0.01")
+    rows = models.extract_with_learned_templates(spark, folder).collect()
+    papers = {fold(r["source_file"]): fold(r["text"]) for r in read_rows(folder, "load_texts")}
+    assert {fold(row.source_file) for row in rows} == papers.keys()
+    read = {(fold(row[0]), *row[3:6]): fold(row.value) for row in rows if row.confirmation == 1}
+    outcomes = [
+        read.get((fold(record["source_file"]), *section, part)) == fold(record[field])
+        for record in read_rows(folder, "keyed_loads")
+        for section, parts in wrappers.SECTIONS.items()
+        for part, field in parts.items()
+        if "" != fold(record[field]) in papers.get(fold(record["source_file"]), "")
+    ]
+    assert len(outcomes) > 1000 and mean(outcomes) >= 0.9
 
 
 def test_full_templates_read_held_out_documents(spark):
@@ -144,7 +201,7 @@ def test_full_templates_read_held_out_documents(spark):
 
 def test_review_risk(spark, tmp_path, keyed):
     loads = stored(spark, LARGE)
-    scored = learn.review_risk(loads, truth(spark, LARGE), str(tmp_path / "model"))
+    scored = learn.review_risk(loads, truth(spark, LARGE), str(tmp_path / "v1"))
     rows = {row.source_file: row for row in scored.collect()}
     for record in read_rows(LARGE, "stored_loads"):
         label = keyed.get(fold(record["source_file"]))
@@ -154,8 +211,7 @@ def test_review_risk(spark, tmp_path, keyed):
     bad, good = ([row.risk for row in tested if row.faulty == side] for side in (True, False))
     area = mean((b > g) + (b == g) / 2 for b in bad for g in good)
     assert area >= 0.78 and risk.area_under_roc(scored) == pytest.approx(area)
-    saved = LogisticRegressionModel.load(str(tmp_path / "model"))
-    again = risk.predict(risk.with_symptoms(loads), saved)
+    again = learn.score("risk", str(tmp_path), loads)
     assert tuples(again) == tuples(scored, "source_file", "risk")
 
 
@@ -170,8 +226,7 @@ def test_load_pay(spark, tmp_path, folder):
     tested = [(float(pay), predicted) for _, split, pay, predicted in rows if split == "test"]
     baseline = median(abs(pay - typical) for pay, _ in tested)
     assert median(abs(pay - predicted) for pay, predicted in tested) <= 0.35 * baseline
-    saved = PipelineModel.load(str(tmp_path / "model"))
-    assert tuples(pricing.predict(pricing.priced_routes(*inputs), saved)) == rows
+    assert tuples(learn.score("pay", str(tmp_path / "model"), *inputs)) == rows
 
 
 @pytest.mark.parametrize(

@@ -8,10 +8,21 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from haulsheet.streaming import pages
+from haulsheet.plans.streams import stream_assemble_pages
+from haulsheet.sources.tables import read_table
+from haulsheet.sources.workspace import OUTPUT_SETTING
+from haulsheet.streaming import pages, tables, validation
 from haulsheet.streaming.runner import STREAMS, run_stream
 from tests.samples import pdf
-from tests.support import NOON, arrow_table, assert_same_rows, by_sql, read_rows, tuples
+from tests.support import (
+    NOON,
+    arrow_table,
+    assert_same_rows,
+    by_sql,
+    read_rows,
+    stage_totals,
+    tuples,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -56,7 +67,10 @@ def forget_last_commits(folder):
         ("validation", "stream_validate_loads"),
     ],
 )
-def test_shuffled_arrivals_with_a_crash(tmp_path, awkward, deliver, catch_up, name, statement):
+def test_shuffled_arrivals_with_a_crash(
+    tmp_path, monkeypatch, awkward, deliver, catch_up, name, statement
+):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
     inputs = {table: read_rows(awkward, table) for table in STREAMS[name].inputs}
     for table, rows in inputs.items():
         random.Random(1).shuffle(rows)
@@ -94,6 +108,56 @@ def test_a_document_is_released_updated_and_withdrawn(spark, tmp_path, deliver,
     assert after(1, 3, "older", day=1) == []
 
 
+def test_state_holds_one_text_per_page(spark, tmp_path, deliver, catch_up):
+    for day in (5, 7, 6):
+        page = {"page_no": 1, "page_count": 1, "page_text": f"day {day}"}
+        deliver("pdf_pages", [{"path": "a", "decoded_at": NOON.replace(day=day), **page}])
+        catch_up("pages")
+    state = spark.read.load(f"{tmp_path}/out/checkpoint", "statestore")
+    assert tuples(state.select("value.groupState.texts")) == [(["day 7"],)]
+
+
+def test_every_incomplete_document_is_stored(spark, tmp_path, deliver, configured):
+    deliver("pdf_pages", [{"path": f"{n:03}", "page_no": 1, "page_count": 2} for n in range(250)])
+    with configured({OUTPUT_SETTING: f"{tmp_path}/out"}):
+        assert stream_assemble_pages(spark, str(tmp_path)).isEmpty()
+    waiting = read_table(spark, f"{tmp_path}/out/incomplete_documents")
+    assert tuples(waiting) == [(f"{n:03}", 2, [2]) for n in range(250)]
+
+
+def test_readers_of_an_old_table_open_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 3)
+    for batch in [*range(9), 8, *range(9, 13)]:
+        rows = spark.range(batch % 5, batch % 5 + 2).selectExpr("id", f"{batch} AS value")
+        tables.log_batch(rows, f"{tmp_path}/rows", batch, ["id"])
+    table = tables.read_upserted(spark, str(tmp_path), "id bigint, value int", ["id"])
+    assert tuples(table) == [(0, 10), (1, 11), (2, 12), (3, 12), (4, 9), (5, 9)]
+    assert len({name.rpartition("/")[0] for name in table.inputFiles()}) == 3
+
+
+def test_a_small_batch_reads_little_of_a_long_truth_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
+    for batch in range(2):
+        keyed = spark.range(batch, 400_000, 2).selectExpr(
+            "xxhash64(string(id)) AS bucket",
+            "id AS truth_id",
+            "string(id) AS load_key",
+            "array('') AS expected",
+        )
+        tables.log_batch(keyed, f"{tmp_path}/truth", batch, ["bucket", "truth_id"])
+    touched = validation.touched_truth(spark, str(tmp_path), 2, spark.sql("SELECT '7' load_key"))
+    with stage_totals(spark) as totals:
+        assert [row.truth_id for row in touched.collect()] == [7]
+    assert 0 < totals["rows_read"] < 50_000
+
+
+def test_a_backlog_is_taken_in_bounded_batches(tmp_path, deliver, catch_up):
+    for name in "abc":
+        deliver("pdf_files", [{"path": f"pdf/{name}.pdf", "content": pdf(name)}])
+    assert catch_up("conversion", bytes_per_batch=1).count() == 3
+    assert len(list(tmp_path.glob("out/texts/batch=*"))) == 3
+
+
 def test_a_verdict_is_revised_when_its_target_changes(deliver, catch_up):
     def after(table, source_file):
         deliver(table, [{"source_file": source_file, "loadconfirmationnumber": "7"}])

@@ -3,12 +3,11 @@
 import pytest
 
 from haulsheet.jobs.reporting import GateFailed
-from haulsheet.jobs.validate import require_no_failures, validate
+from haulsheet.jobs.validate import correct, require_no_failures, validate
 from haulsheet.operators import matching, validation
-from haulsheet.plans.files import ingest_confirmations
 from haulsheet.plans.inputs import stored, truth
-from haulsheet.sources.tables import truth_table
-from tests.support import assert_same_rows, by_sql, data_dir, frame, read_rows, tuples
+from haulsheet.sources.tables import read_table, truth_table
+from tests.support import assert_same_rows, by_sql, frame, read_rows, tuples
 
 FIELDS = ("loadconfirmationnumber", "carrier_name", "carrier_fax")
 
@@ -68,8 +67,16 @@ def test_the_index_finds_the_same_match_as_comparing_all(spark, awkward, small_g
     assert_same_rows(found, by_sql("match_missing_records", awkward))
 
 
-def test_sample_pdfs_lead_to_the_records_keyed_from_them(spark):
-    folder = data_dir("sf0.01")
-    counts = dict(ingest_confirmations(spark, folder).groupBy("status").count().collect())
-    assert sum(counts.values()) == 41 * len(read_rows(folder, "keyed_loads"))
-    assert counts["match"] > max(41 * 5, 4 * counts.get("mismatch", 0))
+def test_corrections_are_written_audited_and_final(spark, awkward, tmp_path):
+    loads, audit = str(tmp_path / "loads"), str(tmp_path / "audit")
+    changes = correct(stored(spark, awkward), truth(spark, awkward), loads, audit).collect()
+    expected = {row["source_file"]: row for row in read_rows(awkward, "stored_loads")}
+    trail = [(*row[:2], *change) for row in changes for change in zip(*row[2:])]
+    for name, _, field, old, new in trail:
+        assert expected[name][field] == old
+        expected[name][field] = new
+    assert trail and tuples(read_table(spark, audit)) == sorted(trail)
+    records = [tuple(expected[name].values()) for name in sorted(expected)]
+    assert tuples(read_table(spark, loads)) == records
+    correct(read_table(spark, loads), truth(spark, awkward), loads, audit)
+    assert read_table(spark, audit).isEmpty()
