@@ -59,11 +59,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in one of sixteen shards of nearly equal bytes."""
+    """Every document's place in one of sixteen shards of nearly equal bytes; null has none."""
     manifest = corpus_table(spark, data_dir).selectExpr(
         "doc_id",
         "nvl(octet_length(text), 0) + 1L AS size",
-        "crc32(text) AS text_crc32",
+        "nvl(crc32(text), 0) AS text_crc32",
         "xxhash64(text) AS digest",
     )
     placed = assign_shards(manifest, SHARDS, F.col("size"), F.col("digest"), F.col("doc_id"))
