@@ -5,6 +5,8 @@ folder with the ``labels`` and ``benchmark`` tables. All but the last return the
 Nulls, repeated rows and empty tables are treated as ``haulsheet.llm`` describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from haulsheet.llm.queries import corpus_table, toxicity_model
 from haulsheet.llm.simhash import drop_near_duplicates
 from haulsheet.llm.tokenization import encode_documents, load_model
 from haulsheet.llm.toxicity import drop_toxic
-from haulsheet.sources.tables import write_new
-from haulsheet.sources.workspace import run_folder
+from haulsheet.session import build_session
+from haulsheet.sources.tables import next_version, write_new
+from haulsheet.sources.workspace import OUTPUT_SETTING, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +68,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    folder, docs = run_folder(spark, "corpus"), corpus_table(spark, sf_dir)
+    folder = next_version(spark, output_folder(spark, "corpus"))
+    docs = corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_new(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output_dir", help="each stage is written to corpus/v<n>/<stage> in here")
+    args = parser.parse_args()
+    run(build_session("corpus", {OUTPUT_SETTING: args.output_dir}), args.data_dir)
