@@ -134,7 +134,8 @@ def _bucket_members(documents: DataFrame, entries: DataFrame) -> DataFrame:
     lines = _lines(documents).withColumnRenamed("place", "first")
     spelling = _spelling(F.col("line")).alias("spelling")
     spelled = sieve(lines, wanted, ["first"]).select("first", spelling)
-    return spelled.join(wanted, "first").select(
+    members = spelled.dropDuplicates(["first"]).join(wanted, "first")
+    return members.select(
         "bucket",
         F.ceil(F.col("count") / FORMS_PER_TILE).alias("tiles"),
         F.struct("occurrences", "first", "spelling").alias("line"),

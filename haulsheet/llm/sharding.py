@@ -136,11 +136,11 @@ def assign_shards(
 ) -> DataFrame:
     """The records with their ``shard`` from 0, and their ``slot`` in it, gapless from 0.
 
-    Shards differ from the mean of ``size`` by at most a sixteenth, or by one record if that is
-    more. Records of one ``group`` are neighbours, and are parted only if the balance needs it.
-    Those that agree in ``identity`` as well count as one record, and take consecutive slots. Null
-    is a group and an identity like any other; a null or negative size counts as zero. The result
-    does not depend on how the input is partitioned.
+    Up to 1,500 shards differ from the mean of ``size`` by at most a sixteenth, or by one record if
+    that is more. Records of one ``group`` are neighbours, and are parted only if the balance needs
+    it. Those that agree in ``identity`` as well count as one record, and take consecutive slots.
+    Null is a group and an identity like any other; a null or negative size counts as zero. The
+    result does not depend on how the input is partitioned.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsheet.llm.batches import per_text, shingle_hashes, spaced_words
+from haulsheet.operators.skew import first_per_key
 from haulsheet.sources.workspace import store, store_with
 
 MAX_EXAMPLES = 20_000
@@ -131,8 +132,8 @@ def _sample(documents: DataFrame, labels: DataFrame, bound: int) -> tuple[DataFr
         .limit(bound)
         for name in _CLASSES
     )
-    chosen = F.broadcast(toxic.union(ordinary))
-    return store(documents.select("doc_id", "text").join(chosen, "doc_id")), sizes
+    chosen = documents.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
+    return store(first_per_key(chosen, ["doc_id"], [F.xxhash64("text")])), sizes
 
 
 def _copy_marks(text: bytes) -> np.ndarray:
@@ -238,9 +239,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) covers.
 
-    At most ``max_examples`` of each class are drawn, by a hash of the id. That bounds the model and
-    all that is broadcast or collected. Null labels and ids are ignored, and an id labelled both
-    ways is toxic. Without examples of both classes, the model calls nothing toxic.
+    At most ``max_examples`` ids of each class are drawn, by their hash, and one text for each. That
+    bounds the model and all that is broadcast or collected. Null labels and ids are ignored, and an
+    id labelled both ways is toxic. Without examples of both classes, the model calls nothing toxic.
     """
     sample, sizes = _sample(documents, labels, max_examples)
     examples = _without_copies(sample)
