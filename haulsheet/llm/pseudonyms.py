@@ -281,7 +281,7 @@ def pseudonymize(
         raise ValueError(f"A key is needed, and at least one kind of {KINDS}")
     forms = [form for form in FORMATS if form.kind in kinds]
     any_form = "|".join(form.pattern for form in forms)
-    candidate = rf"(?<![\pL\pN])(?<!\d[.,])(?:{any_form})(?:(?=T\d)|(?![\pL\pN]|\.\d))"
+    candidate = rf"(?<![\pL\pN])(?<!\d\.)(?:{any_form})(?:(?=T\d)|(?![\pL\pN]|\.\d))"
     secret = hashlib.sha256(key.encode()).hexdigest()
 
     def by_form(found: Column, outcome: Callable[[Format], Column]) -> Column:

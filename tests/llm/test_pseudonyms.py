@@ -34,7 +34,7 @@ VALUES = {
 }
 INVALID = (
     "2023-02-29, 13/13/2020, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 1700000000001, "
-    "DE00370400440532013000"
+    "DE00370400440532013000, 0.4000000000000002"
 )
 
 
@@ -78,7 +78,7 @@ def test_equal_values_stay_linked_across_spellings(pseudonyms):
 
 
 def test_only_the_same_key_undoes_them(spark):
-    text = f"{' and '.join(VALUES)}\n{INVALID}"
+    text = f"{' and 42,'.join(VALUES)}\n{INVALID}"
     hidden = by_id(pseudonymize(documents(spark, [text]), KEY), "text")[0]
     assert hidden.endswith(INVALID) and not any(value in hidden for value in VALUES)
     for key in (KEY, "another key"):
