@@ -54,15 +54,20 @@ def _tree(spark: SparkSession, args: Namespace, tree: str) -> DataFrame:
     return list_tree(spark, args.base_path, source_folder(tree, args.source_name))
 
 
+def _with_document_names(records: DataFrame) -> DataFrame:
+    """Let records that give their file's full URL name it as extraction does."""
+    if "source_file" not in map(str.lower, records.columns):
+        return records
+    return records.withColumn("source_file", document_name(F.col("source_file")))
+
+
 def _truth(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The truth records. One that gives its file's full URL names it as extraction does."""
     if args.truth.endswith(".json"):
         truth = truth_table(spark, json.loads(Path(args.truth).read_text(), parse_float=str))
     else:
         truth = _table(spark, args, args.truth)
     keyed_at = "keyed_at" if "keyed_at" in truth.columns else "timestamp(NULL) AS keyed_at"
-    declared = as_strings(truth, TRUTH_FIELDS, keep=["truth_id", keyed_at])
-    return declared.withColumn("source_file", document_name(F.col("source_file")))
+    return _with_document_names(as_strings(truth, TRUTH_FIELDS, keep=["truth_id", keyed_at]))
 
 
 def _brokers(spark: SparkSession, args: Namespace, rows: DataFrame) -> DataFrame:
@@ -177,7 +182,7 @@ def replace(spark: SparkSession, args: Namespace) -> None:
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Report every field of the truth records against a table, and fail on any difference."""
-    loads = _table(spark, args, args.source_table)
+    loads = _with_document_names(_table(spark, args, args.source_table))
     _conclude(validating.validate(_truth(spark, args), loads), args)
 
 
@@ -190,7 +195,7 @@ def correct(spark: SparkSession, args: Namespace) -> None:
 
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Sum up validation in one row, and fail on any difference."""
-    loads = _table(spark, args, args.source_table)
+    loads = _with_document_names(_table(spark, args, args.source_table))
     pairs = validation.pair_with_targets(_truth(spark, args), loads)
     summary = materialize(validation.validation_gate(pairs))
     _deliver(summary, args)
