@@ -4,6 +4,7 @@ Both are loops of joins and aggregates. Every pass is written to the shared fold
 lineage short and lets the job go on when executors are lost.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,7 +18,7 @@ from haulsheet.operators.skew import BROADCAST_ROWS, lookup
 from haulsheet.sources.workspace import materialize, store, store_with
 
 BATCHES_PER_CONTRACTION = 100
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 3
 DAMPING = 0.85
 TOLERANCE = 1e-11
 
@@ -79,13 +80,20 @@ def _with_origin(edges: DataFrame, nodes: DataFrame, node_count: int, *columns:
     return lookup(edges, origins, ["origin"])
 
 
-def _rank_pass(nodes: DataFrame, shares: DataFrame, node_count: int, even: float) -> DataFrame:
-    """The nodes some steps later, with the score that they had ``before``.
+def _rank_pass(
+    nodes: DataFrame, shares: DataFrame, node_count: int, even: float, blend: float
+) -> DataFrame:
+    """The nodes some steps later, with their ``move`` and the score and move of the last pass.
 
-    In a step, each node gets the ``even`` part and its shares of the scores of its origins.
+    The pass starts from a ``blend`` of the last two scores. In a step, each node gets the ``even``
+    part and its shares of the scores of its origins.
     """
-    own = nodes.withColumns({"before": F.col("score"), "score": F.lit(even)})
-    carried = [F.max(name).alias(name) for name in ("weight_out", "weight_in", "before")]
+    start = (1 - blend) * F.col("score") + blend * F.col("last_score")
+    nodes = nodes.withColumns(
+        {"last_score": F.col("score"), "last_move": F.col("move"), "score": start, "start": start}
+    )
+    own = nodes.withColumn("score", F.lit(even))
+    carried = [F.max(name).alias(name) for name in own.drop("node", "score", "move").columns]
     for _ in range(STEPS_PER_PASS):
         sent = _with_origin(shares, nodes, node_count, "score")
         arriving = sent.selectExpr("dest AS node", "share * score AS score")
@@ -94,14 +102,15 @@ def _rank_pass(nodes: DataFrame, shares: DataFrame, node_count: int, even: float
             .groupBy("node")
             .agg(F.sum("score").alias("score"), *carried)
         )
-    return nodes
+    return nodes.withColumn("move", F.col("score") - F.col("start")).drop("start")
 
 
 def page_rank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``node, weight_out, weight_in, score`` for a table of distinct ``origin, dest, weight``.
 
     What is damped away or stuck in dead ends is spread evenly. That part is worked out anew after
-    each stored pass, and passes go on until the scores no longer change.
+    each stored pass, and passes go on until the scores no longer change. While the change keeps
+    falling, each pass starts from the blend whose moves cancel best (Anderson acceleration).
     """
     edges = materialize(edges)
     sums = {"mass": F.sum("score"), "stuck": F.expr("sum(if(weight_out = 0, score, 0D))")}
@@ -109,7 +118,7 @@ def page_rank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
         edges.selectExpr("stack(2, origin, weight, 0L, dest, 0L, weight) AS (node, sent, received)")
         .groupBy("node")
         .agg(F.sum("sent").alias("weight_out"), F.sum("received").alias("weight_in"))
-        .withColumn("score", F.lit(1.0)),
+        .selectExpr("*", "1D AS score", "1D AS last_score", "0D AS move"),
         nodes=F.count("*"),
         **sums,
     )
@@ -119,14 +128,18 @@ def page_rank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
             "origin", "dest", (damping * F.col("weight") / F.col("weight_out")).alias("share")
         )
     )
-    settled = node_count == 0
+    settled, blend, to_beat = node_count == 0, 0.0, math.inf
+    turn = F.col("move") - F.col("last_move")
     while not settled:
         even = ((1 - damping) * totals["mass"] + damping * totals["stuck"]) / node_count
         nodes, totals = store_with(
-            _rank_pass(nodes, shares, node_count, even),
-            change=F.expr("sum(abs(score - before))"),
+            _rank_pass(nodes, shares, node_count, even, blend),
+            change=F.expr("sum(abs(move))"),
+            blend=F.try_divide(F.sum(F.col("move") * turn), F.sum(turn * turn)),
             **sums,
         )
         settled = totals["change"] < TOLERANCE * totals["mass"]
+        blend = totals["blend"] if totals["change"] < to_beat < math.inf else 0.0
+        to_beat = min(to_beat, damping * totals["change"])
     share_of_all = F.try_divide("score", F.lit(totals["mass"])).alias("score")
     return nodes.select("node", "weight_out", "weight_in", share_of_all)

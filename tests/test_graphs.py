@@ -62,9 +62,9 @@ def test_page_rank_solves_the_linear_system(spark, monkeypatch, broadcast_rows):
 
 
 def test_a_rank_pass_is_joins_and_aggregates_alone(spark):
-    nodes = spark.range(9).selectExpr("id node", "id weight_out", "id weight_in", "1D score")
+    nodes = spark.range(9).selectExpr("id node", "1D score", "1D last_score", "0D move")
     shares = spark.range(9).selectExpr("id AS origin", "id % 3 AS dest", "0.85D AS share")
-    plan = plan_of(graphs._rank_pass(nodes, shares, node_count=9, even=0.1))
+    plan = plan_of(graphs._rank_pass(nodes, shares, node_count=9, even=0.1, blend=0))
     assert not re.search("Python|Arrow|SinglePartition", plan)
 
 
