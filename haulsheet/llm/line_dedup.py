@@ -21,6 +21,7 @@ BITS = 64
 BLOCKS = 4
 MAX_DISTANCE = 2
 MIN_SIMILARITY = 0.8
+PIECE_WORDS = 400
 FORMS_PER_TILE = 1000
 BROADCAST_LINES = 1_000_000
 
@@ -143,10 +144,21 @@ def _bucket_members(documents: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether two spellings have that edit similarity: one less their distance per word."""
-    words = F.greatest(F.octet_length(one), F.octet_length(other)) / 4
+    """Whether two spellings have that edit similarity: one less their distance per word.
+
+    The distance takes quadratic time. Summed piece by piece it takes linear time and is never too
+    low, which is enough to accept most near copies of a long line.
+    """
+    words = (F.greatest(F.octet_length(one), F.octet_length(other)) / 4).cast("int")
     edits = F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
-    return F.call_function("levenshtein", one, other, edits) >= 0
+
+    def add_piece(total: Column, start: Column) -> Column:
+        pieces = (F.substr(spelling, start, F.lit(PIECE_WORDS)) for spelling in (one, other))
+        return total + F.levenshtein(*pieces)
+
+    by_pieces = F.aggregate(F.sequence(F.lit(1), words, F.lit(PIECE_WORDS)), F.lit(0), add_piece)
+    exactly = F.call_function("levenshtein", one, other, edits) >= 0
+    return F.when((words > 2 * PIECE_WORDS) & (by_pieces <= edits), True).otherwise(exactly)
 
 
 def _links(members: DataFrame, min_similarity: float) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 from xxhash import xxh64
@@ -99,6 +100,14 @@ def test_a_large_family_of_near_copies_shrinks_and_other_lines_stay(spark):
     assert sum("\n" in text for text in result.values()) <= 6
 
 
+def test_near_copies_of_very_long_lines_are_found_quickly(spark):
+    line, shifted = prose(1, 300_000, 300_000), prose(2, 1000, 1000)
+    texts = [line, "more " + edited(random.Random(5), line, 50), shifted, "a " * 150 + shifted]
+    started = time.monotonic()
+    dropped = by_id(drop_repeated_lines(documents(spark, texts)), "n_dropped_lines")
+    assert dropped == {0: 0, 1: 1, 2: 0, 3: 1} and time.monotonic() - started < 120
+
+
 def test_odd_rows_and_clashing_columns(spark):
     corpus = documents(spark, ODD_ROWS, clashing=True)
     result = drop_repeated_lines(corpus.selectExpr("*", "'old' AS n_dropped_lines"))
