@@ -144,10 +144,10 @@ def _copy_marks(text: bytes) -> np.ndarray:
 def _without_copies(examples: DataFrame) -> DataFrame:
     """The examples less their later near copies, whose every word would look like evidence."""
     marks = per_text(lambda: _copy_marks, F.col("text"), "array<long>")
-    marked = store(examples.select("doc_id", "toxic", F.explode(marks).alias("mark")))
-    firsts = marked.groupBy("toxic", "mark").agg(F.min("doc_id").alias("first"))
-    copies = marked.join(F.broadcast(firsts), ["toxic", "mark"]).where("doc_id > first")
-    return examples.join(F.broadcast(copies.select("doc_id")), "doc_id", "anti")
+    first = F.min("doc_id").over(Window.partitionBy("toxic", "mark"))
+    marked = examples.select("doc_id", "toxic", F.explode(marks).alias("mark"))
+    copies = store(marked.withColumn("first", first).where("doc_id > first").select("doc_id"))
+    return examples.join(F.broadcast(copies), "doc_id", "anti")
 
 
 def _distinct_words(text: bytes) -> list[bytes]:
