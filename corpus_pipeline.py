@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsheet.functions.expressions import pinned
 from haulsheet.llm.corpus import WORD_CHARACTER
 from haulsheet.llm.decontamination import drop_contaminated
 from haulsheet.llm.line_dedup import drop_repeated_lines
@@ -34,6 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("document")
     edited = drop_repeated_lines(docs.select("doc_id", "text", rest))
+    edited = edited.withColumn("text", pinned(F.col("text")))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
