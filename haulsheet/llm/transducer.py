@@ -27,8 +27,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACE = "▁"
-CACHED_WORDS = 600_000
-CACHED_PAIRS = 400_000
+CACHED_WORDS = 500_000
+CACHED_PAIRS = 200_000
 
 # Values of the model format's enumerations.
 _UNIGRAM, _BPE = 1, 2
@@ -196,10 +196,7 @@ class Transducer:
         joined = np.zeros(_PAIR_SLOTS, bool)
         joined[_pair_slots(_code_points("\0".join(self.scores)))] = True
         may_follow = lru_cache(CACHED_PAIRS)(self._may_follow) if self.is_bpe else None
-
-        @lru_cache(CACHED_WORDS)
-        def path(word: bytes) -> bytes:
-            return self._shortest_path(utf_32_le_decode(word)[0], may_follow)
+        path = lru_cache(CACHED_WORDS)(lambda word: self._shortest_path(word, may_follow))
 
         def encode(texts: list[str]) -> list[np.ndarray]:
             texts = list(map(self.normaliser, texts))
@@ -211,7 +208,8 @@ class Transducer:
             buffers = [None, pa.py_buffer(codes.itemsize * cuts), pa.py_buffer(codes)]
             words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
             words = words.dictionary_encode()
-            paths = pa.array(list(map(path, words.dictionary.to_pylist())), pa.large_binary())
+            spelled = map(utf_32_le_decode, words.dictionary.to_numpy(zero_copy_only=False))
+            paths = pa.array([path(word) for word, _ in spelled], pa.large_binary())
             _, offsets, ids = paths.take(words.indices).buffers()
             starts = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)] // 4
             encoded = np.split(np.frombuffer(ids, np.int32), starts)[1:-1]
