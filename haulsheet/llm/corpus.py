@@ -3,13 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsheet.operators.skew import flag_suspects, sieve
+from haulsheet.sources.workspace import store_with
+
 # Letters, marks and digits. The commonest come first, since they are the cheapest to test for.
 WORD_CHARACTER = r"[a-z\p{L}\p{M}\p{N}]"
 
+# A text of Latin-1 words, spaces, commas and full stops. Java looks such characters up in a table
+# if they are listed one by one, which is several times as fast as testing ranges or categories.
+_LATIN_1 = "".join(filter(str.isalnum, map(chr, range(256))))
+_SIMPLE_PROSE = rf"\A(?>[ ,.{_LATIN_1}]*)\z"
+
 
 def plain_words(text: Column) -> Column:
-    """The runs of letters and digits in a text, lower-cased."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHARACTER}+"), 0)
+    """The runs of letters and digits in a text, lower-cased.
+
+    Simple prose is split at its spaces, which gives the same words for far less than a match each.
+    """
+    lowered, space = F.lower(text), F.lit(" ")
+    spaced = F.replace(F.replace(lowered, F.lit(","), space), F.lit("."), space)
+    split = F.array_remove(F.split(spaced, " "), "")
+    matched = F.regexp_extract_all(lowered, F.lit(f"{WORD_CHARACTER}+"), 0)
+    return F.when(text.rlike(_SIMPLE_PROSE), split).otherwise(matched)
 
 
 def row_key(rows: DataFrame, id_column: str = "doc_id") -> Column:
@@ -19,6 +34,16 @@ def row_key(rows: DataFrame, id_column: str = "doc_id") -> Column:
     )
 
 
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id, text`` with repeated rows once. Texts whose id is their own are not shuffled."""
+    texts = documents.select("doc_id", "text")
+    shared, found = store_with(texts.groupBy("doc_id").count().where("count > 1"), ids=F.count("*"))
+    if not found["ids"]:
+        return texts
+    alone = flag_suspects(texts, shared, ["doc_id"], "suspect").where("NOT suspect").drop("suspect")
+    return alone.union(sieve(texts, shared, ["doc_id"]).distinct())
+
+
 def join_rows(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to a narrow table that names them in its column ``row``.
 

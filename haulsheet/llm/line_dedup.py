@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import bind
 from haulsheet.llm.components import connected_components
-from haulsheet.llm.corpus import plain_words, row_key
+from haulsheet.llm.corpus import distinct_texts, plain_words, row_key
 from haulsheet.operators.skew import lookup, sieve
 from haulsheet.sources.workspace import store, store_with
 
@@ -25,86 +25,79 @@ PIECE_WORDS = 400
 FORMS_PER_TILE = 1000
 BROADCAST_LINES = 1_000_000
 
-_SIGN = 1 << (BITS - 1)
+# Votes are tallied in the bytes of eight longs: byte k of long n counts bit 8 k + n. A tally takes
+# so few words that even the top byte, which holds the sign, cannot overflow.
+_TALLY_WORDS = 127
+_BYTE_ONES = 0x0101010101010101
 
 
 def _long(bits: int) -> Column:
     return F.lit(bits - (bits >> (BITS - 1) << BITS)).cast("long")
 
 
-def _lane_ones(lane: int) -> int:
-    return sum(1 << at for at in range(0, BITS, lane))
+def _lines(documents: DataFrame) -> DataFrame:
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = documents.select(row_key(documents).alias("row"), "text").select("row", numbered)
+    return lines.select(F.struct("row", "line_no").alias("place"), "line")
 
 
-def _tallies(hashes: Column) -> Column:
-    """For every fifteen hashes four sums, each of which counts every fourth bit in a nibble.
+def _tallies(lines: DataFrame) -> DataFrame:
+    """``place, form, words, tally``: the votes of each line's distinct words, in one row or more.
 
-    The sign is flipped while a sum runs, to keep its top nibble from overflowing.
+    A line's words lie in one task, which adds up their votes before anything is shuffled. The
+    explosion is an outer one, or Catalyst would split each line again to see if it has a word.
     """
-
-    def tally(some: Column, shift: int) -> Column:
-        def add(total: Column, one: Column) -> Column:
-            return total + (F.shiftright(one, shift) if shift else one).bitwiseAND(_lane_ones(4))
-
-        return F.aggregate(some, _long(_SIGN), add).bitwiseXOR(_long(_SIGN))
-
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(15))
-    return F.transform(
-        F.transform(starts, lambda start: F.slice(hashes, start, 15)),
-        lambda some: F.array(*(tally(some, shift) for shift in range(4))),
+    line = ["id", "digest", "line_no", "form", "words"]
+    sums = ", ".join(f"sum(shiftright(hash, {n}) & {_BYTE_ONES})" for n in range(8))
+    return (
+        lines.withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
+        .selectExpr("place", "xxhash64(hashes) AS form", "array_distinct(hashes) AS voters")
+        .selectExpr("place.row.*", "place.line_no", "form", "size(voters) AS words", "voters")
+        .selectExpr(*line, "posexplode_outer(voters) AS (voter, hash)")
+        .where("voter IS NOT NULL")
+        .groupBy(*line, F.expr(f"voter div {_TALLY_WORDS}"))
+        .agg(F.expr(f"array({sums}) AS tally"))
+        .selectExpr("struct(struct(id, digest) AS row, line_no) AS place", "form", "words", "tally")
     )
 
 
-def _majority(tallies: Column, count: Column, lane: int) -> Column:
-    """The bits that over half of ``count`` tallied hashes have, if that is under ``2 ** lane``.
+def _majority_of_one() -> Column:
+    """The bits for which over half of the ``words`` vote in one ``tally``, eight bits at a time.
 
-    The nibbles are added in wider lanes, which start so far below their top bit that just a
-    majority reaches it.
+    A byte falls below zero, and so sets its top bit, where its votes are taken from half the words.
+    The lower bytes get that bit beforehand, so that they borrow nothing from the next.
     """
-    ones = _lane_ones(lane)
-    start = _long(ones << (lane - 1) ^ _SIGN) - ones * F.shiftright(count, 1) - ones
-
-    def with_bits_at(bits: Column, place: Column) -> Column:
-        def add(total: Column, tally: Column) -> Column:
-            nibbles = F.call_function("shiftright", tally[place.tally], place.nibble)
-            return total + nibbles.bitwiseAND(15 * ones)
-
-        counters = F.aggregate(tallies, start, add).bitwiseXOR(_long(_SIGN))
-        reached = F.shiftright(counters, lane - 1).bitwiseAND(ones)
-        return bits.bitwiseOR(F.call_function("shiftleft", reached, place.bit))
+    guards = _BYTE_ONES >> 8 << 7
+    halves = f"({guards} | shiftright(words, 1) * {_BYTE_ONES})"
+    won = (f"shiftright(({halves} - tally[{n}]) ^ {guards}, 7) & {_BYTE_ONES}" for n in range(8))
+    return F.expr(" | ".join(f"shiftleft({bits}, {n})" for n, bits in enumerate(won)))
 
-    places = (f"struct({n} AS bit, {n % 4} AS tally, {n - n % 4} AS nibble)" for n in range(lane))
-    return F.aggregate(F.expr(f"array({', '.join(places)})"), _long(0), with_bits_at)
 
-
-def _lines(documents: DataFrame) -> DataFrame:
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = documents.select(row_key(documents).alias("row"), numbered)
-    return lines.select(F.struct("row", "line_no").alias("place"), "line")
+def _majority_of_many() -> Column:
+    """The bits for which over half of the ``words`` vote in any number of ``tallies``."""
+    votes = "aggregate(tallies, 0L, (n, t) -> n + (shiftright(t[bit % 8], bit - bit % 8) & 255))"
+    won = f"if(2 * {votes} > words, shiftleft(1L, bit), 0L)"
+    return F.expr(f"aggregate(sequence(0, {BITS - 1}), 0L, (bits, bit) -> bits | {won})")
 
 
 def fingerprint_lines(documents: DataFrame) -> DataFrame:
-    """``place, form, fingerprint`` for each line, computed where the text is read.
+    """``place, form, fingerprint`` for each line with a word; repeated rows give theirs once.
 
-    A place is a row and a line number, and ``form`` is a 64-bit hash of the line's words. A line
-    without words has a null fingerprint.
+    A place is a row and a line number, and ``form`` is a 64-bit hash of the line's words.
     """
-    count = F.size("distinct")
-
-    def simhash(tallies: Column) -> Column:
-        fitting = (F.when(count < 2**lane, _majority(tallies, count, lane)) for lane in (8, 16, 32))
-        return F.coalesce(*fitting)
-
-    return (
-        _lines(documents)
-        .withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
-        .withColumn("distinct", F.array_distinct("hashes"))
-        .select(
-            "place",
-            F.xxhash64("hashes").alias("form"),
-            F.when(count > 0, bind(_tallies(F.col("distinct")), simhash)).alias("fingerprint"),
-        )
+    short = F.col("words") <= _TALLY_WORDS
+    tallied = store(
+        _tallies(_lines(distinct_texts(documents)))
+        .withColumn("fingerprint", F.when(short, _majority_of_one()))
+        .withColumn("tally", F.when(~short, F.col("tally")))
+    )
+    long_lines = (
+        tallied.where(~short)
+        .groupBy("place", "form", "words")
+        .agg(F.collect_list("tally").alias("tallies"))
+        .select("place", "form", _majority_of_many().alias("fingerprint"))
     )
+    return tallied.where(short).select(long_lines.columns).union(store(long_lines))
 
 
 def _buckets(fingerprint: Column, blocks: int, max_distance: int) -> Column:
@@ -199,7 +192,7 @@ def repeated_lines(
     By default a bucket's key has 32 bits, which keeps unrelated lines apart up to some billions of
     them. Six ``blocks`` give keys of 42 bits, for a thousand times as many.
     """
-    lines = store(fingerprint_lines(documents)).where("fingerprint IS NOT NULL")
+    lines = fingerprint_lines(documents)
     forms = store(
         lines.groupBy("form", "fingerprint").agg(
             F.count("*").alias("occurrences"), F.min("place").alias("first")

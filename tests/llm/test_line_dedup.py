@@ -52,7 +52,7 @@ def test_the_first_occurrence_stays_whatever_the_case_and_punctuation(spark):
 
 def test_fingerprints_are_majorities_for_lines_of_every_length(spark):
     words = [f"w{n}" for n in range(2**16)]
-    sizes = [1, 2, 15, 16, 254, 255, 256, 2**16 - 1, 2**16]
+    sizes = [1, 2, 15, 16, 126, 127, 128, 254, 255, 256, 2**16 - 1, 2**16]
     table = fingerprint_lines(documents(spark, [" ".join(words[:size] + ["W0"]) for size in sizes]))
     bits = [f"{xxh64(word.encode(), seed=42).intdigest():064b}" for word in words]
     assert [f"{row.fingerprint % 2**64:064b}" for row in sorted(table.collect())] == [
@@ -60,6 +60,13 @@ def test_fingerprints_are_majorities_for_lines_of_every_length(spark):
     ]
 
 
+def test_repeated_rows_do_not_vote_twice(spark):
+    rows = [(1, prose(1, 300, 200)), (1, prose(2)), (None, prose(3)), (2, prose(4))]
+    once = Counter(fingerprint_lines(documents(spark, rows)).collect())
+    assert Counter(fingerprint_lines(documents(spark, rows[:3] * 9 + rows)).collect()) == once
+    assert once.total() == 14
+
+
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     """Short blocks and tiles crowd the buckets, so most links are not with a pivot."""
     monkeypatch.setattr(line_dedup, "FORMS_PER_TILE", 4)
