@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from haulsheet.operators.skew import BROADCAST_ROWS, lookup
 from haulsheet.sources.workspace import store_with
 
+EDGES_PER_FILE = 250_000
+
 
 def _downhill(links: DataFrame) -> DataFrame:
     """Each link of ``a`` and ``b`` as an edge from its higher end to its lower one."""
@@ -33,11 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one orderable type. Each pass hooks and shortcuts (Liu and Tarjan,
     "Simple Concurrent Labeling Algorithms for Connected Components", 2019), which halves long
-    chains and never adds an edge. No node's neighbours are gathered, and every pass is stored.
+    chains and never adds an edge. No node's neighbours are gathered, and every pass is stored, in
+    no more files than its edges need.
     """
     counts = {"edges": F.count("*"), "moved": F.count_if("moved")}
     first = _downhill(links.toDF("a", "b")).selectExpr("node", "parent", "true AS moved")
     edges, totals = store_with(first.distinct(), **counts)
     while totals["moved"]:
-        edges, totals = store_with(_shortcut(edges.drop("moved"), totals["edges"]), **counts)
+        shorter = _shortcut(edges.drop("moved"), totals["edges"])
+        files = 1 + totals["edges"] // EDGES_PER_FILE
+        edges, totals = store_with(shorter.coalesce(files), **counts)
     return edges.selectExpr("node", "parent AS root")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsheet.operators.skew import flag_suspects, sieve
-from haulsheet.sources.workspace import store_with
 
 # Letters, marks and digits. The commonest come first, since they are the cheapest to test for.
 WORD_CHARACTER = r"[a-z\p{L}\p{M}\p{N}]"
@@ -37,8 +36,8 @@ def row_key(rows: DataFrame, id_column: str = "doc_id") -> Column:
 def distinct_texts(documents: DataFrame) -> DataFrame:
     """``doc_id, text`` with repeated rows once. Texts whose id is their own are not shuffled."""
     texts = documents.select("doc_id", "text")
-    shared, found = store_with(texts.groupBy("doc_id").count().where("count > 1"), ids=F.count("*"))
-    if not found["ids"]:
+    shared = texts.groupBy("doc_id").count().where("count > 1")
+    if shared.isEmpty():
         return texts
     alone = flag_suspects(texts, shared, ["doc_id"], "suspect").where("NOT suspect").drop("suspect")
     return alone.union(sieve(texts, shared, ["doc_id"]).distinct())
