@@ -1,26 +1,30 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-A line's *form* is its sequence of lower-cased words, without punctuation. Each form gets a SimHash
-of its distinct words, which is cut into blocks. By the pigeonhole principle, fingerprints within
-``max_distance`` bits agree in all but that many blocks, and many that are further apart do too. Two
-forms are linked if they agree so, and their edit similarity over words reaches ``min_similarity``.
+A line's *form* is its sequence of lower-cased words, without punctuation. Two forms are linked if
+their edit similarity over words reaches ``min_similarity``, and no such link is missed.
+
+Forms meet in buckets of two kinds. Blocks of a SimHash of their distinct words gather families of
+close copies. Their rarest runs of words bring together every pair that can be similar enough.
 """
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsheet.functions.expressions import bind
 from haulsheet.llm.components import connected_components
-from haulsheet.llm.corpus import distinct_texts, plain_words, row_key
-from haulsheet.operators.skew import lookup, sieve
+from haulsheet.llm.corpus import WORD_CHARACTER, distinct_texts, plain_words, row_key
+from haulsheet.operators.skew import flag_suspects, lookup, sieve
 from haulsheet.sources.workspace import store, store_with
 
 BITS = 64
 BLOCKS = 4
 MAX_DISTANCE = 2
 MIN_SIMILARITY = 0.8
+RUN_WORDS = 3
+RUN_PASSES = 4
 PIECE_WORDS = 400
 FORMS_PER_TILE = 1000
 BROADCAST_LINES = 1_000_000
@@ -109,31 +113,96 @@ def _buckets(fingerprint: Column, blocks: int, max_distance: int) -> Column:
     return F.array(*(F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in choices))
 
 
-def _spelling(line: Column) -> Column:
+def _edits(words: Column, min_similarity: float) -> Column:
+    """The edits by which two forms may differ, if the longer has so many words."""
+    return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def _without(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines that are at none of the places. Only those that may be are shuffled."""
+    clear = flag_suspects(lines, places, ["first"], "suspect").where("NOT suspect").drop("suspect")
+    return clear.union(sieve(lines, places, ["first"]).join(places, "first", "anti"))
+
+
+def _shared_runs(coded: DataFrame, width: int, part: int) -> DataFrame:
+    """``run, form, words, repeats, forms`` for the runs of one part that several ``forms`` have.
+
+    Counting part by part keeps only one part's shuffle on disk at a time. A form lists a run once,
+    and reports the ``repeats`` that this leaves out on its first run, shared or not.
+    """
+    run = f"xxhash64({', '.join(f'codes[at + {n}]' for n in range(width))})"
+    runs = f"transform(sequence(0, size(codes) - {width}), at -> {run})"
+    own = F.expr(f"filter({runs}, run -> pmod(run, {RUN_PASSES}) = {part})")
+    return store(
+        coded.select("form", (F.size("codes") - 2 * (width - 1)).alias("words"), own.alias("own"))
+        .withColumn("runs", F.array_distinct("own"))
+        .selectExpr("form", "words", "size(own) - size(runs) AS repeats", "runs")
+        .selectExpr("form", "words", "repeats", "posexplode_outer(runs) AS (at, run)")
+        .where("at IS NOT NULL")
+        .selectExpr("run", "form", "words", "if(at = 0, repeats, 0) AS repeats")
+        .withColumn("forms", F.count("*").over(Window.partitionBy("run")))
+        .where("forms > 1 OR repeats > 0")
+    )
+
+
+def _rarest_runs(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``form, words, buckets``: hashed runs of words, of which any two similar forms share one.
+
+    An edit spoils at most ``width`` runs, which bounds how many of a form's runs a similar form can
+    lack. So if all forms rank their runs alike, and list one more than that, both list the first
+    run that they share. Rare runs rank first, and those of one form only need no bucket.
+
+    A longer partner is allowed more edits, but its extra words are insertions, which spoil one run
+    less. Runs are kept so short that this evens out, and that some run always survives.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    width = max(n for n in range(1, RUN_WORDS + 1) if n * (1 - min_similarity) <= 1)
+    margin = F.array_repeat(F.lit(0), width - 1)
+    codes = F.concat(margin, F.transform("hashes", lambda word: F.hash(word)), margin)
+    coded = store(
+        lines.where(F.col("line").rlike(WORD_CHARACTER))
+        .withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
+        .select(F.xxhash64("hashes").alias("form"), codes.alias("codes"))
+    )
+    shared = (
+        reduce(DataFrame.union, (_shared_runs(coded, width, part) for part in range(RUN_PASSES)))
+        .groupBy("form", "words")
+        .agg(
+            F.expr("collect_list(if(forms > 1, struct(forms, run), NULL)) AS shared"),
+            F.sum("repeats").cast("int").alias("repeats"),
+        )
+    )
+    unique = F.col("words") + width - 1 - F.col("repeats") - F.size("shared")
+    listed = _edits(width * F.col("words"), min_similarity) + 1 - unique
+    buckets = F.slice(F.sort_array("shared")["run"], 1, listed)
+    return shared.where(listed > 0).select("form", "words", buckets.alias("buckets"))
+
+
+def _bucket_members(entries: DataFrame) -> DataFrame:
+    """The entries that share their ``bucket`` with another, and the ``tiles`` of that bucket."""
+    shared = store(entries.groupBy("bucket").count().where("count > 1"))
+    members = sieve(entries, shared, ["bucket"]).join(shared, "bucket")
+    return members.withColumn("tiles", F.ceil(F.col("count") / FORMS_PER_TILE)).drop("count")
+
+
+def _spelling(hashes: Column, shift: int) -> Column:
     """A line with one character for each word, so that ``levenshtein`` counts edits of words.
 
     The character is the four-byte UTF-8 sequence that holds 18 bits of the word's hash.
     """
     characters = F.transform(
-        plain_words(line),
-        lambda word: F.hex(F.xxhash64(word).bitwiseAND(0x3F3F3F).bitwiseOR(0xF1808080)),
+        hashes,
+        lambda word: F.hex(F.shiftright(word, shift).bitwiseAND(0x3F3F3F).bitwiseOR(0xF1808080)),
     )
     return F.unhex(F.concat_ws("", characters)).cast("string")
 
 
-def _bucket_members(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """``bucket, tiles, line`` for each form in a shared bucket. Only these lines are read again."""
-    shared = store(entries.groupBy("bucket").count().where("count > 1"))
-    wanted = store(sieve(entries, shared, ["bucket"]).join(shared, "bucket"))
-    lines = _lines(documents).withColumnRenamed("place", "first")
-    spelling = _spelling(F.col("line")).alias("spelling")
-    spelled = sieve(lines, wanted, ["first"]).select("first", spelling)
-    members = spelled.dropDuplicates(["first"]).join(wanted, "first")
-    return members.select(
-        "bucket",
-        F.ceil(F.col("count") / FORMS_PER_TILE).alias("tiles"),
-        F.struct("occurrences", "first", "spelling").alias("line"),
-    )
+def _spellings(lines: DataFrame) -> DataFrame:
+    """``first, spellings``. Words that one spelling confuses are told apart by the other."""
+    hashes = F.transform(plain_words(F.col("line")), lambda word: F.xxhash64(word))
+    both = F.array(*(_spelling(F.col("hashes"), shift) for shift in (0, 32)))
+    return lines.withColumn("hashes", hashes).select("first", both.alias("spellings"))
 
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:
@@ -143,7 +212,7 @@ def _similar(one: Column, other: Column, min_similarity: float) -> Column:
     low, which is enough to accept most near copies of a long line.
     """
     words = (F.greatest(F.octet_length(one), F.octet_length(other)) / 4).cast("int")
-    edits = F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
+    edits = _edits(words, min_similarity)
 
     def add_piece(total: Column, start: Column) -> Column:
         pieces = (F.substr(spelling, start, F.lit(PIECE_WORDS)) for spelling in (one, other))
@@ -154,31 +223,71 @@ def _similar(one: Column, other: Column, min_similarity: float) -> Column:
     return F.when((words > 2 * PIECE_WORDS) & (by_pieces <= edits), True).otherwise(exactly)
 
 
-def _links(members: DataFrame, min_similarity: float) -> DataFrame:
-    """Links that connect exactly what all links within the buckets would connect.
+def _links(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that are similar. Each is compared once, however many buckets it shares."""
+    spelled = pairs.toDF("one", "other").where("one != other").distinct()
+    for side in ("one", "other"):
+        spelled = spelled.join(spellings.toDF(side, f"{side}s"), side)
+    verdicts = F.zip_with("ones", "others", lambda a, b: _similar(a, b, min_similarity))
+    return spelled.where(F.array_min(verdicts)).select("one", "other")
 
-    Each member is compared with the most frequent form of its bucket, which settles a family of any
-    size in linear time. Only the members that this leaves out are compared with the whole bucket,
-    tile by tile, so that a large bucket is spread over many tasks.
+
+def _pairs_with_pivots(members: DataFrame) -> DataFrame:
+    """Each member with the most frequent form of its bucket, to settle families in linear time."""
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("occurrences", "first")).alias("pivot"))
+    return lookup(members, pivots, ["bucket"]).select("first", "pivot.first")
+
+
+def _pairs_across_families(
+    members: DataFrame, families: DataFrame, min_similarity: float
+) -> DataFrame:
+    """All pairs within a bucket that are not connected yet, and whose lengths allow a link.
+
+    Only the members outside a bucket's largest family meet the whole bucket, tile by tile, so that
+    a large bucket is spread over many tasks.
     """
-    linked = _similar(F.col("line.spelling"), F.col("other.spelling"), min_similarity)
-    pivots = members.groupBy("bucket").agg(F.max("line").alias("other"))
-    tried = store(
-        lookup(members, pivots, ["bucket"])
-        .withColumn("settled", F.expr("line.first = other.first") | linked)
-        .select("bucket", "tiles", "line", "settled", F.col("other.first").alias("pivot"))
+    placed = store(
+        members.join(families.toDF("first", "root"), "first", "left").selectExpr(
+            "bucket", "tiles", "struct(first, words, nvl(root, first) AS family) AS line"
+        )
     )
-    left_out = tried.where("NOT settled").selectExpr(
-        "bucket", "line", "explode(sequence(0L, tiles - 1)) AS tile"
+    mixed = (
+        placed.groupBy("bucket", "line.family")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(count, family)).family AS largest"), F.expr("count(*) AS families"))
+        .where("families > 1")
     )
-    tiled = tried.selectExpr(
-        "bucket", "line AS other", "settled", "pmod(xxhash64(line.first), tiles) AS tile"
+    unsettled = store(lookup(placed, mixed, ["bucket"], "inner"))
+    outsiders = unsettled.where("line.family != largest").selectExpr(
+        "bucket", "line", "largest", "explode(sequence(0L, tiles - 1)) AS tile"
     )
-    rest = left_out.join(tiled, ["bucket", "tile"]).where(
-        F.expr("settled OR other.first < line.first") & linked
+    tiled = unsettled.selectExpr(
+        "bucket", "line AS other", "pmod(xxhash64(line.first), tiles) AS tile"
+    )
+    needed = F.expr("greatest(abs(line.words - other.words), 1)")
+    return (
+        outsiders.join(tiled, ["bucket", "tile"])
+        .where("other.family = largest OR other.family < line.family")
+        .where(needed <= _edits(F.greatest("line.words", "other.words"), min_similarity))
+        .selectExpr("least(line.first, other.first)", "greatest(line.first, other.first)")
     )
-    settled = tried.where("settled").select("line.first", "pivot")
-    return settled.union(rest.select("line.first", "other.first"))
+
+
+def _near_copies(
+    lines: DataFrame, forms: DataFrame, block_keys: Column, min_similarity: float
+) -> DataFrame:
+    """``node, root``: the ``first`` place of each form that is connected with an earlier one."""
+    runs = _rarest_runs(lines, min_similarity)
+    entry = ["occurrences", "first", "words", "buckets"]
+    by_runs = store(runs.join(forms, "form").select(entry))
+    by_blocks = forms.withColumns({"words": F.lit(None), "buckets": block_keys}).select(entry)
+    entries = by_runs.union(by_blocks).withColumn("bucket", F.explode("buckets")).drop("buckets")
+    members = store(_bucket_members(entries))
+    spellings = store(_spellings(sieve(lines, members, ["first"])))
+    families = connected_components(_links(_pairs_with_pivots(members), spellings, min_similarity))
+    rest = _pairs_across_families(members.where("words IS NOT NULL"), families, min_similarity)
+    return connected_components(families.union(_links(rest, spellings, min_similarity)))
 
 
 def repeated_lines(
@@ -189,8 +298,9 @@ def repeated_lines(
 ) -> DataFrame:
     """``row, line_no`` of every line that is not the first of its connected group.
 
-    By default a bucket's key has 32 bits, which keeps unrelated lines apart up to some billions of
-    them. Six ``blocks`` give keys of 42 bits, for a thousand times as many.
+    ``blocks`` and ``max_distance`` change the work, not the result. By default a SimHash key has 32
+    bits, which keeps unrelated lines apart up to some billions of them. Six ``blocks`` give keys of
+    42 bits, for a thousand times as many.
     """
     lines = fingerprint_lines(documents)
     forms = store(
@@ -199,12 +309,16 @@ def repeated_lines(
         )
     )
     repeated = forms.where("occurrences > 1")
-    copies = sieve(lines, repeated, ["form"]).join(repeated, ["form", "fingerprint"])
+    copies = store(
+        sieve(lines, repeated, ["form"])
+        .join(repeated, ["form", "fingerprint"])
+        .where("place != first")
+        .select("place")
+    )
     buckets = _buckets(F.col("fingerprint"), blocks, max_distance)
-    entries = forms.select("occurrences", "first", F.explode(buckets).alias("bucket"))
-    members = store(_bucket_members(documents, entries))
-    near_copies = connected_components(_links(members, min_similarity))
-    return copies.where("place != first").select("place.*").union(near_copies.select("node.*"))
+    firsts = _without(_lines(distinct_texts(documents)).toDF("first", "line"), copies.toDF("first"))
+    near_copies = _near_copies(firsts, forms, buckets, min_similarity)
+    return copies.select("place.*").union(near_copies.select("node.*"))
 
 
 def drop_repeated_lines(documents: DataFrame, **settings: float) -> DataFrame:

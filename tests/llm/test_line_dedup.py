@@ -2,6 +2,7 @@ import random
 import time
 from collections import Counter
 
+import pytest
 from xxhash import xxh64
 
 from haulsheet.llm import line_dedup
@@ -78,17 +79,12 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
         lines.append(" ".join(reversed(line.split())))
     rng.shuffle(lines)
     corpus = documents(spark, ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)])
-    prints = {
-        4 * row.place.row.id + row.place.line_no: row.fingerprint
-        for row in fingerprint_lines(corpus).collect()
-    }
 
     def linked(one: int, other: int) -> bool:
-        share_a_block = 0 in (prints[one] ^ prints[other]).to_bytes(8, signed=True)
         a, b = plain_words(lines[one]), plain_words(lines[other])
-        return share_a_block and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        return 5 * edit_distance(a, b) <= max(len(a), len(b))
 
-    firsts = all_pairs_components(prints, linked)
+    firsts = all_pairs_components(range(len(lines)), linked)
     kept = {doc: [] for doc in range(len(lines) // 4)}
     for at in sorted(set(firsts.values())):
         kept[at // 4].append(lines[at])
@@ -97,6 +93,42 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert result == {doc: "\n".join(own) for doc, own in kept.items()}
 
 
+@pytest.mark.parametrize(("settings", "percent"), [({}, 20), ({"min_similarity": 0.6}, 40)])
+def test_every_similar_line_is_found(spark, settings, percent):
+    """Evenly spread edits, up to the limit and just past it, leave the fewest runs intact."""
+    rng, lines = random.Random(6), []
+    for size in [*range(1, 17), 19, 20, 24, 25, 40, 57, 100]:
+        for added, removed in [(1, 1), (1, 0), (0, 1)]:
+            limit = size * percent // (100 if removed else 100 - percent)
+            for edits in (limit, limit + 1):
+                words = plain_words(prose(len(lines), size, size))
+                lines.append(" ".join(words))
+                for at in reversed([(2 * n + 1) * size // (2 * edits) for n in range(edits)]):
+                    words[at : at + removed] = rng.sample(RARE_WORDS, added)
+                lines.append(" ".join(words))
+    lines += [" ".join(rng.choices("abc", k=rng.randint(3, 11))) for _ in range(150)]
+    lines = list(filter(None, lines))
+    rng.shuffle(lines)
+
+    def linked(one: int, other: int) -> bool:
+        a, b = lines[one].split(), lines[other].split()
+        limit = max(len(a), len(b)) * percent // 100
+        return len(set(a) ^ set(b)) <= 2 * limit and edit_distance(a, b) <= limit
+
+    firsts = all_pairs_components(range(len(lines)), linked)
+    dropped = by_id(drop_repeated_lines(documents(spark, lines), **settings), "n_dropped_lines")
+    assert dropped == {at: int(at != first) for at, first in firsts.items()}
+
+
+def test_words_that_one_spelling_confuses_still_count_as_edits(spark):
+    alike = {}
+    for word in RARE_WORDS:
+        alike.setdefault(xxh64(word.encode(), seed=42).intdigest() & 0x3F3F3F, []).append(word)
+    one, other = next(words for words in alike.values() if len(words) == 2)
+    texts = [f"it was the {one} here", f"it was the {other} there", one, other]
+    assert by_id(drop_repeated_lines(documents(spark, texts)), "text") == dict(enumerate(texts))
+
+
 def test_a_large_family_of_near_copies_shrinks_and_other_lines_stay(spark):
     rng, notice = random.Random(4), prose(0, 150, 150)
     scrambled = " ".join(sorted(notice.split()))
