@@ -49,6 +49,22 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert Counter(decoded.collect()) == Counter((row.doc_id, row.text or "") for row in kept)
 
 
+def test_a_lightly_edited_copy_loses_all_its_edited_lines(spark, tmp_path):
+    lines = [prose(size, size, size) for size in (15, 20, 30, 45, 57, 80, 100)]
+
+    def edited_copy(word: str, start: int) -> str:
+        copies = [line.split() for line in lines]
+        for n, words in enumerate(copies):
+            for at in (start, start + 7)[: 1 + n % 2]:
+                words[at] = f"{word}{at}"
+        return "\n".join(map(" ".join, copies))
+
+    texts = ["\n".join(lines), edited_copy("new", 2), f"{edited_copy('other', 5)}\n{prose(1)}"]
+    stage = dict(corpus_pipeline.STAGES)["line_dedup"]
+    kept = stage(spark, documents(spark, texts), str(tmp_path))
+    assert by_id(kept, "text") == {0: texts[0], 2: prose(1)}
+
+
 @pytest.mark.parametrize("texts", [[], [prose(1), prose(1), ITEM]], ids=["empty", "unlabelled"])
 def test_a_whole_run(spark, tmp_path, texts):
     tokens = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents(spark, texts), []))
