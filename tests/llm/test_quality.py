@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulsheet.llm import queries
-from haulsheet.llm.quality import assess_quality, jensen_shannon_distance
+from haulsheet.llm.quality import assess_quality, common_words, jensen_shannon_distance
 from tests.llm.support import ODD_ROWS, RARE_WORDS, assert_native, by_id, documents, prose
 from tests.support import data_dir, read_rows
 
@@ -42,6 +42,12 @@ def test_sample_documents_match_brute_force_and_their_labels(spark):
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
+def test_common_words_are_chosen_by_frequency_whatever_their_length(spark):
+    texts = ["Kuitenkin, esimerkiksi ja", "esimerkiksi kuitenkin on", "kuitenkin ja esimerkiksi"]
+    (row,) = common_words(documents(spark, texts), count=3).collect()
+    assert row.vocabulary == ["esimerkiksi", "ja", "kuitenkin"]
+
+
 def test_distance_has_its_known_values(spark):
     pairs = [([1, 1], [5, 5]), ([3, 0], [0, 2]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     table = spark.createDataFrame(pairs, "p array<int>, q array<int>")
