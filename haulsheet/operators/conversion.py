@@ -19,8 +19,15 @@ from haulsheet.operators.extraction import with_load_fields, with_normalized
 from haulsheet.operators.pages import join_pages
 from haulsheet.operators.skew import flag_suspects
 from haulsheet.schema import LOAD_FIELDS
-from haulsheet.sources.decoders import Decoder, markdown_and_plain_pages, markdown_pages
+from haulsheet.sources.decoders import (
+    SPANS,
+    Decoder,
+    SpanDecoder,
+    markdown_and_plain_pages,
+    markdown_pages,
+)
 from haulsheet.sources.files import with_content
+from haulsheet.sources.pdf import page_spans
 
 PAGES = ArrayType(StringType())
 
@@ -53,8 +60,14 @@ def scan_pdfs(files: DataFrame) -> DataFrame:
     return files.where(is_pdf(F.col("path")))
 
 
-def decode_pdfs(files: DataFrame, decoder: Callable, result: DataType = PAGES) -> DataFrame:
+def decode_pdfs(
+    files: DataFrame, decoder: SpanDecoder | Callable, result: DataType = PAGES
+) -> DataFrame:
     """The PDFs with ``decoded`` and ``error`` in place of their content; one of the two is null."""
+    if isinstance(decoder, SpanDecoder):
+        spans = decode_pdfs(files, page_spans, DataType.fromDDL(SPANS))
+        rendered = F.when(F.isnull("error"), decoder.render(F.col("decoded")))
+        return spans.withColumn("decoded", pinned(rendered))
     pdfs = with_content(scan_pdfs(files).drop("modificationtime", "length"))
     added = [StructField("decoded", result), StructField("error", StringType())]
     schema = StructType([*pdfs.drop("content").schema, *added])
@@ -142,7 +155,7 @@ def conversion_gate(statuses: DataFrame, expected_sources: DataFrame) -> DataFra
 
 
 def converter_agreement(
-    files: DataFrame, brokers: DataFrame, both: Callable = markdown_and_plain_pages
+    files: DataFrame, brokers: DataFrame, both: SpanDecoder | Callable = markdown_and_plain_pages
 ) -> DataFrame:
     """Per source and field, how often the two converters lead to the same extracted value.
 

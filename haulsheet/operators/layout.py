@@ -11,15 +11,11 @@ from pyspark.sql.types import DataType
 
 from haulsheet.functions.paths import mirror_path
 from haulsheet.operators.conversion import decode_pdfs
-from haulsheet.sources.decoders import LINE_TOLERANCE
+from haulsheet.sources.decoders import LINE_TOLERANCE, SPANS
 from haulsheet.sources.pdf import page_spans
 
 PAGE = ["path", "error", "page_no"]
 COLUMN = [*PAGE, "band", "column"]
-SPANS = """
-    array<array<struct<text_object: int, x: double, y: double, size: double, bold: boolean,
-                       text: string>>>
-"""
 
 # Distances are in font sizes. Glyph widths are not read, so a string's width is estimated.
 GLYPH_WIDTH = 0.5

@@ -1,56 +1,85 @@
-"""Decoders: functions from a PDF's bytes to the text of its pages, which raise on a bad file.
+"""Decoders: ways from a PDF's bytes to the text of its pages, which raise on a bad file.
 
-Every conversion takes its decoder as an argument. The built-in ones need nothing installed; the
-others import their library on the executor.
+Every conversion takes its decoder as an argument. The built-in ones need nothing installed: Python
+only finds the shown strings, and Spark builds, orders and renders the lines. The others are plain
+functions, which import their library on the executor.
 """
 
 import io
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from haulsheet.sources.pdf import Span, page_spans
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-Decoder = Callable[[bytes], list[str]]
+from haulsheet.functions.expressions import bind
+
+SPANS = """
+    array<array<struct<text_object: int, x: double, y: double, size: double, bold: boolean,
+                       text: string>>>
+"""
 
 # A string that stands this many font sizes above or below another is on a line of its own.
 LINE_TOLERANCE = 0.4
 
 
-def _lines(page: list[Span], emphasis: str) -> list[str]:
+@dataclass(frozen=True)
+class SpanDecoder:
+    """A decoder that is a column expression over a file's ``SPANS``, and so needs no shuffle."""
+
+    render: Callable[[Column], Column]
+
+
+Decoder = SpanDecoder | Callable[[bytes], list[str]]
+
+
+def _line_starts(page: Column) -> Column:
+    """The positions of the spans that leave the text object or height at which a line began."""
+
+    def add(starts: Column, at: Column) -> Column:
+        span, start = page[at], F.get(page, F.try_element_at(starts, F.lit(-1)))
+        level = F.abs(span.y - start.y) <= LINE_TOLERANCE * span.size
+        goes_on = (span.text_object == start.text_object) & level
+        return F.when(goes_on, starts).otherwise(F.concat(starts, F.array(at)))
+
+    return F.aggregate(F.transform(page, lambda _, at: at), F.array().cast("array<int>"), add)
+
+
+def _page_text(page: Column, emphasis: str, line_end: str) -> Column:
     """The lines of each text object, from the top of the page down."""
-    starts, lines = [], []
-    for span in page:
-        text_object, _, y, size, bold, text = span
-        same_object = starts and text_object == starts[-1].text_object
-        if not same_object or abs(y - starts[-1].y) > LINE_TOLERANCE * size:
-            starts.append(span)
-            lines.append("")
-        lines[-1] += f"{emphasis}{text}{emphasis}" if bold else text
-    order = sorted(range(len(lines)), key=lambda n: (-starts[n].y, starts[n].x))
-    return [lines[n] for n in order]
 
+    def marked(span: Column) -> Column:
+        bold = F.concat(F.lit(emphasis), span.text, F.lit(emphasis))
+        return F.when(span.bold, bold).otherwise(span.text)
 
-def _plain(page: list[Span]) -> str:
-    return "\n".join(_lines(page, ""))
+    def line(start: Column, following: Column) -> Column:
+        spans = F.slice(page, start + 1, F.coalesce(following, F.size(page)) - start)
+        text = F.concat(F.array_join(F.transform(spans, marked), ""), F.lit(line_end))
+        order = (-page[start].y).alias("depth"), page[start].x.alias("x"), start.alias("shown")
+        return F.struct(*order, text.alias("text"))
 
+    def lines(starts: Column) -> Column:
+        return F.transform(starts, lambda start, n: line(start, F.get(starts, n + 1)))
 
-def _markdown(page: list[Span]) -> str:
-    return "\n".join(f"{line}\n" for line in _lines(page, "**"))
+    return F.array_join(F.sort_array(bind(_line_starts(page), lines))["text"], "\n")
 
 
-def plain_pages(content: bytes) -> list[str]:
+@SpanDecoder
+def plain_pages(pages: Column) -> Column:
     """Each printed line on a line of its own, without markup."""
-    return list(map(_plain, page_spans(content)))
+    return F.transform(pages, lambda page: _page_text(page, "", ""))
 
 
-def markdown_pages(content: bytes) -> list[str]:
+@SpanDecoder
+def markdown_pages(pages: Column) -> Column:
     """Each printed line as a paragraph, with bold strings between ``**``."""
-    return list(map(_markdown, page_spans(content)))
+    return F.transform(pages, lambda page: _page_text(page, "**", "\n"))
 
 
-def markdown_and_plain_pages(content: bytes) -> list[list[str]]:
+@SpanDecoder
+def markdown_and_plain_pages(pages: Column) -> Column:
     """Both renderings from one reading of the file."""
-    pages = page_spans(content)
-    return [list(map(_markdown, pages)), list(map(_plain, pages))]
+    return F.array(markdown_pages.render(pages), plain_pages.render(pages))
 
 
 def pdfplumber_pages(content: bytes) -> list[str]:

@@ -19,8 +19,9 @@ from haulsheet.jobs.reporting import GateFailed
 from haulsheet.operators import conversion, inventory
 from haulsheet.plans import files as plans
 from haulsheet.plans.streams import stream_convert_pdfs
-from haulsheet.sources.decoders import markdown_pages, plain_pages
+from haulsheet.sources.decoders import plain_pages
 from haulsheet.sources.files import write_texts
+from haulsheet.sources.pdf import page_spans
 from haulsheet.sources.tables import read_table
 from haulsheet.sources.workspace import OUTPUT_SETTING, materialize_with
 from tests.samples import BROKERS, CONFIRMATION, pdf
@@ -142,7 +143,7 @@ def test_resume_decodes_only_what_is_due(spark, tmp_path, tmp_path_factory):
 
     def counting(content):
         decoded.add(1)
-        return markdown_pages(content)
+        return ["".join(f"{span.text}\n" for span in page) for page in page_spans(content)]
 
     pdfs = {f"pdf/{name}.pdf": pdf(name) for name in ("empty", "kept", "missing", "stale")}
     pdfs |= {"pdf/bad.pdf": b"", "pdf/worse.pdf": b""}

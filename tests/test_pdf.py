@@ -6,29 +6,52 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from haulsheet.operators.conversion import decode_pdfs
 from haulsheet.operators.layout import convert_with_layout
 from haulsheet.sources.decoders import DECODERS, markdown_pages, plain_pages
 from haulsheet.sources.pdf import UnreadablePdf, page_spans
 from tests.samples import pdf, pdf_of_objects, pdf_of_streams, shown, stream_object
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 SYNTAX = [*"()\\%é€", "ET", " Tj", "endstream", "endobj", "1 0 obj", "trailer /Encrypt"]
 LINES = st.lists(st.sampled_from(SYNTAX), min_size=1).map("".join)
 
 
+def decoded(spark, content, decoder):
+    files = frame(spark, "pdf_files", [{"path": "pdf/a.pdf", "content": content}])
+    return decode_pdfs(files.coalesce(1), decoder)
+
+
+def read(spark, content, decoder=plain_pages):
+    return decoded(spark, content, decoder).first().decoded
+
+
+@pytest.mark.parametrize("decoder", [plain_pages, markdown_pages])
+def test_spark_builds_the_lines_in_the_task_that_reads_the_spans(spark, decoder):
+    plan = plan_of(decoded(spark, pdf("one\ntwo"), decoder))
+    after_reading, _ = plan.split("MapInArrow")
+    assert "sort_array" in after_reading and "Exchange" not in after_reading
+
+
+def test_a_line_ends_once_it_drifts_from_its_first_string(spark):
+    sinking = b"BT /F1 10 Tf 50 700 Td (a) Tj 9 -3 Td (b) Tj 9 -3 Td (c) Tj 9 -3 Td (d) Tj ET"
+    assert read(spark, pdf_of_streams(sinking, shown("z") + shown("y"))) == ["ab\ncd", "z\ny"]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.lists(LINES, max_size=4).map("\n".join), max_size=4), st.booleans())
-def test_pages_come_back_as_printed(pages, deflate):
-    assert plain_pages(pdf(*pages, deflate=deflate)) == pages
+def test_pages_come_back_as_printed(spark, pages, deflate):
+    assert read(spark, pdf(*pages, deflate=deflate)) == pages
 
 
 @pytest.mark.parametrize("length", [b"7", b"9999", b"8 0 R"])
-def test_a_stream_is_read_whole_whatever_length_it_states(length):
-    assert plain_pages(re.sub(rb"(?<=/Length )\d+", length, pdf("one\ntwo"))) == ["one\ntwo"]
+def test_a_stream_is_read_whole_whatever_length_it_states(spark, length):
+    assert read(spark, re.sub(rb"(?<=/Length )\d+", length, pdf("one\ntwo"))) == ["one\ntwo"]
 
 
-def test_bold_strings_are_marked():
-    assert markdown_pages(pdf("**Trip #:** 7\nend", "")) == ["**Trip #:** 7\n\nend\n", ""]
+def test_bold_strings_are_marked(spark):
+    content = pdf("**Trip #:** 7\nend", "")
+    assert read(spark, content, markdown_pages) == ["**Trip #:** 7\n\nend\n", ""]
 
 
 @pytest.mark.parametrize(
@@ -40,8 +63,8 @@ def test_bold_strings_are_marked():
         (b"q 9 0 0 9 0 0 cm /Im1 Do Q", ""),
     ],
 )
-def test_string_syntax(stream, expected):
-    assert plain_pages(pdf_of_streams(stream)) == [expected]
+def test_string_syntax(spark, stream, expected):
+    assert read(spark, pdf_of_streams(stream)) == [expected]
 
 
 @pytest.mark.parametrize(
@@ -62,7 +85,7 @@ def test_string_syntax(stream, expected):
 )
 def test_unreadable_files(content, message):
     with pytest.raises(UnreadablePdf, match=message):
-        plain_pages(content)
+        page_spans(content)
 
 
 def test_embedded_font_in_a_packed_and_nested_page_tree():
@@ -94,10 +117,10 @@ def test_library_decoders(name, package):
     assert "Trip" in "".join(DECODERS[name](pdf("Trip #: 7")))
 
 
-def test_lines_are_parted_and_ordered_by_their_height():
+def test_lines_are_parted_and_ordered_by_their_height(spark):
     two_in_one = b"BT /F1 9 Tf 50 700 Td (Trip #: 7) Tj 0 -12 Td (Pay) Tj 9 2 Td (*) Tj ET"
     upward = shown("second", y=600) + shown("first", y=620)
-    assert plain_pages(pdf_of_streams(two_in_one, upward)) == ["Trip #: 7\nPay*", "first\nsecond"]
+    assert read(spark, pdf_of_streams(two_in_one, upward)) == ["Trip #: 7\nPay*", "first\nsecond"]
 
 
 def drawn_through_a_form(form: bytes) -> bytes:
@@ -112,10 +135,10 @@ def drawn_through_a_form(form: bytes) -> bytes:
     )
 
 
-def test_text_in_a_form_is_read_in_its_place():
-    assert plain_pages(drawn_through_a_form(shown("above", y=20))) == ["above\nbelow"]
+def test_text_in_a_form_is_read_in_its_place(spark):
+    assert read(spark, drawn_through_a_form(shown("above", y=20))) == ["above\nbelow"]
     with pytest.raises(UnreadablePdf):
-        plain_pages(drawn_through_a_form(b"/Fm1 Do"))
+        page_spans(drawn_through_a_form(b"/Fm1 Do"))
 
 
 def test_layout_of_spanning_lines_empty_cells_and_forms(spark):
