@@ -3,8 +3,8 @@
 A line's *form* is its sequence of lower-cased words, without punctuation. Two forms are linked if
 their edit similarity over words reaches ``min_similarity``, and no such link is missed.
 
-Forms meet in buckets of two kinds. Blocks of a SimHash of their distinct words gather families of
-close copies. Their rarest runs of words bring together every pair that can be similar enough.
+Forms meet in buckets. Blocks of a SimHash of their distinct words gather families of close copies.
+Their rarest runs, or their rarest words, bring together every pair that can be similar enough.
 """
 
 from functools import reduce
@@ -24,7 +24,6 @@ BLOCKS = 4
 MAX_DISTANCE = 2
 MIN_SIMILARITY = 0.8
 RUN_WORDS = 3
-RUN_PASSES = 4
 PIECE_WORDS = 400
 FORMS_PER_TILE = 1000
 BROADCAST_LINES = 1_000_000
@@ -124,66 +123,87 @@ def _without(lines: DataFrame, places: DataFrame) -> DataFrame:
     return clear.union(sieve(lines, places, ["first"]).join(places, "first", "anti"))
 
 
-def _shared_runs(coded: DataFrame, width: int, part: int) -> DataFrame:
-    """``run, form, words, repeats, forms`` for the runs of one part that several ``forms`` have.
-
-    Counting part by part keeps only one part's shuffle on disk at a time. A form lists a run once,
-    and reports the ``repeats`` that this leaves out on its first run, shared or not.
-    """
-    run = f"xxhash64({', '.join(f'codes[at + {n}]' for n in range(width))})"
-    runs = f"transform(sequence(0, size(codes) - {width}), at -> {run})"
-    own = F.expr(f"filter({runs}, run -> pmod(run, {RUN_PASSES}) = {part})")
-    return store(
-        coded.select("form", (F.size("codes") - 2 * (width - 1)).alias("words"), own.alias("own"))
-        .withColumn("runs", F.array_distinct("own"))
-        .selectExpr("form", "words", "size(own) - size(runs) AS repeats", "runs")
-        .selectExpr("form", "words", "repeats", "posexplode_outer(runs) AS (at, run)")
-        .where("at IS NOT NULL")
-        .selectExpr("run", "form", "words", "if(at = 0, repeats, 0) AS repeats")
-        .withColumn("forms", F.count("*").over(Window.partitionBy("run")))
-        .where("forms > 1 OR repeats > 0")
+def _coded(lines: DataFrame) -> DataFrame:
+    """``form, codes``: each line with a word, as 32-bit hashes of its words."""
+    codes = F.transform("hashes", lambda word: F.hash(word))
+    return (
+        lines.where(F.col("line").rlike(WORD_CHARACTER))
+        .withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
+        .select(F.xxhash64("hashes").alias("form"), codes.alias("codes"))
     )
 
 
-def _rarest_runs(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """``form, words, buckets``: hashed runs of words, of which any two similar forms share one.
-
-    An edit spoils at most ``width`` runs, which bounds how many of a form's runs a similar form can
-    lack. So if all forms rank their runs alike, and list one more than that, both list the first
-    run that they share. Rare runs rank first, and those of one form only need no bucket.
+def _width(most: int, min_similarity: float) -> int:
+    """The words in a run, for which ``_to_list`` holds.
 
     A longer partner is allowed more edits, but its extra words are insertions, which spoil one run
     less. Runs are kept so short that this evens out, and that some run always survives.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    width = max(n for n in range(1, RUN_WORDS + 1) if n * (1 - min_similarity) <= 1)
-    margin = F.array_repeat(F.lit(0), width - 1)
-    codes = F.concat(margin, F.transform("hashes", lambda word: F.hash(word)), margin)
-    coded = store(
-        lines.where(F.col("line").rlike(WORD_CHARACTER))
-        .withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
-        .select(F.xxhash64("hashes").alias("form"), codes.alias("codes"))
+    return max(n for n in range(1, most + 1) if n * (1 - min_similarity) <= 1)
+
+
+def _margin(width: int) -> int:
+    """How far runs overhang each end of a line, so that it has no fewer runs than words."""
+    return min(width - 1, (width + 1) // 2)
+
+
+def _runs(coded: DataFrame, width: int) -> DataFrame:
+    """``form, words, run``: a hash of the ``width`` words from each position of each form."""
+    starts = f"sequence({-_margin(width)}, size(codes) - {width - _margin(width)})"
+    codes = ", ".join(f"coalesce(get(codes, at + {n}), 0)" for n in range(width))
+    return coded.selectExpr("form", "codes", f"explode({starts}) AS at").selectExpr(
+        "form", "size(codes) AS words", f"xxhash64({codes}) AS run"
     )
-    shared = (
-        reduce(DataFrame.union, (_shared_runs(coded, width, part) for part in range(RUN_PASSES)))
+
+
+def _shared(runs: DataFrame) -> DataFrame:
+    """The runs that several forms have, each with its ``uses`` in all of them."""
+    same = Window.partitionBy("run")
+    several = F.min("form").over(same) != F.max("form").over(same)
+    counted = runs.withColumns({"uses": F.count("*").over(same), "several": several})
+    return counted.where("several").drop("several")
+
+
+def _to_list(shared: Column, width: int, min_similarity: float) -> Column:
+    """Among how many of a form's ``shared`` runs any similar form has one; if none, it has no link.
+
+    An edit spoils at most ``width`` runs, and those that no other form has must be among them.
+    """
+    unique = F.col("words") + 2 * _margin(width) - width + 1 - shared
+    return _edits(width * F.col("words"), min_similarity) + 1 - unique
+
+
+def _rarest_runs(coded: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """``form, bucket``: hashed runs of words, of which any two similar forms share one.
+
+    All forms rank their runs alike, the rare ones first, so both list the first that they share. A
+    run takes a rank each time it occurs, so a repetitive line need not list its common ones.
+    """
+    listed = _to_list(F.size("shared"), width, min_similarity)
+    buckets = F.array_distinct(F.slice(F.sort_array("shared")["run"], 1, listed))
+    return (
+        _shared(_runs(coded, width))
+        .repartition("form")
         .groupBy("form", "words")
-        .agg(
-            F.expr("collect_list(if(forms > 1, struct(forms, run), NULL)) AS shared"),
-            F.sum("repeats").cast("int").alias("repeats"),
-        )
+        .agg(F.collect_list(F.struct("uses", "run")).alias("shared"))
+        .where(listed > 0)
+        .select("form", F.explode(buckets).alias("bucket"))
     )
-    unique = F.col("words") + width - 1 - F.col("repeats") - F.size("shared")
-    listed = _edits(width * F.col("words"), min_similarity) + 1 - unique
-    buckets = F.slice(F.sort_array("shared")["run"], 1, listed)
-    return shared.where(listed > 0).select("form", "words", buckets.alias("buckets"))
 
 
 def _bucket_members(entries: DataFrame) -> DataFrame:
-    """The entries that share their ``bucket`` with another, and the ``tiles`` of that bucket."""
-    shared = store(entries.groupBy("bucket").count().where("count > 1"))
-    members = sieve(entries, shared, ["bucket"]).join(shared, "bucket")
-    return members.withColumn("tiles", F.ceil(F.col("count") / FORMS_PER_TILE)).drop("count")
+    """The entries that share their ``bucket``. Of buckets with the same forms, one is enough."""
+    entries = store(entries)
+    buckets = store(
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("forms"), F.bit_xor("form").alias("digest"))
+        .where("forms > 1")
+        .groupBy("forms", "digest")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return sieve(entries, buckets, ["bucket"]).join(buckets, "bucket").select(entries.columns)
 
 
 def _spelling(hashes: Column, shift: int) -> Column:
@@ -228,49 +248,71 @@ def _links(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> Dat
     spelled = pairs.toDF("one", "other").where("one != other").distinct()
     for side in ("one", "other"):
         spelled = spelled.join(spellings.toDF(side, f"{side}s"), side)
-    verdicts = F.zip_with("ones", "others", lambda a, b: _similar(a, b, min_similarity))
-    return spelled.where(F.array_min(verdicts)).select("one", "other")
+    both = F.arrays_zip("ones", "others")
+    similar = F.forall(both, lambda two: _similar(two.ones, two.others, min_similarity))
+    return spelled.where(similar).select("one", "other")
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
-    """Each member with the most frequent form of its bucket, to settle families in linear time."""
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("occurrences", "first")).alias("pivot"))
+    """Each member with the most frequent form of its bucket, to settle families in linear time.
+
+    Of equally frequent forms the shortest is taken, as it adds least to what they have in common.
+    """
+    pivots = members.groupBy("bucket").agg(F.expr("max(struct(occurrences, -words, first)) pivot"))
     return lookup(members, pivots, ["bucket"]).select("first", "pivot.first")
 
 
-def _pairs_across_families(
-    members: DataFrame, families: DataFrame, min_similarity: float
-) -> DataFrame:
-    """All pairs within a bucket that are not connected yet, and whose lengths allow a link.
+def _in_families(forms: DataFrame, families: DataFrame) -> DataFrame:
+    """``form, line``: each form's first place, words and ``family``. Families sort by size."""
+    rooted = forms.join(families.toDF("first", "root"), "first", "left")
+    rooted = rooted.withColumn("root", F.nvl("root", "first"))
+    return lookup(rooted, families.groupBy("root").count(), ["root"]).selectExpr(
+        "form", "struct(first, words, struct(nvl(count, 0) AS size, root) AS family) AS line"
+    )
+
 
-    Only the members outside a bucket's largest family meet the whole bucket, tile by tile, so that
-    a large bucket is spread over many tasks.
+def _unsettled(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """``bucket, form, line, forms, rivals`` for buckets whose ``forms`` are of several families.
+
+    A member's ``rivals`` counts the members of greater families, which are those that it must meet.
     """
-    placed = store(
-        members.join(families.toDF("first", "root"), "first", "left").selectExpr(
-            "bucket", "tiles", "struct(first, words, nvl(root, first) AS family) AS line"
-        )
-    )
+    members = store(members.join(placed, "form"))
+    bucket = Window.partitionBy("bucket")
+    greater = F.sum("count").over(bucket.orderBy(F.desc("family"))) - F.col("count")
     mixed = (
-        placed.groupBy("bucket", "line.family")
+        members.groupBy("bucket", "line.family")
         .count()
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(count, family)).family AS largest"), F.expr("count(*) AS families"))
-        .where("families > 1")
+        .withColumns({"forms": F.sum("count").over(bucket), "rivals": greater})
+        .where("forms > count")
     )
-    unsettled = store(lookup(placed, mixed, ["bucket"], "inner"))
-    outsiders = unsettled.where("line.family != largest").selectExpr(
-        "bucket", "line", "largest", "explode(sequence(0L, tiles - 1)) AS tile"
-    )
-    tiled = unsettled.selectExpr(
-        "bucket", "line AS other", "pmod(xxhash64(line.first), tiles) AS tile"
+    keyed = members.withColumn("family", F.col("line.family"))
+    return store(lookup(keyed, mixed, ["bucket", "family"], "inner").drop("family", "count"))
+
+
+def _pairs_across_families(
+    by_runs: DataFrame, by_words: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The pairs that are not connected yet, share a bucket, and whose lengths allow a link.
+
+    Buckets of either kind hold all of a form's links, so it searches those with fewer rivals. Runs
+    keep apart lines of common words, and words keep apart lines that merely quote the same passage.
+    A large bucket is searched tile by tile, which spreads it over many tasks.
+    """
+    members = by_runs.withColumn("kind", F.lit(1)).union(by_words.withColumn("kind", F.lit(-1)))
+    cheaper = members.groupBy("form").agg(F.expr("if(sum(kind * rivals) > 0, -1, 1) AS kind"))
+    tiles = f"ceil(forms / {FORMS_PER_TILE})"
+    seekers = (
+        members.where("rivals > 0")
+        .join(cheaper, ["form", "kind"])
+        .selectExpr("bucket", "line", f"explode(sequence(0L, {tiles} - 1)) AS tile")
     )
+    tiled = members.selectExpr("bucket", "line AS other", f"pmod(form, {tiles}) AS tile")
     needed = F.expr("greatest(abs(line.words - other.words), 1)")
     return (
-        outsiders.join(tiled, ["bucket", "tile"])
-        .where("other.family = largest OR other.family < line.family")
+        seekers.join(tiled, ["bucket", "tile"])
+        .where("line.family < other.family")
         .where(needed <= _edits(F.greatest("line.words", "other.words"), min_similarity))
-        .selectExpr("least(line.first, other.first)", "greatest(line.first, other.first)")
+        .select("line.first", "other.first")
     )
 
 
@@ -278,15 +320,19 @@ def _near_copies(
     lines: DataFrame, forms: DataFrame, block_keys: Column, min_similarity: float
 ) -> DataFrame:
     """``node, root``: the ``first`` place of each form that is connected with an earlier one."""
-    runs = _rarest_runs(lines, min_similarity)
-    entry = ["occurrences", "first", "words", "buckets"]
-    by_runs = store(runs.join(forms, "form").select(entry))
-    by_blocks = forms.withColumns({"words": F.lit(None), "buckets": block_keys}).select(entry)
-    entries = by_runs.union(by_blocks).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    members = store(_bucket_members(entries))
-    spellings = store(_spellings(sieve(lines, members, ["first"])))
-    families = connected_components(_links(_pairs_with_pivots(members), spellings, min_similarity))
-    rest = _pairs_across_families(members.where("words IS NOT NULL"), families, min_similarity)
+    width = _width(RUN_WORDS, min_similarity)
+    forms = store(_coded(lines).withColumn("words", F.size("codes")).join(forms, "form"))
+    spellings = store(_spellings(sieve(lines, forms, ["first"])))
+    by_runs = store(_bucket_members(_rarest_runs(forms, width, min_similarity)))
+    by_blocks = forms.select("form", F.explode(block_keys).alias("bucket"))
+    close = _pairs_with_pivots(by_runs.union(by_blocks).join(forms.hint("merge"), "form"))
+    families = connected_components(_links(close, spellings, min_similarity))
+
+    placed = store(_in_families(forms, families))
+    by_runs = _unsettled(by_runs, placed)
+    doubtful = forms.join(by_runs.select("form").distinct().hint("merge"), "form")
+    by_words = _unsettled(_rarest_runs(store(doubtful), 1, min_similarity), placed)
+    rest = _pairs_across_families(by_runs, by_words, min_similarity)
     return connected_components(families.union(_links(rest, spellings, min_similarity)))
 
 

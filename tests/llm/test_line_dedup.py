@@ -156,3 +156,20 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_lines_that_quote_a_passage_or_repeat_a_phrase_are_not_all_compared(spark, monkeypatch):
+    compared, links = [], line_dedup._links
+
+    def counted(pairs, *others):
+        compared.append(pairs.toDF("one", "other").distinct().count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_links", counted)
+    passage = prose(0, 60, 60)
+    lines = [f"{prose(seed, 30, 30)} {passage}" for seed in range(1, 201)]
+    lines += [f"the {word} " * 30 for word in sorted(set(RARE_WORDS))[:200]]
+    near_copies = [f"{prose(seed, 10, 10)} {passage}" for seed in range(201, 301)]
+    dropped = by_id(drop_repeated_lines(documents(spark, lines + near_copies)), "n_dropped_lines")
+    assert dropped == {at: int(at > len(lines)) for at in range(500)}
+    assert sum(compared) < 10 * len(dropped)
