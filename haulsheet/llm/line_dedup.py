@@ -3,7 +3,8 @@
 A line's *form* is its sequence of lower-cased words, without punctuation. Two forms are linked if
 their edit similarity over words reaches ``min_similarity``, and no such link is missed.
 
-Forms meet in buckets. Blocks of a SimHash of their distinct words gather families of close copies.
+Most forms share too few runs of words with the corpus to have a link, and are set aside first. The
+others meet in buckets. Blocks of a SimHash of their distinct words gather families of close copies.
 Their rarest runs, or their rarest words, bring together every pair that can be similar enough.
 """
 
@@ -17,15 +18,18 @@ from haulsheet.functions.expressions import bind
 from haulsheet.llm.components import connected_components
 from haulsheet.llm.corpus import WORD_CHARACTER, distinct_texts, plain_words, row_key
 from haulsheet.operators.skew import flag_suspects, lookup, sieve
-from haulsheet.sources.workspace import store, store_with
+from haulsheet.sources.workspace import store, store_with, stored_briefly
 
 BITS = 64
 BLOCKS = 4
 MAX_DISTANCE = 2
 MIN_SIMILARITY = 0.8
 RUN_WORDS = 3
+SCREEN_WORDS = 4
+SCREEN_PASSES = 6
 PIECE_WORDS = 400
 FORMS_PER_TILE = 1000
+PAIRS_PER_PASS = 500_000
 BROADCAST_LINES = 1_000_000
 
 # Votes are tallied in the bytes of eight longs: byte k of long n counts bit 8 k + n. A tally takes
@@ -175,6 +179,27 @@ def _to_list(shared: Column, width: int, min_similarity: float) -> Column:
     return _edits(width * F.col("words"), min_similarity) + 1 - unique
 
 
+def _linkable(coded: DataFrame, min_similarity: float) -> DataFrame:
+    """The coded forms that share enough runs with the others to be similar to one of them.
+
+    Runs are counted part by part. Only one part's shuffle is on disk at a time, and all that stays
+    of it is a number for each form.
+    """
+    width = _width(SCREEN_WORDS, min_similarity)
+    runs = _runs(coded, width)
+    parts = (runs.where(f"pmod(run, {SCREEN_PASSES}) = {n}") for n in range(SCREEN_PASSES))
+    counts = (store(_shared(part).groupBy("form", "words").count()) for part in parts)
+    linkable = store(
+        reduce(DataFrame.union, counts)
+        .where(_edits(F.col("words") + 1, min_similarity) > 0)
+        .groupBy("form", "words")
+        .agg(F.sum("count").alias("shared"))
+        .where(_to_list(F.col("shared"), width, min_similarity) > 0)
+        .select("form")
+    )
+    return sieve(coded, linkable, ["form"]).join(linkable, "form")
+
+
 def _rarest_runs(coded: DataFrame, width: int, min_similarity: float) -> DataFrame:
     """``form, bucket``: hashed runs of words, of which any two similar forms share one.
 
@@ -244,13 +269,25 @@ def _similar(one: Column, other: Column, min_similarity: float) -> Column:
 
 
 def _links(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that are similar. Each is compared once, however many buckets it shares."""
-    spelled = pairs.toDF("one", "other").where("one != other").distinct()
-    for side in ("one", "other"):
-        spelled = spelled.join(spellings.toDF(side, f"{side}s"), side)
+    """The pairs that are similar. Each is compared once, however many buckets it shares.
+
+    Pairs carry their spellings through a shuffle, so they go in passes whose size follows the
+    number of forms. Only one pass is on disk at a time.
+    """
+    distinct = pairs.toDF("one", "other").where("one != other").distinct()
+    distinct, totals = store_with(distinct, pairs=F.count("*"))
+    passes = 1 + totals["pairs"] // max(PAIRS_PER_PASS, 2 * spellings.count())
     both = F.arrays_zip("ones", "others")
     similar = F.forall(both, lambda two: _similar(two.ones, two.others, min_similarity))
-    return spelled.where(similar).select("one", "other")
+
+    def compare(part: int) -> DataFrame:
+        spelled = distinct.where(f"pmod(xxhash64(one, other), {passes}) = {part}")
+        for side in ("one", "other"):
+            spelled = spelled.join(spellings.toDF(side, f"{side}s"), side)
+        return spelled.where(similar).select("one", "other")
+
+    earlier = (store(compare(part)) for part in range(1, passes))
+    return reduce(DataFrame.union, earlier, compare(0))
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
@@ -321,7 +358,9 @@ def _near_copies(
 ) -> DataFrame:
     """``node, root``: the ``first`` place of each form that is connected with an earlier one."""
     width = _width(RUN_WORDS, min_similarity)
-    forms = store(_coded(lines).withColumn("words", F.size("codes")).join(forms, "form"))
+    with stored_briefly(_coded(lines)) as coded:
+        linkable = _linkable(coded, min_similarity).withColumn("words", F.size("codes"))
+        forms = store(linkable.join(forms, "form"))
     spellings = store(_spellings(sieve(lines, forms, ["first"])))
     by_runs = store(_bucket_members(_rarest_runs(forms, width, min_similarity)))
     by_blocks = forms.select("form", F.explode(block_keys).alias("bucket"))

@@ -1,12 +1,15 @@
 import random
 import time
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from xxhash import xxh64
 
 from haulsheet.llm import line_dedup
 from haulsheet.llm.line_dedup import drop_repeated_lines, fingerprint_lines
+from haulsheet.sources import workspace
 from tests.llm.support import (
     CLASHING,
     ODD_ROWS,
@@ -173,3 +176,29 @@ def test_lines_that_quote_a_passage_or_repeat_a_phrase_are_not_all_compared(spar
     dropped = by_id(drop_repeated_lines(documents(spark, lines + near_copies)), "n_dropped_lines")
     assert dropped == {at: int(at > len(lines)) for at in range(500)}
     assert sum(compared) < 10 * len(dropped)
+
+
+def test_the_runs_of_unrelated_lines_are_not_kept_on_disk(spark, monkeypatch):
+    """So few different words make most runs of three occur in several lines."""
+    tables, write_new = [], workspace.write_new
+
+    def noted(rows, folder):
+        table = write_new(rows, folder)
+        tables.append((Path(urlparse(folder).path), table.columns, table.count()))
+        return table
+
+    monkeypatch.setattr(workspace, "write_new", noted)
+    rng = random.Random(7)
+    lines = [" ".join(rng.choices(RARE_WORDS[:30], k=100)) for _ in range(200)]
+    assert by_id(drop_repeated_lines(documents(spark, lines)), "text") == dict(enumerate(lines))
+    assert max(rows for _, _, rows in tables) == len(lines)
+    assert not any(path.exists() for path, columns, rows in tables if rows and "codes" in columns)
+
+
+def test_many_pairs_are_all_compared_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_PASS", 1)
+    lines = [(n, f"{prose(n % 2, 10, 10)} w{n}") for n in range(10)]
+    spellings = line_dedup._spellings(spark.createDataFrame(lines, "first int, line string"))
+    pairs = [(one, other) for one in range(10) for other in range(one)]
+    links = line_dedup._links(spark.createDataFrame(pairs, "a int, b int"), spellings, 0.8)
+    assert sorted(links.collect()) == [(one, other) for one, other in pairs if one % 2 == other % 2]
