@@ -20,13 +20,15 @@ from haulsheet.sources.workspace import store
 class Rule:
     """A kind of secret: ``group`` of each match of ``pattern``, unless under ``min_length`` long.
 
-    Matches are leftmost and do not overlap. Classes and case folding are those of ASCII.
+    Matches are leftmost and do not overlap. Classes and case folding are those of ASCII. The span
+    that is reported is that of the group, or with ``whole_match`` that of all the match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -36,6 +38,7 @@ GENERIC_RULES = (
         r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -68,6 +71,7 @@ def _verify_batches(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) ->
             for match in pattern.finditer(text):
                 start, end = match.span(rule.group)
                 if end - start >= rule.min_length:
+                    start, end = match.span() if rule.whole_match else (start, end)
                     yield start, number, end, rule.kind
 
     for batch in slices(batches):

@@ -38,7 +38,7 @@ def generic_figures(text: str | None) -> tuple:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -120,3 +120,9 @@ def test_rules_that_are_all_scanned_or_all_indexed(spark, pattern):
 
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
+
+
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark):
+    texts = ["🙂 Token = 'abcdef'", "password=short"]
+    spans = by_id(find_secrets(documents(spark, texts)), "spans")
+    assert spans == {0: [("assign", 2, 17)], 1: []}
