@@ -41,6 +41,15 @@ def broadcast_if_small(
     return F.broadcast(table) if rows.select().offset(max_rows).isEmpty() else table
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the input, so that its next join broadcasts neither side.
+
+    Spark guesses sizes from compressed files and column counts, and a checkpoint inherits that
+    guess. Exploded rows and arrays can be hundreds of times as large, and would flood the driver.
+    """
+    return table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table with few rows per key, in a shape whose hot keys Spark can split.
 
@@ -136,7 +145,7 @@ def running_totals(
         .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
     )
     return (
-        chunked.join(carried, [*keys, "_chunk"])
+        chunked.join(shuffled(carried), [*keys, "_chunk"])
         .withColumns({name: F.col(name) + F.sum(of).over(so_far) for name, of in totals.items()})
         .drop("_chunk")
     )
