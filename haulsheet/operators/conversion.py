@@ -31,6 +31,21 @@ from haulsheet.sources.pdf import page_spans
 
 PAGES = ArrayType(StringType())
 
+# Decoded files are many times their size as Python objects, so only this much is held at a time.
+DECODE_BYTES = 256 << 10
+DECODE_FILES = 64
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut after every ``DECODE_FILES`` files or ``DECODE_BYTES`` of content."""
+    for batch in batches:
+        start, size = 0, 0
+        for end, content in enumerate(batch["content"], start=1):
+            size += content.as_buffer().size if content.is_valid else 0
+            if size >= DECODE_BYTES or end - start == DECODE_FILES or end == batch.num_rows:
+                yield batch.slice(start, end - start)
+                start, size = end, 0
+
 
 def _decode_batches(
     decoder: Callable, result: pa.DataType, batches: Iterator[pa.RecordBatch]
@@ -46,14 +61,16 @@ def _decode_batches(
         except Exception as error:
             return None, str(error) or type(error).__name__
 
-    for batch in batches:
+    def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         outcomes = [attempt(content.as_py()) for content in batch["content"]]
-        yield (
+        return (
             batch.drop_columns("content")
             .append_column("decoded", pa.array([value for value, _ in outcomes], result))
             .append_column("error", pa.array([error for _, error in outcomes], pa.string()))
         )
 
+    return map(decode, _portions(batches))
+
 
 def scan_pdfs(files: DataFrame) -> DataFrame:
     """The files whose name ends in ``.pdf``, in any case and at any depth."""
