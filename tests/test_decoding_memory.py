@@ -13,6 +13,7 @@ from tests.support import write_dataset
 FILES = 150
 ROWS_BY_PLAN = {
     "conversion_status": FILES,
+    "converter_agreement": 61,
 }
 
 
