@@ -14,6 +14,7 @@ FILES = 150
 ROWS_BY_PLAN = {
     "conversion_status": FILES,
     "converter_agreement": 61,
+    "convert_complex_pdfs": FILES,
 }
 
 
