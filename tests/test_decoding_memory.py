@@ -15,6 +15,7 @@ ROWS_BY_PLAN = {
     "conversion_status": FILES,
     "converter_agreement": 61,
     "convert_complex_pdfs": FILES,
+    "decode_pdf_pages": FILES,
 }
 
 
