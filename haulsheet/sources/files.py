@@ -179,8 +179,8 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     make_folder(staging)
     try:
         for batch in batches:
-            rows = batch.select(["text_path", "text", "written"]).to_pylist()
-            errors = pa.array([write(**row) for row in rows], pa.string())
+            rows = zip(batch["text_path"], batch["text"], batch["written"])
+            errors = pa.array([write(*(cell.as_py() for cell in row)) for row in rows], pa.string())
             yield batch.append_column("write_error", errors)
     finally:
         system.delete_dir(staging)

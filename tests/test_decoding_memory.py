@@ -16,6 +16,7 @@ ROWS_BY_PLAN = {
     "converter_agreement": 61,
     "convert_complex_pdfs": FILES,
     "decode_pdf_pages": FILES,
+    "convert_pdfs_to_markdown": FILES,
 }
 
 
