@@ -17,6 +17,7 @@ ROWS_BY_PLAN = {
     "convert_complex_pdfs": FILES,
     "decode_pdf_pages": FILES,
     "convert_pdfs_to_markdown": FILES,
+    "stream_convert_pdfs": FILES,
 }
 
 
