@@ -18,6 +18,7 @@ ROWS_BY_PLAN = {
     "decode_pdf_pages": FILES,
     "convert_pdfs_to_markdown": FILES,
     "stream_convert_pdfs": FILES,
+    "convert_pdfs_to_text": FILES,
 }
 
 
