@@ -19,6 +19,7 @@ ROWS_BY_PLAN = {
     "convert_pdfs_to_markdown": FILES,
     "stream_convert_pdfs": FILES,
     "convert_pdfs_to_text": FILES,
+    "conversion_gate": 1,
 }
 
 
