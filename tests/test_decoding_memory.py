@@ -20,6 +20,7 @@ ROWS_BY_PLAN = {
     "stream_convert_pdfs": FILES,
     "convert_pdfs_to_text": FILES,
     "conversion_gate": 1,
+    "ingest_confirmations": 0,
 }
 
 
