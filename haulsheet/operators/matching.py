@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsheet.functions.text import folded
-from haulsheet.operators.skew import lookup
+from haulsheet.operators.skew import lookup, shuffled, sieve
 from haulsheet.operators.validation import actual_records, expected_records, lookup_by_key
 from haulsheet.schema import TRUTH_FIELDS
 from haulsheet.sources.workspace import materialize, materialize_with, store, store_with
@@ -25,7 +25,7 @@ HOLDERS_PER_TASK = 2048
 
 def missing_records(truth: DataFrame, loads: DataFrame) -> DataFrame:
     """The truth records whose load number is blank or occurs nowhere in the loads table."""
-    return lookup_by_key(expected_records(truth), actual_records(loads), "left_anti")
+    return lookup_by_key(expected_records(truth), shuffled(actual_records(loads)), "left_anti")
 
 
 def _block_of(values: str) -> dict[str, Column]:
@@ -57,16 +57,16 @@ def _meet(
     """
     salts = f"(1 + holders div {HOLDERS_PER_TASK})"
     tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    questions = asked.join(seekers, "truth_id").selectExpr(
+    questions = asked.join(shuffled(seekers), "truth_id").selectExpr(
         "truth_id", "expected", "token", f"explode(sequence(0L, {salts} - 1)) AS salt"
     )
-    wanted = lookup(held, asked.select("token", "holders").distinct(), ["token"], "inner")
-    answers = wanted.join(candidates, "target_file").selectExpr(
+    wanted = lookup(shuffled(held), asked.select("token", "holders").distinct(), ["token"], "inner")
+    answers = wanted.join(shuffled(candidates), "target_file").selectExpr(
         "target_file", "actual", "token", f"pmod(xxhash64(target_file), {salts}) AS salt"
     )
     keys = ["token", "salt"]
-    pairs = questions.repartition(tasks, *keys).join(answers.repartition(tasks, *keys), keys)
-    return _scored(pairs)
+    questions, answers = (side.repartition(tasks, *keys) for side in (questions, answers))
+    return _scored(questions.join(shuffled(answers), keys))
 
 
 def _search(seekers: DataFrame, candidates: DataFrame, small_group: int) -> DataFrame:
@@ -79,13 +79,13 @@ def _search(seekers: DataFrame, candidates: DataFrame, small_group: int) -> Data
     tried from the rarest up, and every better score found rules out more of the rest.
     """
     asked = seekers.select("truth_id", F.explode("expected").alias("token"))
-    held = candidates.select("target_file", F.explode("actual").alias("token"))
+    held = shuffled(candidates.select("target_file", F.explode("actual").alias("token")))
     census = materialize(
         lookup(held, asked.select("token").distinct(), ["token"], "left_semi")
         .groupBy("token")
         .agg(F.count("*").alias("holders"), F.min("target_file").alias("first_holder"))
     )
-    asked = materialize(lookup(asked, census.drop("first_holder"), ["token"], "inner"))
+    asked = materialize(lookup(shuffled(asked), census.drop("first_holder"), ["token"], "inner"))
     held = lookup(held, census, ["token"], "inner")
     common = F.col("holders") > small_group
 
@@ -104,7 +104,7 @@ def _search(seekers: DataFrame, candidates: DataFrame, small_group: int) -> Data
     untried = asked.where(common).withColumn("place", place)
     while True:
         untried, totals = store_with(
-            untried.join(leaders.select("truth_id", "score"), "truth_id")
+            untried.join(shuffled(leaders.select("truth_id", "score")), "truth_id")
             .where("place >= score")
             .drop("score")
             .withColumn("due", F.col("holders") <= STEP_FACTOR * F.min("holders").over(seeker)),
@@ -127,20 +127,21 @@ def match_missing_records(
     missing = missing_records(truth, loads).withColumns(_block_of("expected"))
     seekers = materialize(missing.withColumn("expected", _tokens("expected")))
     stored = actual_records(loads).select("target_file", "actual").withColumns(_block_of("actual"))
+    blocks = seekers.select(*BLOCK).dropna()
     candidates = materialize(
-        lookup(stored, seekers.select(*BLOCK).dropna().distinct(), BLOCK, "left_semi")
+        lookup(sieve(stored, blocks, BLOCK), shuffled(blocks.distinct()), BLOCK, "left_semi")
         .withColumn("actual", _tokens("actual"))
         .distinct()
     )
-    sizes = candidates.groupBy(*BLOCK).agg(F.count("*").alias("candidates"))
+    sizes = shuffled(candidates.groupBy(*BLOCK).agg(F.count("*").alias("candidates")))
     crowded = F.col("candidates") > small_group
     seekers, totals = materialize_with(
         lookup(seekers, sizes, BLOCK).fillna({"candidates": 0}), crowded=F.count_if(crowded)
     )
-    best = _best(_scored(lookup(seekers.where(~crowded), candidates, BLOCK, "inner")))
+    best = _best(_scored(lookup(seekers.where(~crowded), shuffled(candidates), BLOCK, "inner")))
     if totals["crowded"]:
         best = best.union(_search(seekers.where(crowded), candidates, small_group))
-    return seekers.join(best, "truth_id", "left").selectExpr(
+    return seekers.join(shuffled(best), "truth_id", "left").selectExpr(
         "truth_id",
         "load_key",
         "candidates",

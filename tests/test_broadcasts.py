@@ -1,10 +1,28 @@
 """Tables that grow with the input stay off the driver, however small Spark takes them to be."""
 
+from haulsheet.operators import matching
 from haulsheet.plans import freight
-from tests.support import assert_same_rows, by_sql, plan_of
+from tests.support import assert_same_rows, by_sql, frame, plan_of, tuples
 
 
 def test_weekly_totals_of_docks_are_not_broadcast(spark, awkward):
     peaks = freight.dock_peak_overlap(spark, awkward)
     assert_same_rows(peaks, by_sql("dock_peak_overlap", awkward))
     assert "Broadcast" not in plan_of(peaks)
+
+
+def test_matching_broadcasts_only_a_bloom_filter(spark, monkeypatch):
+    plans = []
+
+    def noting(keep):
+        return lambda rows, **totals: plans.append(plan_of(rows)) or keep(rows, **totals)
+
+    for name in ("materialize", "materialize_with", "store", "store_with"):
+        monkeypatch.setattr(matching, name, noting(getattr(matching, name)))
+    block = {"carrier_mc": "1", "pickup_start_datetime_1": "2024-03-04T08:00:00"}
+    loads = frame(spark, "stored_loads", [block | {"carrier_name": name} for name in "abbbc"])
+    truth = frame(spark, "keyed_loads", [block | {"carrier_name": "b"}])
+    matched = matching.match_missing_records(truth, loads, small_group=2)
+    assert tuples(matched, "candidates", "best_source_file") == [(5, "doc00001.txt")]
+    steps = "\n".join([*plans, plan_of(matched)]).split("+- ")
+    assert ["_word" in step for step in steps if "BroadcastHashJoin" in step] == [True]
