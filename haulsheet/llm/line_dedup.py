@@ -6,10 +6,12 @@ their edit similarity over words reaches ``min_similarity``, and no such link is
 Most forms share too few runs of words with the corpus to have a link, and are set aside first. The
 others meet in buckets. Blocks of a SimHash of their distinct words gather families of close copies.
 Their rarest runs, or their rarest words, bring together every pair that can be similar enough.
+A form that has joined a family is not compared with its other members.
 """
 
 from functools import reduce
 from itertools import combinations
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from haulsheet.functions.expressions import bind
 from haulsheet.llm.components import connected_components
 from haulsheet.llm.corpus import WORD_CHARACTER, distinct_texts, plain_words, row_key
-from haulsheet.operators.skew import flag_suspects, lookup, sieve
+from haulsheet.operators.skew import flag_suspects, lookup, shuffled, sieve
 from haulsheet.sources.workspace import store, store_with, stored_briefly
 
 BITS = 64
@@ -28,6 +30,9 @@ RUN_WORDS = 3
 SCREEN_WORDS = 4
 SCREEN_PASSES = 6
 PIECE_WORDS = 400
+CROWD_FORMS = 16
+TRIAL_GROWTH = 16
+SKETCH_LONGS = 32
 FORMS_PER_TILE = 1000
 PAIRS_PER_PASS = 500_000
 BROADCAST_LINES = 1_000_000
@@ -153,6 +158,10 @@ def _margin(width: int) -> int:
     return min(width - 1, (width + 1) // 2)
 
 
+def _run_count(words: Column, width: int) -> Column:
+    return words + 2 * _margin(width) - width + 1
+
+
 def _runs(coded: DataFrame, width: int) -> DataFrame:
     """``form, words, run``: a hash of the ``width`` words from each position of each form."""
     starts = f"sequence({-_margin(width)}, size(codes) - {width - _margin(width)})"
@@ -175,7 +184,7 @@ def _to_list(shared: Column, width: int, min_similarity: float) -> Column:
 
     An edit spoils at most ``width`` runs, and those that no other form has must be among them.
     """
-    unique = F.col("words") + 2 * _margin(width) - width + 1 - shared
+    unique = _run_count(F.col("words"), width) - shared
     return _edits(width * F.col("words"), min_similarity) + 1 - unique
 
 
@@ -200,37 +209,67 @@ def _linkable(coded: DataFrame, min_similarity: float) -> DataFrame:
     return sieve(coded, linkable, ["form"]).join(linkable, "form")
 
 
-def _rarest_runs(coded: DataFrame, width: int, min_similarity: float) -> DataFrame:
-    """``form, bucket``: hashed runs of words, of which any two similar forms share one.
+def _rarest(shared: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """``form, bucket, onward``: those of the ``shared`` runs, of which similar forms share one.
 
     All forms rank their runs alike, the rare ones first, so both list the first that they share. A
     run takes a rank each time it occurs, so a repetitive line need not list its common ones.
+    ``onward`` counts the form's runs from this one on: all it can share, if it shares none before.
     """
     listed = _to_list(F.size("shared"), width, min_similarity)
-    buckets = F.array_distinct(F.slice(F.sort_array("shared")["run"], 1, listed))
     return (
-        _shared(_runs(coded, width))
-        .repartition("form")
+        shared.repartition("form")
         .groupBy("form", "words")
         .agg(F.collect_list(F.struct("uses", "run")).alias("shared"))
         .where(listed > 0)
-        .select("form", F.explode(buckets).alias("bucket"))
+        .withColumn("rarest", F.slice(F.sort_array("shared")["run"], 1, listed))
+        .selectExpr("form", "rarest", "size(shared) AS runs")
+        .selectExpr("*", "posexplode(rarest) AS (rank, bucket)")
+        .where("NOT bucket <=> get(rarest, rank - 1)")
+        .selectExpr("form", "bucket", "runs - rank AS onward")
     )
 
 
 def _bucket_members(entries: DataFrame) -> DataFrame:
-    """The entries that share their ``bucket``. Of buckets with the same forms, one is enough."""
+    """The entries that share their ``bucket``. Of buckets with the same forms, the rarest stays."""
     entries = store(entries)
     buckets = store(
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("forms"), F.bit_xor("form").alias("digest"))
+        .agg(
+            F.count("*").alias("forms"),
+            F.bit_xor("form").alias("digest"),
+            F.max("onward").alias("onward"),
+        )
         .where("forms > 1")
         .groupBy("forms", "digest")
-        .agg(F.min("bucket").alias("bucket"))
+        .agg(F.max_by("bucket", "onward").alias("bucket"))
     )
     return sieve(entries, buckets, ["bucket"]).join(buckets, "bucket").select(entries.columns)
 
 
+def _numbered_words(coded: DataFrame) -> DataFrame:
+    """``form, words, run``: a hash of each word and of how often the form has had it so far.
+
+    A word that every line has is then rare in the lines that have it more often than the others.
+    """
+    return (
+        coded.repartition("form")
+        .select("form", "words", F.explode("codes").alias("code"))
+        .groupBy("form", "words", "code")
+        .count()
+        .selectExpr("form", "words", "code", "explode(sequence(1L, count)) AS nth")
+        .selectExpr("form", "words", "xxhash64(code, nth) AS run")
+    )
+
+
+def _sketches(words: DataFrame) -> DataFrame:
+    """``form, sketch``: a bitmap of fixed size, in which each numbered word sets one bit."""
+    cell = f"pmod(shiftright(run, 6), {SKETCH_LONGS})"
+    bit = "shiftleft(1L, int(run & 63))"
+    longs = (F.expr(f"bit_or(if({cell} = {n}, {bit}, 0L))") for n in range(SKETCH_LONGS))
+    return words.groupBy("form").agg(F.array(*longs).alias("sketch"))
+
+
 def _spelling(hashes: Column, shift: int) -> Column:
     """A line with one character for each word, so that ``levenshtein`` counts edits of words.
 
@@ -244,10 +283,10 @@ def _spelling(hashes: Column, shift: int) -> Column:
 
 
 def _spellings(lines: DataFrame) -> DataFrame:
-    """``first, spellings``. Words that one spelling confuses are told apart by the other."""
+    """Two ``spellings`` in place of each ``line``. Words that one confuses differ in the other."""
     hashes = F.transform(plain_words(F.col("line")), lambda word: F.xxhash64(word))
     both = F.array(*(_spelling(F.col("hashes"), shift) for shift in (0, 32)))
-    return lines.withColumn("hashes", hashes).select("first", both.alias("spellings"))
+    return lines.withColumn("hashes", hashes).withColumn("spellings", both).drop("line", "hashes")
 
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:
@@ -295,84 +334,179 @@ def _pairs_with_pivots(members: DataFrame) -> DataFrame:
 
     Of equally frequent forms the shortest is taken, as it adds least to what they have in common.
     """
-    pivots = members.groupBy("bucket").agg(F.expr("max(struct(occurrences, -words, first)) pivot"))
-    return lookup(members, pivots, ["bucket"]).select("first", "pivot.first")
+    pivots = members.groupBy("bucket").agg(F.expr("max(struct(occurrences, -words, form)) pivot"))
+    return lookup(members, pivots, ["bucket"]).select("form", "pivot.form")
 
 
-def _in_families(forms: DataFrame, families: DataFrame) -> DataFrame:
-    """``form, line``: each form's first place, words and ``family``. Families sort by size."""
-    rooted = forms.join(families.toDF("first", "root"), "first", "left")
-    rooted = rooted.withColumn("root", F.nvl("root", "first"))
-    return lookup(rooted, families.groupBy("root").count(), ["root"]).selectExpr(
-        "form", "struct(first, words, struct(nvl(count, 0) AS size, root) AS family) AS line"
-    )
+def _rooted(forms: DataFrame, families: DataFrame) -> DataFrame:
+    """The forms with the ``root`` of their family. One without a link is its own root."""
+    rooted = forms.join(shuffled(families.toDF("form", "root")), "form", "left")
+    return rooted.withColumn("root", F.nvl("root", "form"))
 
 
-def _unsettled(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """``bucket, form, line, forms, rivals`` for buckets whose ``forms`` are of several families.
+def _unsettled(members: DataFrame, forms: DataFrame, families: DataFrame) -> DataFrame:
+    """The members, with ``words`` and ``family``, of buckets whose ``forms`` are not all connected.
 
-    A member's ``rivals`` counts the members of greater families, which are those that it must meet.
+    Families sort by size. A member's ``rivals`` counts the members of greater families, which are
+    those that it must meet.
     """
-    members = store(members.join(placed, "form"))
+    placed = lookup(_rooted(forms, families), families.groupBy("root").count(), ["root"])
+    placed = placed.selectExpr("form", "words", "nvl(count, 0) AS size", "root")
+    members = store(members.join(shuffled(placed), "form"))
     bucket = Window.partitionBy("bucket")
-    greater = F.sum("count").over(bucket.orderBy(F.desc("family"))) - F.col("count")
+    greater = F.sum("count").over(bucket.orderBy(F.desc("size"), F.desc("root"))) - F.col("count")
     mixed = (
-        members.groupBy("bucket", "line.family")
+        members.groupBy("bucket", "size", "root")
         .count()
         .withColumns({"forms": F.sum("count").over(bucket), "rivals": greater})
         .where("forms > count")
+        .drop("size", "count")
+    )
+    unsettled = lookup(members, mixed, ["bucket", "root"], "inner")
+    return store(unsettled.withColumn("family", F.struct("size", "root")).drop("size", "root"))
+
+
+def _may_link(width: int, min_similarity: float) -> Column:
+    """Whether ``line`` must meet ``other``, if the run that they met by is the first they share."""
+    words = F.greatest("line.words", "other.words")
+    edits = _edits(words, min_similarity)
+    return (
+        F.expr("line.family < other.family")
+        & (F.expr("greatest(abs(line.words - other.words), 1)") <= edits)
+        & (F.least("line.onward", "other.onward") >= _run_count(words, width) - width * edits)
     )
-    keyed = members.withColumn("family", F.col("line.family"))
-    return store(lookup(keyed, mixed, ["bucket", "family"], "inner").drop("family", "count"))
 
 
-def _pairs_across_families(
-    by_runs: DataFrame, by_words: DataFrame, min_similarity: float
+def _words_at_most(one: str, other: str) -> Column:
+    """How many words of ``one`` the ``other`` can have, going by their sketches."""
+    lacking = f"zip_with({one}.sketch, {other}.sketch, (own, its) -> bit_count(own & ~its))"
+    return F.expr(f"aggregate({lacking}, {one}.words, (words, bits) -> words - bits)")
+
+
+def _pairs_in_small_buckets(members: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """The pairs that are not connected yet, share a bucket, and can share enough runs."""
+    return (
+        members.where("rivals > 0")
+        .alias("line")
+        .join(shuffled(members).alias("other"), "bucket")
+        .where(_may_link(width, min_similarity))
+        .select("line.form", "other.form")
+    )
+
+
+def _meetings(
+    members: DataFrame, sketches: DataFrame, stride: int, width: int, min_similarity: float
 ) -> DataFrame:
-    """The pairs that are not connected yet, share a bucket, and whose lengths allow a link.
+    """Each ``line`` of a crowded bucket beside each ``other`` that it must meet, with sketches.
 
-    Buckets of either kind hold all of a form's links, so it searches those with fewer rivals. Runs
-    keep apart lines of common words, and words keep apart lines that merely quote the same passage.
-    A large bucket is searched tile by tile, which spreads it over many tasks.
+    Buckets of runs and those ``by_word`` both hold all of a form's links, so it searches those with
+    fewer rivals. Runs keep apart lines of common words, and words keep apart lines that merely
+    quote the same passage. One form in ``stride`` is there to be found.
+
+    Members that are equal in ``words`` and ``onward`` stand on one shelf, and are ruled out
+    together. A full shelf is searched tile by tile, which spreads it over many tasks.
     """
-    members = by_runs.withColumn("kind", F.lit(1)).union(by_words.withColumn("kind", F.lit(-1)))
-    cheaper = members.groupBy("form").agg(F.expr("if(sum(kind * rivals) > 0, -1, 1) AS kind"))
-    tiles = f"ceil(forms / {FORMS_PER_TILE})"
-    seekers = (
+    shelf = ["bucket", "words", "onward"]
+    sought = members.where(f"pmod(xxhash64(form), {stride}) = 0")
+    shelves = sought.groupBy(*shelf).agg(
+        F.max("family").alias("family"), F.ceil(F.count("*") / FORMS_PER_TILE).alias("tiles")
+    )
+    balance = F.expr("sum(if(by_word, -rivals, rivals)) > 0 AS by_word")
+    by_word, by_run = (_may_link(words, min_similarity) for words in (1, width))
+    visits = (
         members.where("rivals > 0")
-        .join(cheaper, ["form", "kind"])
-        .selectExpr("bucket", "line", f"explode(sequence(0L, {tiles} - 1)) AS tile")
+        .join(shuffled(members.groupBy("form").agg(balance)), ["form", "by_word"])
+        .alias("line")
+        .join(shuffled(shelves).alias("other"), "bucket")
+        .where(F.when(F.col("by_word"), by_word).otherwise(by_run))
+        .selectExpr(
+            "line.form",
+            "line.words",
+            "line.family",
+            "xxhash64(bucket, other.words, other.onward) AS shelf",
+            "explode(sequence(0L, tiles - 1)) AS tile",
+        )
     )
-    tiled = members.selectExpr("bucket", "line AS other", f"pmod(form, {tiles}) AS tile")
-    needed = F.expr("greatest(abs(line.words - other.words), 1)")
-    return (
-        seekers.join(tiled, ["bucket", "tile"])
-        .where("line.family < other.family")
-        .where(needed <= _edits(F.greatest("line.words", "other.words"), min_similarity))
-        .select("line.first", "other.first")
+    shelved = lookup(sought, shuffled(shelves.drop("family")), shelf, "inner").select(
+        "form",
+        "words",
+        "family",
+        F.xxhash64(*shelf).alias("shelf"),
+        F.pmod("form", "tiles").alias("tile"),
     )
+    visits = store(visits)
+    sides = visits, sieve(shelved, visits, ["shelf"])
+    line, other = (side.join(shuffled(sketches), "form") for side in sides)
+    met = line.alias("line").join(shuffled(other).alias("other"), ["shelf", "tile"])
+    return met.where("line.family < other.family")
+
+
+def _sharing_words(meetings: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of forms whose sketches leave them enough words in common to be similar."""
+    words = F.greatest("line.words", "other.words")
+    common = F.least(_words_at_most("line", "other"), _words_at_most("other", "line"))
+    likely = meetings.where(words - common <= _edits(words, min_similarity))
+    return likely.select("line.form", "other.form")
+
+
+def _settle(
+    by_runs: DataFrame,
+    forms: DataFrame,
+    spellings: DataFrame,
+    families: DataFrame,
+    min_similarity: float,
+) -> DataFrame:
+    """The families, merged along every link between them.
+
+    One link is enough to join a family, so crowds are first tried against a growing share of their
+    members. The last search leaves out no member, but few of the forms still have to take part.
+    """
+    width = _width(RUN_WORDS, min_similarity)
+
+    def merged(pairs: DataFrame) -> DataFrame:
+        return connected_components(families.union(_links(pairs, spellings, min_similarity)))
+
+    unsettled, crowded = _unsettled(by_runs, forms, families), F.col("forms") > CROWD_FORMS
+    few = _pairs_in_small_buckets(unsettled.where(~crowded), width, min_similarity)
+    largest = unsettled.agg(F.max("forms")).first()[0] or 0
+    if largest <= CROWD_FORMS:
+        return merged(few)
+
+    by_runs = unsettled.where(crowded).select(by_runs.columns)
+    crowd = store(forms.join(shuffled(by_runs.select("form").distinct()), "form"))
+    words = _numbered_words(crowd)
+    uses = words.groupBy("run").agg(F.count("*").alias("uses")).where("uses > 1")
+    by_words = _rarest(lookup(words, shuffled(uses), ["run"], "inner"), 1, min_similarity)
+    entries = store(
+        by_runs.withColumn("by_word", F.lit(False)).union(by_words.select("*", F.lit(True)))
+    )
+    sketches = store(_sketches(words))
+    for trial in range(int(log(largest / CROWD_FORMS, TRIAL_GROWTH)), -1, -1):
+        members = _unsettled(entries, crowd, families)
+        meetings = _meetings(members, sketches, TRIAL_GROWTH**trial, width, min_similarity)
+        pairs = _sharing_words(meetings, min_similarity)
+        families = merged(pairs if trial else pairs.union(few))
+    return families
 
 
 def _near_copies(
     lines: DataFrame, forms: DataFrame, block_keys: Column, min_similarity: float
 ) -> DataFrame:
-    """``node, root``: the ``first`` place of each form that is connected with an earlier one."""
+    """The ``first`` place of each form that is connected with an earlier one."""
     width = _width(RUN_WORDS, min_similarity)
     with stored_briefly(_coded(lines)) as coded:
         linkable = _linkable(coded, min_similarity).withColumn("words", F.size("codes"))
         forms = store(linkable.join(forms, "form"))
-    spellings = store(_spellings(sieve(lines, forms, ["first"])))
-    by_runs = store(_bucket_members(_rarest_runs(forms, width, min_similarity)))
+    texts = sieve(lines, forms, ["first"]).join(shuffled(forms), "first").select("form", "line")
+    spellings = store(_spellings(texts))
+    by_runs = store(_bucket_members(_rarest(_shared(_runs(forms, width)), width, min_similarity)))
     by_blocks = forms.select("form", F.explode(block_keys).alias("bucket"))
-    close = _pairs_with_pivots(by_runs.union(by_blocks).join(forms.hint("merge"), "form"))
+    members = by_blocks.union(by_runs.drop("onward"))
+    close = _pairs_with_pivots(members.join(shuffled(forms), "form"))
     families = connected_components(_links(close, spellings, min_similarity))
-
-    placed = store(_in_families(forms, families))
-    by_runs = _unsettled(by_runs, placed)
-    doubtful = forms.join(by_runs.select("form").distinct().hint("merge"), "form")
-    by_words = _unsettled(_rarest_runs(store(doubtful), 1, min_similarity), placed)
-    rest = _pairs_across_families(by_runs, by_words, min_similarity)
-    return connected_components(families.union(_links(rest, spellings, min_similarity)))
+    rooted = _rooted(forms, _settle(by_runs, forms, spellings, families, min_similarity))
+    earliest = rooted.groupBy("root").agg(F.min("first").alias("earliest"))
+    return lookup(rooted, shuffled(earliest), ["root"]).where("first != earliest").select("first")
 
 
 def repeated_lines(
@@ -403,7 +537,7 @@ def repeated_lines(
     buckets = _buckets(F.col("fingerprint"), blocks, max_distance)
     firsts = _without(_lines(distinct_texts(documents)).toDF("first", "line"), copies.toDF("first"))
     near_copies = _near_copies(firsts, forms, buckets, min_similarity)
-    return copies.select("place.*").union(near_copies.select("node.*"))
+    return copies.select("place.*").union(near_copies.select("first.*"))
 
 
 def drop_repeated_lines(documents: DataFrame, **settings: float) -> DataFrame:

@@ -202,3 +202,46 @@ def test_many_pairs_are_all_compared_in_several_passes(spark, monkeypatch):
     pairs = [(one, other) for one in range(10) for other in range(one)]
     links = line_dedup._links(spark.createDataFrame(pairs, "a int, b int"), spellings, 0.8)
     assert sorted(links.collect()) == [(one, other) for one, other in pairs if one % 2 == other % 2]
+
+
+def nearly_similar_lines(count: int) -> list[str]:
+    """Openings with a few common words before one passage, at and just past the allowed edits."""
+    rng, common = random.Random(8), ["the", "of", "and", "to", "in", "is"]
+    passage = plain_words(prose(0, 26, 26)) + common
+    lines = []
+    for _ in range(count):
+        opening = rng.sample(RARE_WORDS, rng.choice([7, 8, 9, 10, 12, 13]))
+        for at in rng.sample(range(len(opening)), rng.randint(0, 4)):
+            opening[at] = rng.choice(common)
+        lines.append(" ".join(opening + passage))
+    return lines
+
+
+def test_a_crowd_at_the_limit_is_grouped_as_by_all_pairs(spark, monkeypatch):
+    """Whether two of these lines link depends on where their common words happen to stand."""
+    monkeypatch.setattr(line_dedup, "FORMS_PER_TILE", 3)
+    monkeypatch.setattr(line_dedup, "TRIAL_GROWTH", 3)
+    lines = nearly_similar_lines(300)
+
+    def linked(one: int, other: int) -> bool:
+        a, b = lines[one].split(), lines[other].split()
+        return 5 * edit_distance(a[:-32], b[:-32]) <= max(len(a), len(b))
+
+    firsts = all_pairs_components(range(len(lines)), linked)
+    assert 30 < len(set(firsts.values())) < 200
+    dropped = by_id(drop_repeated_lines(documents(spark, lines)), "n_dropped_lines")
+    assert dropped == {at: int(at != first) for at, first in firsts.items()}
+
+
+def test_a_crowd_at_the_limit_takes_few_comparisons_per_line(spark, monkeypatch):
+    compared, links = [], line_dedup._links
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_links", counted)
+    lines = nearly_similar_lines(1500)
+    drop_repeated_lines(documents(spark, lines))
+    _, *after_pivots = compared
+    assert sum(after_pivots) < 10 * len(lines)
