@@ -224,7 +224,7 @@ def _rarest(shared: DataFrame, width: int, min_similarity: float) -> DataFrame:
         .where(listed > 0)
         .withColumn("rarest", F.slice(F.sort_array("shared")["run"], 1, listed))
         .selectExpr("form", "rarest", "size(shared) AS runs")
-        .selectExpr("*", "posexplode(rarest) AS (rank, bucket)")
+        .selectExpr("*", "posexplode_outer(rarest) AS (rank, bucket)")
         .where("NOT bucket <=> get(rarest, rank - 1)")
         .selectExpr("form", "bucket", "runs - rank AS onward")
     )
@@ -282,11 +282,11 @@ def _spelling(hashes: Column, shift: int) -> Column:
     return F.unhex(F.concat_ws("", characters)).cast("string")
 
 
-def _spellings(lines: DataFrame) -> DataFrame:
-    """Two ``spellings`` in place of each ``line``. Words that one confuses differ in the other."""
+def _spellings(lines: DataFrame, key: Column | str = "first") -> DataFrame:
+    """Each line's ``key`` and two ``spellings``. Words that one confuses differ in the other."""
     hashes = F.transform(plain_words(F.col("line")), lambda word: F.xxhash64(word))
     both = F.array(*(_spelling(F.col("hashes"), shift) for shift in (0, 32)))
-    return lines.withColumn("hashes", hashes).withColumn("spellings", both).drop("line", "hashes")
+    return lines.withColumn("hashes", hashes).select(key, both.alias("spellings"))
 
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:
@@ -329,13 +329,22 @@ def _links(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> Dat
     return reduce(DataFrame.union, earlier, compare(0))
 
 
-def _pairs_with_pivots(members: DataFrame) -> DataFrame:
+def _lengths_allow(min_similarity: float) -> Column:
+    """Whether two different forms, ``line`` and ``other``, can be similar at their lengths."""
+    needed = F.expr("greatest(abs(line.words - other.words), 1)")
+    return needed <= _edits(F.greatest("line.words", "other.words"), min_similarity)
+
+
+def _pairs_with_pivots(members: DataFrame, min_similarity: float) -> DataFrame:
     """Each member with the most frequent form of its bucket, to settle families in linear time.
 
     Of equally frequent forms the shortest is taken, as it adds least to what they have in common.
     """
-    pivots = members.groupBy("bucket").agg(F.expr("max(struct(occurrences, -words, form)) pivot"))
-    return lookup(members, pivots, ["bucket"]).select("form", "pivot.form")
+    pivot = F.expr("max(struct(occurrences, -words, form, words)) AS other")
+    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("forms")).where("forms > 1")
+    lines = members.selectExpr("bucket", "struct(form, words) AS line")
+    pairs = lookup(lines, pivots, ["bucket"], "inner").where(_lengths_allow(min_similarity))
+    return pairs.select("line.form", "other.form")
 
 
 def _rooted(forms: DataFrame, families: DataFrame) -> DataFrame:
@@ -369,11 +378,11 @@ def _unsettled(members: DataFrame, forms: DataFrame, families: DataFrame) -> Dat
 def _may_link(width: int, min_similarity: float) -> Column:
     """Whether ``line`` must meet ``other``, if the run that they met by is the first they share."""
     words = F.greatest("line.words", "other.words")
-    edits = _edits(words, min_similarity)
+    intact = _run_count(words, width) - width * _edits(words, min_similarity)
     return (
         F.expr("line.family < other.family")
-        & (F.expr("greatest(abs(line.words - other.words), 1)") <= edits)
-        & (F.least("line.onward", "other.onward") >= _run_count(words, width) - width * edits)
+        & _lengths_allow(min_similarity)
+        & (F.least("line.onward", "other.onward") >= intact)
     )
 
 
@@ -497,12 +506,12 @@ def _near_copies(
     with stored_briefly(_coded(lines)) as coded:
         linkable = _linkable(coded, min_similarity).withColumn("words", F.size("codes"))
         forms = store(linkable.join(forms, "form"))
-    texts = sieve(lines, forms, ["first"]).join(shuffled(forms), "first").select("form", "line")
-    spellings = store(_spellings(texts))
+    form = F.xxhash64("hashes").alias("form")
+    spellings = store(_spellings(sieve(lines, forms, ["first"]), form))
     by_runs = store(_bucket_members(_rarest(_shared(_runs(forms, width)), width, min_similarity)))
     by_blocks = forms.select("form", F.explode(block_keys).alias("bucket"))
     members = by_blocks.union(by_runs.drop("onward"))
-    close = _pairs_with_pivots(members.join(shuffled(forms), "form"))
+    close = _pairs_with_pivots(members.join(shuffled(forms), "form"), min_similarity)
     families = connected_components(_links(close, spellings, min_similarity))
     rooted = _rooted(forms, _settle(by_runs, forms, spellings, families, min_similarity))
     earliest = rooted.groupBy("root").agg(F.min("first").alias("earliest"))

@@ -245,3 +245,18 @@ def test_a_crowd_at_the_limit_takes_few_comparisons_per_line(spark, monkeypatch)
     drop_repeated_lines(documents(spark, lines))
     _, *after_pivots = compared
     assert sum(after_pivots) < 10 * len(lines)
+
+
+def test_lines_whose_lengths_rule_out_a_link_are_not_compared(spark, monkeypatch):
+    """All four lines have the same words, and so the same fingerprint."""
+    compared, links = set(), line_dedup._links
+
+    def noted(pairs, *others):
+        compared.update(frozenset(pair) for pair in pairs.collect() if pair[0] != pair[1])
+        return links(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_links", noted)
+    lines = [" ".join([prose(0, 10, 10)] * repeats) for repeats in (5, 6, 20, 21)]
+    dropped = by_id(drop_repeated_lines(documents(spark, lines)), "n_dropped_lines")
+    assert dropped == {0: 0, 1: 1, 2: 0, 3: 1}
+    assert len(compared) == 2
