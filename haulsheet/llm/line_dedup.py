@@ -4,23 +4,25 @@ A line's *form* is its sequence of lower-cased words, without punctuation. Two f
 their edit similarity over words reaches ``min_similarity``, and no such link is missed.
 
 Most forms share too few runs of words with the corpus to have a link, and are set aside first. The
-others meet in buckets. Blocks of a SimHash of their distinct words gather families of close copies.
-Their rarest runs, or their rarest words, bring together every pair that can be similar enough.
-A form that has joined a family is not compared with its other members.
+others meet in buckets. Blocks of a SimHash of their distinct words, and MinHashes of their runs,
+gather families of close copies. Their rarest runs, or their rarest words, then bring together every
+pair from different families that can be similar enough.
 """
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations
-from math import log
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulsheet.functions.expressions import bind
+from haulsheet.functions.expressions import bind, pinned
 from haulsheet.llm.components import connected_components
-from haulsheet.llm.corpus import WORD_CHARACTER, distinct_texts, plain_words, row_key
-from haulsheet.operators.skew import flag_suspects, lookup, shuffled, sieve
-from haulsheet.sources.workspace import store, store_with, stored_briefly
+from haulsheet.llm.corpus import distinct_texts, plain_words, row_key
+from haulsheet.llm.word_runs import form_tag, run_count, shared_run_counts, word_runs
+from haulsheet.operators.skew import lookup, shuffled, sieve
+from haulsheet.sources.workspace import store, store_with, stored_briefly, with_setting
 
 BITS = 64
 BLOCKS = 4
@@ -28,7 +30,7 @@ MAX_DISTANCE = 2
 MIN_SIMILARITY = 0.8
 RUN_WORDS = 3
 SCREEN_WORDS = 4
-SCREEN_PASSES = 6
+MIN_HASHES = 3
 PIECE_WORDS = 400
 CROWD_FORMS = 16
 TRIAL_GROWTH = 16
@@ -36,11 +38,7 @@ SKETCH_LONGS = 32
 FORMS_PER_TILE = 1000
 PAIRS_PER_PASS = 500_000
 BROADCAST_LINES = 1_000_000
-
-# Votes are tallied in the bytes of eight longs: byte k of long n counts bit 8 k + n. A tally takes
-# so few words that even the top byte, which holds the sign, cannot overflow.
-_TALLY_WORDS = 127
-_BYTE_ONES = 0x0101010101010101
+ROW_GROUP_BYTES = 4 << 20
 
 
 def _long(bits: int) -> Column:
@@ -48,48 +46,41 @@ def _long(bits: int) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
+    """``place, line``. The row's key is pinned, or the whole text would be hashed for each line."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = documents.select(row_key(documents).alias("row"), "text").select("row", numbered)
-    return lines.select(F.struct("row", "line_no").alias("place"), "line")
-
+    rows = documents.select(pinned(row_key(documents)).alias("row"), "text")
+    return rows.select("row", numbered).select(F.struct("row", "line_no").alias("place"), "line")
 
-def _tallies(lines: DataFrame) -> DataFrame:
-    """``place, form, words, tally``: the votes of each line's distinct words, in one row or more.
 
-    A line's words lie in one task, which adds up their votes before anything is shuffled. The
-    explosion is an outer one, or Catalyst would split each line again to see if it has a word.
-    """
-    line = ["id", "digest", "line_no", "form", "words"]
-    sums = ", ".join(f"sum(shiftright(hash, {n}) & {_BYTE_ONES})" for n in range(8))
+def _coded(lines: DataFrame, code: Callable[[Column], Column], *keys: str) -> DataFrame:
+    """``keys, form, words, codes``: each line with a word, and the ``code`` of each of them."""
     return (
-        lines.withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
-        .selectExpr("place", "xxhash64(hashes) AS form", "array_distinct(hashes) AS voters")
-        .selectExpr("place.row.*", "place.line_no", "form", "size(voters) AS words", "voters")
-        .selectExpr(*line, "posexplode_outer(voters) AS (voter, hash)")
-        .where("voter IS NOT NULL")
-        .groupBy(*line, F.expr(f"voter div {_TALLY_WORDS}"))
-        .agg(F.expr(f"array({sums}) AS tally"))
-        .selectExpr("struct(struct(id, digest) AS row, line_no) AS place", "form", "words", "tally")
+        lines.select(*keys, pinned(plain_words(F.col("line"))).alias("plain"))
+        .where("size(plain) > 0")
+        .withColumns({"form": F.xxhash64("plain"), "words": F.size("plain")})
+        .withColumn("codes", F.transform("plain", lambda word: code(word)))
+        .drop("plain")
     )
 
 
-def _majority_of_one() -> Column:
-    """The bits for which over half of the ``words`` vote in one ``tally``, eight bits at a time.
+def _fingerprints(coded: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` that tell lines apart, and the SimHash of each one's distinct 64-bit codes.
 
-    A byte falls below zero, and so sets its top bit, where its votes are taken from half the words.
-    The lower bytes get that bit beforehand, so that they borrow nothing from the next.
+    A line's words lie in one task, which adds up their votes before anything is shuffled. Each half
+    of a long tallies the votes for one bit. Taken from half the words, a majority falls below zero
+    and flips the top bit. The lower half gets that bit beforehand, so that it borrows nothing.
     """
-    guards = _BYTE_ONES >> 8 << 7
-    halves = f"({guards} | shiftright(words, 1) * {_BYTE_ONES})"
-    won = (f"shiftright(({halves} - tally[{n}]) ^ {guards}, 7) & {_BYTE_ONES}" for n in range(8))
-    return F.expr(" | ".join(f"shiftleft({bits}, {n})" for n, bits in enumerate(won)))
-
-
-def _majority_of_many() -> Column:
-    """The bits for which over half of the ``words`` vote in any number of ``tallies``."""
-    votes = "aggregate(tallies, 0L, (n, t) -> n + (shiftright(t[bit % 8], bit - bit % 8) & 255))"
-    won = f"if(2 * {votes} > words, shiftleft(1L, bit), 0L)"
-    return F.expr(f"aggregate(sequence(0, {BITS - 1}), 0L, (bits, bit) -> bits | {won})")
+    top = BITS // 2 - 1
+    ones, guard = 2 << top | 1, 1 << top
+    sums = ", ".join(f"sum(shiftright(code, {bit}) & {ones})" for bit in range(top, -1, -1))
+    won = f"shiftright(((voters div 2 * {ones} | {guard}) - tally) ^ {guard}, {top}) & {ones}"
+    bits = f"aggregate(tallies, 0L, (bits, tally) -> shiftleft(bits, 1) | {won})"
+    return (
+        coded.selectExpr(*keys, "explode(array_distinct(codes)) AS code")
+        .groupBy(*keys)
+        .agg(F.expr(f"array({sums}) AS tallies"), F.count("*").alias("voters"))
+        .selectExpr(*keys, f"{bits} AS fingerprint")
+    )
 
 
 def fingerprint_lines(documents: DataFrame) -> DataFrame:
@@ -97,19 +88,8 @@ def fingerprint_lines(documents: DataFrame) -> DataFrame:
 
     A place is a row and a line number, and ``form`` is a 64-bit hash of the line's words.
     """
-    short = F.col("words") <= _TALLY_WORDS
-    tallied = store(
-        _tallies(_lines(distinct_texts(documents)))
-        .withColumn("fingerprint", F.when(short, _majority_of_one()))
-        .withColumn("tally", F.when(~short, F.col("tally")))
-    )
-    long_lines = (
-        tallied.where(~short)
-        .groupBy("place", "form", "words")
-        .agg(F.collect_list("tally").alias("tallies"))
-        .select("place", "form", _majority_of_many().alias("fingerprint"))
-    )
-    return tallied.where(short).select(long_lines.columns).union(store(long_lines))
+    coded = _coded(_lines(distinct_texts(documents)), F.xxhash64, "place")
+    return _fingerprints(coded, "place", "form")
 
 
 def _buckets(fingerprint: Column, blocks: int, max_distance: int) -> Column:
@@ -126,22 +106,6 @@ def _edits(words: Column, min_similarity: float) -> Column:
     return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _without(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines that are at none of the places. Only those that may be are shuffled."""
-    clear = flag_suspects(lines, places, ["first"], "suspect").where("NOT suspect").drop("suspect")
-    return clear.union(sieve(lines, places, ["first"]).join(places, "first", "anti"))
-
-
-def _coded(lines: DataFrame) -> DataFrame:
-    """``form, codes``: each line with a word, as 32-bit hashes of its words."""
-    codes = F.transform("hashes", lambda word: F.hash(word))
-    return (
-        lines.where(F.col("line").rlike(WORD_CHARACTER))
-        .withColumn("hashes", F.transform(plain_words(F.col("line")), lambda w: F.xxhash64(w)))
-        .select(F.xxhash64("hashes").alias("form"), codes.alias("codes"))
-    )
-
-
 def _width(most: int, min_similarity: float) -> int:
     """The words in a run, for which ``_to_list`` holds.
 
@@ -153,28 +117,10 @@ def _width(most: int, min_similarity: float) -> int:
     return max(n for n in range(1, most + 1) if n * (1 - min_similarity) <= 1)
 
 
-def _margin(width: int) -> int:
-    """How far runs overhang each end of a line, so that it has no fewer runs than words."""
-    return min(width - 1, (width + 1) // 2)
-
-
-def _run_count(words: Column, width: int) -> Column:
-    return words + 2 * _margin(width) - width + 1
-
-
-def _runs(coded: DataFrame, width: int) -> DataFrame:
-    """``form, words, run``: a hash of the ``width`` words from each position of each form."""
-    starts = f"sequence({-_margin(width)}, size(codes) - {width - _margin(width)})"
-    codes = ", ".join(f"coalesce(get(codes, at + {n}), 0)" for n in range(width))
-    return coded.selectExpr("form", "codes", f"explode({starts}) AS at").selectExpr(
-        "form", "size(codes) AS words", f"xxhash64({codes}) AS run"
-    )
-
-
 def _shared(runs: DataFrame) -> DataFrame:
-    """The runs that several forms have, each with its ``uses`` in all of them."""
+    """The runs that several families have, each with its ``uses`` in all of them."""
     same = Window.partitionBy("run")
-    several = F.min("form").over(same) != F.max("form").over(same)
+    several = F.min("root").over(same) != F.max("root").over(same)
     counted = runs.withColumns({"uses": F.count("*").over(same), "several": several})
     return counted.where("several").drop("several")
 
@@ -184,29 +130,40 @@ def _to_list(shared: Column, width: int, min_similarity: float) -> Column:
 
     An edit spoils at most ``width`` runs, and those that no other form has must be among them.
     """
-    unique = _run_count(F.col("words"), width) - shared
+    unique = run_count(F.col("words"), width) - shared
     return _edits(width * F.col("words"), min_similarity) + 1 - unique
 
 
-def _linkable(coded: DataFrame, min_similarity: float) -> DataFrame:
-    """The coded forms that share enough runs with the others to be similar to one of them.
+def _screened_forms(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``form, occurrences, first, linkable`` for each form that is repeated or ``linkable``.
 
-    Runs are counted part by part. Only one part's shuffle is on disk at a time, and all that stays
-    of it is a number for each form.
+    It is that if it shares enough runs with the others to be similar to one of them. Forms with the
+    same tag are not told apart in that count, and so all pass.
     """
     width = _width(SCREEN_WORDS, min_similarity)
-    runs = _runs(coded, width)
-    parts = (runs.where(f"pmod(run, {SCREEN_PASSES}) = {n}") for n in range(SCREEN_PASSES))
-    counts = (store(_shared(part).groupBy("form", "words").count()) for part in parts)
-    linkable = store(
-        reduce(DataFrame.union, counts)
-        .where(_edits(F.col("words") + 1, min_similarity) > 0)
-        .groupBy("form", "words")
-        .agg(F.sum("count").alias("shared"))
-        .where(_to_list(F.col("shared"), width, min_similarity) > 0)
-        .select("form")
+    tagged = lines.select(form_tag().alias("tag"), "form", "words", "place")
+    long_enough = _edits(F.col("words") + 1, min_similarity) > 0
+    shares_enough = _to_list(F.expr("nvl(shared, 0) div lines"), width, min_similarity) > 0
+    screened = store(
+        tagged.unionByName(shared_run_counts(lines, width), allowMissingColumns=True)
+        .groupBy("tag")
+        .agg(
+            F.count("form").alias("lines"),
+            F.max("words").alias("words"),
+            F.sum("count").alias("shared"),
+            (F.min("form") != F.max("form")).alias("mixed"),
+        )
+        .withColumn("linkable", F.col("mixed") | long_enough & shares_enough)
+        .where("linkable OR lines > 1")
+        .select("tag", "linkable")
+    )
+    return (
+        sieve(tagged, screened, ["tag"])
+        .groupBy("form")
+        .agg(F.count("*").alias("occurrences"), F.min("place").alias("first"))
+        .join(shuffled(screened), form_tag() == F.col("tag"))
+        .drop("tag")
     )
-    return sieve(coded, linkable, ["form"]).join(linkable, "form")
 
 
 def _rarest(shared: DataFrame, width: int, min_similarity: float) -> DataFrame:
@@ -215,14 +172,17 @@ def _rarest(shared: DataFrame, width: int, min_similarity: float) -> DataFrame:
     All forms rank their runs alike, the rare ones first, so both list the first that they share. A
     run takes a rank each time it occurs, so a repetitive line need not list its common ones.
     ``onward`` counts the form's runs from this one on: all it can share, if it shares none before.
+
+    A bucket is the run's hash below the logarithm of its uses: longs sort far faster than structs.
     """
     listed = _to_list(F.size("shared"), width, min_similarity)
+    bucket = F.expr("shiftleft(floor(8 * log2(uses)), 54) | shiftrightunsigned(run, 10)")
     return (
         shared.repartition("form")
         .groupBy("form", "words")
-        .agg(F.collect_list(F.struct("uses", "run")).alias("shared"))
+        .agg(F.collect_list(bucket).alias("shared"))
         .where(listed > 0)
-        .withColumn("rarest", F.slice(F.sort_array("shared")["run"], 1, listed))
+        .withColumn("rarest", F.slice(F.sort_array("shared"), 1, listed))
         .selectExpr("form", "rarest", "size(shared) AS runs")
         .selectExpr("*", "posexplode_outer(rarest) AS (rank, bucket)")
         .where("NOT bucket <=> get(rarest, rank - 1)")
@@ -247,18 +207,17 @@ def _bucket_members(entries: DataFrame) -> DataFrame:
     return sieve(entries, buckets, ["bucket"]).join(buckets, "bucket").select(entries.columns)
 
 
-def _numbered_words(coded: DataFrame) -> DataFrame:
-    """``form, words, run``: a hash of each word and of how often the form has had it so far.
+def _numbered_words(forms: DataFrame) -> DataFrame:
+    """``form, words, root, run``: a hash of each word and of how often the form has had it so far.
 
     A word that every line has is then rare in the lines that have it more often than the others.
     """
+    keys = ["form", "words", "root"]
+    words = forms.repartition("form").select(*keys, F.explode("codes").alias("code"))
     return (
-        coded.repartition("form")
-        .select("form", "words", F.explode("codes").alias("code"))
-        .groupBy("form", "words", "code")
-        .count()
-        .selectExpr("form", "words", "code", "explode(sequence(1L, count)) AS nth")
-        .selectExpr("form", "words", "xxhash64(code, nth) AS run")
+        store(words.groupBy(*keys, "code").count())
+        .selectExpr(*keys, "code", "explode(sequence(1L, count)) AS nth")
+        .selectExpr(*keys, "xxhash64(code, nth) AS run")
     )
 
 
@@ -282,18 +241,18 @@ def _spelling(hashes: Column, shift: int) -> Column:
     return F.unhex(F.concat_ws("", characters)).cast("string")
 
 
-def _spellings(lines: DataFrame, key: Column | str = "first") -> DataFrame:
-    """Each line's ``key`` and two ``spellings``. Words that one confuses differ in the other."""
-    hashes = F.transform(plain_words(F.col("line")), lambda word: F.xxhash64(word))
-    both = F.array(*(_spelling(F.col("hashes"), shift) for shift in (0, 32)))
-    return lines.withColumn("hashes", hashes).select(key, both.alias("spellings"))
+def _spellings(lines: DataFrame, columns: Sequence[str] = ("first",)) -> DataFrame:
+    """The coded lines' ``columns`` and two ``spellings``, which confuse different words."""
+    both = F.array(*(_spelling(F.col("codes"), shift) for shift in (0, 32)))
+    return _coded(lines, F.xxhash64, *lines.columns).select(*columns, both.alias("spellings"))
 
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether two spellings have that edit similarity: one less their distance per word.
 
     The distance takes quadratic time. Summed piece by piece it takes linear time and is never too
-    low, which is enough to accept most near copies of a long line.
+    low, which is enough to accept most near copies of a long line. Its time also follows the edits
+    allowed, so close copies are first tried with a quarter of them.
     """
     words = (F.greatest(F.octet_length(one), F.octet_length(other)) / 4).cast("int")
     edits = _edits(words, min_similarity)
@@ -302,8 +261,11 @@ def _similar(one: Column, other: Column, min_similarity: float) -> Column:
         pieces = (F.substr(spelling, start, F.lit(PIECE_WORDS)) for spelling in (one, other))
         return total + F.levenshtein(*pieces)
 
+    def within(limit: Column) -> Column:
+        return F.call_function("levenshtein", one, other, limit) >= 0
+
     by_pieces = F.aggregate(F.sequence(F.lit(1), words, F.lit(PIECE_WORDS)), F.lit(0), add_piece)
-    exactly = F.call_function("levenshtein", one, other, edits) >= 0
+    exactly = within(F.shiftright(edits, 2)) | within(edits)
     return F.when((words > 2 * PIECE_WORDS) & (by_pieces <= edits), True).otherwise(exactly)
 
 
@@ -378,7 +340,7 @@ def _unsettled(members: DataFrame, forms: DataFrame, families: DataFrame) -> Dat
 def _may_link(width: int, min_similarity: float) -> Column:
     """Whether ``line`` must meet ``other``, if the run that they met by is the first they share."""
     words = F.greatest("line.words", "other.words")
-    intact = _run_count(words, width) - width * _edits(words, min_similarity)
+    intact = run_count(words, width) - width * _edits(words, min_similarity)
     return (
         F.expr("line.family < other.family")
         & _lengths_allow(min_similarity)
@@ -458,6 +420,17 @@ def _sharing_words(meetings: DataFrame, min_similarity: float) -> DataFrame:
     return likely.select("line.form", "other.form")
 
 
+def _trials(members: DataFrame) -> int:
+    """How many trials to make, so that the first has no more meetings than there are members.
+
+    A trial takes a pass over all members, which does not pay if they have few meetings anyway.
+    """
+    sides = "sum(if(by_word, rivals, 0)), sum(if(by_word, 0, rivals))"
+    forms = members.groupBy("form").agg(F.expr(f"least({sides}) meetings"), F.expr("count(*) rows"))
+    per_member = forms.selectExpr("greatest(sum(meetings) / sum(rows), 1)").first()[0]
+    return ceil(log(per_member, TRIAL_GROWTH)) if per_member > TRIAL_GROWTH else 0
+
+
 def _settle(
     by_runs: DataFrame,
     forms: DataFrame,
@@ -467,8 +440,8 @@ def _settle(
 ) -> DataFrame:
     """The families, merged along every link between them.
 
-    One link is enough to join a family, so crowds are first tried against a growing share of their
-    members. The last search leaves out no member, but few of the forms still have to take part.
+    One link is enough to join a family, so dense crowds are first tried against a growing share of
+    their members. The last search leaves out no member, but few forms still have to take part.
     """
     width = _width(RUN_WORDS, min_similarity)
 
@@ -482,42 +455,64 @@ def _settle(
         return merged(few)
 
     by_runs = unsettled.where(crowded).select(by_runs.columns)
-    crowd = store(forms.join(shuffled(by_runs.select("form").distinct()), "form"))
-    words = _numbered_words(crowd)
-    uses = words.groupBy("run").agg(F.count("*").alias("uses")).where("uses > 1")
+    in_crowds = by_runs.select("form").distinct()
+    crowd = store(sieve(forms, in_crowds, ["form"]).join(shuffled(in_crowds), "form"))
+    words = _numbered_words(_rooted(crowd, families))
+    several = F.expr("min(root) != max(root) AS several")
+    uses = words.groupBy("run").agg(F.count("*").alias("uses"), several).where("several")
     by_words = _rarest(lookup(words, shuffled(uses), ["run"], "inner"), 1, min_similarity)
     entries = store(
         by_runs.withColumn("by_word", F.lit(False)).union(by_words.select("*", F.lit(True)))
     )
     sketches = store(_sketches(words))
-    for trial in range(int(log(largest / CROWD_FORMS, TRIAL_GROWTH)), -1, -1):
-        members = _unsettled(entries, crowd, families)
+    members = _unsettled(entries, crowd, families)
+    for trial in range(_trials(members), -1, -1):
         meetings = _meetings(members, sketches, TRIAL_GROWTH**trial, width, min_similarity)
         pairs = _sharing_words(meetings, min_similarity)
         families = merged(pairs if trial else pairs.union(few))
+        if trial:
+            members = _unsettled(entries, crowd, families)
     return families
 
 
-def _near_copies(
-    lines: DataFrame, forms: DataFrame, block_keys: Column, min_similarity: float
-) -> DataFrame:
+def _close_pairs(forms: DataFrame, block_keys: Column, min_similarity: float) -> DataFrame:
+    """A few pairs for each form that are likely to link, by SimHash blocks and by MinHashes."""
+    keys = ["form", "words", "occurrences"]
+    lowest = F.array(*(F.min(F.xxhash64("run", F.lit(seed))) for seed in range(MIN_HASHES)))
+    by_runs = word_runs(forms, _width(SCREEN_WORDS, min_similarity)).groupBy(*keys).agg(lowest)
+    by_blocks = _fingerprints(forms, *keys).select(*keys, block_keys.alias("buckets"))
+    members = store(by_blocks.union(by_runs)).select(*keys, F.explode("buckets").alias("bucket"))
+    return _pairs_with_pivots(members, min_similarity)
+
+
+def _near_copies(forms: DataFrame, block_keys: Column, min_similarity: float) -> DataFrame:
     """The ``first`` place of each form that is connected with an earlier one."""
     width = _width(RUN_WORDS, min_similarity)
-    with stored_briefly(_coded(lines)) as coded:
-        linkable = _linkable(coded, min_similarity).withColumn("words", F.size("codes"))
-        forms = store(linkable.join(forms, "form"))
-    form = F.xxhash64("hashes").alias("form")
-    spellings = store(_spellings(sieve(lines, forms, ["first"]), form))
-    by_runs = store(_bucket_members(_rarest(_shared(_runs(forms, width)), width, min_similarity)))
-    by_blocks = forms.select("form", F.explode(block_keys).alias("bucket"))
-    members = by_blocks.union(by_runs.drop("onward"))
-    close = _pairs_with_pivots(members.join(shuffled(forms), "form"), min_similarity)
+    spellings, forms = forms.select("form", "spellings"), forms.drop("spellings")
+    close = _close_pairs(forms, block_keys, min_similarity)
     families = connected_components(_links(close, spellings, min_similarity))
+    shared = _shared(word_runs(_rooted(forms, families), width))
+    by_runs = store(_bucket_members(_rarest(shared, width, min_similarity)))
     rooted = _rooted(forms, _settle(by_runs, forms, spellings, families, min_similarity))
     earliest = rooted.groupBy("root").agg(F.min("first").alias("earliest"))
     return lookup(rooted, shuffled(earliest), ["root"]).where("first != earliest").select("first")
 
 
+def _copies(coded: DataFrame, forms: DataFrame) -> DataFrame:
+    """The ``place`` of each line that is not the first of its form."""
+    repeated = forms.where("occurrences > 1")
+    lines = sieve(coded, repeated, ["form"]).join(repeated, "form")
+    return lines.where("place != first").select("place")
+
+
+def _linkable(lines: DataFrame, forms: DataFrame) -> DataFrame:
+    """The linkable forms with their ``spellings``, for which only their first lines are split."""
+    linkable = forms.where("linkable").select("first", "occurrences")
+    firsts = sieve(lines.toDF("first", "line"), linkable, ["first"])
+    columns = ["form", "words", "codes", *linkable.columns]
+    return _spellings(firsts.join(shuffled(linkable), "first"), columns)
+
+
 def repeated_lines(
     documents: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
@@ -530,22 +525,17 @@ def repeated_lines(
     bits, which keeps unrelated lines apart up to some billions of them. Six ``blocks`` give keys of
     42 bits, for a thousand times as many.
     """
-    lines = fingerprint_lines(documents)
-    forms = store(
-        lines.groupBy("form", "fingerprint").agg(
-            F.count("*").alias("occurrences"), F.min("place").alias("first")
-        )
-    )
-    repeated = forms.where("occurrences > 1")
-    copies = store(
-        sieve(lines, repeated, ["form"])
-        .join(repeated, ["form", "fingerprint"])
-        .where("place != first")
-        .select("place")
-    )
     buckets = _buckets(F.col("fingerprint"), blocks, max_distance)
-    firsts = _without(_lines(distinct_texts(documents)).toDF("first", "line"), copies.toDF("first"))
-    near_copies = _near_copies(firsts, forms, buckets, min_similarity)
+    spark, lines = documents.sparkSession, _lines(distinct_texts(documents))
+    # Small row groups let many tasks share a file, and hashes gain little from a dictionary.
+    with (
+        with_setting(spark, "parquet.block.size", ROW_GROUP_BYTES),
+        with_setting(spark, "parquet.enable.dictionary", "false"),
+    ):
+        with stored_briefly(_coded(lines, F.hash, "place")) as coded:
+            forms = store(_screened_forms(coded, min_similarity))
+            copies = store(_copies(coded, forms))
+        near_copies = _near_copies(store(_linkable(lines, forms)), buckets, min_similarity)
     return copies.select("place.*").union(near_copies.select("first.*"))
 
 

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from xxhash import xxh64
 
-from haulsheet.llm import line_dedup
+from haulsheet.llm import line_dedup, word_runs
 from haulsheet.llm.line_dedup import drop_repeated_lines, fingerprint_lines
 from haulsheet.sources import workspace
 from tests.llm.support import (
@@ -21,6 +21,7 @@ from tests.llm.support import (
     plain_words,
     prose,
 )
+from tests.support import stage_totals
 
 
 def edit_distance(one: list, other: list) -> int:
@@ -260,3 +261,32 @@ def test_lines_whose_lengths_rule_out_a_link_are_not_compared(spark, monkeypatch
     dropped = by_id(drop_repeated_lines(documents(spark, lines)), "n_dropped_lines")
     assert dropped == {0: 0, 1: 1, 2: 0, 3: 1}
     assert len(compared) == 2
+
+
+def test_unrelated_lines_shuffle_little_more_than_a_long_for_each_word(spark, tmp_path):
+    texts = [prose(seed, 2000, 200) for seed in range(200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents"))
+    corpus = spark.read.parquet(str(tmp_path / "documents"))
+    with stage_totals(spark) as totals:
+        result = by_id(drop_repeated_lines(corpus), "text")
+    assert result == dict(enumerate(texts))
+    assert 0 < totals["bytes_shuffled"] < 11 * 2000 * len(texts)
+
+
+def test_lines_with_the_same_tag_still_find_each_other(spark, monkeypatch):
+    monkeypatch.setattr(word_runs, "TAG_BITS", 4)
+    lines = [f"{prose(n // 2, 10, 10)} w{n}" for n in range(200)]
+    dropped = by_id(drop_repeated_lines(documents(spark, lines)), "n_dropped_lines")
+    assert dropped == {n: n % 2 for n in range(200)}
+
+
+def test_lines_at_the_limit_link_however_often_each_is_copied(spark):
+    lines, firsts = [], []
+    for copies in (1, 2, 8, 9, 30):
+        for edited_copies in (1, 3, 20):
+            words = plain_words(prose(len(lines), 20, 20))
+            changed = [f"new{at}" if at % 5 == 2 else word for at, word in enumerate(words)]
+            firsts.append(len(lines))
+            lines += [" ".join(words)] * copies + [" ".join(changed)] * edited_copies
+    dropped = by_id(drop_repeated_lines(documents(spark, lines)), "n_dropped_lines")
+    assert dropped == {at: int(at not in firsts) for at in range(len(lines))}

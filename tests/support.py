@@ -88,7 +88,10 @@ def stage_totals(spark: SparkSession) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(statuses.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # Past 1000 stages Spark forgets the skipped ones, which did no work, and then the oldest.
+    assert len(stages) < 500
+    for stage in map(statuses.lastStageAttempt, filter(tracker.getStageInfo, stages)):
         totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
 
 
