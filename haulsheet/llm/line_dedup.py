@@ -21,7 +21,7 @@ from haulsheet.functions.expressions import bind, pinned
 from haulsheet.llm.components import connected_components
 from haulsheet.llm.corpus import distinct_texts, plain_words, row_key
 from haulsheet.llm.word_runs import form_tag, run_count, shared_run_counts, word_runs
-from haulsheet.operators.skew import lookup, shuffled, sieve
+from haulsheet.operators.skew import BROADCAST_ROWS, lookup, shuffled, sieve
 from haulsheet.sources.workspace import store, store_with, stored_briefly, with_setting
 
 BITS = 64
@@ -31,6 +31,7 @@ MIN_SIMILARITY = 0.8
 RUN_WORDS = 3
 SCREEN_WORDS = 4
 MIN_HASHES = 3
+FORM_STRIDE = 16
 PIECE_WORDS = 400
 CROWD_FORMS = 16
 TRIAL_GROWTH = 16
@@ -117,14 +118,40 @@ def _width(most: int, min_similarity: float) -> int:
     return max(n for n in range(1, most + 1) if n * (1 - min_similarity) <= 1)
 
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """The runs that several families have, each with its ``uses`` in all of them."""
-    same = Window.partitionBy("run")
-    several = F.min("root").over(same) != F.max("root").over(same)
-    counted = runs.withColumns({"uses": F.count("*").over(same), "several": several})
+def _uses(runs: DataFrame) -> DataFrame:
+    """``run, uses``: the runs that several families have, and how often they occur in all."""
+    several = F.expr("min(root) != max(root) AS several")
+    counted = runs.groupBy("run").agg(F.count("*").alias("uses"), several)
     return counted.where("several").drop("several")
 
 
+def _frequent_runs(forms: DataFrame, width: int) -> DataFrame:
+    """The runs that recur most in one of every ``FORM_STRIDE`` forms, few enough to broadcast."""
+    sample = forms.where(f"pmod(form, {FORM_STRIDE}) = 0")
+    recurring = word_runs(sample, width).groupBy("run").count().where("count > 1")
+    return store(recurring.orderBy(F.desc("count"), "run").limit(BROADCAST_ROWS).select("run"))
+
+
+def _shared(forms: DataFrame, families: DataFrame, width: int) -> DataFrame:
+    """``form, words, run, uses`` for each use of a run that several families have.
+
+    Frequent runs are counted where their forms lie, and only the others are shuffled, so that no
+    task gets all uses of a stock phrase. Both counts are exact: the sample only divides the work.
+    """
+    frequent = F.broadcast(_frequent_runs(forms, width))
+    runs = word_runs(_rooted(forms, families), width)
+    uses = F.broadcast(store(_uses(runs.join(frequent, "run", "semi"))))
+    same, columns = Window.partitionBy("run"), ["form", "words", "run", "uses"]
+    several = F.min("root").over(same) != F.max("root").over(same)
+    rare = (
+        runs.join(frequent, "run", "anti")
+        .withColumns({"uses": F.count("*").over(same), "several": several})
+        .where("several")
+        .select(columns)
+    )
+    return word_runs(forms, width).join(uses, "run").select(columns).union(rare.repartition("form"))
+
+
 def _to_list(shared: Column, width: int, min_similarity: float) -> Column:
     """Among how many of a form's ``shared`` runs any similar form has one; if none, it has no link.
 
@@ -174,13 +201,14 @@ def _rarest(shared: DataFrame, width: int, min_similarity: float) -> DataFrame:
     ``onward`` counts the form's runs from this one on: all it can share, if it shares none before.
 
     A bucket is the run's hash below the logarithm of its uses: longs sort far faster than structs.
+    For the same reason the rows are grouped by ``form`` alone. A form's rows should lie together.
     """
     listed = _to_list(F.size("shared"), width, min_similarity)
     bucket = F.expr("shiftleft(floor(8 * log2(uses)), 54) | shiftrightunsigned(run, 10)")
     return (
-        shared.repartition("form")
-        .groupBy("form", "words")
-        .agg(F.collect_list(bucket).alias("shared"))
+        shared.select("form", "words", bucket.alias("bucket"))
+        .groupBy("form")
+        .agg(F.max("words").alias("words"), F.collect_list("bucket").alias("shared"))
         .where(listed > 0)
         .withColumn("rarest", F.slice(F.sort_array("shared"), 1, listed))
         .selectExpr("form", "rarest", "size(shared) AS runs")
@@ -458,9 +486,8 @@ def _settle(
     in_crowds = by_runs.select("form").distinct()
     crowd = store(sieve(forms, in_crowds, ["form"]).join(shuffled(in_crowds), "form"))
     words = _numbered_words(_rooted(crowd, families))
-    several = F.expr("min(root) != max(root) AS several")
-    uses = words.groupBy("run").agg(F.count("*").alias("uses"), several).where("several")
-    by_words = _rarest(lookup(words, shuffled(uses), ["run"], "inner"), 1, min_similarity)
+    shared = lookup(words, shuffled(_uses(words)), ["run"], "inner")
+    by_words = _rarest(shared.repartition("form"), 1, min_similarity)
     entries = store(
         by_runs.withColumn("by_word", F.lit(False)).union(by_words.select("*", F.lit(True)))
     )
@@ -491,7 +518,7 @@ def _near_copies(forms: DataFrame, block_keys: Column, min_similarity: float) ->
     spellings, forms = forms.select("form", "spellings"), forms.drop("spellings")
     close = _close_pairs(forms, block_keys, min_similarity)
     families = connected_components(_links(close, spellings, min_similarity))
-    shared = _shared(word_runs(_rooted(forms, families), width))
+    shared = _shared(forms, families, width)
     by_runs = store(_bucket_members(_rarest(shared, width, min_similarity)))
     rooted = _rooted(forms, _settle(by_runs, forms, spellings, families, min_similarity))
     earliest = rooted.groupBy("root").agg(F.min("first").alias("earliest"))
@@ -505,9 +532,14 @@ def _copies(coded: DataFrame, forms: DataFrame) -> DataFrame:
     return lines.where("place != first").select("place")
 
 
-def _linkable(lines: DataFrame, forms: DataFrame) -> DataFrame:
-    """The linkable forms with their ``spellings``, for which only their first lines are split."""
+def _linkable(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """The linkable forms with their ``spellings``, for which only their first lines are split.
+
+    Texts that hold none of these are passed over before they are cut into lines.
+    """
     linkable = forms.where("linkable").select("first", "occurrences")
+    texts = texts.withColumn("id", F.col("doc_id").cast("long"))
+    lines = _lines(sieve(texts, linkable.select("first.row.id"), ["id"]))
     firsts = sieve(lines.toDF("first", "line"), linkable, ["first"])
     columns = ["form", "words", "codes", *linkable.columns]
     return _spellings(firsts.join(shuffled(linkable), "first"), columns)
@@ -526,16 +558,16 @@ def repeated_lines(
     42 bits, for a thousand times as many.
     """
     buckets = _buckets(F.col("fingerprint"), blocks, max_distance)
-    spark, lines = documents.sparkSession, _lines(distinct_texts(documents))
+    spark, texts = documents.sparkSession, distinct_texts(documents)
     # Small row groups let many tasks share a file, and hashes gain little from a dictionary.
     with (
         with_setting(spark, "parquet.block.size", ROW_GROUP_BYTES),
         with_setting(spark, "parquet.enable.dictionary", "false"),
     ):
-        with stored_briefly(_coded(lines, F.hash, "place")) as coded:
+        with stored_briefly(_coded(_lines(texts), F.hash, "place")) as coded:
             forms = store(_screened_forms(coded, min_similarity))
             copies = store(_copies(coded, forms))
-        near_copies = _near_copies(store(_linkable(lines, forms)), buckets, min_similarity)
+        near_copies = _near_copies(store(_linkable(texts, forms)), buckets, min_similarity)
     return copies.select("place.*").union(near_copies.select("first.*"))
 
 

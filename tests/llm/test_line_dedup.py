@@ -290,3 +290,34 @@ def test_lines_at_the_limit_link_however_often_each_is_copied(spark):
             lines += [" ".join(words)] * copies + [" ".join(changed)] * edited_copies
     dropped = by_id(drop_repeated_lines(documents(spark, lines)), "n_dropped_lines")
     assert dropped == {at: int(at not in firsts) for at in range(len(lines))}
+
+
+def test_a_passage_that_many_lines_quote_is_not_shuffled_run_by_run(spark):
+    passage = prose(0, 350, 350)
+    lines = [f"{prose(seed, 650, 650)} {passage}" for seed in range(1, 201)]
+    with stage_totals(spark) as totals:
+        result = by_id(drop_repeated_lines(documents(spark, lines)), "text")
+    assert result == dict(enumerate(lines))
+    assert 0 < totals["rows_shuffled"] < 1000 * len(lines)
+
+
+def test_frequent_and_rare_runs_are_both_counted_exactly(spark, monkeypatch):
+    """The sample finds more runs than may be broadcast, and some that only one family has."""
+    monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", 10)
+    rng, roots = random.Random(9), dict.fromkeys(range(1, 50), 0)
+    codes = [rng.choices(range(1, 200), k=30) + [500 + (n < 50)] * 5 for n in range(100)]
+    rows = [(form, len(own), own) for form, own in enumerate(codes)]
+    forms = spark.createDataFrame(rows, "form long, words int, codes array<long>")
+    families = spark.createDataFrame(list(roots.items()), "node long, root long")
+    runs = word_runs.word_runs(forms, 1).select("form", "words", "run").collect()
+    uses = Counter(row.run for row in runs)
+    owners = Counter(run for run, _ in {(row.run, roots.get(row.form, row.form)) for row in runs})
+    expected = Counter((*row, uses[row.run]) for row in runs if owners[row.run] > 1)
+    assert Counter(line_dedup._shared(forms, families, 1).collect()) == expected
+
+
+def test_near_copies_are_found_under_null_and_narrow_ids(spark):
+    ids = [None, -3, 7]
+    corpus = documents(spark, [(doc, f"{prose(0, 20, 20)} w{n}") for n, doc in enumerate(ids)])
+    result = drop_repeated_lines(corpus.selectExpr("int(doc_id) AS doc_id", "text"))
+    assert by_id(result, "n_dropped_lines") == {None: 0, -3: 1, 7: 1}

@@ -93,6 +93,7 @@ def stage_totals(spark: SparkSession) -> Iterator[Counter]:
     assert len(stages) < 500
     for stage in map(statuses.lastStageAttempt, filter(tracker.getStageInfo, stages)):
         totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+        totals.update(rows_shuffled=stage.shuffleWriteRecords())
 
 
 def by_sql(name: str, folder: str) -> pa.Table:
