stream_assemble_pages: hand pages to Python in one column

Symptom: Assembling documents from a page stream spent nearly nine tenths of its CPU in Python, although merging a document's few pages is little work.
Evidence: On 53,181 decodes the stateful stage took 47 task seconds, 2 of them JVM CPU. Spark converts each of the five columns to pandas anew for every document, and pandas then inferred types and labels for every one-row result.
Fix: Pass a decode as one column beside the path, and build the result row with its type and labels given. The stored state and the rows returned are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 622 -> 495 s, shuffle 0.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2826 -> 1693 s, shuffle 1.90 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 630 -> 484 s, shuffle 0.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -7,6 +7,7 @@ document's pages in the state store, and rewrites the document whenever a page a
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from haulsheet.streaming.tables import read_stream, read_upserted, start, upsert
 
 _STATE = "page_count int, numbers array<int>, times array<bigint>, texts array<string>"
 _ASSEMBLED = "path string, page_count int, numbers array<int>, texts array<string>"
+_ASSEMBLED_COLUMNS = pd.Index(["path", "page_count", "numbers", "texts"])
 DOCUMENTS = "path string, page_count int, missing_pages array<int>, text string"
 
 
@@ -37,22 +39,31 @@ def _keep_latest(key: tuple, decodes: Iterator[pd.DataFrame], state: GroupState)
     page_count, numbers, times, texts = state.getOption or (None, [], [], [])
     pages = dict(zip(numbers, zip(times, texts)))
     for arrived in decodes:
-        for _, number, count, time, text in arrived.to_numpy(object, na_value=None):
+        for _, decode in arrived.to_numpy():
+            number, count = decode["page_no"], decode["page_count"]
+            time, text = decode["decoded_at"], decode["page_text"]
             page_count = count if page_count is None else max(page_count, count)
             if number not in pages or time > pages[number][0]:
                 pages[number] = time, text
     numbers = sorted(pages)
     times, texts = map(list, zip(*map(pages.get, numbers)))
     state.update((page_count, numbers, times, texts))
-    document = {"path": key[0], "page_count": page_count, "numbers": numbers, "texts": texts}
-    yield pd.DataFrame([document])
+    # Given the type and the labels, pandas need not work them out for every document.
+    document = np.array([(key[0], page_count, numbers, texts)], dtype=object)
+    yield pd.DataFrame(document, columns=_ASSEMBLED_COLUMNS, dtype=object)
 
 
 def start_assembly(pages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Follow what the intake logs of the pages. A text is released once no page is missing."""
+    """Follow what the intake logs of the pages. A text is released once no page is missing.
+
+    Spark converts each column to pandas anew for every document, which costs far more than merging
+    its few pages. So a decode is handed over as one column.
+    """
+    decode = F.struct("page_no", "page_count", "decoded_at", "page_text").alias("decode")
     documents = (
         read_stream(pages.sparkSession, f"{folder}/decodes", TABLE_SCHEMAS["pdf_pages"])
         .withColumn("decoded_at", F.unix_micros("decoded_at"))
+        .select("path", decode)
         .groupBy("path")
         .applyInPandasWithState(_keep_latest, _ASSEMBLED, _STATE, "update", "NoTimeout")
         .withColumn("missing_pages", missing_pages(F.col("numbers")))

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, the batches and the stops."""
 
 import random
+import re
 import threading
 import time
 from functools import partial
@@ -117,6 +118,42 @@ def test_state_holds_one_text_per_page(spark, tmp_path, deliver, catch_up):
     assert tuples(state.select("value.groupState.texts")) == [(["day 7"],)]
 
 
+def test_python_gets_two_columns_of_each_document(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pages, "upsert", lambda documents, *_: documents)
+    documents = pages.start_assembly(spark.range(0), str(tmp_path))
+    plan = documents._jdf.queryExecution().analyzed().toString()
+    assert len(re.search(r"_keep_latest\((.*?)\)", plan)[1].split(",")) == 2
+
+
+def test_odd_pages_are_assembled_across_batches(spark, tmp_path, deliver, catch_up):
+    def after(day, *decodes):
+        names = "path", "page_no", "page_count", "page_text"
+        decoded = {"decoded_at": NOON.replace(day=day)}
+        deliver("pdf_pages", [dict(zip(names, decode)) | decoded for decode in decodes])
+        return tuples(catch_up("pages"))
+
+    assert after(3) == []
+    assert after(
+        4,
+        (None, 1, 1, "no path"),
+        ("blank", 1, 2, None),
+        ("blank", 2, 2, ""),
+        ("gap", 2, 3, "two"),
+        ("no count", 1, None, " "),
+        ("no number", None, 0, "é"),
+        *[("twice", 1, 1, "one")] * 2,
+    ) == [
+        (None, 1, "no path\n"),
+        ("blank", 2, ""),
+        ("no count", None, " \n"),
+        ("no number", 0, "é\n"),
+        ("twice", 1, "one\n"),
+    ]
+    later = after(5, (None, 1, 1, None), ("twice", 7, 1, "beyond"), ("twice", 0, 0, "cover"))
+    assert (later[0], later[-1]) == ((None, 1, ""), ("twice", 1, "cover\none\nbeyond\n"))
+    assert tuples(pages.read_incomplete(spark, f"{tmp_path}/out")) == [("gap", 3, [1, 3])]
+
+
 def test_every_incomplete_document_is_stored(spark, tmp_path, deliver, configured):
     deliver("pdf_pages", [{"path": f"{n:03}", "page_no": 1, "page_count": 2} for n in range(250)])
     with configured({OUTPUT_SETTING: f"{tmp_path}/out"}):
