@@ -53,15 +53,24 @@ def up_to(terminators: Iterable[str]) -> str:
     return rf"(?={'|'.join(terminators)}|\z)"
 
 
+def _hop(labels: Sequence[str]) -> str:
+    """One character and, if the labels all start with a plain word, the text up to an initial.
+
+    Java reads a greedy run in a tight loop, but a lazy or possessive one by several calls for each
+    character. So the run is greedy: repeat the hop in a group that gives nothing back.
+    """
+    if not all(re.fullmatch(r"[A-Za-z]{2}[^|]*", label) for label in labels):
+        return "."
+    initials = "".join(sorted({label[0].lower() for label in labels}))
+    return f".[^{initials}]*"
+
+
 def text_up_to(terminators: Sequence[str]) -> str:
     """Any text up to the first of the terminators, or to the end.
 
     If they all start with a plain word, they are tried only where one of their initials stands.
     """
-    if not all(re.fullmatch(r"[A-Za-z]{2}[^|]*", terminator) for terminator in terminators):
-        return f".*?{up_to(terminators)}"
-    initials = "".join(sorted({terminator[0].lower() for terminator in terminators}))
-    return f"(?:[^{initials}]++|(?!{'|'.join(terminators)}).)*+"
+    return f"(?:(?!{'|'.join(terminators)}){_hop(terminators)})*+"
 
 
 class Run(NamedTuple):
@@ -94,8 +103,8 @@ def first_labelled(item: Labelled) -> str:
     """
     label, chars, value = item
     last_label = f"{label}(?:(?={chars}){SKIP_CHAR})*+{SKIP_CHAR}"
-    barren = f"{label}(?!{SKIP}{_ungrouped(value)})(?:(?!{last_label}){chars})*+"
-    return f"(?:[^{label[0]}]++|(?!{label}).|{barren})*+{label}{SKIP}{value}"
+    barren = f"{label}(?:(?!{last_label}){chars})*+"
+    return f"(?>(?>{barren}|{_hop([label])})*?{label}{SKIP}{value})"
 
 
 Item = str | Run | Labelled
@@ -111,10 +120,13 @@ def in_order(items: Sequence[Item]) -> str:
     later one; and a run gives characters back only as far as a label of the next item.
     """
 
+    def gap(label: str) -> str:
+        return f"(?>{_hop([label])})*?"
+
     def earliest(item: Item) -> str:
         if isinstance(item, Run):
-            return f"(?>.*?{item.label}{item.skip}?{item.chars})"
-        return f"(?>{first_labelled(item)})" if isinstance(item, Labelled) else f"(?>.*?{item})"
+            return f"(?>{gap(item.label)}{item.label}{item.skip}?{item.chars})"
+        return first_labelled(item) if isinstance(item, Labelled) else f"(?>{gap(item)}{item})"
 
     def just_ahead(item: Item) -> str:
         if isinstance(item, Run):
@@ -130,6 +142,6 @@ def in_order(items: Sequence[Item]) -> str:
         value = f"{item.label}{item.skip}(?<{item.name}>{item.chars}+)"
         ending = f"(?:(?!{item.chars})|{just_ahead(rest[0])})" if rest else ""
         remainder = _ungrouped("".join(map(earliest, rest)))
-        return f"(?>.*?{just_ahead(item)})(?>{value}{ending}(?={remainder}))"
+        return f"(?>{gap(item.label)}{just_ahead(item)})(?>{value}{ending}(?={remainder}))"
 
     return r"\A" + "".join(step(item, items[n + 1 :]) for n, item in enumerate(items))

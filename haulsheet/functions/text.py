@@ -23,7 +23,10 @@ WHITE_SPACE = (
 )
 
 # What ends a line once CR is gone: LF, VT, FF, three separator controls, NEL, U+2028 and U+2029.
-LINE_BREAK = r"[\n\x0B\f\x1C\x1D\x1E\x85\x{2028}-\x{2029}]"
+LINE_BREAKS = r"\n\x0B\f\x1C\x1D\x1E\x85\x{2028}-\x{2029}"
+
+# A line that is not empty. Printable ASCII is taken as one range, which is quicker to test.
+LINE = f"(?:[^{LINE_BREAKS}][ -~]*)++"
 
 # Spellings that converters and brokers vary, each with the form that extraction expects.
 LABEL_REWRITES = (
@@ -80,6 +83,13 @@ def alphanumerics(value: Column | str) -> Column:
     return F.upper(F.regexp_replace(value, "[^A-Za-z0-9]+", ""))
 
 
+def _replace_rare(text: Column, old: str, new: str) -> Column:
+    """``replace`` for what most texts lack, which ``contains`` finds out three times as fast."""
+    return bind(
+        text, lambda t: F.when(t.contains(old), F.replace(t, F.lit(old), F.lit(new))).otherwise(t)
+    )
+
+
 def _squeeze(text: Column, run: str) -> Column:
     """Shorten every run that is at least as long as ``run`` to one character less than it."""
     return bind(
@@ -111,7 +121,7 @@ def collapse_whitespace(text: Column) -> Column:
     Of several empty lines in a row, one stays.
     """
     for old, new in (("\t", " "), ("\xa0", " "), ("\r\n", "\n"), ("\r", "\n")):
-        text = F.replace(text, F.lit(old), F.lit(new))
+        text = _replace_rare(text, old, new)
     return _squeeze(_squeeze(text, "  "), "\n\n\n")
 
 
@@ -122,7 +132,7 @@ def join_wrapped_lines(text: Column) -> Column:
 
 def clean_lines(text: Column) -> Column:
     """Trim every line, drop the empty ones and join the others with LF."""
-    lines = F.array_remove(F.split(text, LINE_BREAK), "")
+    lines = F.regexp_extract_all(text, F.lit(LINE), 0)
     lines = F.transform(lines, lambda line: _bulk_trimmed(line, also="\x1f"))
     return F.array_join(F.array_remove(lines, ""), "\n")
 

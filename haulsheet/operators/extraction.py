@@ -236,9 +236,10 @@ def with_load_fields(documents: DataFrame, brokers: DataFrame) -> DataFrame:
     for kind, slot in ROUTE_ORDER:
         names = tuple(stop_field(kind, part, slot) for part in STOP_PARTS)
         unpacked |= _unpack(f"get(_{kind}, {slot - 1})", names)
-    return _with_broker_contacts(parts, brokers).selectExpr(
-        *(f"`{name}`" for name in documents.columns),
-        *(unpacked.get(name, name) for name in LOAD_COLUMNS),
+    # Behind the join, unpacking makes a generated method too long for the JVM to compile.
+    flat = parts.selectExpr("*", *unpacked.values())
+    return _with_broker_contacts(flat, brokers).selectExpr(
+        *(f"`{name}`" for name in documents.columns), *LOAD_COLUMNS
     )
 
 

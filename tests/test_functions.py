@@ -1,6 +1,7 @@
 """Text, time and path expressions."""
 
 import random
+import re
 from datetime import datetime, timedelta, timezone
 from urllib.parse import quote
 
@@ -34,6 +35,8 @@ CASES = {
         "a \t\xa0b\tc": "a b c",
         "a\r\n\rb\r\r\n": "a\n\nb\n\n",
         "a\n\r\n\n\nb": "a\n\nb",
+        "": "",
+        None: None,
     },
     text.join_wrapped_lines: {
         "AB\nCD\nef": "AB CD\nef",
@@ -44,6 +47,10 @@ CASES = {
     text.clean_lines: {
         " a \n\n\x1f\x0bb\x1cc\x85d\n": "a\nb\nc\nd",
         "d\N{EM SPACE}\N{PARAGRAPH SEPARATOR}e\N{EM SPACE}f": "d\ne\N{EM SPACE}f",
+        "\U0001f69a\x00é\r\x7f\x1e\U0001f69a": "\U0001f69a\x00é\r\x7f\n\U0001f69a",
+        "é" * 100_000: "é" * 100_000,
+        "": "",
+        None: None,
     },
     text.normalize_text: {None: "", " \n": "", "AB\r\n\r\nCD": "AB\nCD", "AB\nCD": "AB CD"},
     text.folded: {None: None, " \t\u3000": None, "\xa0Él A\n": "él a", "\ufeff": "\ufeff"},
@@ -115,6 +122,17 @@ def test_pieces_join_to_the_text(apply):
     assert cut == [[""], ["a"], ["#a"], ["a#b", "#c", "#", "#"], ["#", "#"]]
 
 
+@pytest.mark.parametrize("ends", [["Total", "Send In"], ["#", "to|se"]])
+def test_a_section_ends_where_a_plain_search_ends_it(apply, ends):
+    rng = random.Random(1)
+    pieces = ["To:", "TOTAL", "t", "to", "send in", "s", "#", " ", "\n", "é", "\U0001f69a"]
+    values = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)]
+    plain = re.compile(rf"(?is)To:(.*?)(?={'|'.join(ends)}|\Z)")
+    expected = [found[1] if (found := plain.search(value)) else "" for value in values]
+    sections = apply(lambda value: segments.section_between(value, "To:", ends), [None, *values])
+    assert sections == [None, *expected]
+
+
 def test_processing_time_is_utc_to_the_second(spark):
     now = datetime(2024, 3, 9, 21, 30, 5, 999, timezone(timedelta(hours=-5)))
     assert spark.range(1).select(times.stamp_processed_at(now)).first()[0] == "2024-03-10T02:30:05"

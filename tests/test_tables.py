@@ -108,6 +108,15 @@ def test_each_document_is_published_or_quarantined(spark, tmp_path):
     assert [tables.read_table(spark, table).count() for table in (loads, quarantine)] == [2, 0]
 
 
+def test_repeated_and_nameless_documents_are_each_judged(spark, tmp_path):
+    named = {"source_file": "a", "text": CONFIRMATION}
+    nameless = {"source_file": None, "source": None, "text": "\t\r\n**\xa0"}
+    inputs = frame(spark, "load_texts", [named, nameless] * 2), frame(spark, "brokers", BROKERS)
+    judged = publish_with_quarantine(*inputs, f"{tmp_path}/loads", f"{tmp_path}/quarantine")
+    empty, usable = (None, None, False, ["empty_text"]), ("a", "ACME", True, [])
+    assert tuples(judged) == [empty, empty, usable, usable]
+
+
 def test_checkpoints_go_to_the_configured_folder(spark, tmp_path, configured):
     unlocked = configured({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     with unlocked, configured({"spark.checkpoint.dir": str(tmp_path)}):
