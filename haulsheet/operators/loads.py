dock_peak_overlap: shuffle only the stop columns it reads

Symptom: Finding dock peaks shuffled 110 MB for 142,077 stored loads, about seven times the size of the table.
Evidence: The largest shuffle, 39 MB, picks the latest record of each load. It carried every stop whole in an array of structs, from which Spark cannot prune the unread addresses, cities and states.
Fix: load_stops takes the stop parts through that shuffle as plain columns, with times typed and empty values null, and picks each stop's values afterwards. Its rows are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 337 -> 332 s, shuffle 1.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 206 -> 84 MB; at 6 GB of input CPU 908 -> 771 s, shuffle 6.26 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 453 -> 302 MB; with hot keys, at 1 GB of input CPU 327 -> 352 s, shuffle 1.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 206 -> 84 MB.

@@ -1,13 +1,16 @@
 """The all-string loads table as typed, current loads and their stops."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsheet.functions.geography import great_circle_miles
 from haulsheet.functions.records import load_key, stored_pay, used_slots
-from haulsheet.functions.text import cleaned, is_filled, trimmed
+from haulsheet.functions.text import cleaned, is_filled, or_null, trimmed
 from haulsheet.functions.times import stored_time
 from haulsheet.operators.skew import broadcast_if_small, first_per_key, lookup
+from haulsheet.schema import ROUTE_ORDER, STOP_COLUMNS, STOP_SLOTS, stop_field
 
 
 def latest_per_load(records: DataFrame) -> DataFrame:
@@ -46,22 +49,41 @@ def current_loads(loads: DataFrame) -> DataFrame:
 
 
 def load_stops(loads: DataFrame) -> DataFrame:
-    """One typed row per stop of each current load: pickups by slot, then deliveries by slot."""
+    """One typed row per stop of each current load: pickups by slot, then deliveries by slot.
+
+    The stops are shuffled as plain columns, so Spark drops the parts that nobody reads. The route
+    only lists the places in ``ROUTE_ORDER`` that are in use.
+    """
+
+    def compact(name: str) -> Column:
+        value = or_null(name)
+        return (stored_time(value) if "datetime" in name else value).alias(name)
+
+    def place_of(stop: Column) -> Column:
+        return stop["slot"] + F.when(stop["kind"] == "pickup", 0).otherwise(len(STOP_SLOTS))
+
+    def at_place(values: Iterable[Column | str]) -> Column:
+        return F.element_at(F.array(*values), F.col("place"))
+
+    def value_of(part: str) -> Column:
+        return at_place(stop_field(kind, part, slot) for kind, slot in ROUTE_ORDER)
+
+    route = F.transform(used_slots(), place_of).alias("route")
     return (
-        _latest(loads, used_slots().alias("route"))
-        .selectExpr("load_key", "posexplode(route) AS (n, stop)")
+        _latest(loads, route, *map(compact, STOP_COLUMNS))
+        .selectExpr("*", "posexplode(route) AS (n, place)")
         .select(
             "load_key",
             F.expr("n + 1 AS stop_no"),
-            "stop.kind",
-            "stop.slot",
-            F.upper(cleaned("stop.customer")).alias("customer"),
-            cleaned("stop.address").alias("address"),
-            F.upper(cleaned("stop.city")).alias("city"),
-            F.upper(cleaned("stop.state")).alias("state"),
-            cleaned("stop.zipcode").alias("zipcode"),
-            stored_time("stop.start_datetime").alias("start_at"),
-            stored_time("stop.end_datetime").alias("end_at"),
+            at_place(F.lit(kind) for kind, _ in ROUTE_ORDER).alias("kind"),
+            at_place(F.lit(slot) for _, slot in ROUTE_ORDER).alias("slot"),
+            F.upper(cleaned(value_of("customer"))).alias("customer"),
+            cleaned(value_of("address")).alias("address"),
+            F.upper(cleaned(value_of("city"))).alias("city"),
+            F.upper(cleaned(value_of("state"))).alias("state"),
+            cleaned(value_of("zipcode")).alias("zipcode"),
+            value_of("start_datetime").alias("start_at"),
+            value_of("end_datetime").alias("end_at"),
         )
     )
 
