dock_peak_overlap: shuffle the ends of a window once

Symptom: Finding dock peaks still shuffled 92 MB for 142,077 stored loads, 70 MB of it in the sweep along the clock.
Evidence: The two ends of every window went through three large shuffles: to merge equal seconds, which removed almost no rows, to add up each week, and to meet those weekly totals.
Fix: Sweep each dock's week after one shuffle and carry totals over the weekly peaks, which running_totals now sorts once instead of twice. Equal seconds are merged first only where a count of fixed size finds a crowded week, so a busy dock still cannot flood a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 337 -> 332 s, shuffle 1.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 206 -> 84 MB; at 6 GB of input CPU 908 -> 771 s, shuffle 6.26 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 453 -> 302 MB; with hot keys, at 1 GB of input CPU 327 -> 352 s, shuffle 1.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 206 -> 84 MB.

@@ -1,42 +1,71 @@
 """Questions about appointment times, answered by sweeps along the clock instead of range joins.
 
-Rows are first merged per second and then cut into stretches of time, so the busiest place brings
-no more rows into a task than a stretch has seconds.
+The rows of a busy place are first merged per second and then cut into stretches of time, so it
+brings no more rows into a task than a stretch has seconds.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulsheet.functions.times import wall_seconds
-from haulsheet.operators.skew import lookup, running_totals, top_per_key
+from haulsheet.operators.skew import lookup, may_be_crowded, running_totals, top_per_key
 from haulsheet.sources.workspace import materialize
 
 DOCK = ["zipcode", "customer"]
 BACKHAUL_SECONDS = 48 * 3600
+WEEK_SECONDS = 7 * 24 * 3600
 
 
-def dock_peak_overlap(stops: DataFrame) -> DataFrame:
-    """The most appointment windows open at once at each facility, and when that first happens.
+def _dock_steps(stops: DataFrame) -> DataFrame:
+    """Per dock and ``moment``, the windows ``opened`` and the ``step`` in the number of open ones.
 
-    A window includes both of its ends, so it closes one second after the later one.
+    Merging the rows of a moment takes a shuffle, so only those of crowded weeks are merged.
     """
-    moves = "stack(2, start_at, 1, end_at + INTERVAL 1 SECOND, -1) AS (moment, step)"
+    moves = "stack(2, start_at, 1, 1, end_at + INTERVAL 1 SECOND, -1, 0) AS (moment, step, opened)"
+    windows = stops.dropna(subset=DOCK).where("start_at <= end_at")
     steps = (
-        stops.dropna(subset=DOCK)
-        .where("start_at <= end_at")
+        materialize(windows.select(*DOCK, "start_at", "end_at"))
         .selectExpr(*DOCK, moves)
-        .groupBy(*DOCK, "moment")
-        .agg(F.sum("step").alias("step"), F.expr("count_if(step = 1) AS opened"))
+        .withColumn("week", F.expr("trunc(date(moment), 'week')"))
+    )
+    crowded = may_be_crowded(steps, [*DOCK, "week"], WEEK_SECONDS)
+    merged = (
+        steps.where(crowded)
+        .groupBy(*DOCK, "week", "moment")
+        .agg(F.sum("step").alias("step"), F.sum("opened").alias("opened"))
+    )
+    return steps.where(~crowded).unionByName(merged)
+
+
+def dock_peak_overlap(stops: DataFrame) -> DataFrame:
+    """The most appointment windows open at once at each facility, and when that first happens.
+
+    A window includes both of its ends, so it closes one second after the later one. Each week is
+    swept from zero and reduced to its peak, to which the windows left open before it are added.
+    """
+    summary = [
+        F.sum("opened").alias("opened"),
+        F.max("open").alias("open"),
+        F.expr("min_by(moment, struct(-open, moment)) AS moment"),
+    ]
+    # A range frame counts all rows of a moment at once, merged or not.
+    so_far = (
+        Window.partitionBy(*DOCK, "week")
+        .orderBy("moment")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    weeks = (
+        _dock_steps(stops)
+        .withColumn("open", F.sum("step").over(so_far))
+        .groupBy(*DOCK, "week")
+        .agg(F.sum("step").alias("step"), *summary)
     )
-    week = F.expr("trunc(date(moment), 'week')")
     return (
-        running_totals(steps, DOCK, week, ["moment"], {"open": "step"})
+        running_totals(weeks, DOCK, F.year("week"), ["week"], {"open_at_end": "step"})
+        .withColumn("open", F.expr("open + open_at_end - step"))
         .groupBy(*DOCK)
-        .agg(
-            F.sum("opened").alias("appointments"),
-            F.max("open").alias("peak"),
-            F.expr("min_by(moment, struct(-open, moment)) AS peak_at"),
-        )
+        .agg(*summary)
+        .selectExpr(*DOCK, "opened AS appointments", "open AS peak", "moment AS peak_at")
     )
 
 

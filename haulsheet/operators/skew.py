@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulsheet.sources.workspace import materialize
 
 BROADCAST_ROWS = 100_000
+CROWD_BUCKETS = 4096
 
 # A Bloom filter has this many 64-bit words. A digest's lowest three groups of six bits each choose
 # a bit, and the bits above them the word.
@@ -99,6 +100,18 @@ def flag_suspects(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag:
     return flagged.drop("_word", "_bits")
 
 
+def may_be_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column:
+    """A condition that holds for every hot key, and for every key with over ``max_rows`` rows.
+
+    Rows are counted in a fixed number of hash buckets, and one that holds over twice its share is
+    hot. Rare keys that fall into such a bucket meet the condition too.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(CROWD_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = min(max_rows, 2 * sum(sizes.values()) / CROWD_BUCKETS)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -144,8 +157,11 @@ def running_totals(
         .withColumns({f"final_{name}": F.sum(name).over(whole_key) for name in totals})
         .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
     )
+    # Summed before the join, the rows are sorted once for both.
+    within = {f"_within_{name}": F.sum(of).over(so_far) for name, of in totals.items()}
     return (
-        chunked.join(shuffled(carried), [*keys, "_chunk"])
-        .withColumns({name: F.col(name) + F.sum(of).over(so_far) for name, of in totals.items()})
-        .drop("_chunk")
+        chunked.withColumns(within)
+        .join(shuffled(carried), [*keys, "_chunk"])
+        .withColumns({name: F.col(name) + F.col(f"_within_{name}") for name in totals})
+        .drop("_chunk", *within)
     )

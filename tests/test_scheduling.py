@@ -1,8 +1,11 @@
 """Stops, and the overlap of their appointments. All docks and loads are made up for the tests."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pytest
+
+from haulsheet.operators import skew
 from haulsheet.operators.loads import load_stops
 from haulsheet.operators.scheduling import dock_peak_overlap
 from haulsheet.schema import stop_field
@@ -44,3 +47,59 @@ def test_odd_records_keep_their_stops_but_give_no_appointments(spark):
         ("c", 1, "delivery", 1, None, None),
     ]
     assert tuples(dock_peak_overlap(stops)) == [("04401", "DEPOT", 1, 1, EIGHT)]
+
+
+def appointments(spark, count, customer, minutes):
+    """Windows of one hour, whose customer and start are expressions over their number ``id``."""
+    start = f"TIMESTAMP_NTZ '{EIGHT}' + ({minutes}) * INTERVAL 1 MINUTE"
+    return spark.range(count).selectExpr(
+        "'04401' AS zipcode",
+        f"string({customer}) AS customer",
+        f"{start} AS start_at",
+        f"{start} + INTERVAL 1 HOUR AS end_at",
+    )
+
+
+def test_the_ends_of_a_window_are_shuffled_once(spark):
+    stops = appointments(spark, 200_000, "id % 10000", "(id div 10000) * 30")
+    with stage_totals(spark) as totals:
+        peaks = dock_peak_overlap(stops).collect()
+    assert [tuple(row)[2:] for row in peaks] == [(20, 3, EIGHT + timedelta(hours=1))] * 10_000
+    assert totals["rows_shuffled"] < 2 * 400_000
+
+
+def test_a_hot_dock_is_merged_before_it_is_shuffled(spark):
+    stops = appointments(spark, 200_000, "if(id < 500, id, -1)", "0")
+    with stage_totals(spark) as totals:
+        peaks = dock_peak_overlap(stops).collect()
+    assert sorted(row.peak for row in peaks) == [1] * 500 + [199_500]
+    assert totals["rows_shuffled"] < 10_000
+
+
+def test_evenly_large_keys_are_crowded_beyond_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(skew, "CROWD_BUCKETS", 2)
+    rows = spark.range(1000).selectExpr("id % 10 AS key")
+    counts = [rows.where(skew.may_be_crowded(rows, ["key"], n)).count() for n in (99, 1000)]
+    assert counts == [1000, 0]
+
+
+@pytest.mark.parametrize("buckets", [1, 256, 4096], ids=["unmerged", "mixed", "merged"])
+def test_peaks_carry_over_weeks_and_years(spark, monkeypatch, buckets):
+    monkeypatch.setattr(skew, "CROWD_BUCKETS", buckets)
+    rng = random.Random(1)
+    instants = [datetime.min, datetime(9999, 12, 31, 23, 59, 59)] + [
+        datetime(2024, 12, 23) + timedelta(days, seconds)
+        for days in (0, 3, 7, 9, 14, 400)
+        for seconds in (-1, 0, 1)
+    ]
+    rows, expected = [], []
+    for customer in map(str, range(100, 160)):
+        windows = [sorted(rng.choices(instants, k=2)) for _ in range(rng.randint(1, 12))]
+        rows += [("04401", customer, start.isoformat(), end.isoformat()) for start, end in windows]
+        covering = {at: sum(a <= at <= b for a, b in windows) for at, _ in sorted(windows)}
+        first = max(covering, key=covering.get)
+        expected.append(("04401", customer, len(windows), covering[first], str(first)))
+    stops = spark.createDataFrame(rows, ["zipcode", "customer", "start_at", "end_at"])
+    times = {name: stops[name].cast("timestamp_ntz") for name in ("start_at", "end_at")}
+    peaks = dock_peak_overlap(stops.withColumns(times))
+    assert tuples(peaks.withColumn("peak_at", peaks.peak_at.cast("string"))) == expected
